@@ -146,13 +146,11 @@ def _shortest_digits(number: Column) -> Column:
     as 1.9999999999999998E23 for 2.0E23. Those are cut to the shortest form that reads back equal.
     """
     plain = number.cast("string")
-    short, longer, full = (F.format_string(f"%.{decimals}e", number) for decimals in (14, 15, 16))
-    digits = (
-        F.when(short.cast("double") == number, short)
-        .when(longer.cast("double") == number, longer)
-        .otherwise(full)
-    )
-    scientific = F.regexp_replace(digits, r"(\.\d+?)0*e\+?(-?)0*(\d+)", "$1E$2$3")
+    digits_15, digits_16, digits_17 = (F.format_string(f"%.{decimals}e", number) for decimals in (14, 15, 16))
+    # Java shortens digits that are already inexact, so a final 5 may have to go down instead of up.
+    rounded_down = F.regexp_replace(digits_17, "5e", "e")
+    shorter = [F.when(text.cast("double") == number, text) for text in (digits_15, digits_16, rounded_down)]
+    scientific = F.regexp_replace(F.coalesce(*shorter, digits_17), r"(\.\d+?)0*e\+?(-?)0*(\d+)", "$1E$2$3")
     is_extreme = ~F.abs(number).between(1e-5, 1e15) & plain.contains("E")
     return F.when(is_extreme, scientific).otherwise(plain)
 

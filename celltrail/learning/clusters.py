@@ -30,7 +30,8 @@ def cluster_commits(updates: DataFrame, columns: Sequence[str], clusters: int, s
 
     A commit belongs to the nearest centre, so equal shares always give the same cluster.
     """
-    shares = [(F.count_if(differs(cell)) / F.count("*")).alias(f"{cell.name}_share") for cell in cells_of(updates, columns)]
+    cells = cells_of(updates, columns)
+    shares = [(F.count_if(differs(cell)) / F.count("*")).alias(f"{cell.name}_share") for cell in cells]
     commits = materialize(updates.groupBy(F.col(VERSION).alias("version")).agg(*shares))
     axes = quoted(commits.columns[1:])
     points, weights = _grid_summary(commits, axes)
@@ -53,7 +54,9 @@ def _grid_summary(commits: DataFrame, axes: list[str]) -> tuple[np.ndarray, np.n
     return table[:, :-1], table[:, -1]
 
 
-def _fit_summary(points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+def _fit_summary(
+    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
     """One weighted k-means run from a k-means++ start: its cost and its centres."""
 
     def distances(centres: np.ndarray) -> np.ndarray:
@@ -79,7 +82,11 @@ def _refine(commits: DataFrame, axes: list[str], centres: list[list[float]]) ->
         groups = (
             commits.withColumn("_nearest", _nearest(axes, centres))
             .groupBy("_nearest.cluster")
-            .agg(F.array(*map(F.avg, axes)).alias("mean"), F.count("*").alias("size"), F.sum("_nearest.distance").alias("cost"))
+            .agg(
+                F.array(*map(F.avg, axes)).alias("mean"),
+                F.count("*").alias("size"),
+                F.sum("_nearest.distance").alias("cost"),
+            )
             .collect()
         )
         gain = sum(group.size * np.sum(np.subtract(group.mean, centres[group.cluster]) ** 2) for group in groups)
@@ -96,6 +103,7 @@ def _nearest(axes: list[str], centres: list[list[float]]) -> Column:
         return sum((F.col(axis) - value) ** 2 for axis, value in zip(axes, centre, strict=True))
 
     options = [
-        F.struct(distance(centre).alias("distance"), F.lit(number).alias("cluster")) for number, centre in enumerate(centres)
+        F.struct(distance(centre).alias("distance"), F.lit(number).alias("cluster"))
+        for number, centre in enumerate(centres)
     ]
     return F.array_min(F.array(*options))

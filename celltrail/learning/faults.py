@@ -32,12 +32,12 @@ def commit_features(feed: DataFrame, spec: TableSpec) -> DataFrame:
     drastic = [event for cell in cells for event in _drastic_events(cell)]
     events = [*drastic, any_of(drastic), *map(changed, cells), *map(filled, cells)]
     shares = F.array(*[F.sqrt(F.count_if(event) / F.count("*")) for event in events])
-    without_updates = F.array_repeat(F.lit(0.0), len(events))
+    features = array_to_vector(F.coalesce("shares", F.array_repeat(F.lit(0.0), len(events))))
     return (
         feed.select(VERSION)
         .distinct()
         .join(updates.groupBy(VERSION).agg(shares.alias("shares")), VERSION, "left")
-        .select(F.col(VERSION).alias("version"), array_to_vector(F.coalesce("shares", without_updates)).alias("features"))
+        .select(F.col(VERSION).alias("version"), features.alias("features"))
     )
 
 

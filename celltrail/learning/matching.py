@@ -18,7 +18,7 @@ from celltrail.operators.frames import stack, union_all
 from celltrail.operators.layouts import report_cell
 from celltrail.operators.pairing import align
 from celltrail.operators.pairs import NEW, OLD, cells_of
-from celltrail.operators.skew import attach, number_rows
+from celltrail.operators.skew import attach, attach_to_table, number_rows
 from celltrail.operators.states import greatest_row
 from celltrail.scratch import materialize
 
@@ -39,10 +39,10 @@ def match_reentered(
     ``similarity``, and a cell per ``reported`` column that also shows changes to and from null.
     ``is_ambiguous`` marks a match that was one of several equally good ones.
     """
-    unmatched = materialize(_one_sided_rows(old, new, keys, traits, reported))
-    subsets = [subset for size in range(len(traits), min_agreeing - 1, -1) for subset in combinations(traits, size)]
-    if min_agreeing < 1 or not subsets:
+    if not 1 <= min_agreeing <= len(traits):
         raise ValueError(f"min_agreeing must lie between 1 and {len(traits)}")
+    subsets = [subset for size in range(len(traits), min_agreeing - 1, -1) for subset in combinations(traits, size)]
+    unmatched = materialize(_one_sided_rows(old, new, keys, traits, reported))
 
     # Every pass uses up at least the best subset that is left, and usually all of them.
     passes = []
@@ -72,10 +72,10 @@ def _one_sided_rows(
     hashes = F.array(*[F.when(trait.isNotNull(), F.xxhash64(trait)) for trait in traits.values()])
     old, new = align(old.withColumn(_TRAITS, hashes), new.withColumn(_TRAITS, hashes), [*keys, *reported, _TRAITS])
     rows = stack({"old": old, "new": new}, "_side").where(has_key(keys))
-    one_sided = rows.groupBy(*quoted(keys)).agg(F.bool_and(_is("old")).alias("_old_only"), F.bool_and(_is("new")).alias("_new_only"))
-    row = greatest_row(rows, [*reported, _TRAITS], F.lit(0), F.lit(True))["row"]
+    one_sided = rows.groupBy(*quoted(keys)).agg(_has_both_sides().alias("_both")).where(~F.col("_both"))
+    row = greatest_row(rows, [*reported, _TRAITS])
     return (
-        attach(rows, one_sided.where(F.col("_old_only") | F.col("_new_only")), keys, "semi")
+        attach_to_table(rows, one_sided, keys, "semi")
         .groupBy("_side", pack(keys).alias("_key"))
         .agg(row.alias("_row"))
     )
@@ -93,7 +93,7 @@ def _meetings(filed: DataFrame) -> DataFrame:
     """The subsets and values under which rows of both sides are filed."""
     return (
         filed.groupBy("_subset", "_values")
-        .agg((F.bool_or(_is("old")) & F.bool_or(_is("new"))).alias("_met"), (F.count("*") > 2).alias("is_ambiguous"))
+        .agg(_has_both_sides().alias("_met"), (F.count("*") > 2).alias("is_ambiguous"))
         .where("_met")
     )
 
@@ -107,13 +107,14 @@ def _pair_off(rows: DataFrame, filed: DataFrame, meetings: DataFrame) -> DataFra
         .agg(F.min(F.struct(*meeting)).alias("_best"))
         .select("_side", "_key", "_best.*")
     )
-    queued = number_rows(materialize(best), ["_subset", "_values", "_side"], "_key", "_turn").join(rows, ["_side", "_key"])
+    queued = number_rows(materialize(best), ["_subset", "_values", "_side"], "_key", "_turn")
 
     def from_side(side: str, name: str) -> Column:
         return F.first(F.when(_is(side), F.col(name)), ignorenulls=True)
 
     return (
-        queued.groupBy(*meeting, "_turn")
+        queued.join(rows, ["_side", "_key"])
+        .groupBy(*meeting, "_turn")
         .agg(
             from_side("old", "_key").alias("old"),
             from_side("new", "_key").alias("new"),
@@ -124,5 +125,9 @@ def _pair_off(rows: DataFrame, filed: DataFrame, meetings: DataFrame) -> DataFra
     )
 
 
+def _has_both_sides() -> Column:
+    return F.bool_or(_is("old")) & F.bool_or(_is("new"))
+
+
 def _is(side: str) -> Column:
     return F.col("_side") == side

@@ -5,17 +5,17 @@ become rules. Then each rule is narrowed by conditions on the old row, chosen fr
 way a decision tree chooses splits. All commits and rules are learned in the same few passes.
 
 What is broadcast here is bounded by the shares below: there are at most ``1 / BULK_SHARE`` commits,
-and each has a few times ``1 / MIN_SUPPORT`` rules per column at most.
+and each has at most a few times ``1 / MIN_SUPPORT`` rules per column.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from celltrail.feed import POSTIMAGE, VERSION, is_type
-from celltrail.functions.cells import Cell, changed_finitely, difference, differs, render
+from celltrail.functions.cells import Cell, differs
+from celltrail.learning import vocabulary
 from celltrail.operators.pairs import cells_of, list_cells
 from celltrail.operators.updates import single_updates
 from celltrail.scratch import materialize
@@ -30,10 +30,7 @@ MIN_RULE_CELLS = 5
 MIN_F1_GAIN = 0.02
 MIN_Z_SCORE = 4.0
 MAX_CONDITIONS = 2
-THRESHOLDS = 64
-DECIMALS = 6
 
-_INFINITY = float("inf")
 _RULE = [VERSION, "variable", "change"]
 
 
@@ -41,7 +38,8 @@ def bulk_versions(feed: DataFrame) -> list[int]:
     """The versions of the feed's bulk updates."""
     postimages = feed.where(is_type(POSTIMAGE))
     least = max(MIN_BULK_UPDATES, BULK_SHARE * postimages.count())
-    return sorted(row[VERSION] for row in postimages.groupBy(VERSION).count().where(F.col("count") >= least).collect())
+    bulk = postimages.groupBy(VERSION).count().where(F.col("count") >= least)
+    return sorted(row[VERSION] for row in bulk.collect())
 
 
 def explain_bulk_commits(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -53,12 +51,7 @@ def explain_bulk_commits(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     explained share of the column's altered cells. No cell is explained by two rules.
     """
     updates = materialize(single_updates(feed.where(F.col(VERSION).isin(bulk_versions(feed))), keys))
-    cells = cells_of(updates)
-    rows = materialize(
-        updates.join(F.broadcast(_shared_assignments(updates)), VERSION, "left")
-        .join(F.broadcast(_thresholds(updates, cells)), VERSION)
-        .select(VERSION, "_updates", _changes(cells).alias("_changes"), _facts(cells).alias("_facts"))
-    )
+    rows = materialize(_describe_rows(updates))
     rules = materialize(_unconditional_rules(rows))
     for conditions in range(1, MAX_CONDITIONS + 1):
         rules = materialize(_narrow(rules, rows))
@@ -77,94 +70,52 @@ def explain_bulk_commits(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _assignments(cell: Cell) -> Column:
-    """The assignments that turn the cell's old value into its new one."""
-    options = [F.coalesce(_literal(cell.new, cell.data_type), F.lit("NULL"))]
-    if _is_number(cell):
-        step, finite = difference(cell), changed_finitely(cell)
-        factor = F.try_divide(cell.new.cast("double"), cell.old.cast("double"))
-        sign = F.when(step < 0, f"{cell.name} - ").otherwise(f"{cell.name} + ")
-        options.append(F.when(finite, F.concat(sign, _rounded(F.abs(step)))))
-        options.append(F.when(finite & (factor != 0), F.concat(F.lit(f"{cell.name} * "), _rounded(factor))))
-    if isinstance(cell.data_type, T.StringType):
-        options += [F.when(edit(cell.old) == cell.new, f"{edit.__name__}({cell.name})") for edit in (F.upper, F.lower, F.trim)]
-    return F.array_compact(F.array(*[F.concat(F.lit(f"{cell.name} = "), option) for option in options]))
-
-
-def _shared_assignments(updates: DataFrame) -> DataFrame:
-    """Per commit, as ``_support``: a map from each widely shared assignment to its number of cells."""
-    sizes = updates.groupBy(VERSION).agg(F.count("*").alias("_updates"))
-    return (
-        list_cells(updates, None, differs, _options=_assignments)
+def _describe_rows(updates: DataFrame) -> DataFrame:
+    """Per update: its commit's number of ``_updates``, how its cells changed, and the facts of its old row."""
+    cells = cells_of(updates)
+    commits = updates.groupBy(VERSION).agg(F.count("*").alias("_updates"), vocabulary.thresholds(cells).alias("_cuts"))
+    shared_assignments = (
+        list_cells(updates, None, differs, _options=vocabulary.assignments)
         .select(VERSION, F.explode("_options").alias("change"))
         .groupBy(VERSION, "change")
         .agg(F.count("*").alias("_hits"))
-        .join(F.broadcast(sizes), VERSION)
+        .join(F.broadcast(commits), VERSION)
         .where(_is_supported())
         .groupBy(VERSION)
         .agg(F.map_from_entries(F.collect_list(F.struct("change", "_hits"))).alias("_support"))
     )
+    return (
+        updates.join(F.broadcast(commits), VERSION)
+        .join(F.broadcast(shared_assignments), VERSION, "left")
+        .select(
+            VERSION,
+            "_updates",
+            F.array_compact(F.array(*map(_best_explanation, cells))).alias("_changes"),
+            vocabulary.facts(cells, F.col("_cuts")).alias("_facts"),
+        )
+    )
 
 
-def _changes(cells: Sequence[Cell]) -> Column:
-    """For each altered cell of a row: its most widely shared assignment, or else its direction."""
+def _best_explanation(cell: Cell) -> Column:
+    """An altered cell's most widely shared assignment, or else its direction."""
 
     def with_support(change: Column) -> Column:
         support = F.try_element_at("_support", change)
         return F.when(support.isNotNull(), F.struct(support.alias("support"), change.alias("change")))
 
-    def explained(cell: Cell) -> Column:
-        direction = F.lit(f"{cell.name} is rewritten")
-        if _is_number(cell):
-            moved = F.when(cell.new > cell.old, f"{cell.name} rises").when(cell.new < cell.old, f"{cell.name} falls")
-            direction = moved.otherwise(direction)
-        change = F.coalesce(F.array_max(F.transform(_assignments(cell), with_support))["change"], direction)
-        return F.when(differs(cell), F.struct(F.lit(cell.name).alias("variable"), change.alias("change")))
-
-    return F.array_compact(F.array(*map(explained, cells)))
-
-
-def _thresholds(updates: DataFrame, cells: Sequence[Cell]) -> DataFrame:
-    """Per commit: its number of ``_updates``, and quantiles of each numeric column's old values."""
-    shares = [step / THRESHOLDS for step in range(1, THRESHOLDS)]
-    cuts = [
-        F.array_distinct(F.percentile_approx(cell.old.cast("double"), shares)).alias(f"_cuts_{place}")
-        for place, cell in enumerate(cells)
-        if _is_number(cell)
-    ]
-    return updates.groupBy(VERSION).agg(F.count("*").alias("_updates"), *cuts)
-
-
-def _facts(cells: Sequence[Cell]) -> Column:
-    """What can be asked of a row's old values: a number's next threshold up, or a test that it passes."""
-
-    def fact(cell: Cell, test: Column | None = None, edge: Column | None = None) -> Column:
-        return F.struct(
-            F.lit(cell.name).alias("feature"), F.lit(test).cast("string").alias("test"), F.lit(edge).cast("double").alias("edge")
-        )
-
-    def next_threshold(cell: Cell, cuts: str) -> Column:
-        return F.coalesce(F.array_min(F.filter(cuts, lambda cut: cut >= cell.old)), F.lit(_INFINITY))
-
-    facts = []
-    for place, cell in enumerate(cells):
-        equals = F.concat(F.lit(f"{cell.name} = "), _literal(cell.old, cell.data_type))
-        facts.append(fact(cell, test=F.coalesce(equals, F.lit(f"{cell.name} IS NULL"))))
-        if _is_number(cell):
-            facts.append(F.when(cell.old.isNotNull(), fact(cell, edge=next_threshold(cell, f"_cuts_{place}"))))
-        if isinstance(cell.data_type, T.StringType):
-            initial = F.left(cell.old, F.lit(1))
-            begins = F.concat(F.lit(f"{cell.name} LIKE '"), initial, F.lit("%'"))
-            facts.append(F.when(initial.rlike(r"[\p{L}\p{N}]"), fact(cell, test=begins)))
-    return F.array_compact(F.array(*facts))
+    shared = F.array_max(F.transform(vocabulary.assignments(cell), with_support))["change"]
+    change = F.coalesce(shared, vocabulary.direction(cell))
+    return F.when(differs(cell), F.struct(F.lit(cell.name).alias("variable"), change.alias("change")))
 
 
 def _unconditional_rules(rows: DataFrame) -> DataFrame:
     """One rule per well supported change, matching all of its commit's updated rows."""
-    changes = rows.select(VERSION, "_updates", F.inline("_changes")).groupBy(*_RULE, "_updates").agg(F.count("*").alias("_hits"))
-    no_conditions = F.array().cast("array<struct<text string, feature string, above double, up_to double>>")
+    no_conditions = F.array().cast(f"array<{vocabulary.CONDITION_TYPE}>")
     return (
-        changes.withColumn("_altered", F.sum("_hits").over(Window.partitionBy(VERSION, "variable")))
+        rows.select(VERSION, "_updates", F.inline("_changes"))
+        .groupBy(*_RULE, "_updates")
+        .agg(F.count("*").alias("_hits"))
+        .withColumn("_altered", F.sum("_hits").over(Window.partitionBy(VERSION, "variable")))
         .where(_is_supported())
         .withColumns({"_all_hits": F.col("_hits"), "_conditions": no_conditions})
         .withColumnRenamed("_updates", "_rows")
@@ -173,55 +124,51 @@ def _unconditional_rules(rows: DataFrame) -> DataFrame:
 
 def _narrow(rules: DataFrame, rows: DataFrame) -> DataFrame:
     """Add to each rule the condition that improves it most, if any does so clearly."""
-    rows_in, hits_in, rate = F.col("_rows_in"), F.col("_hits_in"), F.col("_hits") / F.col("_rows")
-    f1_before = 2 * F.col("_hits") / (F.col("_rows") + F.col("_all_hits"))
-    f1_after = 2 * hits_in / (rows_in + F.col("_all_hits"))
-    z_score = F.try_divide(hits_in - rows_in * rate, F.sqrt(rows_in * rate * (1 - rate) * (1 - rows_in / F.col("_rows"))))
+    matching, hits, all_hits = F.col("_rows"), F.col("_hits"), F.col("_all_hits")
+    kept_rows, kept_hits = F.col("_kept_rows"), F.col("_kept_hits")
+    f1_before, f1_after = 2 * hits / (matching + all_hits), 2 * kept_hits / (kept_rows + all_hits)
+    # How far the kept hits lie above those of as many rows drawn at random.
+    rate = hits / matching
+    variance = kept_rows * rate * (1 - rate) * (1 - kept_rows / matching)
+    z_score = F.try_divide(kept_hits - kept_rows * rate, F.sqrt(variance))
     best = (
         _candidate_conditions(rules, rows)
         .join(F.broadcast(rules), _RULE)
         .where((f1_after - f1_before >= MIN_F1_GAIN) & (z_score >= MIN_Z_SCORE))
         .groupBy(*_RULE)
-        .agg(F.max(F.struct(f1_after, "_condition", rows_in, hits_in)).alias("_best"))
+        .agg(F.max(F.struct(f1_after, "_condition", kept_rows, kept_hits)).alias("_best"))
     )
     narrowed = {
         "_conditions": F.array_compact(F.array_append("_conditions", F.col("_best._condition"))),
-        "_rows": F.coalesce("_best._rows_in", "_rows"),
-        "_hits": F.coalesce("_best._hits_in", "_hits"),
+        "_rows": F.coalesce("_best._kept_rows", matching),
+        "_hits": F.coalesce("_best._kept_hits", hits),
     }
     return rules.join(F.broadcast(best), _RULE, "left").withColumns(narrowed).drop("_best")
 
 
 def _candidate_conditions(rules: DataFrame, rows: DataFrame) -> DataFrame:
-    """Per rule and further ``_condition``: the rows that would still match, and the hits among them."""
-
-    def is_met(condition: Column) -> Column:
-        def meets(fact: Column) -> Column:
-            in_range = (fact["edge"] > condition["above"]) & (fact["edge"] <= condition["up_to"])
-            return (fact["test"] == condition["text"]) | ((fact["feature"] == condition["feature"]) & in_range)
-
-        return F.exists("_facts", meets)
-
-    def candidate(text: Column, above: Column | float | None, up_to: Column | float | None, total: Callable[[str], Column]) -> Column:
-        bounds = [F.lit(above).cast("double").alias("above"), F.lit(up_to).cast("double").alias("up_to")]
-        condition = F.struct(text.alias("text"), "feature", *bounds).alias("_condition")
-        return F.struct(condition, total("_rows_in").alias("_rows_in"), total("_hits_in").alias("_hits_in"))
-
+    """Per rule and further ``_condition``: the rows that it would keep, and the hits among them."""
     histogram = (
         rows.join(F.broadcast(rules), VERSION)
-        .where(F.forall("_conditions", is_met))
-        .select(*_RULE, F.array_contains("_changes.change", F.col("change")).alias("_hit"), F.inline("_facts"))
+        .where(F.forall("_conditions", lambda condition: vocabulary.is_met(condition, F.col("_facts"))))
+        .select(*_RULE, F.array_contains("_changes.change", F.col("change")).alias("_hit"), "_facts")
+        .select(*_RULE, "_hit", F.inline("_facts"))
         .groupBy(*_RULE, "feature", "test", "edge")
-        .agg(F.count("*").alias("_rows_in"), F.count_if("_hit").alias("_hits_in"))
+        .agg(F.count("*").alias("_kept_rows"), F.count_if("_hit").alias("_kept_hits"))
     )
-    edge = F.col("edge")
-    scale = Window.partitionBy(*_RULE, "feature", "test").orderBy(edge)
-    higher = scale.rowsBetween(1, Window.unboundedFollowing)
-    threshold = F.regexp_replace(edge.cast("string"), r"\.0$", "")
+    feature, edge = F.col("feature"), F.col("edge")
+    up_to_edge = Window.partitionBy(*_RULE, feature, "test").orderBy(edge)
+    above_edge = Window.partitionBy(*_RULE, feature, "test").orderBy(edge).rowsBetween(1, Window.unboundedFollowing)
+
+    def candidate(text: Column, bounds: tuple, kept: WindowSpec) -> Column:
+        totals = [F.sum(name).over(kept).alias(name) for name in ("_kept_rows", "_kept_hits")]
+        return F.struct(vocabulary.condition(text, feature, *bounds).alias("_condition"), *totals)
+
+    threshold = vocabulary.number_text(edge)
     candidates = F.array(
-        candidate(F.col("test"), None, None, F.col),
-        candidate(F.concat("feature", F.lit(" <= "), threshold), -_INFINITY, edge, lambda name: F.sum(name).over(scale)),
-        candidate(F.concat("feature", F.lit(" > "), threshold), edge, _INFINITY, lambda name: F.sum(name).over(higher)),
+        candidate(F.col("test"), (None, None), up_to_edge),
+        candidate(F.concat(feature, F.lit(" <= "), threshold), (-vocabulary.INFINITY, edge), up_to_edge),
+        candidate(F.concat(feature, F.lit(" > "), threshold), (edge, vocabulary.INFINITY), above_edge),
     )
     return (
         histogram.select(*_RULE, candidates.alias("_candidates"))
@@ -232,17 +179,3 @@ def _candidate_conditions(rules: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _is_supported() -> Column:
     return F.col("_hits") >= F.greatest(F.col("_updates") * MIN_SUPPORT, F.lit(MIN_RULE_CELLS))
-
-
-def _is_number(cell: Cell) -> bool:
-    return isinstance(cell.data_type, T.NumericType)
-
-
-def _rounded(number: Column) -> Column:
-    """A number as text without the noise of floating-point arithmetic."""
-    return F.regexp_replace(F.round(number, DECIMALS).cast("string"), r"\.0$", "")
-
-
-def _literal(value: Column, data_type: T.DataType) -> Column:
-    text = render(value, data_type)
-    return text if isinstance(data_type, T.NumericType | T.BooleanType) else F.quote(text)

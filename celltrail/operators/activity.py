@@ -14,7 +14,7 @@ from celltrail.operators.pairs import cells_of, differing_names, list_cells
 from celltrail.operators.skew import attach
 from celltrail.spec import TableSpec
 
-SAMPLE_BUCKETS = 256
+SAMPLE_BUCKETS = 16
 
 
 def column_change_stats(updates: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from celltrail.feed import CHANGE_TYPE, DELETE, INSERT, value_columns
 from celltrail.functions.cells import differs
 from celltrail.functions.columns import column, has_key, pack, quoted
 from celltrail.operators.pairs import NEW, OLD, to_images, whole_row
-from celltrail.operators.skew import attach
+from celltrail.operators.skew import attach_to_table
 from celltrail.operators.states import ROW
 
 
@@ -83,7 +83,7 @@ def apply_merge(table: DataFrame, winners: DataFrame, keys: Sequence[str]) -> Ch
     """
     columns = quoted(table.columns)
     current = table.select(*quoted(keys), pack(value_columns(table, keys)).alias(OLD))
-    existing = attach(current, winners.withColumn("_edited", F.lit(True)), keys).select(
+    existing = attach_to_table(current, winners.withColumn("_edited", F.lit(True)), keys).select(
         *quoted(keys), OLD, F.when(F.col("_edited"), F.col(ROW)).otherwise(F.col(OLD)).alias(NEW)
     )
     inserted = (
@@ -98,5 +98,5 @@ def apply_merge(table: DataFrame, winners: DataFrame, keys: Sequence[str]) -> Ch
 
 def apply_states(table: DataFrame, states: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace all rows of each key in ``states`` (see ``key_states``) by its state, if it has one."""
-    untouched = attach(table, states.select(*quoted(keys)), keys, "anti")
+    untouched = attach_to_table(table, states.select(*quoted(keys)), keys, "anti")
     return untouched.unionByName(states.where(F.isnotnull(ROW)).select(*quoted(keys), f"{ROW}.*"))

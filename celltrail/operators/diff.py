@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celltrail.feed import COMMIT_TIME
+from celltrail.feed import COMMIT_TIME, VERSION
 from celltrail.functions.cells import CellFunction, arrow, changed, cleared, differs, filled
 from celltrail.functions.columns import any_of, quoted
 from celltrail.functions.times import utc_month
@@ -14,7 +14,8 @@ from celltrail.operators.net import net_pairs
 from celltrail.operators.pairing import pair_images, pair_snapshots
 from celltrail.operators.pairs import NEW, OLD, cells_of, list_cells, to_images, whole_row
 from celltrail.operators.states import pair_versions
-from celltrail.spec import TableSpec
+from celltrail.operators.updates import single_updates
+from celltrail.spec import SpecError, TableSpec
 
 
 def diff_feed(feed: DataFrame, spec: TableSpec, shown: CellFunction = changed) -> DataFrame:
@@ -77,6 +78,19 @@ def diff_rows(feed: DataFrame, spec: TableSpec, old: int, new: int | None = None
     return pairs.where(kind.isNotNull()).select(*quoted(spec.keys), kind.alias("kind"), *values)
 
 
+def diff_ignored(feed: DataFrame, spec: TableSpec) -> DataFrame:
+    """The changes of single updates in ignored columns, for checking what the spec keeps out of reports.
+
+    ``row_reported`` tells whether the same update also changed a tracked column.
+    """
+    if not spec.ignored:
+        raise SpecError(spec.table, "no ignored column")
+    updates = single_updates(feed, spec.keys)
+    reported = any_of(map(changed, cells_of(updates, spec.tracked))).eqNullSafe(True)
+    cells = list_cells(updates, spec.ignored, changed, value=arrow, row_reported=lambda cell: reported)
+    return cells.drop(COMMIT_TIME).withColumnRenamed(VERSION, "version")
+
+
 def restoring_changes(feed: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
     """The fewest inserts, updates and deletes that take the latest table back to ``version``."""
     pairs = pair_versions(feed, keys, None, version)

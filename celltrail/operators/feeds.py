@@ -30,7 +30,7 @@ def feed_from_log(
     version is its serial plus one, since version 0 creates a table. Of writes that share key and
     serial the greatest counts; null keys are dropped.
     """
-    write = greatest_row(log, [time, *columns], F.lit(0), F.lit(True))["row"]
+    write = greatest_row(log, [time, *columns])
     writes = (
         log.where(has_key(keys))
         .groupBy(*quoted(keys), (column(serial).cast("long") + 1).alias(VERSION))

@@ -26,8 +26,8 @@ EDGES_PER_TASK = 1_000_000
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give every ``node`` of the undirected edges ``(a, b)`` a ``label`` shared by just its component.
 
-    Nodes are structs without nulls. Each pass relabels nodes by a connected one and contracts the
-    graph. Labels are chosen in a fresh random order each time, so that even a single long chain
+    Nodes are structs without nulls. Each pass relabels nodes by a connected one and merges equal
+    labels. They are chosen in a fresh random order each time, so that even a single long chain
     shrinks by a constant factor, and the number of passes is logarithmic.
     """
     passes = []
@@ -39,13 +39,13 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         passes.append(labels)
         if tasks == 1:
             break
-        edges = materialize(_contract(edges, labels))
+        edges = materialize(_merge_nodes(edges, labels))
         count = edges.count()
 
     final = passes.pop()
     for earlier in reversed(passes):
-        onward = final.toDF("label", "_final")
-        final = materialize(attach(earlier, onward, ["label"]).select("node", F.coalesce("_final", "label").alias("label")))
+        relabelled = attach(earlier, final.toDF("label", "_final"), ["label"])
+        final = materialize(relabelled.select("node", F.coalesce("_final", "label").alias("label")))
     return final
 
 
@@ -114,7 +114,7 @@ def _label_nodes(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def _merge_nodes(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The distinct edges that are left between different labels."""
     for end in ("a", "b"):
         edges = attach(edges, labels.toDF(end, "_label"), [end]).withColumn(end, F.col("_label")).drop("_label")

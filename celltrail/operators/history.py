@@ -13,7 +13,7 @@ from celltrail.operators.commits import with_author
 from celltrail.operators.pairs import NEW, OLD, cells_of, list_cells, typed_slot
 from celltrail.operators.sequence import measure_span, runs, value_in_force, with_previous
 from celltrail.operators.skew import attach
-from celltrail.operators.states import ROW, commit_states, greatest_row, narrowed, presence
+from celltrail.operators.states import ROW, commit_states, latest_row, narrowed, presence
 
 
 def cell_changes(updates: DataFrame, keys: Sequence[str], columns: Sequence[str], log: DataFrame) -> DataFrame:
@@ -78,8 +78,9 @@ def reverted_changes(updates: DataFrame, keys: Sequence[str], columns: Sequence[
     )
     value_type = changes.schema["_to"].dataType
     steps = with_previous(changes, [*keys, "variable"], VERSION, F.struct(VERSION, "value", "_from", "_to"), "_prior")
-    undoes = same(F.col("_from"), F.col("_prior._to"), value_type) & same(F.col("_to"), F.col("_prior._from"), value_type)
-    return steps.where(undoes).select(
+    starts_where_it_ended = same(F.col("_from"), F.col("_prior._to"), value_type)
+    ends_where_it_started = same(F.col("_to"), F.col("_prior._from"), value_type)
+    return steps.where(starts_where_it_ended & ends_where_it_started).select(
         *quoted(keys),
         "variable",
         column("_prior", VERSION).alias("version"),
@@ -89,7 +90,13 @@ def reverted_changes(updates: DataFrame, keys: Sequence[str], columns: Sequence[
 
 
 def lookup_as_of(
-    rows: DataFrame, on: Sequence[str], time: str, feed: DataFrame, keys: Sequence[str], columns: Sequence[str], found: str
+    rows: DataFrame,
+    on: Sequence[str],
+    time: str,
+    feed: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    found: str,
 ) -> DataFrame:
     """Add to each row the ``columns`` that another table held for it at the row's ``time``.
 
@@ -98,7 +105,7 @@ def lookup_as_of(
     sum and never their product.
     """
     as_referred = [column(key).alias(name) for key, name in zip(keys, on, strict=True)]
-    last = greatest_row(feed, value_columns(feed, keys), F.col(VERSION), is_written())
+    last = latest_row(feed, value_columns(feed, keys), F.col(VERSION), is_written())
     questions = rows.select(
         *[column(name).alias(key) for key, name in zip(keys, on, strict=True)],
         column(time).alias(COMMIT_TIME),

@@ -34,7 +34,8 @@ def reconcile_copy(copy: DataFrame, feed: DataFrame, keys: Sequence[str], versio
         .when(F.col("copy_rows") > 1, "repeated")
         .when(differing != "", "different")
     )
-    return pairs.withColumn("problem", problem).where(F.isnotnull("problem")).select(
+    disagreements = pairs.withColumn("problem", problem).where(F.isnotnull("problem"))
+    return disagreements.select(
         *quoted(keys),
         "problem",
         F.coalesce("copy_rows", F.lit(0)).alias("copy_rows"),
@@ -52,7 +53,8 @@ def chain_breaks(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     columns = value_columns(feed, keys)
     row_type = feed.select(*quoted(columns)).schema
     claimed = F.when(is_type(PREIMAGE, DELETE), comparable(pack(columns), row_type))
-    states = commit_states(feed, keys, F.max(claimed).alias("_claimed"), (F.min(claimed) != F.max(claimed)).alias("_disputed"))
+    disputed = F.min(claimed) != F.max(claimed)
+    states = commit_states(feed, keys, F.max(claimed).alias("_claimed"), disputed.alias("_disputed"))
     steps = with_previous(states, keys, VERSION, F.struct(VERSION, ROW), "_prior")
 
     prior, has_claim = column("_prior", ROW), F.isnotnull("_claimed")
@@ -70,7 +72,11 @@ def chain_breaks(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def orphans(
-    child_feed: DataFrame, child_keys: Sequence[str], on: Sequence[str], parent_feed: DataFrame, parent_keys: Sequence[str]
+    child_feed: DataFrame,
+    child_keys: Sequence[str],
+    on: Sequence[str],
+    parent_feed: DataFrame,
+    parent_keys: Sequence[str],
 ) -> DataFrame:
     """The present child rows whose parent is absent. ``on`` is the part of the child's key that refers to it.
 

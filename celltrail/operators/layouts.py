@@ -1,25 +1,20 @@
 """The three layouts of a change report: wide, long, and changed cells only."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from celltrail.functions.cells import Cell, CellFunction, arrow, changed, render
-from celltrail.functions.columns import any_of, column, fields, quoted
+from celltrail.functions.columns import any_of, column, quoted
 from celltrail.functions.times import to_instant
-from celltrail.operators.pairs import NEW, OLD, cells_of, identifiers, list_cells
+from celltrail.operators.pairs import cells_of, changes_by_loop, identifiers, is_very_wide, list_cells
 from celltrail.operators.skew import sort_rows
 from celltrail.spec import SpecError, TableSpec
 
 RUN_TIME = "sysdate"
 
-# Beyond this many columns, one expression per column outgrows what Spark compiles well.
-MANY_COLUMNS = 32
-
 
 def report_cell(cell: Cell, shown: CellFunction = changed) -> Column:
     """``old -> new`` if the cell is to be shown, else the empty string."""
@@ -58,14 +53,10 @@ def in_reading_order(long: DataFrame, spec: TableSpec) -> DataFrame:
 
 def changed_cells(pairs: DataFrame) -> DataFrame:
     """The changed-only layout straight from pairs, without making the empty cells first."""
-    image = pairs.schema[NEW].dataType
-    if len(image) <= MANY_COLUMNS:
+    if not is_very_wide(pairs):
         return list_cells(pairs, None, changed, value=arrow)
-    by_type = defaultdict(list)
-    for field in image:
-        by_type[field.dataType].append(field.name)
-    changes = [_changes_among(names, data_type) for data_type, names in by_type.items()]
-    return pairs.select(*identifiers(pairs), F.inline(F.concat(*changes)))
+    changes = changes_by_loop(pairs, lambda name, cell: F.struct(name.alias("variable"), arrow(cell).alias("value")))
+    return pairs.select(*identifiers(pairs), F.inline(changes))
 
 
 def row_key(frame: DataFrame, keys: Sequence[str]) -> Column:
@@ -74,23 +65,6 @@ def row_key(frame: DataFrame, keys: Sequence[str]) -> Column:
     return F.concat_ws("|", *parts).alias("row_key")
 
 
-def _changes_among(names: list[str], data_type: T.DataType) -> Column:
-    """The changed cells among columns of one type, found by a loop over arrays of their values."""
-
-    def cell(entry: Column) -> Cell:
-        return Cell("entry", data_type, entry["old"], entry["new"])
-
-    entries = F.arrays_zip(
-        F.lit(names).alias("name"),
-        F.array(*fields(OLD, names)).alias("old"),
-        F.array(*fields(NEW, names)).alias("new"),
-    )
-    return F.transform(
-        F.filter(entries, lambda entry: changed(cell(entry))),
-        lambda entry: F.struct(entry["name"].alias("variable"), arrow(cell(entry)).alias("value")),
-    )
-
-
 def _refuse_clash(spec: TableSpec, names: Sequence[str], reserved: set[str]) -> None:
     if clashes := [name for name in names if name.lower() in reserved]:
         raise SpecError(spec.table, f"columns {clashes} clash with the report's own")

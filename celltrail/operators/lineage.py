@@ -12,7 +12,7 @@ from celltrail.operators.graph import connected_components, shortest_hops
 from celltrail.operators.layouts import report_cell
 from celltrail.operators.pairs import NEW, OLD, cells_of
 from celltrail.operators.sequence import with_previous
-from celltrail.operators.skew import attach
+from celltrail.operators.skew import attach, attach_to_table
 from celltrail.operators.updates import image_sides
 from celltrail.scratch import materialize
 from celltrail.spec import TableSpec
@@ -30,14 +30,17 @@ def key_links(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     one_sided = image_sides(feed, keys).where(F.isnotnull("missing_type"))
     images = feed.where(is_type(PREIMAGE, POSTIMAGE)).select(*quoted(keys), VERSION, image.alias("_image"))
     movers = materialize(
-        attach(images, one_sided, [*keys, VERSION], "inner").select(pack(keys).alias("a"), VERSION, "_image", "missing_type")
+        attach_to_table(images, one_sided, [*keys, VERSION], "inner")
+        .select(pack(keys).alias("a"), VERSION, "_image", "missing_type")
+        .distinct()
     )
     hubs = (
         movers.groupBy(VERSION, "_image")
         .agg(F.min("a").alias("b"), (F.min("missing_type") != F.max("missing_type")).alias("_both_sides"))
         .where("_both_sides")
     )
-    return attach(movers, hubs, [VERSION, "_image"], "inner").select("a", "b").where(F.col("a") != F.col("b")).distinct()
+    links = attach(movers, hubs, [VERSION, "_image"], "inner").select("a", "b")
+    return links.where(F.col("a") != F.col("b")).distinct()
 
 
 def key_lineages(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,7 +61,7 @@ def diff_lineages(feed: DataFrame, spec: TableSpec) -> DataFrame:
     with the last postimage.
     """
     members = connected_components(key_links(feed, spec.keys)).select("node.*", F.col("label").alias("_lineage"))
-    rows = attach(feed, members, spec.keys, "inner").withColumn(
+    rows = attach_to_table(feed, members, spec.keys, "inner").withColumn(
         "_step", F.struct(VERSION, pack(spec.keys).alias("key"), pack(spec.tracked).alias("row"))
     )
     order = comparable(F.col("_step"), rows.schema["_step"].dataType)

@@ -9,7 +9,8 @@ from celltrail.feed import CHANGE_TYPE, COMMIT_TIME, DELETE, INSERT, POSTIMAGE,
 from celltrail.functions.columns import has_key, quoted
 from celltrail.operators.pairing import pair_images
 from celltrail.operators.pairs import NEW, OLD
-from celltrail.operators.states import greatest_row
+from celltrail.operators.skew import attach_to_table
+from celltrail.operators.states import latest_row
 from celltrail.scratch import materialize
 
 
@@ -30,12 +31,8 @@ def endpoints(feed: DataFrame, keys: Sequence[str], order_by: str = COMMIT_TIME)
     )
     opens = is_type(PREIMAGE, INSERT) & (F.col(order_by) == F.col("_first"))
     closes = is_type(POSTIMAGE, INSERT) & (F.col(order_by) == F.col("_last"))
-    return (
-        keyed.where(~is_type(DELETE))
-        .join(bounds, [*keys, order_by])
-        .where(opens | closes)
-        .select(*quoted(feed.columns))
-    )
+    at_bounds = attach_to_table(keyed.where(~is_type(DELETE)), bounds, [*keys, order_by], "inner")
+    return at_bounds.where(opens | closes).drop("_first", "_last")
 
 
 def pair_endpoints(feed: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -52,8 +49,8 @@ def net_pairs(feed: DataFrame, keys: Sequence[str], columns: Sequence[str], *wit
     is one aggregate and no join, and it also works on a stream.
     """
     # Inverting the bits reverses the order of versions, so that one kind of aggregate finds both ends.
-    first = greatest_row(feed, columns, F.bitwise_not(VERSION), is_type(INSERT, PREIMAGE))
-    last = greatest_row(feed, columns, F.col(VERSION), is_type(POSTIMAGE))
+    first = latest_row(feed, columns, F.bitwise_not(VERSION), is_type(INSERT, PREIMAGE))
+    last = latest_row(feed, columns, F.col(VERSION), is_type(POSTIMAGE))
     return (
         feed.where(has_key(keys))
         .groupBy(*within, *quoted(keys))

@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from celltrail.feed import INSERT, POSTIMAGE, PREIMAGE, is_type
 from celltrail.functions.cells import CellFunction, changed, comparable
-from celltrail.functions.columns import any_of, column, has_key, pack, quoted
-from celltrail.operators.pairs import NEW, OLD, cells_of
-from celltrail.operators.skew import broadcast_if_few, repeat_rows
-from celltrail.scratch import materialize
+from celltrail.functions.columns import column, has_key, pack, quoted
+from celltrail.operators.frames import literal_frame, stack
+from celltrail.operators.pairs import NEW, OLD, any_cell
+from celltrail.operators.skew import repeat_rows
 
 # A key with more images than this on one side is crowded, and that side is cut into bands.
 IMAGES_PER_BAND = 1024
 MAX_BANDS = 4096
+# Bounds the list that is broadcast. Any further crowded keys take the plain join, with the same result.
+MAX_CROWDED_KEYS = 200_000
 
 
 def pair_images(
@@ -64,40 +66,44 @@ def pair_rows(
 ) -> DataFrame:
     """Pair old and new rows of equal, non-null key for which ``keep`` holds in some column.
 
-    Calling this runs one job over the key columns, to find the crowded keys.
+    Both sides must have the same types. Calling this runs one job over the key columns, to find the
+    crowded keys.
     """
     keys = list(keys)
     keyed, image = has_key(keys), pack(columns)
     old = old.where(keyed).select(*quoted(keys), image.alias(OLD))
     new = new.where(keyed).select(*quoted(keys), image.alias(NEW))
-    worth_keeping = any_of(keep(cell) for cell in cells_of(new))
+    worth_keeping = any_cell(new, keep)
 
-    crowded = materialize(_crowded_keys(old, new, keys))
-    count = crowded.count()
-    if count == 0:
+    crowded = _crowded_keys(old, new, keys)
+    if crowded is None:
         return old.join(new, keys).where(worth_keeping)
 
-    crowded = broadcast_if_few(crowded, count)
-    ordinary = old.join(crowded, keys, "anti").join(new.join(crowded, keys, "anti"), keys)
-    tiled = _pair_in_tiles(old.join(crowded, keys), new.join(crowded, keys), keys)
+    listed = F.xxhash64(*quoted(keys)) == F.col("_key_hash")
+    ordinary = old.join(crowded, listed, "anti").join(new.join(crowded, listed, "anti"), keys)
+    tiled = _pair_in_tiles(old.join(crowded, listed), new.join(crowded, listed), keys)
     return ordinary.where(worth_keeping).unionByName(repeat_rows(tiled.where(worth_keeping), "_copies"))
 
 
-def _crowded_keys(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
-    """The crowded keys, each with the number of bands that its two sides need."""
+def _crowded_keys(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The hashes of the most crowded keys, with the number of bands that each side needs, if there are any."""
 
     def bands(side: str) -> Column:
         needed = F.ceil(F.count_if(F.col("_side") == side) / IMAGES_PER_BAND)
         return F.greatest(F.least(needed, F.lit(MAX_BANDS)), F.lit(1)).alias(f"{side}_bands")
 
-    old_keys = old.select(*quoted(keys), F.lit(OLD).alias("_side"))
-    new_keys = new.select(*quoted(keys), F.lit(NEW).alias("_side"))
-    return (
-        old_keys.unionByName(new_keys)
-        .groupBy(*quoted(keys))
+    tiles = F.col(f"{OLD}_bands") * F.col(f"{NEW}_bands")
+    crowded = (
+        stack({OLD: old.drop(OLD), NEW: new.drop(NEW)}, "_side")
+        .groupBy(F.xxhash64(*quoted(keys)))
         .agg(bands(OLD), bands(NEW))
-        .where(F.greatest(f"{OLD}_bands", f"{NEW}_bands") > 1)
+        .where(tiles > 1)
+        .orderBy(tiles.desc())
+        .take(MAX_CROWDED_KEYS)
     )
+    if not crowded:
+        return None
+    return F.broadcast(literal_frame(old.sparkSession, crowded, f"_key_hash long, {OLD}_bands long, {NEW}_bands long"))
 
 
 def _pair_in_tiles(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:

@@ -4,18 +4,24 @@ A frame of pairs has two struct columns, ``OLD`` and ``NEW``, with the same fiel
 columns, such as keys and versions, say which row a pair is about and are passed through.
 """
 
-from collections.abc import Sequence
+import json
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from celltrail.feed import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE, PREIMAGE
-from celltrail.functions.cells import Cell, CellFunction, differs
-from celltrail.functions.columns import column, quoted
+from celltrail.functions.cells import Cell, CellFunction, changed, differs
+from celltrail.functions.columns import any_of, column, fields, quoted
 
 OLD = "_old"
 NEW = "_new"
 
+# Beyond this many columns, one expression per column outgrows what Spark compiles well.
+MANY_COLUMNS = 32
+
 
 def cells_of(pairs: DataFrame, names: Sequence[str] | None = None) -> list[Cell]:
     """The cells of the named columns, or of all that the pairs hold."""
@@ -37,6 +43,41 @@ def identifiers(pairs: DataFrame) -> list[str]:
     return quoted(name for name in pairs.columns if name not in (OLD, NEW))
 
 
+def any_cell(pairs: DataFrame, test: CellFunction) -> Column:
+    """True if ``test`` holds in some column of the pair."""
+    if test is changed and is_very_wide(pairs):
+        return F.size(changes_by_loop(pairs, lambda name, cell: name)) > 0
+    return any_of(map(test, cells_of(pairs)))
+
+
+def is_very_wide(pairs: DataFrame) -> bool:
+    """Whether the pairs hold so many columns that ``changes_by_loop`` is the better way to compare them."""
+    return len(pairs.schema[NEW].dataType) > MANY_COLUMNS
+
+
+def changes_by_loop(pairs: DataFrame, describe: Callable[[Column, Cell], Column]) -> Column:
+    """An array with ``describe(column name, cell)`` for each changed cell of a pair.
+
+    Columns of one type are put in arrays and looped over, so the generated code grows with the number
+    of types and not of columns.
+    """
+
+    def among(data_type: DataType, names: list[str]) -> Column:
+        def cell(entry: Column) -> Cell:
+            return Cell("entry", data_type, entry["old"], entry["new"])
+
+        old, new = (F.expr(f"array({', '.join(fields(side, names))})") for side in (OLD, NEW))
+        labels = F.from_json(F.lit(json.dumps(names)), "array<string>")
+        entries = F.arrays_zip(labels.alias("name"), old.alias("old"), new.alias("new"))
+        changes = F.filter(entries, lambda entry: changed(cell(entry)))
+        return F.transform(changes, lambda entry: describe(entry["name"], cell(entry)))
+
+    by_type = defaultdict(list)
+    for field in pairs.schema[NEW].dataType:
+        by_type[field.dataType].append(field.name)
+    return F.concat(*[among(data_type, names) for data_type, names in by_type.items()])
+
+
 def list_cells(
     pairs: DataFrame, names: Sequence[str] | None, keep: CellFunction, **outputs: CellFunction
 ) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from celltrail.feed import VERSION, is_written, value_columns
 from celltrail.functions.cells import Cell, differs, new_text, old_text, same
 from celltrail.functions.columns import column, has_key, pack, quoted
-from celltrail.operators.pairs import NEW, OLD, cells_of, list_cells
-from celltrail.operators.skew import attach
+from celltrail.operators.pairs import NEW, OLD, cells_of, list_cells, typed_slot
+from celltrail.operators.skew import attach, attach_to_table
 from celltrail.operators.states import ROW, greatest_row, key_states, presence
 from celltrail.operators.updates import single_updates
+from celltrail.scratch import materialize
 
 
 def undo_commits(feed: DataFrame, keys: Sequence[str], columns: Sequence[str], faulty: DataFrame) -> DataFrame:
@@ -21,26 +22,31 @@ def undo_commits(feed: DataFrame, keys: Sequence[str], columns: Sequence[str], f
     A cell is repaired only if a faulty commit was the last to alter it and the row still holds the
     ``bad_value``, so later corrections are never overwritten.
     """
-    last_changes = _last_change_per_cell(single_updates(feed, keys), keys, columns)
-    present = presence(feed, keys).where("_present").select(*quoted(keys), VERSION)
-    written = feed.where(is_written()).select(*quoted(keys), VERSION, pack(columns).alias("_held"))
-    current = attach(written, last_changes.join(present, list(keys)), [*keys, VERSION], "inner")
 
-    def still_holds(cell: Cell) -> Column:
-        return column("_altered_in", cell.name).isNotNull() & same(cell.new, column("_held", cell.name), cell.data_type)
+    def altered_in(cell: Cell) -> Column:
+        return column("_altered_in", cell.name)
+
+    def value(cell: Cell) -> Column:
+        return typed_slot(NEW, cell.name, columns)
 
-    repairs = list_cells(
-        current,
+    present = presence(feed, keys).where("_present").select(*quoted(keys), VERSION)
+    last_changes = list_cells(
+        _last_change_per_cell(single_updates(feed, keys), keys, columns).join(present, list(keys)),
         columns,
-        still_holds,
-        version=lambda cell: column("_altered_in", cell.name),
+        lambda cell: altered_in(cell).isNotNull(),
+        version=altered_in,
         bad_value=new_text,
         restored_value=old_text,
+        _value=value,
     )
-    return (
-        repairs.join(faulty.select("version"), "version", "semi")
-        .select(*quoted(keys), "variable", "version", "bad_value", "restored_value")
-        .distinct()
+    suspects = materialize(last_changes.drop("_altered_in").join(faulty.select("version"), "version", "semi"))
+
+    last_commit = [*keys, VERSION]
+    written = feed.where(is_written()).select(*quoted(last_commit), pack(columns).alias(NEW))
+    last_rows = attach_to_table(written, suspects.select(*quoted(last_commit)).distinct(), last_commit, "semi")
+    held = list_cells(last_rows, columns, lambda cell: F.lit(True), _value=value).distinct()
+    return attach(suspects, held, [*last_commit, "variable", "_value"], "semi").select(
+        *quoted(keys), "variable", "version", "bad_value", "restored_value"
     )
 
 
@@ -51,7 +57,7 @@ def merge_conflicts(
 
     ``winners`` is the result of ``winning_edits``. Of several base rows of a key the greatest counts.
     """
-    base_row = greatest_row(base, value_columns(base, keys), F.lit(0), F.lit(True))["row"]
+    base_row = greatest_row(base, value_columns(base, keys))
     bases = base.where(has_key(keys)).groupBy(*quoted(keys)).agg(base_row.alias(OLD))
     edits = winners.where(F.isnotnull(ROW)).withColumnRenamed(ROW, NEW)
     sources = key_states(feed, keys).where(F.isnotnull(ROW)).drop(VERSION)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from celltrail.feed import COMMIT_TIME, VERSION
 from celltrail.functions.times import parse_typed_time
-from celltrail.operators.frames import union_all
+from celltrail.operators.frames import stack
 from celltrail.operators.layouts import changed_cells, row_key
 from celltrail.operators.net import pair_endpoints
 from celltrail.spec import TableSpec
@@ -58,10 +58,8 @@ def resolve_requests(requests: DataFrame, feeds: Mapping[str, DataFrame]) -> Dat
     """
     checked = check_requests(requests, list(feeds))
     is_ok = F.col("status") == "ok"
-    selected = union_all(
-        _selected_commits(checked.where(is_ok & (F.col("table_name") == table.lower())), feed)
-        for table, feed in feeds.items()
-    )
+    rows = stack({table.lower(): feed.select(VERSION, COMMIT_TIME) for table, feed in feeds.items()})
+    selected = _selected_commits(checked.where(is_ok), rows)
     totals = selected.groupBy("request_id").agg(
         F.min(VERSION).alias("first_version"),
         F.max(VERSION).alias("last_version"),
@@ -94,10 +92,10 @@ def report_requests(resolved: DataFrame, feed: DataFrame, spec: TableSpec) -> Da
     )
 
 
-def _selected_commits(requests: DataFrame, feed: DataFrame) -> DataFrame:
+def _selected_commits(requests: DataFrame, feeds: DataFrame) -> DataFrame:
     """One row per good request and commit within its bounds, with the commit's number of ``_rows``."""
     version, time = F.col(VERSION), F.unix_micros(COMMIT_TIME)
-    extent = feed.agg(F.min(version), F.max(version), F.min(time), F.max(time)).fillna(0).first()
+    extent = feeds.agg(F.min(version), F.max(version), F.min(time), F.max(time)).fillna(0).first()
     versions, times = _Axis(*extent[:2]), _Axis(*extent[2:])
     by_time = F.col("_by_time")
 
@@ -108,7 +106,7 @@ def _selected_commits(requests: DataFrame, feed: DataFrame) -> DataFrame:
         return F.coalesce(f"{side}_version", F.unix_micros(parse_typed_time(F.col(f"{side}_time"))))
 
     commits = (
-        feed.groupBy(VERSION, COMMIT_TIME)
+        feeds.groupBy("table_name", VERSION, COMMIT_TIME)
         .agg(F.count("*").alias("_rows"))
         .withColumn("_by_time", F.explode(F.lit([False, True])))
         .withColumn("_at", F.when(by_time, time).otherwise(version))
@@ -118,4 +116,4 @@ def _selected_commits(requests: DataFrame, feed: DataFrame) -> DataFrame:
         {"_by_time": F.isnull("start_version"), "_start": bound("start"), "_end": bound("end")}
     ).withColumn("_bin", F.explode(F.sequence(bin_of("_start"), bin_of("_end"))))
     within = F.col("_at").between(F.col("_start"), F.coalesce("_end", "_at"))
-    return commits.join(ranges, ["_by_time", "_bin"]).where(within).select("request_id", VERSION, "_rows")
+    return commits.join(ranges, ["table_name", "_by_time", "_bin"]).where(within).select("request_id", VERSION, "_rows")

@@ -4,12 +4,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from celltrail.functions.columns import all_of, column, quoted
+from celltrail.scratch import materialize
+
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+# A key with this many rows is hot. Hot keys are spotted in a small share of the rows.
+HOT_KEY_ROWS = 100_000
+SPOTTING_SHARE = 0.002
+MAX_HOT_KEYS = 1000
+# Salts are hashed to partitions, so it takes several for each to fill them evenly.
+SALTS_PER_PARTITION = 4
 
-MAX_BROADCAST_KEYS = 500_000
 COPIES_PER_CHUNK = 100_000
 
+_FIXED_WIDTH = T.NumericType | T.BooleanType | T.DateType | T.TimestampType | T.TimestampNTZType
+
 
 def shuffle_partitions(frame: DataFrame) -> int:
     """Over how many tasks the frame's session spreads a shuffle."""
@@ -28,9 +40,24 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    """Hint that a counted list of keys be broadcast; a long one is left to a shuffle join."""
-    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+def attach_to_table(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """``attach`` for rows as they come from a large table. The keys must have equal types on both sides.
+
+    The lookup is computed and measured now. If it is small it is broadcast, and the table is not
+    shuffled at all. Otherwise the table's hot keys are salted.
+    """
+    lookup = materialize(lookup)
+    if size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return attach(rows, F.broadcast(lookup), keys, how)
+    return _attach_salted(rows, lookup.hint("merge"), keys, how)
+
+
+def size_in_bytes(frame: DataFrame) -> int:
+    """About how much memory a frame's rows take, measured on all of them."""
+    varying = [field.name for field in frame.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
+    texts = [F.sum(F.octet_length(column(name).cast("string"))) for name in varying]
+    rows, *lengths = frame.agg(F.count("*"), *texts).first()
+    return rows * 8 * (len(frame.columns) + 1) + sum(filter(None, lengths))
 
 
 def sort_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -63,4 +90,23 @@ def number_rows(rows: DataFrame, group: Sequence[str], identity: str, name: str)
     earlier = F.sum("count").over(Window.partitionBy(*quoted(group)).orderBy("_bucket")) - F.col("count")
     offsets = salted.groupBy(*quoted(bucket)).count().select(*quoted(bucket), earlier.alias("_earlier"))
     numbered = salted.withColumn(name, F.row_number().over(Window.partitionBy(*quoted(bucket)).orderBy(identity)))
-    return attach(numbered, offsets, bucket).withColumn(name, F.col(name) + F.col("_earlier")).drop("_bucket", "_earlier")
+    number = F.col(name) + F.col("_earlier")
+    return attach(numbered, offsets, bucket).withColumn(name, number).drop("_bucket", "_earlier")
+
+
+def _attach_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Keep hot keys' rows as spread out as they were read, and send their lookup rows to every task.
+
+    Adaptive execution alone is not enough here: it goes by shuffled bytes, and a key that consists of
+    copies compresses to almost nothing. What is spotted decides only the route, never the result. The
+    salt is the input partition, so a retried task sends each row the same way.
+    """
+    key = F.xxhash64(*quoted(keys))
+    seen = rows.select(key.alias("key")).sample(SPOTTING_SHARE, seed=0).groupBy("key").count()
+    hottest = seen.where(F.col("count") >= HOT_KEY_ROWS * SPOTTING_SHARE).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    if not hottest:
+        return attach(rows, lookup, keys, how)
+    salts = F.when(key.isin([row.key for row in hottest]), SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return attach(salted, copied, [*keys, "_salt"], how).drop("_salt")

@@ -1,25 +1,18 @@
-"""Help with writing a column spec: list it, check drafts, try them out and propose keys."""
+"""Help with writing a column spec: list it, check drafts and try them out."""
 
-import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
-from itertools import batched, combinations
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltrail.feed import CHANGE_TYPE, POSTIMAGE, PREIMAGE, VERSION, is_type, table_columns
-from celltrail.functions.columns import has_key, pack, quoted
+from celltrail.feed import table_columns
 from celltrail.operators.frames import literal_frame, union_all
-from celltrail.operators.pairs import NEW, list_cells, typed_slot
+from celltrail.operators.sizing import CHANGED_PAIRS, count_changed_updates
 from celltrail.operators.skew import attach
-from celltrail.scratch import materialize
+from celltrail.parallel import side_by_side
 from celltrail.spec import TableSpec, read_spec_rows
 
-# Each column set multiplies the rows that one job expands, so sets are counted this many at a time.
-SETS_PER_JOB = 16
-
 
 def spec_role() -> Column:
     """What a spec row makes of its column: ``ignored``, ``key`` or ``tracked``; null without a row."""
@@ -64,7 +57,9 @@ def check_drafts(drafts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFram
     }
     found = F.array_compact(F.array(*[F.when(holds, problem) for problem, holds in findings.items()]))
     is_known_table = F.coalesce(F.col("table_name").isin([table.lower() for table in tables]), F.lit(False))
-    problems = F.when(~is_known_table, F.lit(["unknown_table"])).when(F.size(found) == 0, F.lit(["ok"])).otherwise(found)
+    problems = (
+        F.when(~is_known_table, F.lit(["unknown_table"])).when(F.size(found) == 0, F.lit(["ok"])).otherwise(found)
+    )
     return (
         _folded(drafts)
         .join(known, ["table_name", "column_name"], "left")
@@ -95,92 +90,16 @@ def try_drafts(drafts: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFrame:
         wanted[spec.table, tuple(sorted(spec.keys))] += [(draft, spec.table, name) for name in spec.tracked]
 
     schema = "draft_id long, table_name string, variable string"
-    results = [literal_frame(spark, [], f"{schema}, changed_pairs long")]
-    for (table, keys), rows in wanted.items():
-        counts = count_changed_pairs(feeds[table], [*keys, VERSION], sorted({name for _, _, name in rows}), [PREIMAGE])
-        results.append(literal_frame(spark, rows, schema).join(counts, "variable", "left"))
-    return union_all(results).fillna({"changed_pairs": 0})
-
-
-def count_changed_pairs(feed: DataFrame, keys: Sequence[str], columns: Sequence[str], old_types: Sequence[str]) -> DataFrame:
-    """Per column: how many pairs of an old image and a postimage of one key differ there.
-
-    No pair is formed. Of a key's ``m * n`` pairs of non-null values, those that are equal are counted
-    value by value and taken off, so a key with millions of images costs no more than its rows.
-    """
-    images = feed.where(has_key(keys) & is_type(*old_types, POSTIMAGE)).select(*quoted(keys), CHANGE_TYPE, pack(columns).alias(NEW))
-    values = list_cells(
-        images, columns, lambda cell: cell.new.isNotNull(), _value=lambda cell: typed_slot(NEW, cell.name, columns)
-    )
-    olds, news = F.col("_olds"), F.col("_news")
-    return (
-        values.groupBy(*quoted(keys), "variable", "_value")
-        .agg(F.count_if(~is_type(POSTIMAGE)).alias("_olds"), F.count_if(is_type(POSTIMAGE)).alias("_news"))
-        .groupBy(*quoted(keys), "variable")
-        .agg((F.sum(olds) * F.sum(news) - F.sum(olds * news)).alias("changed_pairs"))
-        .groupBy("variable")
-        .agg(F.sum("changed_pairs").alias("changed_pairs"))
-    )
+    if not wanted:
+        return literal_frame(spark, [], f"{schema}, {CHANGED_PAIRS} long")
 
+    def try_key(choice: tuple[str, tuple[str, ...]]) -> DataFrame:
+        (table, keys), rows = choice, wanted[choice]
+        counts = count_changed_updates(feeds[table], keys, sorted({name for _, _, name in rows}))
+        return attach(literal_frame(spark, rows, schema), counts, ["variable"]).fillna({CHANGED_PAIRS: 0})
 
-def discover_keys(table: DataFrame, candidates: Sequence[str], share: Fraction = Fraction(99, 100)) -> DataFrame:
-    """The minimal sets of candidates whose distinct values reach ``share`` of those of all candidates.
-
-    Sets are counted exactly, smallest first. A set is not counted if it holds a key already found,
-    or if the counts of its parts prove it too coarse. The search ends as soon as no set that is free
-    of found keys can qualify.
-    """
-    rows = materialize(table.select(*quoted(candidates)).distinct())
-    needed = math.ceil(share * rows.count())
-    at_most: dict[tuple[str, ...], int] = {}
-    found: dict[tuple[str, ...], int] = {}
-
-    for size in range(1, len(candidates) + 1):
-        open_sets = [names for names in combinations(candidates, size) if not _holds_any(names, found)]
-        at_most |= {names: _upper_bound(names, at_most, needed) for names in open_sets}
-        to_count = [names for names in open_sets if at_most[names] >= needed]
-        # All that is left to try lies within these columns, so their count bounds every later set.
-        remaining = tuple(name for name in candidates if any(name in names for names in open_sets))
-        if not remaining:
-            break
-        if not to_count:
-            continue
-        counts = _count_distinct(rows, {*to_count, remaining})
-        if counts[remaining] < needed:
-            break
-        at_most |= counts
-        found |= {names: counts[names] for names in to_count if counts[names] >= needed}
-
-    return literal_frame(
-        table.sparkSession,
-        [(",".join(names), len(names), count) for names, count in found.items()],
-        "key_columns string, column_count int, distinct_values long",
-    )
+    return union_all(side_by_side(spark, try_key, wanted))
 
 
 def _folded(drafts: DataFrame) -> DataFrame:
     return drafts.withColumns({"table_name": F.lower("table_name"), "column_name": F.lower("column_name")})
-
-
-def _holds_any(names: Sequence[str], keys: Mapping[tuple[str, ...], int]) -> bool:
-    return any(set(key) <= set(names) for key in keys)
-
-
-def _upper_bound(names: tuple[str, ...], at_most: Mapping[tuple[str, ...], int], unknown: int) -> int:
-    """A set has no more distinct values than the product of one column's and the others'."""
-    if len(names) == 1:
-        return unknown
-    return min(at_most[(name,)] * at_most[tuple(other for other in names if other != name)] for name in names)
-
-
-def _count_distinct(rows: DataFrame, column_sets: set[tuple[str, ...]]) -> dict[tuple[str, ...], int]:
-    """The exact number of distinct values of each set of columns, null being a value."""
-    counts = dict.fromkeys(column_sets, 0)
-    bits = {name: 1 << place for place, name in enumerate(reversed(rows.columns))}
-    for batch in batched(sorted(column_sets), SETS_PER_JOB):
-        # A grouping id has one bit for each column that its set leaves out.
-        by_id = {sum(bit for name, bit in bits.items() if name not in names): names for names in batch}
-        groups = rows.groupingSets([quoted(names) for names in batch], *quoted(rows.columns))
-        sizes = groups.agg(F.grouping_id().alias("_set")).groupBy("_set").count()
-        counts |= {by_id[set_id]: count for set_id, count in sizes.collect()}
-    return counts

@@ -8,7 +8,7 @@ state. The feed must reach back to the first load, or begin with a snapshot tagg
 A state is a single ``max``, so each task reduces its own rows before anything is shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,20 +21,14 @@ from celltrail.operators.pairs import NEW, OLD
 ROW = "_row"
 
 
-def greatest_row(frame: DataFrame, columns: Sequence[str], rank: Column, eligible: Column) -> Column:
-    """Aggregate to the greatest eligible row among those of the highest ``rank``.
+def greatest_row(frame: DataFrame, columns: Sequence[str], eligible: Column | None = None) -> Column:
+    """Aggregate to the greatest eligible row, as a struct of ``columns``; null if there is none."""
+    return _greatest(frame, columns, lambda row: row if eligible is None else F.when(eligible, row))
 
-    The result is a struct of that ``rank`` and the ``row``, which is null if no row of that rank
-    is eligible.
-    """
-
-    def ranked(row: Column) -> Column:
-        return F.struct(rank.alias("rank"), F.when(eligible, row).alias("row"))
 
-    row, row_type = pack(columns), frame.select(*quoted(columns)).schema
-    if is_orderable(row_type):
-        return F.max(ranked(row))
-    return F.max_by(ranked(row), ranked(comparable(row, row_type)))
+def latest_row(frame: DataFrame, columns: Sequence[str], rank: Column, eligible: Column) -> Column:
+    """Aggregate to a struct of the highest ``rank`` and, as ``row``, that rank's ``greatest_row``."""
+    return _greatest(frame, columns, lambda row: F.struct(rank.alias("rank"), F.when(eligible, row).alias("row")))
 
 
 def narrowed(state: str, columns: Sequence[str]) -> Column:
@@ -52,7 +46,7 @@ def key_states(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     This also works on a stream.
     """
-    last = greatest_row(feed, value_columns(feed, keys), F.col(VERSION), is_written())
+    last = latest_row(feed, value_columns(feed, keys), F.col(VERSION), is_written())
     return (
         feed.where(has_key(keys))
         .groupBy(*quoted(keys))
@@ -62,10 +56,9 @@ def key_states(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def commit_states(feed: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """Per key and version: as ``ROW`` the state after that commit, and any ``extra`` aggregates."""
-    state = greatest_row(feed, value_columns(feed, keys), F.lit(0), is_written())
-    return (
-        feed.where(has_key(keys)).groupBy(*quoted(keys), VERSION).agg(state["row"].alias(ROW), *extra)
-    )
+    state = greatest_row(feed, value_columns(feed, keys), is_written())
+    # Feeds lie roughly in version order, which makes grouping by version first the cheaper sort.
+    return feed.where(has_key(keys)).groupBy(VERSION, *quoted(keys)).agg(state.alias(ROW), *extra)
 
 
 def presence(feed: DataFrame, keys: Sequence[str], *within: Column) -> DataFrame:
@@ -121,7 +114,12 @@ def pair_versions(feed: DataFrame, keys: Sequence[str], old: int | None, new: in
     )
 
 
+def _greatest(frame: DataFrame, columns: Sequence[str], wrap: Callable[[Column], Column]) -> Column:
+    row, row_type = pack(columns), frame.select(*quoted(columns)).schema
+    return F.max(wrap(row)) if is_orderable(row_type) else F.max_by(wrap(row), wrap(comparable(row, row_type)))
+
+
 def _state_at(feed: DataFrame, keys: Sequence[str], version: int | None) -> Column:
     by_then = F.lit(True) if version is None else F.col(VERSION) <= version
     rank = F.when(by_then, F.col(VERSION))
-    return greatest_row(feed, value_columns(feed, keys), rank, by_then & is_written())["row"]
+    return latest_row(feed, value_columns(feed, keys), rank, by_then & is_written())["row"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from celltrail.feed import COMMIT_TIME, VERSION
 from celltrail.functions.columns import quoted
-from celltrail.operators.skew import attach, sort_rows
+from celltrail.operators.skew import attach, attach_to_table, shuffle_partitions, sort_rows
 from celltrail.scratch import materialize
 
 
@@ -23,30 +23,29 @@ def numbered_trail(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     counted per key and commit, the counts are range-partitioned, and a position is a running total
     inside one range plus what lies before that range.
     """
-    key = quoted(keys)
+    key, ranges = quoted(keys), shuffle_partitions(feed)
     commits = materialize(
         feed.groupBy(*key, VERSION)
         .agg(F.max(COMMIT_TIME).alias("_time"), F.count("*").alias("_rows"))
-        .repartitionByRange(*key, "_time")
+        .repartitionByRange(ranges, *key, "_time")
+        .sortWithinPartitions(*key, VERSION)
         .withColumn("_range", F.spark_partition_id())
     )
-    in_range = Window.partitionBy("_range")
-    same_time = in_range.orderBy(*key, F.desc("_time")).rangeBetween(Window.currentRow, Window.currentRow)
-    up_to_time = same_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    local = commits.withColumns(
-        {
-            "_older": _rows_before(in_range.orderBy(*key, VERSION)),
-            "_newer": F.sum("_rows").over(up_to_time) - F.sum("_rows").over(same_time),
-        }
+    by_version = Window.partitionBy("_range").orderBy(*key, VERSION)
+    by_time = Window.partitionBy("_range").orderBy(*key, F.desc("_time"))
+    same_time = by_time.rangeBetween(Window.currentRow, Window.currentRow)
+    local = commits.repartitionById(ranges, "_range").withColumns(
+        {"_older": _rows_before(by_version), "_newer": F.sum("_rows").over(by_time) - F.sum("_rows").over(same_time)}
     )
     start = F.col("_before_range") + 1
-    positions = attach(attach(local, _range_offsets(commits), ["_range"]), _straddlers(commits, keys), ["_range", *keys]).select(
+    positions = attach(local.join(_range_offsets(commits), "_range"), _straddlers(commits, keys), ["_range", *keys])
+    positions = positions.select(
         *key,
         VERSION,
         (start + F.col("_older")).alias("oldest_first"),
         (start + F.col("_newer") + F.coalesce("_shift", F.lit(0))).alias("newest_first"),
     )
-    return trail(attach(feed, positions, [*keys, VERSION], "inner"), keys)
+    return trail(attach_to_table(feed, positions, [VERSION, *keys], "inner"), keys)
 
 
 def _rows_before(window: WindowSpec) -> Column:

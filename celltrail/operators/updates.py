@@ -9,13 +9,14 @@ from celltrail.feed import COMMIT_TIME, POSTIMAGE, PREIMAGE, VERSION, is_type, v
 from celltrail.functions.cells import comparable, is_orderable
 from celltrail.functions.columns import has_key, pack, quoted
 from celltrail.operators.pairs import NEW, OLD
-from celltrail.operators.skew import attach
+from celltrail.operators.skew import attach_to_table
 
 PROBLEM = "_problem"
+NULL_KEY, NO_PARTNER, SEVERAL_IMAGES = "null_key", "no_partner", "several_images"
 
 
-def match_images(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One pair per key and version that has update images, with its ``PROBLEM``, if any.
+def match_images(feed: DataFrame, keys: Sequence[str], **extra: Column) -> DataFrame:
+    """One pair per key and version that has update images, with its ``PROBLEM`` and ``extra`` aggregates.
 
     The problem is ``no_partner`` if a side is missing, and ``several_images`` if a side has
     different images. Repeated rows do not matter: a side is unambiguous if its least and greatest
@@ -30,15 +31,14 @@ def match_images(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
         return image, F.min(order) != F.max(order)
 
     (old, several_old), (new, several_new) = side(PREIMAGE), side(POSTIMAGE)
-    problem = F.when(old.isNull() | new.isNull(), "no_partner").when(
-        several_old | several_new, "several_images"
-    )
+    problem = F.when(old.isNull() | new.isNull(), NO_PARTNER).when(several_old | several_new, SEVERAL_IMAGES)
+    outputs = {COMMIT_TIME: F.max(COMMIT_TIME), OLD: old, NEW: new, PROBLEM: problem, **extra}
     # Feeds lie roughly in version order, which makes grouping by version first the cheaper sort.
     return (
         feed.where(has_key(keys) & is_type(PREIMAGE, POSTIMAGE))
         .groupBy(VERSION, *quoted(keys))
-        .agg(F.max(COMMIT_TIME).alias(COMMIT_TIME), old.alias(OLD), new.alias(NEW), problem.alias(PROBLEM))
-        .select(*quoted(keys), VERSION, COMMIT_TIME, OLD, NEW, PROBLEM)
+        .agg(*[aggregate.alias(name) for name, aggregate in outputs.items()])
+        .select(*quoted(keys), VERSION, *outputs)
     )
 
 
@@ -56,9 +56,9 @@ def unmatched_images(feed: DataFrame, keys: Sequence[str], matched: DataFrame) -
     """The update images that belong to no single update, each with a ``reason``."""
     images = feed.where(is_type(PREIMAGE, POSTIMAGE))
     problems = matched.where(F.isnotnull(PROBLEM)).select(*quoted(keys), VERSION, PROBLEM)
-    keyless = images.where(~has_key(keys)).withColumn(PROBLEM, F.lit("null_key"))
+    keyless = images.where(~has_key(keys)).withColumn(PROBLEM, F.lit(NULL_KEY))
     return (
-        attach(images, problems, [*keys, VERSION], "inner")
+        attach_to_table(images, problems, [*keys, VERSION], "inner")
         .unionByName(keyless)
         .withColumnRenamed(PROBLEM, "reason")
     )

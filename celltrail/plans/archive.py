@@ -50,7 +50,9 @@ def write_compacted_feed(feed: DataFrame, keys: Sequence[str], base: Commit, pat
     return _publish(compact(feed, keys, base), "feed", path)
 
 
-def write_monthly_reports(feed: DataFrame, spec: TableSpec, path: str, months: Collection[date] | None = None) -> DataFrame:
+def write_monthly_reports(
+    feed: DataFrame, spec: TableSpec, path: str, months: Collection[date] | None = None
+) -> DataFrame:
     """Store the net changes of every UTC month, or redo only ``months``, and return all that is stored."""
     if months is not None:
         months = {month.replace(day=1) for month in months}

@@ -14,6 +14,7 @@ from celltrail.operators.frames import stack, union_all
 from celltrail.operators.layouts import changed_only, in_reading_order, row_key, to_long, to_wide, with_run_time
 from celltrail.operators.net import endpoints, pair_endpoints
 from celltrail.operators.requests import report_requests, resolve_requests
+from celltrail.parallel import side_by_side
 from celltrail.scratch import materialize
 from celltrail.sources.catalog import feed_name, name_parts, publish_changes
 from celltrail.sources.feeds import read_changes
@@ -48,11 +49,12 @@ def write_layouts(wide: DataFrame, spec: TableSpec, output: str) -> Report:
     """Write ``wide``, ``long`` and ``changed_only``. The comparison runs once; the rest is read from it."""
     wide = write_folder(with_run_time(wide, spec), child(output, "wide"))
     long = to_long(wide, spec)
-    return Report(
-        wide,
-        write_folder(in_reading_order(long, spec), child(output, "long")),
-        write_folder(in_reading_order(changed_only(long), spec), child(output, "changed_only")),
-    )
+    layouts = {"long": long, "changed_only": changed_only(long)}
+
+    def write_sorted(name: str) -> DataFrame:
+        return write_folder(in_reading_order(layouts[name], spec), child(output, name))
+
+    return Report(wide, *side_by_side(wide.sparkSession, write_sorted, layouts))
 
 
 def report_changes(changes: DataFrame, spec: TableSpec, output: str, net: bool = False) -> Report:
@@ -108,15 +110,16 @@ def report_all_tables(column_spec: DataFrame, inputs: Mapping[str, DataFrame | S
     if not specs:
         raise ValueError("the column spec lists no table")
 
-    cells = {}
-    for spec in specs:
+    def report(spec: TableSpec) -> tuple[str, DataFrame]:
         source = inputs[spec.table]
         if isinstance(source, Snapshots):
             wide = diff_snapshots(source.old, source.new, spec)
         else:
             wide = to_wide(pair_endpoints(source, spec.keys, spec.tracked), spec)
         stored = write_folder(with_run_time(wide, spec), child(output, "wide", spec.table))
-        cells[spec.table] = changed_only(to_long(stored, spec)).select(row_key(stored, spec.keys), "variable", "value")
+        return spec.table, changed_only(to_long(stored, spec)).select(row_key(stored, spec.keys), "variable", "value")
+
+    cells = dict(side_by_side(column_spec.sparkSession, report, specs))
     return write_folder(stack(cells), child(output, "changed_only"))
 
 
@@ -127,7 +130,11 @@ def serve_requests(
     specs = {table: load_spec(column_spec, table).checked_against(feed) for table, feed in feeds.items()}
     resolved = write_folder(resolve_requests(requests, feeds), child(output, "requests"))
     rejected = resolved.where(F.col("status") != "ok").select(*requests.columns, F.col("status").alias("reason"))
-    reports = union_all(report_requests(resolved, feeds[table], spec) for table, spec in specs.items())
+
+    def report(table: str) -> DataFrame:
+        return report_requests(resolved, feeds[table], specs[table])
+
+    reports = union_all(side_by_side(requests.sparkSession, report, feeds))
     return ServedRequests(
         write_folder(reports, child(output, "reports"), partition_by=["request_id"]),
         write_folder(rejected, child(output, "rejected")),

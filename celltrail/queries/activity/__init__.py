@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from celltrail.operators import activity
 from celltrail.operators.updates import single_updates
-from celltrail.queries.school import ENROLLMENTS, STUDENT_VALUES, STUDENTS, enrollment_feed, student_log, student_updates
+from celltrail.queries.school import (
+    ENROLLMENTS,
+    STUDENT_VALUES,
+    STUDENTS,
+    enrollment_feed,
+    student_log,
+    student_updates,
+)
 
 
 def column_change_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from celltrail.operators import sketches
-from celltrail.queries.school import PROFILE_ACCOUNT, PROFILE_KEYS, STUDENTS, profile_snapshots, student_feed, student_updates
+from celltrail.queries.school import (
+    PROFILE_ACCOUNT,
+    PROFILE_KEYS,
+    STUDENTS,
+    profile_snapshots,
+    student_feed,
+    student_updates,
+)
 from celltrail.scratch import scratch_folder
 from celltrail.sources.files import write_folder
 

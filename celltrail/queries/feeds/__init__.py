@@ -13,12 +13,14 @@ from celltrail.plans.archive import write_compacted_feed
 from celltrail.plans.ingest import Inbox
 from celltrail.queries.school import (
     AFTER_FIRST_LOAD,
+    COPY_VERSION,
     STUDENTS,
     catalog_students,
     enrollment_feed,
     logged_feeds,
     read_table,
     student_feed,
+    table_path,
 )
 from celltrail.scratch import scratch_folder
 from celltrail.sources.catalog import feed_name, publish_changes
@@ -37,6 +39,11 @@ def feed_version_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_changes(changes, "students")
 
 
+def feed_from_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes to students that their copy has not seen: by path, from a version to the latest."""
+    return read_changes_by_path(spark, table_path(data_dir, "student_feed"), COPY_VERSION + 1)
+
+
 def feed_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes to students committed between two times given as text."""
     return select_changes(student_feed(spark, data_dir), "2024-05-05 00:00:00", "2024-09-07 00:00:00")

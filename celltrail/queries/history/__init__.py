@@ -41,7 +41,8 @@ def row_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_blame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Since which commit each current cell of students has held its value, and who made that commit."""
-    return history.cell_blame(student_feed(spark, data_dir), STUDENTS.keys, STUDENTS.tracked, student_log(spark, data_dir))
+    feed, log = student_feed(spark, data_dir), student_log(spark, data_dir)
+    return history.cell_blame(feed, STUDENTS.keys, STUDENTS.tracked, log)
 
 
 def reverted_changes(spark: SparkSession, data_dir: str) -> DataFrame:

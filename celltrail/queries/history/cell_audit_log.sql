@@ -14,7 +14,8 @@ cells AS (
     SELECT
         id, version, commit_time,
         unnest([
-            {variable: 'grade', differs: o.grade IS DISTINCT FROM n.grade, old: o.grade::VARCHAR, new: n.grade::VARCHAR},
+            {variable: 'grade', differs: o.grade IS DISTINCT FROM n.grade,
+             old: o.grade::VARCHAR, new: n.grade::VARCHAR},
             {variable: 'year', differs: o.year IS DISTINCT FROM n.year, old: o.year::VARCHAR, new: n.year::VARCHAR},
             {variable: 'age', differs: o.age IS DISTINCT FROM n.age, old: o.age::VARCHAR, new: n.age::VARCHAR}
         ], recursive := true)

@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from celltrail.operators import diff
-from celltrail.operators.layouts import changed_cells, in_reading_order, to_long
+from celltrail.operators.layouts import changed_cells, in_reading_order, to_long, to_wide
 from celltrail.operators.net import pair_endpoints
 from celltrail.operators.pairing import pair_images
 from celltrail.operators.requests import resolve_requests
+from celltrail.operators.sizing import count_changed_pairs
+from celltrail.operators.states import pair_versions
 from celltrail.plans.archive import write_monthly_reports
 from celltrail.plans.incremental import ScheduledNetReport
 from celltrail.plans.reports import Snapshots, report_all_tables, report_table, serve_requests
 from celltrail.queries.school import (
     AFTER_FIRST_LOAD,
     ENROLLMENTS,
+    FIRST_LOAD,
     STUDENTS,
     catalog_students,
     enrollment_feed,
@@ -132,3 +135,20 @@ def diff_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
 def diff_added_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students added, removed and updated between two versions."""
     return diff.diff_rows(student_feed(spark, data_dir), STUDENTS, old=20_000_000, new=70_000_000)
+
+
+def diff_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide report of students as first loaded against students now, both rebuilt from the feed."""
+    return to_wide(pair_versions(student_feed(spark, data_dir), STUDENTS.keys, FIRST_LOAD, None), STUDENTS)
+
+
+def diff_ignored_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes to students that no report shows, because the column spec ignores their column."""
+    feed = student_feed(spark, data_dir)
+    spec = load_spec(read_table(spark, data_dir, "column_spec"), "students").checked_against(feed)
+    return diff.diff_ignored(feed, spec)
+
+
+def report_size_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly how many changed cells per column pairing all images of students would give."""
+    return count_changed_pairs(student_feed(spark, data_dir), STUDENTS.keys, STUDENTS.tracked)

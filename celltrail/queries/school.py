@@ -39,6 +39,7 @@ PROFILE_KEYS = ("profile_id",)
 PROFILE_ACCOUNT = ("email", "credits", "balance", "active")
 
 # Version 0 creates a table and version 1 loads it.
+FIRST_LOAD = 1
 AFTER_FIRST_LOAD = 2
 # The version at which student_copy is said to be current.
 COPY_VERSION = 45_000_000

@@ -5,6 +5,7 @@ instead. Updates, deletes and merges rewrite the table, as plain Parquet require
 the new rows.
 """
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from datetime import datetime
@@ -28,6 +29,7 @@ from celltrail.operators.capture import (
 from celltrail.operators.frames import literal_frame
 from celltrail.scratch import materialize
 from celltrail.sources.catalog import create_table, describe_table, feed_name, sql_name, sql_text
+from celltrail.sources.files import Location, child
 from celltrail.sources.versioned import VersionedFolder
 
 CAPTURE_PROPERTIES = {"celltrail.captureChanges": "true"}
@@ -132,16 +134,21 @@ class FolderTable(CapturedTable):
 class ExternalTable(FolderTable):
     """A ``FolderTable`` with a catalog name that always shows its latest version.
 
-    Every version is one plain Parquet folder, which any tool can read by path.
+    Every version is one plain Parquet folder, which any tool can read by path. Creating the table again
+    starts a new generation at the same location, and leaves the earlier one's files where they are.
     """
 
-    def __init__(self, spark: SparkSession, name: str, path: str):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, name: str, location: str):
         self.name = name
+        self._location = Location(spark, location)
+        super().__init__(spark, self._generation())
 
     def create(self, rows: DataFrame, commit: Commit) -> Self:
+        """Start the table as these rows, in place of any earlier table of its name."""
+        spark = self.folder.spark
+        self.folder = VersionedFolder(spark, self._generation(new=True))
         super().create(rows, commit)
-        create_table(self.folder.spark, self.name, rows.schema, self.path_of(commit.version), CAPTURE_PROPERTIES)
+        create_table(spark, self.name, rows.schema, self.path_of(commit.version), CAPTURE_PROPERTIES)
         return self
 
     def path_of(self, version: int) -> str:
@@ -162,6 +169,12 @@ class ExternalTable(FolderTable):
     def _appends(self, operation: str) -> bool:
         return False
 
+    def _generation(self, new: bool = False) -> str:
+        """The folder of the newest generation, or of the one after it."""
+        found = filter(None, (re.fullmatch(r"generation-(\d+)", name) for name in self._location.names()))
+        newest = max((int(match[1]) for match in found), default=0)
+        return child(self._location.path, f"generation-{newest + 1 if new else newest}")
+
 
 class ManagedTable(CapturedTable):
     """Three managed catalog tables: ``<name>``, ``<name>_changes`` and ``<name>_commits``.

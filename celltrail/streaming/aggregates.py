@@ -58,7 +58,9 @@ def start_hourly_counts(feeds: Mapping[str, DataFrame], path: str, trigger: Trig
     return start_keyed(counts, ["table_name", "hour_start"], path, trigger)
 
 
-def start_unpaired_watch(changes: DataFrame, keys: Sequence[str], path: str, trigger: Trigger = AVAILABLE_NOW) -> RunningJob:
+def start_unpaired_watch(
+    changes: DataFrame, keys: Sequence[str], path: str, trigger: Trigger = AVAILABLE_NOW
+) -> RunningJob:
     """Keep the list of update images that still wait for their partner, with its ``missing_type``."""
     sides = image_sides(changes, keys).withColumnRenamed(VERSION, "version")
     return start_keyed(sides, [*keys, "version"], path, trigger, F.isnotnull("missing_type"))

@@ -16,7 +16,7 @@ from celltrail.operators.history import state_intervals
 from celltrail.operators.layouts import changed_cells
 from celltrail.operators.pairing import pair_images
 from celltrail.operators.sessions import fuse_sessions, session_pieces
-from celltrail.operators.skew import attach
+from celltrail.operators.skew import attach, attach_to_table
 from celltrail.operators.states import commit_states
 from celltrail.scratch import materialize
 from celltrail.sources.versioned import Draft, VersionedFolder
@@ -29,7 +29,7 @@ def start_cell_changes(changes: DataFrame, spec: TableSpec, path: str, trigger:
     update = [*spec.keys, VERSION]
 
     def store(batch: DataFrame, draft: Draft) -> None:
-        arrived = draft.append("images", batch)
+        arrived = draft.append("images", batch.distinct())
         recent = _from_first_version(arrived)
         images = attach(draft.read("images").where(recent), arrived.select(*quoted(update)).distinct(), update, "semi")
         cells = changed_cells(pair_images(materialize(images.distinct()), update, spec.tracked)).distinct()
@@ -54,7 +54,7 @@ def start_history(
     history = KeyedResult("history", [*keys, "from_version"])
 
     def store(batch: DataFrame, draft: Draft) -> None:
-        arrived = draft.append("images", batch)
+        arrived = draft.append("images", batch.distinct())
         if not draft.has(history.name):
             history.revise(draft, state_intervals(commit_states(arrived, keys), keys), F.lit(True))
             return
@@ -65,7 +65,7 @@ def start_history(
             .groupBy(*quoted(keys))
             .agg(F.min("_from").alias("_from"))
         )
-        images = attach(draft.read("images"), restarts, keys, "inner").where(F.col(VERSION) >= F.col("_from"))
+        images = attach_to_table(draft.read("images"), restarts, keys, "inner").where(F.col(VERSION) >= F.col("_from"))
         history.swap(draft, stale, state_intervals(commit_states(images.drop("_from"), keys), keys))
 
     images = changes.where(has_key(keys)).select(*quoted([*keys, *columns]), CHANGE_TYPE, VERSION)

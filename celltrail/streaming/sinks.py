@@ -17,6 +17,7 @@ Trigger = Mapping[str, Any]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
 BATCHES_PER_COMPACTION = 16
+POLL_SECONDS = 5
 
 
 @dataclass(frozen=True)
@@ -30,8 +31,9 @@ class RunningJob:
     def wait(self) -> Self:
         """Block until the job ends. If one of its queries fails, stop the others and raise the error."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            running = list(self.queries)
+            while running:
+                running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
         finally:
             self.stop()
         return self
