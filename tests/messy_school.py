@@ -110,9 +110,9 @@ def _altered(rng: random.Random, row: dict, values: dict[str, list]) -> dict:
 
 
 def _feed(rng: random.Random, values: dict[str, list], keys: Sequence[str]) -> list[dict]:
-    """A history with commits on and beside every round version, some of which share a time."""
-    round_versions = [step * 5_000_000 + offset for step in range(1, 18) for offset in (-1, 0, 1)]
-    versions = sorted({1, 2, *round_versions, *(rng.randrange(88_000_000) for _ in range(80))})
+    """A history with commits on and beside every five-millionth version, some of which share a time."""
+    landmarks = [step * 5_000_000 + offset for step in range(1, 18) for offset in (-1, 0, 1)]
+    versions = sorted({1, 2, *landmarks, *(rng.randrange(88_000_000) for _ in range(80))})
     key_values = {name: values[name] for name in keys}
     other_values = {name: options for name, options in values.items() if name not in keys}
     table, feed = [], []

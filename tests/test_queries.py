@@ -1,7 +1,10 @@
 """Every ready-made query against its SQL, on ordinary, messy and empty tables."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from celltrail.operators.layouts import RUN_TIME
@@ -10,6 +13,7 @@ from tests.helpers import assert_same_rows, open_tables
 from tests.messy_school import write_empty_school, write_messy_school
 
 QUERIES = all_queries()
+QUERIES_AT_ONCE = 6
 
 
 @pytest.fixture(scope="module", params=["ordinary", "messy", "empty"])
@@ -24,9 +28,22 @@ def data_dir(request, data_root, tmp_path_factory) -> Path:
     return target
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir) -> Iterator[dict[str, Future]]:
+    """Start the selected queries together: on tables this small, each keeps only one core busy."""
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark.newSession(), str(data_dir)).drop(RUN_TIME).toArrow()
+
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        yield {name: pool.submit(run, name) for name in QUERIES if name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_and_agrees_with_its_sql(spark, data_dir, name):
-    actual = QUERIES[name](spark, str(data_dir)).drop(RUN_TIME).toArrow()
+def test_query_runs_and_agrees_with_its_sql(results, data_dir, name):
+    actual = results[name].result()
     if sql := equivalent_sql(QUERIES[name]):
         expected = open_tables(data_dir).sql(sql).to_arrow_table()
         assert actual.column_names == expected.column_names
