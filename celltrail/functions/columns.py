@@ -1,5 +1,6 @@
 """Refer to columns whose names may hold dots, spaces or backticks, and combine conditions."""
 
+import json
 import operator
 from collections.abc import Callable, Iterable, Sequence
 
@@ -32,6 +33,11 @@ def fields(struct: str, names: Iterable[str]) -> list[str]:
     return [quote(struct, name) for name in names]
 
 
+def literal_array(values: Iterable[str | float], element_type: str) -> Column:
+    """A constant array, built with one call into the JVM however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if any condition holds."""
     return _balanced(operator.or_, list(conditions) or [F.lit(False)])

@@ -19,6 +19,8 @@ from celltrail.spec import TableSpec
 # A number that grows or shrinks by more than this factor has leapt rather than drifted.
 LEAP_FACTOR = 4.0
 UNINFORMED_SCORE = 0.5
+# Further decimals depend on the order in which tasks finish.
+SCORE_DECIMALS = 6
 
 
 def commit_features(feed: DataFrame, spec: TableSpec) -> DataFrame:
@@ -57,7 +59,7 @@ def train_model(features: DataFrame, labels: DataFrame, model_path: str) -> bool
 def score_commits(features: DataFrame, model_path: str) -> DataFrame:
     """Each version's ``score`` from the stored model: its chance of being faulty."""
     predictions = LogisticRegressionModel.load(model_path).transform(features)
-    return predictions.select("version", vector_to_array("probability")[1].alias("score"))
+    return predictions.select("version", F.bround(vector_to_array("probability")[1], SCORE_DECIMALS).alias("score"))
 
 
 def score_newer_commits(feed: DataFrame, spec: TableSpec, log: DataFrame, start: int, model_path: str) -> DataFrame:

@@ -158,16 +158,17 @@ def _candidate_conditions(rules: DataFrame, rows: DataFrame) -> DataFrame:
     )
     feature, edge = F.col("feature"), F.col("edge")
     up_to_edge = Window.partitionBy(*_RULE, feature, "test").orderBy(edge)
-    above_edge = Window.partitionBy(*_RULE, feature, "test").orderBy(edge).rowsBetween(1, Window.unboundedFollowing)
+    above_edge = up_to_edge.rowsBetween(1, Window.unboundedFollowing)
 
     def candidate(text: Column, bounds: tuple, kept: WindowSpec) -> Column:
         totals = [F.sum(name).over(kept).alias(name) for name in ("_kept_rows", "_kept_hits")]
         return F.struct(vocabulary.condition(text, feature, *bounds).alias("_condition"), *totals)
 
     threshold = vocabulary.number_text(edge)
+    at_most = F.when(edge == vocabulary.INFINITY, " IS NOT NULL").otherwise(F.concat(F.lit(" <= "), threshold))
     candidates = F.array(
         candidate(F.col("test"), (None, None), up_to_edge),
-        candidate(F.concat(feature, F.lit(" <= "), threshold), (-vocabulary.INFINITY, edge), up_to_edge),
+        candidate(F.concat(feature, at_most), (-vocabulary.INFINITY, edge), up_to_edge),
         candidate(F.concat(feature, F.lit(" > "), threshold), (edge, vocabulary.INFINITY), above_edge),
     )
     return (

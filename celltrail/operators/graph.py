@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from celltrail.functions.columns import literal_array
 from celltrail.functions.search import greatest_passing
 from celltrail.operators.frames import union_all
 from celltrail.operators.skew import attach
@@ -59,20 +60,22 @@ def shortest_hops(edges: DataFrame, starts: DataFrame, edges_per_task: int = EDG
     """
     edges = materialize(edges)
     bounds = _block_bounds(edges, edges_per_task)
+    reached = starts.select("node", F.lit(0).alias("hops"), F.lit(True).alias("pending"))
+    if not bounds:
+        return _sweep_blocks(reached.withColumn("block", F.lit(0)), edges.withColumn("block", F.lit(0)))
+
+    openers = literal_array(bounds, "long")
 
     def block(node: str) -> Column:
-        if not bounds:
-            return F.lit(0)
-        return greatest_passing(F.lit(len(bounds)), lambda place: F.element_at(F.lit(bounds), place) <= F.col(node))
+        return greatest_passing(F.size(openers), lambda place: F.element_at(openers, place) <= F.col(node))
 
-    inside = edges.where(block("a") == block("b")).withColumn("block", block("a"))
-    crossing = edges.where(block("a") != block("b")).withColumnRenamed("a", "node")
-    reached = starts.select("node", F.lit(0).alias("hops"), F.lit(True).alias("pending"))
+    edges = materialize(edges.withColumns({"block": block("a"), "_to_block": block("b")}))
+    stays = F.col("block") == F.col("_to_block")
+    inside, crossing = edges.where(stays), edges.where(~stays).withColumnRenamed("a", "node")
     while True:
         frontier = reached.where("pending").withColumn("block", block("node"))
-        swept = materialize(_sweep_blocks(frontier, inside))
-        if not bounds:
-            return swept
+        active = inside.join(frontier.select("block").distinct(), "block", "semi")
+        swept = materialize(_sweep_blocks(frontier, active))
         offers = attach(crossing, swept, ["node"], "inner").select(
             F.col("b").alias("node"), (F.col("hops") + 1).alias("hops"), F.lit(True).alias("pending")
         )
@@ -142,5 +145,4 @@ def _sweep_blocks(frontier: DataFrame, inside: DataFrame) -> DataFrame:
                 hops[target] = min(hops.get(target, math.inf), hops[source] + 1)
         return pd.DataFrame({"node": list(hops), "hops": list(hops.values())}, dtype="int64")
 
-    active = inside.join(frontier.select("block").distinct(), "block", "semi")
-    return frontier.groupBy("block").cogroup(active.groupBy("block")).applyInPandas(sweep, "node long, hops int")
+    return frontier.groupBy("block").cogroup(inside.groupBy("block")).applyInPandas(sweep, "node long, hops int")

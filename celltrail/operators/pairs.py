@@ -4,7 +4,6 @@ A frame of pairs has two struct columns, ``OLD`` and ``NEW``, with the same fiel
 columns, such as keys and versions, say which row a pair is about and are passed through.
 """
 
-import json
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 
@@ -14,7 +13,7 @@ from pyspark.sql.types import DataType
 
 from celltrail.feed import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE, PREIMAGE
 from celltrail.functions.cells import Cell, CellFunction, changed, differs
-from celltrail.functions.columns import any_of, column, fields, quoted
+from celltrail.functions.columns import any_of, column, fields, literal_array, quoted
 
 OLD = "_old"
 NEW = "_new"
@@ -67,8 +66,7 @@ def changes_by_loop(pairs: DataFrame, describe: Callable[[Column, Cell], Column]
             return Cell("entry", data_type, entry["old"], entry["new"])
 
         old, new = (F.expr(f"array({', '.join(fields(side, names))})") for side in (OLD, NEW))
-        labels = F.from_json(F.lit(json.dumps(names)), "array<string>")
-        entries = F.arrays_zip(labels.alias("name"), old.alias("old"), new.alias("new"))
+        entries = F.arrays_zip(literal_array(names, "string").alias("name"), old.alias("old"), new.alias("new"))
         changes = F.filter(entries, lambda entry: changed(cell(entry)))
         return F.transform(changes, lambda entry: describe(entry["name"], cell(entry)))
 

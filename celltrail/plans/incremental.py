@@ -64,15 +64,16 @@ class ScheduledNetReport(_Follower):
 
     def run(self, run_no: int, feed: DataFrame, up_to: int | None = None) -> None:
         """Report on the commits since the last run. A ``run_no`` that has finished is not run again."""
-        if not self.folder.has_reached(run_no):
+        if not self.folder.is_published(run_no):
             self.write_rows(run_no, feed, up_to).store_progress()
 
     def write_rows(self, run_no: int, feed: DataFrame, up_to: int | None = None) -> WrittenRun:
         """The first half of a run, which on its own leaves the report as it was."""
         changes, reached = self._pending(feed, up_to)
-        cells = net_cells(changes, self.spec.checked_against(feed))
         draft = self.folder.draft(run_no)
-        draft.append("report", cells.select(F.lit(run_no).alias("run_no"), "*"))
+        if reached != self.reached() or not draft.has("report"):
+            cells = net_cells(changes, self.spec.checked_against(feed))
+            draft.append("report", cells.select(F.lit(run_no).alias("run_no"), "*"))
         return WrittenRun(draft, reached)
 
     def read(self) -> DataFrame:

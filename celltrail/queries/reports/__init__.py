@@ -79,7 +79,11 @@ def requested_range_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resumable_net_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cover the history of students in three scheduled runs, of which the second is stopped and redone."""
+    """Cover the history of students in scheduled runs, each starting after the last version reported.
+
+    Run 2 stops between writing its rows and storing its progress, and is started again. Run 4 finds
+    no new commits.
+    """
     feed, path = student_feed(spark, data_dir), scratch_folder(spark, "scheduled-report")
     report = ScheduledNetReport(spark, path, STUDENTS)
     report.run(1, feed, up_to=30_000_000)
@@ -88,6 +92,7 @@ def resumable_net_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     restarted = ScheduledNetReport(spark, path, STUDENTS)
     restarted.run(2, feed, up_to=60_000_000)
     restarted.run(3, feed)
+    restarted.run(4, feed)
     return restarted.read()
 
 

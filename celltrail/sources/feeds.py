@@ -30,6 +30,11 @@ def read_changes_by_path(
     return _select(spark.read.load(path, source, schema), selection, path)
 
 
+def stream_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet files that appear in a folder or its subfolders, as a stream."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+
 def store_feed(feed: DataFrame, path: str) -> None:
     """Add feed rows to a folder, laid out so that reading a range skips most of it.
 

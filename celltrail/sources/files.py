@@ -3,6 +3,7 @@
 Nothing here overwrites or deletes: writing to a path that is taken is an error.
 """
 
+import copy
 import uuid
 from collections.abc import Sequence
 from typing import Self
@@ -27,14 +28,13 @@ class Location:
     """A path, reached through the session's Hadoop configuration like the data itself."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def child(self, *names: str) -> Self:
         """The location of something inside this folder."""
-        return type(self)(self.spark, child(self.path, *names))
+        return self._suffixed("/" + "/".join(names))
 
     def exists(self) -> bool:
         """Whether a file or folder is here."""
@@ -67,10 +67,15 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        unfinished = type(self)(self.spark, f"{self.path}.{uuid.uuid4().hex}.unfinished")
+        unfinished = self._suffixed(f".{uuid.uuid4().hex}.unfinished")
         stream = self._system.create(unfinished._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
         unfinished.move_to(self)
+
+    def _suffixed(self, suffix: str) -> Self:
+        longer = copy.copy(self)
+        longer.path, longer._path = self.path + suffix, self._path.suffix(suffix)
+        return longer

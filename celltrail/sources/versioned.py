@@ -32,7 +32,6 @@ class VersionedFolder:
         self.spark = spark
         self.path = path
         self._published = Location(spark, child(path, "published"))
-        self._records: dict[int, dict[str, Any]] = {}
 
     def versions(self) -> list[int]:
         """The published versions, oldest first."""
@@ -43,10 +42,9 @@ class VersionedFolder:
         """The newest published version, or ``None`` before the first."""
         return max(self.versions(), default=None)
 
-    def has_reached(self, version: int) -> bool:
-        """Whether this version, or a later one, is published."""
-        latest = self.latest()
-        return latest is not None and latest >= version
+    def is_published(self, version: int) -> bool:
+        """Whether exactly this version is published."""
+        return self._published.child(f"{version}.json").exists()
 
     def details(self, version: int | None = None) -> dict[str, Any]:
         """What was published along with a version, by default the latest; empty before the first."""
@@ -73,6 +71,10 @@ class VersionedFolder:
             raise ValueError(f"{self.path} is already at version {latest}; cannot write {version}")
         return Draft(self, version, dict(self._record(latest)["results"]))
 
+    def draft_after(self, latest: int) -> "Draft":
+        """``draft`` for a writer that knows the latest version, which saves listing them all."""
+        return Draft(self, latest + 1, dict(self._record(latest)["results"]))
+
     def unused_folders(self) -> list[str]:
         """The data folders that the latest version does not need: replaced, or never published."""
         results = self._record(None)["results"].values()
@@ -84,12 +86,9 @@ class VersionedFolder:
         version = self.latest() if version is None else version
         if version is None:
             return {"results": {}, "details": {}}
-        if version not in self._records:
-            file = self._published.child(f"{version}.json")
-            if not file.exists():
-                raise LookupError(f"{self.path} has no version {version}")
-            self._records = {version: json.loads(file.read_text())}
-        return self._records[version]
+        if not self.is_published(version):
+            raise LookupError(f"{self.path} has no version {version}")
+        return json.loads(self._published.child(f"{version}.json").read_text())
 
 
 class Draft:

@@ -21,7 +21,7 @@ from celltrail.operators.states import commit_states
 from celltrail.scratch import materialize
 from celltrail.sources.versioned import Draft, VersionedFolder
 from celltrail.spec import TableSpec
-from celltrail.streaming.sinks import AVAILABLE_NOW, KeyedResult, RunningJob, Trigger, start_batches
+from celltrail.streaming.sinks import AVAILABLE_NOW, KeyedResult, RunningJob, Trigger, accumulate, start_batches
 
 
 def start_cell_changes(changes: DataFrame, spec: TableSpec, path: str, trigger: Trigger = AVAILABLE_NOW) -> RunningJob:
@@ -29,13 +29,13 @@ def start_cell_changes(changes: DataFrame, spec: TableSpec, path: str, trigger:
     update = [*spec.keys, VERSION]
 
     def store(batch: DataFrame, draft: Draft) -> None:
-        arrived = draft.append("images", batch.distinct())
+        arrived = accumulate(draft, "images", batch.distinct())
         recent = _from_first_version(arrived)
         images = attach(draft.read("images").where(recent), arrived.select(*quoted(update)).distinct(), update, "semi")
         cells = changed_cells(pair_images(materialize(images.distinct()), update, spec.tracked)).distinct()
         if draft.has("cells"):
             cells = cells.join(draft.read("cells").where(recent), cells.columns, "anti")
-        draft.append("cells", cells)
+        accumulate(draft, "cells", cells)
 
     images = changes.where(has_key(spec.keys) & is_type(PREIMAGE, POSTIMAGE))
     query = start_batches(images.select(*quoted([*update, *spec.tracked]), CHANGE_TYPE), path, store, "append", trigger)
@@ -54,7 +54,7 @@ def start_history(
     history = KeyedResult("history", [*keys, "from_version"])
 
     def store(batch: DataFrame, draft: Draft) -> None:
-        arrived = draft.append("images", batch.distinct())
+        arrived = accumulate(draft, "images", batch.distinct())
         if not draft.has(history.name):
             history.revise(draft, state_intervals(commit_states(arrived, keys), keys), F.lit(True))
             return

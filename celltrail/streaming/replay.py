@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.scratch import scratch_folder
+from celltrail.sources.feeds import stream_folder
 from celltrail.sources.files import Location
 from celltrail.streaming.sinks import RunningJob
 
@@ -47,5 +48,4 @@ class _Landing:
             self._table.limit(0).write.parquet(target.path)
 
     def stream(self) -> DataFrame:
-        reader = self._table.sparkSession.readStream.schema(self._table.schema)
-        return reader.option("recursiveFileLookup", "true").parquet(self._landed.path)
+        return stream_folder(self._table.sparkSession, self._landed.path, self._table.schema)

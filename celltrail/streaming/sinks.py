@@ -1,10 +1,11 @@
 """Run streaming jobs so that each batch takes effect exactly once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +20,14 @@ AVAILABLE_NOW: Trigger = {"availableNow": True}
 BATCHES_PER_COMPACTION = 16
 POLL_SECONDS = 5
 
+# State grows with the number of keys, so unless the session says otherwise it is kept off the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -60,7 +69,7 @@ class KeyedResult:
         """Store ``rows`` where ``live`` holds, and withdraw the keys of the others."""
         marks = {"_batch": F.lit(draft.version).cast("long"), "_live": F.coalesce(live, F.lit(False))}
         draft.append(self.name, rows.withColumns(marks))
-        if (draft.version + 1) % BATCHES_PER_COMPACTION == 0:
+        if _is_compaction_due(draft):
             draft.replace(self.name, self._newest(draft.read(self.name)))
 
     def swap(self, draft: Draft, stale: DataFrame, fresh: DataFrame) -> None:
@@ -81,6 +90,14 @@ class KeyedResult:
         return ranked.where((F.col("_place") == 1) & F.col("_live")).drop("_place")
 
 
+def accumulate(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
+    """``Draft.append`` for a result that every batch adds to; its many folders are regularly made one."""
+    added = draft.append(name, rows)
+    if _is_compaction_due(draft):
+        draft.replace(name, draft.read(name))
+    return added
+
+
 def start_batches(
     stream: DataFrame, path: str, store: Callable[[DataFrame, Draft], None], mode: str, trigger: Trigger
 ) -> StreamingQuery:
@@ -88,16 +105,17 @@ def start_batches(
 
     def take(batch: DataFrame, number: int) -> None:
         folder = VersionedFolder(batch.sparkSession, path)
-        if folder.has_reached(number):
+        if folder.is_published(number):
             # Stored before a stop, but Spark still needs the batch computed to bring its state up to date.
             batch.write.format("noop").mode("append").save()
             return
-        draft = folder.draft(number)
+        draft = folder.draft_after(number - 1) if number else folder.draft(0)
         store(batch, draft)
         draft.publish()
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(take).trigger(**trigger)
-    return writer.option("checkpointLocation", child(path, "checkpoint")).start()
+    with _unless_set(stream.sparkSession, STATE_SETTINGS):
+        return writer.option("checkpointLocation", child(path, "checkpoint")).start()
 
 
 def start_keyed(
@@ -117,3 +135,20 @@ def with_quarantine(job: RunningJob, rejected: DataFrame, path: str, trigger: Tr
     writer = rejected.writeStream.format("parquet").trigger(**trigger)
     query = writer.option("checkpointLocation", child(path, "quarantine_checkpoint")).start(folder)
     return RunningJob([*job.queries, query], job.read, lambda: spark.read.schema(rejected.schema).parquet(folder))
+
+
+def _is_compaction_due(draft: Draft) -> bool:
+    return (draft.version + 1) % BATCHES_PER_COMPACTION == 0
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings for a moment. A query copies them when it starts, and the session stays as it was."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in missing:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)

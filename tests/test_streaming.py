@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from celltrail import TableSpec
 from celltrail.operators.frames import literal_frame
+from celltrail.sources.feeds import store_feed, stream_folder
 from celltrail.sources.versioned import Draft, VersionedFolder
 from celltrail.streaming import sinks
 from celltrail.streaming.aggregates import (
@@ -18,7 +19,7 @@ from celltrail.streaming.aggregates import (
 )
 from celltrail.streaming.histories import start_cell_changes, start_edit_sessions, start_history
 from celltrail.streaming.replay import replay
-from tests.helpers import FEED_SCHEMA, assert_same_rows, delete, insert, make_feed, time_of, update
+from tests.helpers import assert_same_rows, delete, insert, make_feed, time_of, update
 
 SCHEMA = "k int, a int"
 SPEC = TableSpec("things", ["k"], ["a"])
@@ -30,8 +31,9 @@ def deliver(spark, tmp_path):
     landing = str(tmp_path / "landing")
 
     def add(*changes):
-        make_feed(spark, SCHEMA, *changes).coalesce(1).write.mode("append").parquet(landing)
-        return spark.readStream.schema(f"{SCHEMA}, {FEED_SCHEMA}").parquet(landing)
+        feed = make_feed(spark, SCHEMA, *changes)
+        store_feed(feed.coalesce(1), landing)
+        return stream_folder(spark, landing, feed.schema)
 
     return add
 
@@ -49,6 +51,12 @@ def test_a_net_change_is_revised_and_withdrawn(spark, deliver, folder, monkeypat
     assert len(VersionedFolder(spark, folder).paths("rows")) == 2
 
 
+def test_state_is_kept_off_the_heap_and_the_session_is_left_as_it_was(spark, deliver, folder):
+    (query,) = start_net_report(deliver(insert(1, (1, 5))), SPEC, folder).wait().queries
+    assert "rocksdbPutCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert not sinks.STATE_SETTINGS.keys() & spark.conf.getAll.keys()
+
+
 def test_a_late_row_neither_overwrites_nor_revives(deliver, folder):
     start_mirror(deliver(delete(5, (1, 10)), insert(5, (2, 21)), insert(5, (None, 0))), ["k"], folder).wait()
     job = start_mirror(deliver(insert(1, (1, 10)), insert(1, (2, 20))), ["k"], folder).wait()
