@@ -32,16 +32,13 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     shrinks by a constant factor, and the number of passes is logarithmic.
     """
     passes = []
-    edges = materialize(edges)
-    count = edges.count()
     while True:
-        tasks = max(1, math.ceil(count / edges_per_task))
-        labels = materialize(_label_nodes(edges.repartition(tasks, "a", "b"), seed=len(passes)))
-        passes.append(labels)
+        edges = materialize(edges)
+        tasks = max(1, math.ceil(edges.count() / edges_per_task))
+        passes.append(materialize(_label_nodes(edges.repartition(tasks, "a", "b"), seed=len(passes))))
         if tasks == 1:
             break
-        edges = materialize(_merge_nodes(edges, labels))
-        count = edges.count()
+        edges = _merge_nodes(edges, passes[-1])
 
     final = passes.pop()
     for earlier in reversed(passes):
@@ -94,6 +91,7 @@ def _label_nodes(edges: DataFrame, seed: int) -> DataFrame:
         if not batches:
             return
         ends = pa.concat_arrays([batch["ends"].flatten() for batch in batches])
+        # Nodes are numbered by rank. Each edge hooks its greater root to its lesser, until none has two.
         parts = pa.Table.from_struct_array(ends).flatten().to_pandas()
         codes = parts.groupby(list(parts.columns), dropna=False).ngroup().to_numpy()
         first_seen = np.unique(codes, return_index=True)[1]

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from celltrail.feed import INSERT, POSTIMAGE, PREIMAGE, is_type
 from celltrail.functions.cells import CellFunction, changed, comparable
 from celltrail.functions.columns import column, has_key, pack, quoted
-from celltrail.operators.frames import literal_frame, stack
+from celltrail.operators.frames import literal_frame, stack, union_all
 from celltrail.operators.pairs import NEW, OLD, any_cell
-from celltrail.operators.skew import repeat_rows
+from celltrail.operators.skew import repeat_rows, shuffle_partitions
 
 # A key with more images than this on one side is crowded, and that side is cut into bands.
 IMAGES_PER_BAND = 1024
@@ -80,9 +80,10 @@ def pair_rows(
         return old.join(new, keys).where(worth_keeping)
 
     listed = F.xxhash64(*quoted(keys)) == F.col("_key_hash")
-    ordinary = old.join(crowded, listed, "anti").join(new.join(crowded, listed, "anti"), keys)
-    tiled = _pair_in_tiles(old.join(crowded, listed), new.join(crowded, listed), keys)
-    return ordinary.where(worth_keeping).unionByName(repeat_rows(tiled.where(worth_keeping), "_copies"))
+    ordinary = old.join(crowded, listed, "anti").join(new.join(crowded, listed, "anti"), keys).where(worth_keeping)
+    tiled = _pair_in_tiles(old.join(crowded, listed), new.join(crowded, listed), keys).where(worth_keeping)
+    single, repeated = tiled.where(F.col("_copies") == 1), tiled.where(F.col("_copies") > 1)
+    return union_all([ordinary, single.drop("_copies"), repeat_rows(repeated, "_copies")])
 
 
 def _crowded_keys(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame | None:
@@ -110,7 +111,9 @@ def _pair_in_tiles(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame
     """Each pair of distinct images once, with the number of ``_copies`` that it stands for.
 
     Every band of old images meets every band of new ones in a tile, which is part of the join key.
+    Tiles are few bytes but much work, so the number of partitions is fixed lest Spark merge them.
     """
+    tile = [*keys, f"{OLD}_band", f"{NEW}_band"]
 
     def tiles(images: DataFrame, side: str, other: str) -> DataFrame:
         value = comparable(column(side), images.schema[side].dataType)
@@ -126,11 +129,12 @@ def _pair_in_tiles(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame
                 (F.pmod(F.xxhash64("_value"), F.col(f"{side}_bands")) + 1).alias(f"{side}_band"),
                 F.explode(F.sequence(F.lit(1), f"{other}_bands")).alias(f"{other}_band"),
             )
+            .repartition(shuffle_partitions(images), *quoted(tile))
         )
 
     copies = F.col(f"{OLD}_copies") * F.col(f"{NEW}_copies")
     return (
         tiles(old, OLD, NEW)
-        .join(tiles(new, NEW, OLD), [*keys, f"{OLD}_band", f"{NEW}_band"])
+        .join(tiles(new, NEW, OLD), tile)
         .select(*quoted(keys), OLD, NEW, copies.alias("_copies"))
     )

@@ -31,9 +31,11 @@ def shuffle_partitions(frame: DataFrame) -> int:
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, among which a key may be very common, to a lookup with one row per key.
 
-    Null keys match each other. Adaptive execution splits a skewed join only if both sides come
-    straight from a shuffle, which is not so when the lookup was just grouped by the same keys.
-    Null-safe equality shuffles on derived expressions, so here the split is always possible.
+    Null keys match each other. In a semi or anti join the lookup's keys may repeat.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which is
+    not so when the lookup was just grouped by the same keys. Null-safe equality shuffles on derived
+    expressions, so here the split is always possible.
     """
     renamed = {key: f"_lookup_{position}" for position, key in enumerate(keys)}
     matches = all_of(F.equal_null(column(key), column(other)) for key, other in renamed.items())

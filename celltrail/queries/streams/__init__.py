@@ -6,14 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from celltrail.queries.school import ENROLLMENTS, STUDENTS, enrollment_feed, read_table, student_feed
 from celltrail.scratch import scratch_folder
-from celltrail.streaming.aggregates import (
-    start_hourly_counts,
-    start_lag_watch,
-    start_mirror,
-    start_net_report,
-    start_unpaired_watch,
-)
-from celltrail.streaming.histories import start_cell_changes, start_edit_sessions, start_history
+from celltrail.streaming.aggregates import start_hourly_counts, start_lag_watch, start_mirror, start_net_report
+from celltrail.streaming.histories import start_cell_changes, start_edit_sessions, start_history, start_unpaired_watch
 from celltrail.streaming.replay import replay
 
 

@@ -1,4 +1,4 @@
-"""Live results that are one aggregate per key.
+"""Live results that are one aggregate per key, hour or day.
 
 Spark's state store holds a value of fixed size for each key, and every task reduces its own rows
 first, so a busy key costs no more state or shuffle than a quiet one.
@@ -18,7 +18,6 @@ from celltrail.operators.layouts import report_cell
 from celltrail.operators.net import net_pairs
 from celltrail.operators.pairs import cells_of
 from celltrail.operators.states import ROW, key_states
-from celltrail.operators.updates import image_sides
 from celltrail.sources.inbox import with_commit_time
 from celltrail.spec import TableSpec
 from celltrail.streaming.sinks import AVAILABLE_NOW, RunningJob, Trigger, start_keyed, with_quarantine
@@ -58,14 +57,6 @@ def start_hourly_counts(feeds: Mapping[str, DataFrame], path: str, trigger: Trig
     return start_keyed(counts, ["table_name", "hour_start"], path, trigger)
 
 
-def start_unpaired_watch(
-    changes: DataFrame, keys: Sequence[str], path: str, trigger: Trigger = AVAILABLE_NOW
-) -> RunningJob:
-    """Keep the list of update images that still wait for their partner, with its ``missing_type``."""
-    sides = image_sides(changes, keys).withColumnRenamed(VERSION, "version")
-    return start_keyed(sides, [*keys, "version"], path, trigger, F.isnotnull("missing_type"))
-
-
 def start_lag_watch(
     lines: DataFrame, path: str, late_after: timedelta = LATE_AFTER, trigger: Trigger = AVAILABLE_NOW
 ) -> RunningJob:

@@ -1,6 +1,6 @@
-"""Live results that depend on a key's earlier commits.
+"""Live results that depend on single earlier commits.
 
-A key's history has no size limit, so it is kept in tables and not as one value in the state store.
+What they must remember grows with the feed, so it is kept in tables and not in Spark's state store.
 Each batch reads back only what its rows can affect, and hands that to the batch operators.
 """
 
@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltrail.feed import CHANGE_TYPE, COMMIT_TIME, POSTIMAGE, PREIMAGE, VERSION, is_type
+from celltrail.feed import CHANGE_TYPE, COMMIT_TIME, FEED_COLUMNS, POSTIMAGE, PREIMAGE, VERSION, is_type
 from celltrail.functions.columns import has_key, quoted
 from celltrail.operators.history import state_intervals
 from celltrail.operators.layouts import changed_cells
@@ -18,6 +18,7 @@ from celltrail.operators.pairing import pair_images
 from celltrail.operators.sessions import fuse_sessions, session_pieces
 from celltrail.operators.skew import attach, attach_to_table
 from celltrail.operators.states import commit_states
+from celltrail.operators.updates import combine_sides, image_sides
 from celltrail.scratch import materialize
 from celltrail.sources.versioned import Draft, VersionedFolder
 from celltrail.spec import TableSpec
@@ -28,14 +29,19 @@ def start_cell_changes(changes: DataFrame, spec: TableSpec, path: str, trigger:
     """Append each changed cell of an update once, as soon as both of its images have come."""
     update = [*spec.keys, VERSION]
 
+    def cells_among(images: DataFrame) -> DataFrame:
+        return changed_cells(pair_images(images, update, spec.tracked)).distinct()
+
     def store(batch: DataFrame, draft: Draft) -> None:
+        if not draft.has("cells"):
+            accumulate(draft, "cells", cells_among(accumulate(draft, "images", batch.distinct())))
+            return
+        stored = draft.read("images")
         arrived = accumulate(draft, "images", batch.distinct())
         recent = _from_first_version(arrived)
-        images = attach(draft.read("images").where(recent), arrived.select(*quoted(update)).distinct(), update, "semi")
-        cells = changed_cells(pair_images(materialize(images.distinct()), update, spec.tracked)).distinct()
-        if draft.has("cells"):
-            cells = cells.join(draft.read("cells").where(recent), cells.columns, "anti")
-        accumulate(draft, "cells", cells)
+        partners = materialize(attach(stored.where(recent), arrived.select(*quoted(update)), update, "semi"))
+        cells = cells_among(arrived.unionByName(partners))
+        accumulate(draft, "cells", cells.join(draft.read("cells").where(recent), cells.columns, "anti"))
 
     images = changes.where(has_key(spec.keys) & is_type(PREIMAGE, POSTIMAGE))
     query = start_batches(images.select(*quoted([*update, *spec.tracked]), CHANGE_TYPE), path, store, "append", trigger)
@@ -43,6 +49,30 @@ def start_cell_changes(changes: DataFrame, spec: TableSpec, path: str, trigger:
     return RunningJob([query], lambda: folder.read("cells").withColumnRenamed(VERSION, "version"))
 
 
+def start_unpaired_watch(
+    changes: DataFrame, keys: Sequence[str], path: str, trigger: Trigger = AVAILABLE_NOW
+) -> RunningJob:
+    """Keep the list of update images that still wait for their partner, with its ``missing_type``.
+
+    Complete updates are remembered too, so that a repeated image does not start waiting again.
+    """
+    update = [*keys, VERSION]
+    is_waiting = F.isnotnull("missing_type")
+
+    def store(batch: DataFrame, draft: Draft) -> None:
+        arrived = accumulate(draft, "seen", image_sides(batch, keys))
+        waiting = arrived.where(is_waiting)
+        if draft.has("waiting"):
+            waiting = waiting.unionByName(draft.read("waiting"))
+            seen = attach_to_table(draft.read("seen").where(_from_first_version(arrived)), waiting, update, "semi")
+            waiting = combine_sides(waiting.unionByName(seen), keys).where(is_waiting)
+        draft.replace("waiting", waiting)
+
+    query = start_batches(changes.select(*quoted(keys), *FEED_COLUMNS), path, store, "append", trigger)
+    folder = VersionedFolder(changes.sparkSession, path)
+    return RunningJob([query], lambda: folder.read("waiting").withColumnRenamed(VERSION, "version"))
+
+
 def start_history(
     changes: DataFrame, keys: Sequence[str], columns: Sequence[str], path: str, trigger: Trigger = AVAILABLE_NOW
 ) -> RunningJob:
@@ -56,7 +86,7 @@ def start_history(
     def store(batch: DataFrame, draft: Draft) -> None:
         arrived = accumulate(draft, "images", batch.distinct())
         if not draft.has(history.name):
-            history.revise(draft, state_intervals(commit_states(arrived, keys), keys), F.lit(True))
+            history.revise(draft, state_intervals(commit_states(arrived, keys), keys))
             return
         earliest = arrived.groupBy(*quoted(keys)).agg(F.min(VERSION).alias("_from"))
         stale = _reaching(history, draft, earliest, keys, F.coalesce("to_version", "_from"))
@@ -82,22 +112,20 @@ def start_edit_sessions(
     """
     sessions = KeyedResult("sessions", [*keys, "first_time"])
 
-    def store(commits: DataFrame, draft: Draft) -> None:
-        pieces = session_pieces(commits, keys, gap)
+    def store(batch: DataFrame, draft: Draft) -> None:
         if not draft.has(sessions.name):
-            sessions.revise(draft, fuse_sessions(pieces, keys, gap), F.lit(True))
+            pieces = session_pieces(accumulate(draft, "seen", batch.distinct()), keys, gap)
+            sessions.revise(draft, fuse_sessions(pieces, keys, gap))
             return
-        pieces = materialize(pieces)
+        seen = draft.read("seen").where(_from_first_version(batch))
+        unseen = accumulate(draft, "seen", batch.distinct().join(seen, batch.columns, "anti"))
+        pieces = materialize(session_pieces(unseen, keys, gap))
         earliest = pieces.groupBy(*quoted(keys)).agg(F.unix_micros(F.min("first_time")).alias("_from"))
         reach = F.unix_micros("last_time") + gap // timedelta(microseconds=1)
         stale = _reaching(sessions, draft, earliest, keys, reach)
         sessions.swap(draft, stale, fuse_sessions(stale.unionByName(pieces), keys, gap))
 
-    commits = (
-        changes.where(has_key(keys) & is_type(POSTIMAGE))
-        .select(*quoted(keys), VERSION, COMMIT_TIME)
-        .dropDuplicates([*keys, VERSION])
-    )
+    commits = changes.where(has_key(keys) & is_type(POSTIMAGE)).select(*quoted(keys), VERSION, COMMIT_TIME)
     query = start_batches(commits, path, store, "append", trigger)
     return RunningJob([query], lambda: sessions.read(VersionedFolder(changes.sparkSession, path)))
 

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from celltrail.functions.columns import count_true
+from celltrail.parallel import side_by_side
 from celltrail.scratch import scratch_folder
 from celltrail.sources.feeds import stream_folder
 from celltrail.sources.files import Location
@@ -14,13 +16,14 @@ DELIVERIES = 3
 
 
 def replay(tables: Sequence[DataFrame], start: Callable[..., RunningJob], deliveries: int = DELIVERIES) -> RunningJob:
-    """Run a job over the whole of some tables, and return it when it has taken them all.
+    """Run a job over the whole of some tables, in their stored order, and return it when it is through.
 
     ``start`` gets one stream per table, and must start a job that ends when it has caught up. It is
-    started anew from its checkpoint for every delivery, as a scheduled job is. Rows are dealt out in
-    turn, so deliveries are even and the two images of an update usually come in different ones.
+    started anew from its checkpoint for every delivery, as a scheduled job is.
     """
-    landings = [_Landing(table, deliveries) for table in tables]
+    if deliveries < 2:
+        raise ValueError("a replay has at least two deliveries")
+    landings = side_by_side(tables[0].sparkSession, lambda table: _Landing(table, deliveries), tables)
     for delivery in range(deliveries):
         for landing in landings:
             landing.deliver(delivery)
@@ -29,7 +32,7 @@ def replay(tables: Sequence[DataFrame], start: Callable[..., RunningJob], delive
 
 
 class _Landing:
-    """A folder in which a table's rows appear one delivery at a time."""
+    """A scratch folder in which a table's rows appear, one of several equal stretches at a time."""
 
     def __init__(self, table: DataFrame, deliveries: int):
         root = Location(table.sparkSession, scratch_folder(table.sparkSession, "replay"))
@@ -37,10 +40,15 @@ class _Landing:
         self._waiting = root.child("waiting")
         self._landed = root.child("landed")
         self._landed.make_folder()
-        turn = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
-        table.withColumn("_delivery", turn).write.partitionBy("_delivery").parquet(self._waiting.path)
+
+        placed = table.withColumn("_place", F.monotonically_increasing_id())
+        cuts = placed.approxQuantile("_place", [cut / deliveries for cut in range(1, deliveries)], 0.1 / deliveries)
+        delivery = count_true(F.col("_place") > cut for cut in cuts)
+        stretches = placed.withColumn("_delivery", delivery).drop("_place")
+        stretches.write.partitionBy("_delivery").parquet(self._waiting.path)
 
     def deliver(self, delivery: int) -> None:
+        """Let one stretch land. An empty one lands as an empty file, so that the job still gets a batch."""
         files, target = self._waiting.child(f"_delivery={delivery}"), self._landed.child(str(delivery))
         if files.exists():
             files.move_to(target)
@@ -48,4 +56,5 @@ class _Landing:
             self._table.limit(0).write.parquet(target.path)
 
     def stream(self) -> DataFrame:
+        """What has landed, read as a stream with the table's schema."""
         return stream_folder(self._table.sparkSession, self._landed.path, self._table.schema)

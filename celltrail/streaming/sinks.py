@@ -25,7 +25,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -65,9 +65,10 @@ class KeyedResult:
     name: str
     keys: Sequence[str]
 
-    def revise(self, draft: Draft, rows: DataFrame, live: Column) -> None:
-        """Store ``rows`` where ``live`` holds, and withdraw the keys of the others."""
-        marks = {"_batch": F.lit(draft.version).cast("long"), "_live": F.coalesce(live, F.lit(False))}
+    def revise(self, draft: Draft, rows: DataFrame, live: Column | None = None) -> None:
+        """Store ``rows``. If ``live`` is given, the keys of the rows for which it does not hold are withdrawn."""
+        is_live = F.lit(True) if live is None else live.eqNullSafe(True)
+        marks = {"_batch": F.lit(draft.version).cast("long"), "_live": is_live}
         draft.append(self.name, rows.withColumns(marks))
         if _is_compaction_due(draft):
             draft.replace(self.name, self._newest(draft.read(self.name)))
@@ -123,7 +124,6 @@ def start_keyed(
 ) -> RunningJob:
     """Keep the rows of a streaming aggregate stored: all of them, or those for which ``live`` holds."""
     result = KeyedResult("rows", keys)
-    live = F.lit(True) if live is None else live
     query = start_batches(aggregate, path, lambda batch, draft: result.revise(draft, batch, live), "update", trigger)
     return RunningJob([query], lambda: result.read(VersionedFolder(aggregate.sparkSession, path)))
 

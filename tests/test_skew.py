@@ -44,6 +44,13 @@ def test_a_million_copies_on_both_sides_are_compared_once(spark):
     assert max(sizes) <= 300_000
 
 
+def test_the_pairs_of_one_crowded_key_are_made_by_all_tasks(spark):
+    rows = spark.range(5000).select(F.lit(1).alias("k"), F.col("id").alias("a"))
+    sizes = partition_sizes(diff_snapshots(rows, rows, SPEC))
+    assert sum(sizes) == 5000 * 4999
+    assert max(sizes) < 0.5 * sum(sizes)
+
+
 def test_pairs_are_counted_without_being_formed(spark):
     change_type = F.when(F.col("id") < 1_000_000, "insert").otherwise("update_postimage").alias("_change_type")
     feed = spark.range(2_000_000).select(F.lit(1).alias("k"), (F.col("id") % 4).alias("a"), change_type)

@@ -10,14 +10,8 @@ from celltrail.operators.frames import literal_frame
 from celltrail.sources.feeds import store_feed, stream_folder
 from celltrail.sources.versioned import Draft, VersionedFolder
 from celltrail.streaming import sinks
-from celltrail.streaming.aggregates import (
-    start_hourly_counts,
-    start_lag_watch,
-    start_mirror,
-    start_net_report,
-    start_unpaired_watch,
-)
-from celltrail.streaming.histories import start_cell_changes, start_edit_sessions, start_history
+from celltrail.streaming.aggregates import start_hourly_counts, start_lag_watch, start_mirror, start_net_report
+from celltrail.streaming.histories import start_cell_changes, start_edit_sessions, start_history, start_unpaired_watch
 from celltrail.streaming.replay import replay
 from tests.helpers import assert_same_rows, delete, insert, make_feed, time_of, update
 
