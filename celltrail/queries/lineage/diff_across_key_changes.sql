@@ -41,12 +41,35 @@ new_images AS (
         PARTITION BY lineage_id
         ORDER BY _commit_version DESC, id DESC, grade DESC NULLS LAST, year DESC NULLS LAST, age DESC NULLS LAST
     ) = 1
+),
+images AS (
+    SELECT *, false AS is_new FROM old_images
+    UNION ALL BY NAME
+    SELECT *, true AS is_new FROM new_images
+),
+cells AS (
+    UNPIVOT (
+        SELECT
+            lineage_id,
+            is_new,
+            COLUMNS(['grade', 'year', 'age'])::VARCHAR
+        FROM images
+    ) ON grade, year, age INTO NAME variable VALUE text
+),
+differences AS (
+    SELECT
+        lineage_id,
+        variable,
+        format('{} -> {}', o.text, n.text) AS value
+    FROM cells o
+    JOIN cells n USING (lineage_id, variable)
+    WHERE n.is_new AND NOT o.is_new AND o.text <> n.text
+),
+wide AS (
+    SELECT * FROM differences PIVOT (first(value) FOR variable IN ('grade', 'year', 'age'))
 )
-SELECT
-    o.id AS first_id,
-    n.id AS last_id,
-    CASE WHEN o.grade <> n.grade THEN o.grade || ' -> ' || n.grade ELSE '' END AS grade,
-    CASE WHEN o.year <> n.year THEN o.year || ' -> ' || n.year ELSE '' END AS year,
-    CASE WHEN o.age <> n.age THEN o.age || ' -> ' || n.age ELSE '' END AS age
+SELECT o.id AS first_id, n.id AS last_id,
+    coalesce(w.grade, '') AS grade, coalesce(w.year, '') AS year, coalesce(w.age, '') AS age
 FROM old_images o
 JOIN new_images n USING (lineage_id)
+LEFT JOIN wide w USING (lineage_id)

@@ -13,17 +13,23 @@ student_ends AS (
     WHERE (_commit_timestamp = earliest AND _change_type IN ('insert', 'update_preimage'))
        OR (_commit_timestamp = latest AND _change_type IN ('insert', 'update_postimage'))
 ),
-student_report AS (
+student_cells AS (
+    UNPIVOT (
+        SELECT
+            id,
+            _change_type = 'update_postimage' AS is_new,
+            COLUMNS(['grade', 'year', 'age'])::VARCHAR
+        FROM student_ends
+    ) ON grade, year, age INTO NAME variable VALUE text
+),
+student_differences AS (
     SELECT
         id,
-        CASE WHEN o.grade <> n.grade THEN o.grade || ' -> ' || n.grade ELSE '' END AS grade,
-        CASE WHEN o.year <> n.year THEN o.year || ' -> ' || n.year ELSE '' END AS year,
-        CASE WHEN o.age <> n.age THEN o.age || ' -> ' || n.age ELSE '' END AS age
-    FROM student_ends o
-    JOIN student_ends n USING (id)
-    WHERE o._change_type IN ('insert', 'update_preimage')
-      AND n._change_type = 'update_postimage'
-      AND (o.grade <> n.grade OR o.year <> n.year OR o.age <> n.age)
+        variable,
+        format('{} -> {}', o.text, n.text) AS value
+    FROM student_cells o
+    JOIN student_cells n USING (id, variable)
+    WHERE n.is_new AND NOT o.is_new AND o.text <> n.text
 ),
 enrollments AS (
     SELECT * FROM enrollment_feed WHERE _commit_version >= 2
@@ -39,48 +45,49 @@ enrollment_ends AS (
     WHERE (_commit_timestamp = earliest AND _change_type IN ('insert', 'update_preimage'))
        OR (_commit_timestamp = latest AND _change_type IN ('insert', 'update_postimage'))
 ),
-enrollment_report AS (
+enrollment_cells AS (
+    UNPIVOT (
+        SELECT
+            student_id, course_code,
+            _change_type = 'update_postimage' AS is_new,
+            COLUMNS(['status', 'fee', 'paid', 'due_on', 'remark'])::VARCHAR
+        FROM enrollment_ends
+    ) ON status, fee, paid, due_on, remark INTO NAME variable VALUE text
+),
+enrollment_differences AS (
     SELECT
-        student_id,
-        course_code,
-        CASE WHEN o.status <> n.status THEN o.status || ' -> ' || n.status ELSE '' END AS status,
-        CASE WHEN o.fee <> n.fee THEN o.fee || ' -> ' || n.fee ELSE '' END AS fee,
-        CASE WHEN o.paid <> n.paid THEN o.paid || ' -> ' || n.paid ELSE '' END AS paid,
-        CASE WHEN o.due_on <> n.due_on THEN o.due_on || ' -> ' || n.due_on ELSE '' END AS due_on,
-        CASE WHEN o.remark <> n.remark THEN o.remark || ' -> ' || n.remark ELSE '' END AS remark
-    FROM enrollment_ends o
-    JOIN enrollment_ends n USING (student_id, course_code)
-    WHERE o._change_type IN ('insert', 'update_preimage')
-      AND n._change_type = 'update_postimage'
-      AND (o.status <> n.status
-        OR o.fee <> n.fee
-        OR o.paid <> n.paid
-        OR o.due_on <> n.due_on
-        OR o.remark <> n.remark)
+        student_id, course_code,
+        variable,
+        format('{} -> {}', o.text, n.text) AS value
+    FROM enrollment_cells o
+    JOIN enrollment_cells n USING (student_id, course_code, variable)
+    WHERE n.is_new AND NOT o.is_new AND o.text <> n.text
+),
+profiles AS (
+    SELECT *, false AS is_new FROM profiles_old
+    UNION ALL BY NAME
+    SELECT *, true AS is_new FROM profiles_new
+),
+profile_cells AS (
+    UNPIVOT (
+        SELECT
+            profile_id,
+            is_new,
+            COLUMNS(['email', 'credits', 'balance', 'active', 'campus'])::VARCHAR
+        FROM profiles
+    ) ON email, credits, balance, active, campus INTO NAME variable VALUE text
 ),
-profile_report AS (
+profile_differences AS (
     SELECT
         profile_id,
-        CASE WHEN o.email <> n.email THEN o.email || ' -> ' || n.email ELSE '' END AS email,
-        CASE WHEN o.credits <> n.credits THEN o.credits || ' -> ' || n.credits ELSE '' END AS credits,
-        CASE WHEN o.balance <> n.balance THEN o.balance || ' -> ' || n.balance ELSE '' END AS balance,
-        CASE WHEN o.active <> n.active THEN o.active || ' -> ' || n.active ELSE '' END AS active,
-        '' AS campus
-    FROM profiles_old o
-    JOIN profiles_new n USING (profile_id)
-    WHERE o.email <> n.email
-        OR o.credits <> n.credits
-        OR o.balance <> n.balance
-        OR o.active <> n.active
+        variable,
+        format('{} -> {}', o.text, n.text) AS value
+    FROM profile_cells o
+    JOIN profile_cells n USING (profile_id, variable)
+    WHERE n.is_new AND NOT o.is_new AND o.text <> n.text
 )
-SELECT 'students' AS table_name, id::VARCHAR AS row_key, variable, value
-FROM student_report UNPIVOT (value FOR variable IN (grade, year, age))
-WHERE value <> ''
+SELECT 'students' AS table_name, id::VARCHAR AS row_key, variable, value FROM student_differences
 UNION ALL
-SELECT 'enrollments', student_id || '|' || course_code, variable, value
-FROM enrollment_report UNPIVOT (value FOR variable IN (status, fee, paid, due_on, remark))
-WHERE value <> ''
+SELECT 'enrollments', student_id || '|' || course_code, variable, value FROM enrollment_differences
 UNION ALL
-SELECT 'profiles', profile_id::VARCHAR, variable, value
-FROM profile_report UNPIVOT (value FOR variable IN (email, credits, balance, active))
-WHERE value <> ''
+SELECT 'profiles', profile_id::VARCHAR, variable, value FROM profile_differences

@@ -4,25 +4,23 @@ WITH changes AS (
     FROM enrollment_feed
     WHERE _commit_timestamp BETWEEN TIMESTAMPTZ '2024-05-05 00:00:00+00' AND TIMESTAMPTZ '2024-09-07 00:00:00+00'
 ),
-wide AS (
+cells AS (
+    UNPIVOT (
+        SELECT
+            student_id, course_code,
+            _change_type = 'update_postimage' AS is_new,
+            COLUMNS(['status', 'fee', 'paid', 'due_on', 'remark'])::VARCHAR
+        FROM changes
+        WHERE _change_type <> 'delete'
+    ) ON status, fee, paid, due_on, remark INTO NAME variable VALUE text
+),
+differences AS (
     SELECT
-        student_id,
-        course_code,
-        CASE WHEN o.status <> n.status THEN o.status || ' -> ' || n.status ELSE '' END AS status,
-        CASE WHEN o.fee <> n.fee THEN o.fee || ' -> ' || n.fee ELSE '' END AS fee,
-        CASE WHEN o.paid <> n.paid THEN o.paid || ' -> ' || n.paid ELSE '' END AS paid,
-        CASE WHEN o.due_on <> n.due_on THEN o.due_on || ' -> ' || n.due_on ELSE '' END AS due_on,
-        CASE WHEN o.remark <> n.remark THEN o.remark || ' -> ' || n.remark ELSE '' END AS remark
-    FROM changes o
-    JOIN changes n USING (student_id, course_code)
-    WHERE o._change_type IN ('insert', 'update_preimage')
-      AND n._change_type = 'update_postimage'
-      AND (o.status <> n.status
-        OR o.fee <> n.fee
-        OR o.paid <> n.paid
-        OR o.due_on <> n.due_on
-        OR o.remark <> n.remark)
+        student_id, course_code,
+        variable,
+        format('{} -> {}', o.text, n.text) AS value
+    FROM cells o
+    JOIN cells n USING (student_id, course_code, variable)
+    WHERE n.is_new AND NOT o.is_new AND o.text <> n.text
 )
-SELECT student_id, course_code, variable, value
-FROM wide UNPIVOT (value FOR variable IN (status, fee, paid, due_on, remark))
-WHERE value <> ''
+SELECT student_id, course_code, variable, value FROM differences

@@ -1,18 +1,28 @@
 -- Every cell of the recent pairs that have a change.
-WITH changes AS (
-    SELECT * FROM student_feed WHERE _commit_version >= 80000000
+WITH cells AS MATERIALIZED (
+    UNPIVOT (
+        SELECT
+            id,
+            _change_type = 'update_postimage' AS is_new,
+            row_number() OVER () AS image,
+            COLUMNS(['grade', 'year', 'age'])::VARCHAR
+        FROM student_feed
+        WHERE _commit_version >= 80000000 AND _change_type <> 'delete'
+    ) ON grade, year, age INTO NAME variable VALUE text
 ),
-wide AS (
+differences AS (
     SELECT
         id,
-        CASE WHEN o.grade <> n.grade THEN o.grade || ' -> ' || n.grade ELSE '' END AS grade,
-        CASE WHEN o.year <> n.year THEN o.year || ' -> ' || n.year ELSE '' END AS year,
-        CASE WHEN o.age <> n.age THEN o.age || ' -> ' || n.age ELSE '' END AS age
-    FROM changes o
-    JOIN changes n USING (id)
-    WHERE o._change_type IN ('insert', 'update_preimage')
-      AND n._change_type = 'update_postimage'
-      AND (o.grade <> n.grade OR o.year <> n.year OR o.age <> n.age)
+        [o.image, n.image] AS pair,
+        variable,
+        format('{} -> {}', o.text, n.text) AS value
+    FROM cells o
+    JOIN cells n USING (id, variable)
+    WHERE n.is_new AND NOT o.is_new AND o.text <> n.text
+),
+wide AS (
+    SELECT id, coalesce(COLUMNS(['grade', 'year', 'age']), '')
+    FROM differences PIVOT (first(value) FOR variable IN ('grade', 'year', 'age'))
 )
 SELECT id, variable, value
 FROM wide UNPIVOT (value FOR variable IN (grade, year, age))

@@ -24,12 +24,29 @@ new_images AS (
     QUALIFY row_number() OVER (
         PARTITION BY id ORDER BY grade DESC NULLS LAST, year DESC NULLS LAST, age DESC NULLS LAST
     ) = 1
+),
+images AS (
+    SELECT *, false AS is_new FROM old_images
+    UNION ALL BY NAME
+    SELECT *, true AS is_new FROM new_images
+),
+cells AS (
+    UNPIVOT (
+        SELECT
+            id,
+            is_new,
+            COLUMNS(['grade', 'year', 'age'])::VARCHAR
+        FROM images
+    ) ON grade, year, age INTO NAME variable VALUE text
+),
+differences AS (
+    SELECT
+        id,
+        variable,
+        format('{} -> {}', o.text, n.text) AS value
+    FROM cells o
+    JOIN cells n USING (id, variable)
+    WHERE n.is_new AND NOT o.is_new AND o.text <> n.text
 )
-SELECT
-    id,
-    CASE WHEN o.grade <> n.grade THEN o.grade || ' -> ' || n.grade ELSE '' END AS grade,
-    CASE WHEN o.year <> n.year THEN o.year || ' -> ' || n.year ELSE '' END AS year,
-    CASE WHEN o.age <> n.age THEN o.age || ' -> ' || n.age ELSE '' END AS age
-FROM old_images o
-JOIN new_images n USING (id)
-WHERE o.grade <> n.grade OR o.year <> n.year OR o.age <> n.age
+SELECT id, coalesce(COLUMNS(['grade', 'year', 'age']), '')
+FROM differences PIVOT (first(value) FOR variable IN ('grade', 'year', 'age'))

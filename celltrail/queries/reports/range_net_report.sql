@@ -13,18 +13,22 @@ ends AS (
     WHERE (_commit_timestamp = earliest AND _change_type IN ('insert', 'update_preimage'))
        OR (_commit_timestamp = latest AND _change_type IN ('insert', 'update_postimage'))
 ),
-wide AS (
+cells AS (
+    UNPIVOT (
+        SELECT
+            id,
+            _change_type = 'update_postimage' AS is_new,
+            COLUMNS(['grade', 'year', 'age'])::VARCHAR
+        FROM ends
+    ) ON grade, year, age INTO NAME variable VALUE text
+),
+differences AS (
     SELECT
         id,
-        CASE WHEN o.grade <> n.grade THEN o.grade || ' -> ' || n.grade ELSE '' END AS grade,
-        CASE WHEN o.year <> n.year THEN o.year || ' -> ' || n.year ELSE '' END AS year,
-        CASE WHEN o.age <> n.age THEN o.age || ' -> ' || n.age ELSE '' END AS age
-    FROM ends o
-    JOIN ends n USING (id)
-    WHERE o._change_type IN ('insert', 'update_preimage')
-      AND n._change_type = 'update_postimage'
-      AND (o.grade <> n.grade OR o.year <> n.year OR o.age <> n.age)
+        variable,
+        format('{} -> {}', o.text, n.text) AS value
+    FROM cells o
+    JOIN cells n USING (id, variable)
+    WHERE n.is_new AND NOT o.is_new AND o.text <> n.text
 )
-SELECT id, variable, value
-FROM wide UNPIVOT (value FOR variable IN (grade, year, age))
-WHERE value <> ''
+SELECT id, variable, value FROM differences

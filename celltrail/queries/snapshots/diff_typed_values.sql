@@ -1,32 +1,38 @@
--- The changed cells in columns of every scalar type.
+-- The changed cells in columns of every scalar type. Only doubles can be equal yet written differently.
 WITH profiles AS (
+    SELECT *, false AS is_new FROM profiles_old
+    UNION ALL BY NAME
+    SELECT *, true AS is_new FROM profiles_new
+),
+written AS (
     SELECT
         *,
-        timezone('UTC', seen_at)::VARCHAR AS seen_at_text,
-        hex(badge) AS badge_text,
         CASE
             WHEN isnan(rating) THEN 'NaN'
             WHEN isinf(rating) THEN replace(rating::VARCHAR, 'inf', 'Infinity')
             WHEN rating = 0 OR (abs(rating) >= 0.001 AND abs(rating) < 1e7) THEN rating::VARCHAR
             ELSE regexp_replace(printf('%.14e', rating), '(\.\d+?)0*e\+?(-?)0*(\d+)', '\1E\2\3')
         END AS rating_text
-    FROM (SELECT 'old' AS side, * FROM profiles_old UNION ALL BY NAME SELECT 'new' AS side, * FROM profiles_new)
+    FROM profiles
 ),
-wide AS (
+cells AS (
     SELECT
         profile_id,
-        CASE WHEN o.email <> n.email THEN o.email || ' -> ' || n.email ELSE '' END AS email,
-        CASE WHEN o.credits <> n.credits THEN o.credits || ' -> ' || n.credits ELSE '' END AS credits,
-        CASE WHEN o.balance <> n.balance THEN o.balance || ' -> ' || n.balance ELSE '' END AS balance,
-        CASE WHEN o.active <> n.active THEN o.active || ' -> ' || n.active ELSE '' END AS active,
-        CASE WHEN o.born_on <> n.born_on THEN o.born_on || ' -> ' || n.born_on ELSE '' END AS born_on,
-        CASE WHEN o.rating <> n.rating THEN o.rating_text || ' -> ' || n.rating_text ELSE '' END AS rating,
-        CASE WHEN o.seen_at <> n.seen_at THEN o.seen_at_text || ' -> ' || n.seen_at_text ELSE '' END AS seen_at,
-        CASE WHEN o.badge <> n.badge THEN o.badge_text || ' -> ' || n.badge_text ELSE '' END AS badge
-    FROM profiles o
-    JOIN profiles n USING (profile_id)
-    WHERE o.side = 'old' AND n.side = 'new'
+        is_new,
+        unnest([
+            {variable: 'email', text: email::VARCHAR, number: NULL},
+            {variable: 'credits', text: credits::VARCHAR, number: NULL},
+            {variable: 'balance', text: balance::VARCHAR, number: NULL},
+            {variable: 'active', text: active::VARCHAR, number: NULL},
+            {variable: 'born_on', text: born_on::VARCHAR, number: NULL},
+            {variable: 'seen_at', text: timezone('UTC', seen_at)::VARCHAR, number: NULL},
+            {variable: 'badge', text: hex(badge), number: NULL},
+            {variable: 'rating', text: rating_text, number: rating}
+        ], recursive := true)
+    FROM written
 )
-SELECT profile_id, variable, value
-FROM wide UNPIVOT (value FOR variable IN (email, credits, balance, active, born_on, rating, seen_at, badge))
-WHERE value <> ''
+SELECT profile_id, variable, format('{} -> {}', o.text, n.text) AS value
+FROM cells o
+JOIN cells n USING (profile_id, variable)
+WHERE n.is_new AND NOT o.is_new
+  AND coalesce(o.number <> n.number, o.text <> n.text)

@@ -1,26 +1,38 @@
 -- The changed cells that are more than noise.
 WITH profiles AS (
+    SELECT *, false AS is_new FROM profiles_old
+    UNION ALL BY NAME
+    SELECT *, true AS is_new FROM profiles_new
+),
+written AS (
     SELECT
         *,
-        translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS wording,
         CASE
             WHEN isnan(rating) THEN 'NaN'
             WHEN isinf(rating) THEN replace(rating::VARCHAR, 'inf', 'Infinity')
             WHEN rating = 0 OR (abs(rating) >= 0.001 AND abs(rating) < 1e7) THEN rating::VARCHAR
             ELSE regexp_replace(printf('%.14e', rating), '(\.\d+?)0*e\+?(-?)0*(\d+)', '\1E\2\3')
         END AS rating_text
-    FROM (SELECT 'old' AS side, * FROM profiles_old UNION ALL BY NAME SELECT 'new' AS side, * FROM profiles_new)
+    FROM profiles
 ),
-wide AS (
+cells AS (
     SELECT
         profile_id,
-        CASE WHEN o.wording <> n.wording THEN o.email || ' -> ' || n.email END AS email,
-        CASE WHEN abs(o.balance - n.balance) > 0.01 THEN o.balance || ' -> ' || n.balance END AS balance,
-        CASE WHEN o.rating <> n.rating AND abs(o.rating - n.rating) > 0.000001
-            THEN o.rating_text || ' -> ' || n.rating_text END AS rating
-    FROM profiles o
-    JOIN profiles n USING (profile_id)
-    WHERE o.side = 'old' AND n.side = 'new'
+        is_new,
+        unnest([
+            {variable: 'email', text: email, amount: NULL, number: NULL},
+            {variable: 'balance', text: balance::VARCHAR, amount: balance, number: NULL},
+            {variable: 'rating', text: rating_text, amount: NULL, number: rating}
+        ], recursive := true)
+    FROM written
 )
-SELECT profile_id, variable, value
-FROM wide UNPIVOT (value FOR variable IN (email, balance, rating))
+SELECT profile_id, variable, format('{} -> {}', o.text, n.text) AS value
+FROM cells o
+JOIN cells n USING (profile_id, variable)
+WHERE n.is_new AND NOT o.is_new
+  AND CASE variable
+    WHEN 'balance' THEN abs(o.amount - n.amount) > 0.01
+    WHEN 'rating' THEN o.number <> n.number AND abs(o.number - n.number) > 0.000001
+    ELSE translate(trim(o.text, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+      <> translate(trim(n.text, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+  END

@@ -1,14 +1,28 @@
--- Every old profile against every new one of its id. The run time is left out.
-SELECT
-    profile_id,
-    CASE WHEN o.email <> n.email THEN o.email || ' -> ' || n.email ELSE '' END AS email,
-    CASE WHEN o.credits <> n.credits THEN o.credits || ' -> ' || n.credits ELSE '' END AS credits,
-    CASE WHEN o.balance <> n.balance THEN o.balance || ' -> ' || n.balance ELSE '' END AS balance,
-    CASE WHEN o.active <> n.active THEN o.active || ' -> ' || n.active ELSE '' END AS active,
-    '' AS campus
-FROM profiles_old o
-JOIN profiles_new n USING (profile_id)
-WHERE o.email <> n.email
-    OR o.credits <> n.credits
-    OR o.balance <> n.balance
-    OR o.active <> n.active
+-- The cells of a profile that differ, gathered per pair of rows. The run time is left out.
+WITH profiles AS (
+    SELECT *, false AS is_new FROM profiles_old
+    UNION ALL BY NAME
+    SELECT *, true AS is_new FROM profiles_new
+),
+cells AS MATERIALIZED (
+    UNPIVOT (
+        SELECT
+            profile_id,
+            is_new,
+            row_number() OVER () AS image,
+            COLUMNS(['email', 'credits', 'balance', 'active', 'campus'])::VARCHAR
+        FROM profiles
+    ) ON email, credits, balance, active, campus INTO NAME variable VALUE text
+),
+differences AS (
+    SELECT
+        profile_id,
+        [o.image, n.image] AS pair,
+        variable,
+        format('{} -> {}', o.text, n.text) AS value
+    FROM cells o
+    JOIN cells n USING (profile_id, variable)
+    WHERE n.is_new AND NOT o.is_new AND o.text <> n.text
+)
+SELECT profile_id, coalesce(COLUMNS(['email', 'credits', 'balance', 'active', 'campus']), '')
+FROM differences PIVOT (first(value) FOR variable IN ('email', 'credits', 'balance', 'active', 'campus'))

@@ -1,18 +1,21 @@
 -- The distinct changed cells between the update images of one enrollment and commit.
-WITH wide AS (
+WITH cells AS (
+    UNPIVOT (
+        SELECT
+            student_id, course_code, _commit_version,
+            _change_type = 'update_postimage' AS is_new,
+            COLUMNS(['status', 'fee', 'paid', 'due_on', 'remark'])::VARCHAR
+        FROM enrollment_feed
+        WHERE starts_with(_change_type, 'update_')
+    ) ON status, fee, paid, due_on, remark INTO NAME variable VALUE text
+),
+differences AS (
     SELECT
-        student_id,
-        course_code,
-        _commit_version AS version,
-        CASE WHEN o.status <> n.status THEN o.status || ' -> ' || n.status ELSE '' END AS status,
-        CASE WHEN o.fee <> n.fee THEN o.fee || ' -> ' || n.fee ELSE '' END AS fee,
-        CASE WHEN o.paid <> n.paid THEN o.paid || ' -> ' || n.paid ELSE '' END AS paid,
-        CASE WHEN o.due_on <> n.due_on THEN o.due_on || ' -> ' || n.due_on ELSE '' END AS due_on,
-        CASE WHEN o.remark <> n.remark THEN o.remark || ' -> ' || n.remark ELSE '' END AS remark
-    FROM enrollment_feed o
-    JOIN enrollment_feed n USING (student_id, course_code, _commit_version)
-    WHERE o._change_type = 'update_preimage' AND n._change_type = 'update_postimage'
+        student_id, course_code, _commit_version,
+        variable,
+        format('{} -> {}', o.text, n.text) AS value
+    FROM cells o
+    JOIN cells n USING (student_id, course_code, _commit_version, variable)
+    WHERE n.is_new AND NOT o.is_new AND o.text <> n.text
 )
-SELECT DISTINCT student_id, course_code, version, variable, value
-FROM wide UNPIVOT (value FOR variable IN (status, fee, paid, due_on, remark))
-WHERE value <> ''
+SELECT DISTINCT student_id, course_code, _commit_version AS version, variable, value FROM differences
