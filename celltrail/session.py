@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The default encoding of times has no statistics, so a time range could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A streaming batch needs more compiled classes than the hundred that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording each expression's Python line costs a dozen JVM calls, and reports build many expressions.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -28,7 +28,7 @@ from celltrail.operators.capture import (
 )
 from celltrail.operators.frames import literal_frame
 from celltrail.scratch import materialize
-from celltrail.sources.catalog import create_table, describe_table, feed_name, sql_name, sql_text
+from celltrail.sources.catalog import create_table, describe_table, feed_name, relocate_table, sql_name
 from celltrail.sources.files import Location, child
 from celltrail.sources.versioned import VersionedFolder
 
@@ -80,7 +80,7 @@ class FolderTable(CapturedTable):
         """Start the table as these rows, often none, with an empty feed."""
         draft = self.folder.draft(commit.version)
         draft.replace("rows", rows)
-        draft.replace("changes", tag(rows.limit(0), INSERT, commit))
+        draft.clear("changes", tag(rows, INSERT, commit).schema)
         draft.publish(operation=CREATE, committed_at=to_instant(commit.time).isoformat())
         return self
 
@@ -162,8 +162,7 @@ class ExternalTable(FolderTable):
 
     def _commit(self, change: Change, commit: Commit, operation: str, set_aside: DataFrame | None = None) -> DataFrame:
         images = super()._commit(change, commit, operation, set_aside)
-        location = sql_text(self.path_of(commit.version))
-        self.folder.spark.sql(f"ALTER TABLE {sql_name(self.name)} SET LOCATION {location}")
+        relocate_table(self.folder.spark, self.name, self.path_of(commit.version))
         return images
 
     def _appends(self, operation: str) -> bool:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from celltrail.feed import FEED_COLUMNS
 from celltrail.functions.columns import quote
+from celltrail.sources.files import Location, write_folder
 
 _NAME_PART = r"`(?:[^`]|``)+`|[^.`]+"
 
@@ -31,11 +32,6 @@ def feed_name(table: str) -> str:
     return sql_name(table, "_changes")
 
 
-def sql_text(text: str) -> str:
-    """Text as a string literal, for the places in a statement that take no parameters."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def publish_changes(changes: DataFrame, table: str) -> DataFrame:
     """Offer changes to SQL users as view ``V_CHANGE_<table>``, replacing any earlier one, and read it."""
     view = quote(f"V_CHANGE_{table}")
@@ -45,7 +41,7 @@ def publish_changes(changes: DataFrame, table: str) -> DataFrame:
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create a database that keeps its managed tables at ``location``, unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(name)} LOCATION {sql_text(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(name)} {_location_clause(spark, location)}")
 
 
 def create_table(
@@ -65,19 +61,30 @@ def create_table(
         clauses.append(f"({schema.toNullable().toDDL()})")
     clauses.append("USING parquet")
     if location is not None:
-        clauses.append(f"LOCATION {sql_text(location)}")
+        clauses.append(_location_clause(spark, location))
     if properties:
-        entries = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in properties.items())
+        entries = ", ".join(f"{_sql_text(key)} = {_sql_text(value)}" for key, value in properties.items())
         clauses.append(f"TBLPROPERTIES ({entries})")
     spark.sql(f"DROP TABLE IF EXISTS {sql_name(name)}")
     spark.sql(" ".join(clauses))
 
 
-def save_table(rows: DataFrame, name: str, properties: Mapping[str, str] | None = None) -> DataFrame:
-    """Store rows as a managed table in place of any earlier one, and read it."""
-    create_table(rows.sparkSession, name, rows.schema, properties=properties)
-    rows.write.insertInto(sql_name(name))
-    return rows.sparkSession.table(sql_name(name))
+def relocate_table(spark: SparkSession, name: str, location: str) -> None:
+    """Point an external table at other files."""
+    spark.sql(f"ALTER TABLE {sql_name(name)} SET {_location_clause(spark, location)}")
+
+
+def save_table(
+    rows: DataFrame, name: str, location: str | None = None, properties: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Store rows as a table in place of any earlier one, and read it. A ``location`` must be a new folder."""
+    spark = rows.sparkSession
+    if location is None:
+        create_table(spark, name, rows.schema, properties=properties)
+        rows.write.insertInto(sql_name(name))
+    else:
+        create_table(spark, name, write_folder(rows, location).schema, location, properties)
+    return spark.table(sql_name(name))
 
 
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
@@ -96,3 +103,13 @@ def describe_columns(spark: SparkSession, name: str) -> DataFrame:
     # Rows about the table have an empty comment, which tells them from a column named Provider.
     provider = describe_table(spark, name).where((F.col("col_name") == "Provider") & (F.col("comment") == ""))
     return provider.select(F.col("data_type").alias("provider")).select(F.inline(columns), "provider")
+
+
+def _location_clause(spark: SparkSession, location: str) -> str:
+    """The path is made absolute, since the catalog would look for a relative one in its warehouse."""
+    return f"LOCATION {_sql_text(Location(spark, location).absolute())}"
+
+
+def _sql_text(text: str) -> str:
+    """Text as a string literal, for the places in a statement that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -36,6 +36,10 @@ class Location:
         """The location of something inside this folder."""
         return self._suffixed("/" + "/".join(names))
 
+    def absolute(self) -> str:
+        """The full path, with its file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether a file or folder is here."""
         return self._system.exists(self._path)

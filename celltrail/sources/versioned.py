@@ -115,6 +115,10 @@ class Draft:
         """Give a result new contents, and return them as stored."""
         return self._write(name, rows, [])
 
+    def clear(self, name: str, schema: StructType) -> None:
+        """Make a result empty."""
+        self._results[name] = {"schema": schema.jsonValue(), "folders": []}
+
     def replace_parts(self, name: str, rows: DataFrame, by: str, parts: Collection[object] | None) -> None:
         """Replace only the rows whose date or integer column ``by`` is among ``parts``; ``None`` is all.
 

@@ -1,5 +1,6 @@
 """Ranges, catalog names, feed folders and versioned output."""
 
+import os
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from types import SimpleNamespace
@@ -72,6 +73,12 @@ def test_a_feed_is_found_by_plain_and_quoted_names(spark, feed, tmp_path):
         assert keys(read_changes(spark, name, 2, 3)) == [2, 3]
 
 
+def test_a_relative_location_means_the_same_to_the_catalog_as_to_a_reader(spark, feed, folder):
+    relative = os.path.relpath(folder)
+    assert keys(save_table(feed, "relative_things", location=relative)) == keys(feed)
+    assert keys(spark.read.parquet(relative)) == keys(feed)
+
+
 def test_a_table_without_feed_columns_is_refused(spark):
     spark.range(1).createOrReplaceTempView("plain")
     with pytest.raises(ValueError, match="not a change feed"):
