@@ -59,6 +59,7 @@ def shortest_hops(edges: DataFrame, starts: DataFrame, edges_per_task: int = EDG
     bounds = _block_bounds(edges, edges_per_task)
     reached = starts.select("node", F.lit(0).alias("hops"), F.lit(True).alias("pending"))
     if not bounds:
+        # The edges were counted and fit in one block, so there is nothing to cross.
         return _sweep_blocks(reached.withColumn("block", F.lit(0)), edges.withColumn("block", F.lit(0)))
 
     openers = literal_array(bounds, "long")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from celltrail.feed import COMMIT_TIME, VERSION
 from celltrail.functions.columns import quoted
-from celltrail.operators.skew import attach, attach_to_table, shuffle_partitions, sort_rows
+from celltrail.operators.skew import attach, attach_to_table, sort_rows
 from celltrail.scratch import materialize
 
 
@@ -23,18 +23,18 @@ def numbered_trail(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     counted per key and commit, the counts are range-partitioned, and a position is a running total
     inside one range plus what lies before that range.
     """
-    key, ranges = quoted(keys), shuffle_partitions(feed)
+    key = quoted(keys)
     commits = materialize(
         feed.groupBy(*key, VERSION)
         .agg(F.max(COMMIT_TIME).alias("_time"), F.count("*").alias("_rows"))
-        .repartitionByRange(ranges, *key, "_time")
+        .repartitionByRange(*key, "_time")
         .sortWithinPartitions(*key, VERSION)
         .withColumn("_range", F.spark_partition_id())
     )
     by_version = Window.partitionBy("_range").orderBy(*key, VERSION)
     by_time = Window.partitionBy("_range").orderBy(*key, F.desc("_time"))
     same_time = by_time.rangeBetween(Window.currentRow, Window.currentRow)
-    local = commits.repartitionById(ranges, "_range").withColumns(
+    local = commits.repartitionById(commits.rdd.getNumPartitions(), "_range").withColumns(
         {"_older": _rows_before(by_version), "_newer": F.sum("_rows").over(by_time) - F.sum("_rows").over(same_time)}
     )
     start = F.col("_before_range") + 1

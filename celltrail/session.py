@@ -1,6 +1,8 @@
 """A Spark session with the settings that suit change reports."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def start_session(
     name: str = "celltrail", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -26,3 +30,24 @@ def start_session(
     """Start a session, or return the running one. ``settings`` override the recommended ones."""
     builder = SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str], override: bool = True) -> Iterator[None]:
+    """Change a session's settings for a moment. Without ``override``, those that it has set are kept.
+
+    A streaming query copies the settings when it starts, so this is how one query gets its own.
+    """
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                if override or before[key] is None:
+                    spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

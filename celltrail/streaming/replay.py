@@ -1,18 +1,22 @@
 """Feed stored tables to a streaming job in several deliveries, to backfill it or to rehearse it."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.functions.columns import count_true
+from celltrail.operators.skew import shuffle_partitions
 from celltrail.parallel import side_by_side
 from celltrail.scratch import scratch_folder
+from celltrail.session import temporary_settings
 from celltrail.sources.feeds import stream_folder
 from celltrail.sources.files import Location
 from celltrail.streaming.sinks import RunningJob
 
 DELIVERIES = 3
+MIN_ROWS_PER_PARTITION = 50_000
 
 
 def replay(tables: Sequence[DataFrame], start: Callable[..., RunningJob], deliveries: int = DELIVERIES) -> RunningJob:
@@ -20,14 +24,22 @@ def replay(tables: Sequence[DataFrame], start: Callable[..., RunningJob], delive
 
     ``start`` gets one stream per table, and must start a job that ends when it has caught up. It is
     started anew from its checkpoint for every delivery, as a scheduled job is.
+
+    Every partition of streaming state is a store of its own, however little it holds. So small tables
+    get fewer shuffle partitions than the session's.
     """
     if deliveries < 2:
         raise ValueError("a replay has at least two deliveries")
-    landings = side_by_side(tables[0].sparkSession, lambda table: _Landing(table, deliveries), tables)
+    spark = tables[0].sparkSession
+    landings = side_by_side(spark, lambda table: _Landing(table, deliveries), tables)
+    worthwhile = math.ceil(sum(landing.rows for landing in landings) / MIN_ROWS_PER_PARTITION)
+    partitions = max(1, min(worthwhile, shuffle_partitions(tables[0])))
     for delivery in range(deliveries):
         for landing in landings:
             landing.deliver(delivery)
-        job = start(*[landing.stream() for landing in landings]).wait()
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            job = start(*[landing.stream() for landing in landings])
+        job.wait()
     return job
 
 
@@ -42,8 +54,9 @@ class _Landing:
         self._landed.make_folder()
 
         placed = table.withColumn("_place", F.monotonically_increasing_id())
-        cuts = placed.approxQuantile("_place", [cut / deliveries for cut in range(1, deliveries)], 0.1 / deliveries)
-        delivery = count_true(F.col("_place") > cut for cut in cuts)
+        shares = [cut / deliveries for cut in range(1, deliveries)]
+        self.rows, cuts = placed.agg(F.count("*"), F.percentile_approx("_place", shares, 10 * deliveries)).first()
+        delivery = count_true(F.col("_place") > cut for cut in cuts or [])
         stretches = placed.withColumn("_delivery", delivery).drop("_place")
         stretches.write.partitionBy("_delivery").parquet(self._waiting.path)
 

@@ -1,15 +1,15 @@
 """Run streaming jobs so that each batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from celltrail.functions.columns import quoted
+from celltrail.session import temporary_settings
 from celltrail.sources.files import child
 from celltrail.sources.versioned import Draft, VersionedFolder
 
@@ -115,7 +115,7 @@ def start_batches(
         draft.publish()
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(take).trigger(**trigger)
-    with _unless_set(stream.sparkSession, STATE_SETTINGS):
+    with temporary_settings(stream.sparkSession, STATE_SETTINGS, override=False):
         return writer.option("checkpointLocation", child(path, "checkpoint")).start()
 
 
@@ -139,16 +139,3 @@ def with_quarantine(job: RunningJob, rejected: DataFrame, path: str, trigger: Tr
 
 def _is_compaction_due(draft: Draft) -> bool:
     return (draft.version + 1) % BATCHES_PER_COMPACTION == 0
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings for a moment. A query copies them when it starts, and the session stays as it was."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    try:
-        for key in missing:
-            spark.conf.set(key, settings[key])
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

@@ -166,6 +166,7 @@ def test_the_inbox_takes_each_line_once_and_says_why_it_rejects(spark, folder):
         good + "] trailing": "not_a_json_object",
         good + "," + good: "not_a_json_object",
         good.replace('"', "'"): "not_a_json_object",
+        json.dumps(fields | {"extra": float("nan")}): "not_a_json_object",
         json.dumps(good): "not_a_json_object",
         json.dumps(fields | {"k": "1"}): "bad_value:k",
         json.dumps(fields | {"k": 2**31}): "bad_value:k",

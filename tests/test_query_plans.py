@@ -5,7 +5,8 @@ import re
 import pytest
 
 from celltrail.queries import all_queries
-from tests.helpers import executed_plan, settings
+from celltrail.session import temporary_settings
+from tests.helpers import executed_plan
 
 QUERIES = all_queries()
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
@@ -14,7 +15,7 @@ AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetad
 @pytest.fixture
 def plan_of(spark, data_root):
     def plan(name):
-        with settings(spark, AS_IF_LARGE):
+        with temporary_settings(spark, AS_IF_LARGE):
             return executed_plan(QUERIES[name](spark, str(data_root / "sf0.001")))
 
     return plan

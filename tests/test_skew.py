@@ -13,7 +13,8 @@ from celltrail.operators.frames import literal_frame
 from celltrail.operators.sequence import runs, value_in_force, with_previous
 from celltrail.operators.sizing import count_changed_pairs
 from celltrail.operators.trail import numbered_trail, trail
-from tests.helpers import assert_same_rows, executed_plan, make_feed, settings, time_of, update
+from celltrail.session import temporary_settings
+from tests.helpers import assert_same_rows, executed_plan, make_feed, time_of, update
 
 SPEC = TableSpec("t", ["k"], ["a"])
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -62,7 +63,7 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, monkeypatch, how):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
     rows = spark.range(0, 400_000, numPartitions=8).select(F.when(F.col("id") % 4 == 0, F.col("id")).alias("k"))
     lookup = literal_frame(spark, zip([None, *range(0, 1000, 8)]), "k long")
-    with settings(spark, KEEP_PARTITIONS):
+    with temporary_settings(spark, KEEP_PARTITIONS):
         sizes = partition_sizes(skew.attach_to_table(rows, lookup, ["k"], how))
     assert sum(sizes) == {"left": 400_000, "anti": 99_875}.get(how, 300_125)
     assert max(sizes) < 0.4 * sum(sizes)
@@ -79,13 +80,13 @@ def test_a_skewed_join_with_an_aggregate_can_be_split(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with settings(spark, thresholds):
+    with temporary_settings(spark, thresholds):
         assert "skew=true" in executed_plan(skew.attach(rows, rows.groupBy("k").count(), ["k"]))
 
 
 def test_tied_rows_are_sorted_in_several_partitions(spark):
     rows = spark.range(0, 8000, numPartitions=8).select((F.col("id") < 0).alias("tied"))
-    with settings(spark, KEEP_PARTITIONS):
+    with temporary_settings(spark, KEEP_PARTITIONS):
         places = skew.sort_rows(rows, "tied").select(F.spark_partition_id()).collect()
     assert max(Counter(places).values()) < 4000
 
@@ -154,7 +155,8 @@ def test_trail_positions_hold_when_a_key_spans_ranges(spark):
         for i, row in enumerate(changes)
     ]
     feed = make_feed(spark, "k int", changes)
-    listing = numbered_trail(feed, ["k"])
+    with temporary_settings(spark, KEEP_PARTITIONS):
+        listing = numbered_trail(feed, ["k"])
     assert_same_rows(listing, expected)
     assert [row.oldest_first for row in listing.collect()] == sorted(row[-2] for row in expected)
     newest_first = trail(feed, ["k"], newest_first=True).collect()
