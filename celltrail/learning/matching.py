@@ -12,11 +12,12 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from celltrail.feed import PREIMAGE, is_type
 from celltrail.functions.cells import differs
 from celltrail.functions.columns import column, has_key, pack, quoted
-from celltrail.operators.frames import stack, union_all
+from celltrail.operators.frames import union_all
 from celltrail.operators.layouts import report_cell
-from celltrail.operators.pairing import align
+from celltrail.operators.pairing import snapshot_images
 from celltrail.operators.pairs import NEW, OLD, cells_of
 from celltrail.operators.skew import attach, attach_to_table, number_rows
 from celltrail.operators.states import greatest_row
@@ -70,8 +71,9 @@ def _one_sided_rows(
 ) -> DataFrame:
     """One ``_row`` per non-null ``_key`` that only one ``_side`` has, with a hash of each non-null trait."""
     hashes = F.array(*[F.when(trait.isNotNull(), F.xxhash64(trait)) for trait in traits.values()])
-    old, new = align(old.withColumn(_TRAITS, hashes), new.withColumn(_TRAITS, hashes), [*keys, *reported, _TRAITS])
-    rows = stack({"old": old, "new": new}, "_side").where(has_key(keys))
+    old, new = old.withColumn(_TRAITS, hashes), new.withColumn(_TRAITS, hashes)
+    side = F.when(is_type(PREIMAGE), "old").otherwise("new")
+    rows = snapshot_images(old, new, [*keys, *reported, _TRAITS]).where(has_key(keys)).withColumn("_side", side)
     one_sided = rows.groupBy(*quoted(keys)).agg(_has_both_sides().alias("_both")).where(~F.col("_both"))
     row = greatest_row(rows, [*reported, _TRAITS])
     return (

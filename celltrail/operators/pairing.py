@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltrail.feed import INSERT, POSTIMAGE, PREIMAGE, is_type
+from celltrail.feed import CHANGE_TYPE, INSERT, POSTIMAGE, PREIMAGE, is_type
 from celltrail.functions.cells import CellFunction, changed, comparable
 from celltrail.functions.columns import column, has_key, pack, quoted
-from celltrail.operators.frames import literal_frame, stack, union_all
+from celltrail.operators.frames import literal_frame, union_all
 from celltrail.operators.pairs import NEW, OLD, any_cell
 from celltrail.operators.skew import repeat_rows, shuffle_partitions
 
@@ -27,55 +27,19 @@ MAX_CROWDED_KEYS = 200_000
 def pair_images(
     feed: DataFrame, keys: Sequence[str], columns: Sequence[str], keep: CellFunction = changed
 ) -> DataFrame:
-    """Pair each key's inserts and preimages with its postimages, whatever their versions."""
-    return pair_rows(
-        feed.where(is_type(INSERT, PREIMAGE)), feed.where(is_type(POSTIMAGE)), keys, columns, keep
-    )
-
-
-def pair_snapshots(
-    old: DataFrame,
-    new: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    keep: CellFunction = changed,
-) -> DataFrame:
-    """Pair the rows of two snapshots, whose schemas may have drifted apart."""
-    return pair_rows(*align(old, new, [*keys, *columns]), keys, columns, keep)
-
-
-def align(old: DataFrame, new: DataFrame, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Give two snapshots the same named columns: types widen, and a missing column is null."""
-    wanted = {name.lower() for name in names}
-    old, new = (
-        side.select(*quoted(name for name in side.columns if name.lower() in wanted))
-        for side in (old, new)
-    )
-    return tuple(
-        side.unionByName(other.limit(0), allowMissingColumns=True).select(*quoted(names))
-        for side, other in ((old, new), (new, old))
-    )
-
+    """Pair each non-null key's inserts and preimages with its postimages, whatever their versions.
 
-def pair_rows(
-    old: DataFrame,
-    new: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    keep: CellFunction = changed,
-) -> DataFrame:
-    """Pair old and new rows of equal, non-null key for which ``keep`` holds in some column.
-
-    Both sides must have the same types. Calling this runs one job over the key columns, to find the
-    crowded keys.
+    A pair is kept if ``keep`` holds in some column. Calling this runs one job over the key columns, to
+    find the crowded keys.
     """
     keys = list(keys)
-    keyed, image = has_key(keys), pack(columns)
-    old = old.where(keyed).select(*quoted(keys), image.alias(OLD))
-    new = new.where(keyed).select(*quoted(keys), image.alias(NEW))
+    images = feed.where(has_key(keys) & is_type(INSERT, PREIMAGE, POSTIMAGE))
+    is_new, image = is_type(POSTIMAGE), pack(columns)
+    old = images.where(~is_new).select(*quoted(keys), image.alias(OLD))
+    new = images.where(is_new).select(*quoted(keys), image.alias(NEW))
     worth_keeping = any_cell(new, keep)
 
-    crowded = _crowded_keys(old, new, keys)
+    crowded = _crowded_keys(images, keys)
     if crowded is None:
         return old.join(new, keys).where(worth_keeping)
 
@@ -86,25 +50,44 @@ def pair_rows(
     return union_all([ordinary, single.drop("_copies"), repeat_rows(repeated, "_copies")])
 
 
-def _crowded_keys(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame | None:
+def pair_snapshots(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], columns: Sequence[str], keep: CellFunction = changed
+) -> DataFrame:
+    """``pair_images`` for the rows of two snapshots, whose schemas may have drifted apart."""
+    return pair_images(snapshot_images(old, new, [*keys, *columns]), keys, columns, keep)
+
+
+def snapshot_images(old: DataFrame, new: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The named columns of two snapshots as preimages and postimages: types widen, and a missing column is null."""
+    wanted = {name.lower() for name in names}
+
+    def images(snapshot: DataFrame, change_type: str) -> DataFrame:
+        present = quoted(name for name in snapshot.columns if name.lower() in wanted)
+        return snapshot.select(*present, F.lit(change_type).alias(CHANGE_TYPE))
+
+    both = images(old, PREIMAGE).unionByName(images(new, POSTIMAGE), allowMissingColumns=True)
+    return both.select(*quoted(names), CHANGE_TYPE)
+
+
+def _crowded_keys(images: DataFrame, keys: list[str]) -> DataFrame | None:
     """The hashes of the most crowded keys, with the number of bands that each side needs, if there are any."""
 
-    def bands(side: str) -> Column:
-        needed = F.ceil(F.count_if(F.col("_side") == side) / IMAGES_PER_BAND)
-        return F.greatest(F.least(needed, F.lit(MAX_BANDS)), F.lit(1)).alias(f"{side}_bands")
+    def bands(on_side: Column) -> Column:
+        needed = F.ceil(F.count_if(on_side) / IMAGES_PER_BAND)
+        return F.greatest(F.least(needed, F.lit(MAX_BANDS)), F.lit(1))
 
     tiles = F.col(f"{OLD}_bands") * F.col(f"{NEW}_bands")
     crowded = (
-        stack({OLD: old.drop(OLD), NEW: new.drop(NEW)}, "_side")
-        .groupBy(F.xxhash64(*quoted(keys)))
-        .agg(bands(OLD), bands(NEW))
+        images.groupBy(F.xxhash64(*quoted(keys)))
+        .agg(bands(~is_type(POSTIMAGE)).alias(f"{OLD}_bands"), bands(is_type(POSTIMAGE)).alias(f"{NEW}_bands"))
         .where(tiles > 1)
         .orderBy(tiles.desc())
         .take(MAX_CROWDED_KEYS)
     )
     if not crowded:
         return None
-    return F.broadcast(literal_frame(old.sparkSession, crowded, f"_key_hash long, {OLD}_bands long, {NEW}_bands long"))
+    schema = f"_key_hash long, {OLD}_bands long, {NEW}_bands long"
+    return F.broadcast(literal_frame(images.sparkSession, crowded, schema))
 
 
 def _pair_in_tiles(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:

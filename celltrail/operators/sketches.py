@@ -10,12 +10,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltrail.feed import CHANGE_TYPE, COMMIT_TIME
+from celltrail.feed import CHANGE_TYPE, COMMIT_TIME, POSTIMAGE, PREIMAGE, is_type
 from celltrail.functions.cells import changed_finitely, comparable, difference
 from celltrail.functions.columns import has_key, pack, quote, quoted
 from celltrail.functions.times import utc_day, utc_month
-from celltrail.operators.frames import stack
-from celltrail.operators.pairing import align
+from celltrail.operators.pairing import snapshot_images
 from celltrail.operators.pairs import list_cells
 
 # Sketches hold 2**14 entries, for a relative standard error of about 0.8%.
@@ -72,11 +71,11 @@ def hot_keys(feed: DataFrame, key: str, share: float) -> DataFrame:
 
 def snapshot_overlap(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Estimate how many distinct rows are ``only_old``, ``only_new`` and ``in_both``, by theta sketches."""
-    old, new = align(old, new, columns)
+    images = snapshot_images(old, new, columns)
     # A hash skips nulls, so it is also told which columns hold them.
-    row = F.xxhash64(comparable(pack(columns), new.schema), *map(F.isnull, quoted(columns)))
-    before, after = (F.theta_sketch_agg(F.when(F.col("_side") == side, row), SKETCH_BITS) for side in ("old", "new"))
-    return stack({"old": old, "new": new}, "_side").agg(
+    row = F.xxhash64(comparable(pack(columns), images.drop(CHANGE_TYPE).schema), *map(F.isnull, quoted(columns)))
+    before, after = (F.theta_sketch_agg(F.when(is_type(side), row), SKETCH_BITS) for side in (PREIMAGE, POSTIMAGE))
+    return images.agg(
         F.theta_sketch_estimate(F.theta_difference(before, after)).alias("only_old"),
         F.theta_sketch_estimate(F.theta_difference(after, before)).alias("only_new"),
         F.theta_sketch_estimate(F.theta_intersection(before, after)).alias("in_both"),

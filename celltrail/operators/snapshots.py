@@ -5,12 +5,23 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltrail.feed import CHANGE_TYPE, DELETE, FEED_COLUMNS, INSERT, POSTIMAGE, PREIMAGE, Commit, table_columns, tag
+from celltrail.feed import (
+    CHANGE_TYPE,
+    DELETE,
+    FEED_COLUMNS,
+    INSERT,
+    POSTIMAGE,
+    PREIMAGE,
+    Commit,
+    is_type,
+    table_columns,
+    tag,
+)
 from celltrail.functions.cells import Cell, CellFunction, arrow, differs
 from celltrail.functions.columns import has_key, quote, quoted
 from celltrail.functions.nested import differing_leaves
 from celltrail.functions.search import common_prefix_length, common_suffix_length
-from celltrail.operators.pairing import align, pair_snapshots
+from celltrail.operators.pairing import pair_snapshots, snapshot_images
 from celltrail.operators.pairs import cells_of, list_cells
 from celltrail.operators.skew import attach, repeat_rows
 
@@ -31,13 +42,11 @@ def minimal_feed(old: DataFrame, new: DataFrame, keys: Sequence[str], columns: S
     update; every other leftover is a delete or an insert.
     """
     names = [*keys, *columns]
-    old, new = align(old, new, names)
     surplus = F.col("_surplus")
     leftovers = (
-        old.withColumn("_surplus", F.lit(-1))
-        .unionByName(new.withColumn("_surplus", F.lit(1)))
+        snapshot_images(old, new, names)
         .groupBy(*quoted(names))
-        .agg(F.sum(surplus).alias("_surplus"))
+        .agg(F.sum(F.when(is_type(POSTIMAGE), 1).otherwise(-1)).alias("_surplus"))
         .where(surplus != 0)
     )
     one_for_one = (F.sum(surplus) == 0) & (F.sum(F.abs(surplus)) == 2)

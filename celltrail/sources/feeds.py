@@ -30,9 +30,10 @@ def read_changes_by_path(
     return _select(spark.read.load(path, source, schema), selection, path)
 
 
-def stream_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet files that appear in a folder or its subfolders, as a stream."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+def stream_folder(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that appear in a folder or its subfolders, as a stream; by default all new ones at once."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
 def store_feed(feed: DataFrame, path: str) -> None:

@@ -52,6 +52,11 @@ def test_states_take_one_scan_and_one_shuffle_of_partial_aggregates(plan_of, nam
     assert "partial_max" in plan
 
 
+def test_two_snapshots_are_each_scanned_and_shuffled_once(plan_of):
+    plan = plan_of("diff_typed_values")
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Union")) == (2, 2, 0)
+
+
 @pytest.mark.parametrize("name", ["numeric_change_outliers", "change_review_sample", "value_transitions"])
 def test_two_uses_of_the_updates_share_one_scan(plan_of, name):
     assert plan_of(name).count("FileScan") == 1

@@ -107,6 +107,26 @@ def test_a_late_commit_fuses_sessions_exactly_a_gap_away(deliver, folder):
         assert_same_rows(sessions.select("first_version", "last_version", "commits"), [*expected, (74, 74, 1)])
 
 
+def test_a_job_that_keeps_running_takes_files_as_they_land(spark, tmp_path, folder, monkeypatch):
+    monkeypatch.setattr(sinks, "BATCHES_PER_COMPACTION", 2)
+    landing = str(tmp_path / "landing")
+    images = update(1, (1, 10), (1, 20)) + update(2, (1, 20), (1, 30))
+    files = [make_feed(spark, SCHEMA, [image]) for image in images]
+    for file in files[:3]:
+        store_feed(file, landing)
+    changes = stream_folder(spark, landing, files[0].schema, files_per_batch=1)
+    job = start_cell_changes(changes, SPEC, folder, trigger={"processingTime": "1 second"})
+    try:
+        job.queries[0].processAllAvailable()
+        assert_same_rows(job.read(), [(1, 1, "a", "10 -> 20")])
+        store_feed(files[3], landing)
+        job.queries[0].processAllAvailable()
+    finally:
+        job.stop()
+    assert_same_rows(job.read(), [(1, 1, "a", "10 -> 20"), (1, 2, "a", "20 -> 30")])
+    assert VersionedFolder(spark, folder).versions() == [0, 1, 2, 3]
+
+
 def test_lines_without_a_commit_time_are_quarantined(spark, folder):
     # Made up for the test: two payloads with a readable time, and a damaged one.
     timed = '{"_commit_timestamp": "2024-01-01T00:00:00.000Z", "id": "whatever"}'
