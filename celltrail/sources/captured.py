@@ -28,7 +28,17 @@ from celltrail.operators.capture import (
 )
 from celltrail.operators.frames import literal_frame
 from celltrail.scratch import materialize
-from celltrail.sources.catalog import create_table, describe_table, feed_name, relocate_table, sql_name
+from celltrail.sources.catalog import (
+    create_table,
+    describe_table,
+    drop_table,
+    feed_name,
+    relocate_table,
+    rename_table,
+    save_table,
+    sql_name,
+    unused_name,
+)
 from celltrail.sources.files import Location, child
 from celltrail.sources.versioned import VersionedFolder
 
@@ -71,7 +81,10 @@ class CapturedTable(ABC):
 
 
 class FolderTable(CapturedTable):
-    """A table in a ``VersionedFolder``: commits are all or nothing, and every version stays readable."""
+    """A table in a ``VersionedFolder``: commits are all or nothing, and every version stays readable.
+
+    An operation that is repeated with the same commit, as when a job is retried, is not applied again.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = VersionedFolder(spark, path)
@@ -81,7 +94,7 @@ class FolderTable(CapturedTable):
         draft = self.folder.draft(commit.version)
         draft.replace("rows", rows)
         draft.clear("changes", tag(rows, INSERT, commit).schema)
-        draft.publish(operation=CREATE, committed_at=to_instant(commit.time).isoformat())
+        draft.publish(**_details(commit, CREATE))
         return self
 
     def rows(self, version: int | None = None) -> DataFrame:
@@ -116,6 +129,9 @@ class FolderTable(CapturedTable):
         return self._commit(apply_merge(table, winners, keys), commit, MERGE, keyless)
 
     def _commit(self, change: Change, commit: Commit, operation: str, set_aside: DataFrame | None = None) -> DataFrame:
+        details = _details(commit, operation)
+        if self.folder.is_published(commit.version) and self.folder.details(commit.version) == details:
+            return self.changes().where(F.col(VERSION) == commit.version)
         draft = self.folder.draft(commit.version)
         images = draft.append("changes", stamp(change.images, commit))
         if self._appends(operation):
@@ -124,7 +140,7 @@ class FolderTable(CapturedTable):
             draft.replace("rows", change.rows)
         if set_aside is not None:
             draft.append("quarantine", set_aside)
-        draft.publish(operation=operation, committed_at=to_instant(commit.time).isoformat())
+        draft.publish(**details)
         return images
 
     def _appends(self, operation: str) -> bool:
@@ -178,8 +194,9 @@ class ExternalTable(FolderTable):
 class ManagedTable(CapturedTable):
     """Three managed catalog tables: ``<name>``, ``<name>_changes`` and ``<name>_commits``.
 
-    Spark's catalog cannot change several tables at once, so a commit that is cut short must be
-    mended by hand. Use a ``FolderTable`` or ``ExternalTable`` where that matters.
+    An update or delete writes a new table, which then takes over the name. Spark's catalog cannot change
+    several tables at once, so a commit that is cut short must be mended by hand. Use a ``FolderTable``
+    or ``ExternalTable`` where that matters.
     """
 
     def __init__(self, spark: SparkSession, name: str):
@@ -218,9 +235,16 @@ class ManagedTable(CapturedTable):
         if operation == WRITE:
             images.drop(*FEED_COLUMNS).write.insertInto(self.name)
         else:
-            materialize(change.rows).write.insertInto(self.name, overwrite=True)
+            rewritten = unused_name(self.name, "next")
+            save_table(change.rows, rewritten, properties=CAPTURE_PROPERTIES)
+            drop_table(self.spark, self.name)
+            rename_table(self.spark, rewritten, self.name)
         self._entry(commit, operation).write.insertInto(self._commits)
         return images
 
     def _entry(self, commit: Commit, operation: str) -> DataFrame:
         return literal_frame(self.spark, [(commit.version, to_instant(commit.time), operation)], HISTORY_SCHEMA)
+
+
+def _details(commit: Commit, operation: str) -> dict[str, str]:
+    return {"operation": operation, "committed_at": to_instant(commit.time).isoformat()}

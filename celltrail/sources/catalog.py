@@ -1,6 +1,7 @@
 """Tables and views in Spark's catalog. Names may be qualified and backtick-quoted."""
 
 import re
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from celltrail.feed import FEED_COLUMNS
 from celltrail.functions.columns import quote
 from celltrail.sources.files import Location, write_folder
 
+# The table property that names the Spark application in which a table was created.
+CREATED_IN = "celltrail.createdIn"
+
 _NAME_PART = r"`(?:[^`]|``)+`|[^.`]+"
 
 
@@ -32,6 +36,11 @@ def feed_name(table: str) -> str:
     return sql_name(table, "_changes")
 
 
+def unused_name(table: str, purpose: str) -> str:
+    """A name beside a table that no other table has."""
+    return sql_name(table, f"_{purpose}_{uuid.uuid4().hex[:12]}")
+
+
 def publish_changes(changes: DataFrame, table: str) -> DataFrame:
     """Offer changes to SQL users as view ``V_CHANGE_<table>``, replacing any earlier one, and read it."""
     view = quote(f"V_CHANGE_{table}")
@@ -51,7 +60,7 @@ def create_table(
     location: str | None = None,
     properties: Mapping[str, str] | None = None,
 ) -> None:
-    """Create a Parquet table in place of any earlier one of that name.
+    """Create a Parquet table in place of any earlier one of that name (see ``drop_table``).
 
     With a ``location`` the table is external: its files outlive it, and give the schema if none is
     stated. Without one it is managed, and empty.
@@ -62,11 +71,31 @@ def create_table(
     clauses.append("USING parquet")
     if location is not None:
         clauses.append(_location_clause(spark, location))
-    if properties:
-        entries = ", ".join(f"{_sql_text(key)} = {_sql_text(value)}" for key, value in properties.items())
-        clauses.append(f"TBLPROPERTIES ({entries})")
-    spark.sql(f"DROP TABLE IF EXISTS {sql_name(name)}")
-    spark.sql(" ".join(clauses))
+    marked = {**(properties or {}), CREATED_IN: spark.sparkContext.applicationId}
+    entries = ", ".join(f"{_sql_text(key)} = {_sql_text(value)}" for key, value in marked.items())
+    drop_table(spark, name)
+    spark.sql(" ".join([*clauses, f"TBLPROPERTIES ({entries})"]))
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Free a table's name, if it is taken, without deleting data that this run did not write.
+
+    Dropping a managed table deletes its files. So one from an earlier run is renamed to
+    ``<name>_replaced_<id>`` instead, for its owner to drop.
+    """
+    if not spark.catalog.tableExists(sql_name(name)):
+        return
+    is_external = spark.catalog.getTable(sql_name(name)).tableType == "EXTERNAL"
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {sql_name(name)}").collect())
+    if is_external or properties.get(CREATED_IN) == spark.sparkContext.applicationId:
+        spark.sql(f"DROP TABLE {sql_name(name)}")
+    else:
+        rename_table(spark, name, unused_name(name, "replaced"))
+
+
+def rename_table(spark: SparkSession, name: str, new_name: str) -> None:
+    """Give a table another name in its database."""
+    spark.sql(f"ALTER TABLE {sql_name(name)} RENAME TO {sql_name(new_name)}")
 
 
 def relocate_table(spark: SparkSession, name: str, location: str) -> None:

@@ -50,11 +50,21 @@ def test_a_managed_table_is_created_afresh(spark, folder):
     for _ in range(2):
         table.create(rows.limit(0), commit(0)).insert(rows, commit(1))
     assert (table.rows().count(), table.changes().count(), table.history().count()) == (3, 3, 2)
+    assert not spark.catalog.listTables("afresh", "*replaced*")
     description = {row.col_name: row.data_type for row in table.describe().collect()}
     assert description["Type"] == "MANAGED"
     assert "celltrail.captureChanges=true" in description["Table Properties"]
 
 
+def test_a_managed_table_of_someone_else_is_set_aside_with_its_data(spark, folder):
+    create_database(spark, "shared", folder)
+    rows = literal_frame(spark, ROWS, SCHEMA)
+    rows.write.saveAsTable("shared.things")
+    assert ManagedTable(spark, "shared.things").create(rows, commit(0)).rows().isEmpty()
+    (kept,) = spark.catalog.listTables("shared", "things_replaced_*")
+    assert_same_rows(spark.table(f"shared.{kept.name}"), ROWS)
+
+
 def test_an_external_table_is_created_afresh_and_read_by_name_or_path(spark, folder):
     table, rows = ExternalTable(spark, "outside", folder), literal_frame(spark, ROWS, SCHEMA)
     for _ in range(2):
@@ -87,7 +97,8 @@ def test_merging_a_batch_again_changes_nothing(spark, folder):
         ],
         f"{SCHEMA}, serial int, remove boolean",
     )
-    images = [table.merge(edits, ["k"], ["serial"], F.col("remove"), commit(version)).count() for version in (1, 2)]
-    assert images == [6, 0]
+    images = [table.merge(edits, ["k"], ["serial"], F.col("remove"), commit(version)).count() for version in (1, 1, 2)]
+    assert images == [6, 6, 0]
+    assert table.changes().count() == 6
     assert_same_rows(table.rows(), [(1, 11, 100), (1, 11, 100), ROWS[2], (4, 40, 400), (None, 0, 0)])
     assert_same_rows(table.quarantine(), [(None, 7, 7, 7, False)])
