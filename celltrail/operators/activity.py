@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from celltrail.feed import COMMIT_TIME, VERSION
-from celltrail.functions.cells import arrow, changed, changed_finitely, cleared, difference, filled
+from celltrail.functions.cells import changed, changed_finitely, cleared, difference, filled
 from celltrail.functions.columns import any_of, count_true, quoted
 from celltrail.functions.times import utc_month
 from celltrail.operators.commits import with_author
-from celltrail.operators.pairs import cells_of, differing_names, list_cells
+from celltrail.operators.layouts import changed_cells
+from celltrail.operators.pairs import cells_of, differing_names, list_cells, split_changes
 from celltrail.operators.skew import attach
 from celltrail.spec import TableSpec
 
@@ -112,15 +113,14 @@ def sample_changes(updates: DataFrame, spec: TableSpec, size: int, seed: int = 0
     order or partitioning. They are picked per bucket first, so no task ranks a whole column.
     """
     identity = [*quoted(spec.keys), VERSION]
-    changes = list_cells(updates, spec.tracked, changed, value=arrow).withColumn(
-        "_draw", F.xxhash64(F.lit(seed), "variable", *identity)
-    )
+    changes = split_changes(updates, spec.tracked).withColumn("_draw", F.xxhash64(F.lit(seed), "variable", *identity))
     bucket = Window.partitionBy("variable", F.pmod("_draw", F.lit(SAMPLE_BUCKETS))).orderBy("_draw", *identity)
     whole = Window.partitionBy("variable").orderBy("_draw", *identity)
     # One row per column, so it is safe to broadcast.
     populations = changes.groupBy("variable").agg(F.count("*").alias("population"))
     for window in (bucket, whole):
         changes = changes.withColumn("_place", F.row_number().over(window)).where(F.col("_place") <= size)
-    return changes.join(F.broadcast(populations), "variable").select(
+    drawn = changes.join(F.broadcast(populations), "variable").drop("variable")
+    return changed_cells(drawn).select(
         "variable", *quoted(spec.keys), F.col(VERSION).alias("version"), "value", "population"
     )

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from celltrail.feed import COMMIT_TIME, VERSION, is_written, value_columns
-from celltrail.functions.cells import arrow, changed, comparable, differs, new_text, old_text, same
+from celltrail.functions.cells import comparable, differs, new_text, old_text, same
 from celltrail.functions.columns import column, fields, has_key, quoted
 from celltrail.functions.times import utc_day
 from celltrail.operators.commits import with_author
-from celltrail.operators.pairs import NEW, OLD, cells_of, list_cells, typed_slot
+from celltrail.operators.layouts import changed_cells
+from celltrail.operators.pairs import NEW, OLD, cells_of, list_cells, split_changes
 from celltrail.operators.sequence import measure_span, runs, value_in_force, with_previous
 from celltrail.operators.skew import attach
 from celltrail.operators.states import ROW, commit_states, latest_row, narrowed, presence
@@ -68,24 +69,13 @@ def cell_blame(feed: DataFrame, keys: Sequence[str], columns: Sequence[str], log
 
 def reverted_changes(updates: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The changes from A to B among ``single_updates`` whose cell next changes from B back to A."""
-    changes = list_cells(
-        updates.drop(COMMIT_TIME),
-        columns,
-        changed,
-        value=arrow,
-        _from=lambda cell: typed_slot(OLD, cell.name, columns),
-        _to=lambda cell: typed_slot(NEW, cell.name, columns),
-    )
-    value_type = changes.schema["_to"].dataType
-    steps = with_previous(changes, [*keys, "variable"], VERSION, F.struct(VERSION, "value", "_from", "_to"), "_prior")
-    starts_where_it_ended = same(F.col("_from"), F.col("_prior._to"), value_type)
-    ends_where_it_started = same(F.col("_to"), F.col("_prior._from"), value_type)
-    return steps.where(starts_where_it_ended & ends_where_it_started).select(
-        *quoted(keys),
-        "variable",
-        column("_prior", VERSION).alias("version"),
-        F.col(VERSION).alias("reverted_version"),
-        "_prior.value",
+    changes = split_changes(updates.drop(COMMIT_TIME), columns)
+    steps = with_previous(changes, [*keys, "variable"], VERSION, F.struct(VERSION, OLD, NEW), "_prior")
+    image = changes.schema[NEW].dataType
+    goes_back = same(F.col(OLD), column("_prior", NEW), image) & same(F.col(NEW), column("_prior", OLD), image)
+    reverted = steps.where(goes_back).select(*quoted(keys), F.col(VERSION).alias("reverted_version"), "_prior.*")
+    return changed_cells(reverted).select(
+        *quoted(keys), "variable", F.col(VERSION).alias("version"), "reverted_version", "value"
     )
 
 

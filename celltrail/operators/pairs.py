@@ -105,6 +105,15 @@ def typed_slot(image: str, name: str, names: Sequence[str]) -> Column:
     return F.struct(*[F.when(F.lit(other == name), column(image, other)).alias(other) for other in names])
 
 
+def split_changes(pairs: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One pair per changed cell, with its ``variable``; its images hold that column's values only."""
+
+    def only_that_column(image: str) -> CellFunction:
+        return lambda cell: typed_slot(image, cell.name, names)
+
+    return list_cells(pairs, names, changed, **{OLD: only_that_column(OLD), NEW: only_that_column(NEW)})
+
+
 def differing_names(cells: Sequence[Cell]) -> Column:
     """The names of the cells that differ, nulls included, in order and separated by commas."""
     return F.concat_ws(",", *[F.when(differs(cell), cell.name) for cell in cells])

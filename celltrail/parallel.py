@@ -1,5 +1,6 @@
 """Run independent steps of a job at the same time, so that short ones do not leave the cluster idle."""
 
+import operator
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -16,3 +17,8 @@ def side_by_side[Item, Result](
     with ThreadPoolExecutor(MAX_STEPS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
         return [future.result() for future in running]
+
+
+def together[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """``side_by_side`` for a few different steps."""
+    return side_by_side(spark, operator.call, steps)

@@ -15,6 +15,7 @@ from celltrail.operators.history import cell_changes, row_history
 from celltrail.operators.pairs import NEW, OLD
 from celltrail.operators.states import narrowed
 from celltrail.operators.updates import match_images, unambiguous, unmatched_images
+from celltrail.parallel import together
 from celltrail.scratch import materialize
 from celltrail.sources.versioned import VersionedFolder
 from celltrail.spec import TableSpec
@@ -32,12 +33,13 @@ def write_audit_log(feed: DataFrame, spec: TableSpec, log: DataFrame, path: str)
     tracked_only = {side: narrowed(side, spec.tracked) for side in (OLD, NEW)}
     matched = materialize(match_images(feed, spec.keys).withColumns(tracked_only))
     draft = VersionedFolder(feed.sparkSession, path).draft()
-    stored = AuditLog(
-        draft.replace("cells", cell_changes(unambiguous(matched), spec.keys, spec.tracked, log)),
-        draft.replace("set_aside", unmatched_images(feed, spec.keys, matched)),
+    stored = together(
+        feed.sparkSession,
+        lambda: draft.replace("cells", cell_changes(unambiguous(matched), spec.keys, spec.tracked, log)),
+        lambda: draft.replace("set_aside", unmatched_images(feed, spec.keys, matched)),
     )
     draft.publish()
-    return stored
+    return AuditLog(*stored)
 
 
 def write_row_history(feed: DataFrame, spec: TableSpec, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from celltrail.functions.columns import quoted
 from celltrail.operators.skew import attach
+from celltrail.parallel import together
 from celltrail.scratch import materialize
 from celltrail.sources.inbox import REASON, parse_lines
 from celltrail.sources.versioned import VersionedFolder
@@ -38,8 +39,11 @@ class Inbox:
         if not is_first_load:
             firsts = attach(firsts, self.feed(), self.schema.names, "anti")
         accepted = draft.append(ACCEPTED, firsts)
-        draft.append(DUPLICATE, good.join(accepted, "line_id", "anti"))
-        draft.append(REJECTED, parsed.where(is_bad).select(*quoted(lines.columns), REASON))
+        together(
+            self.folder.spark,
+            lambda: draft.append(DUPLICATE, good.join(accepted, "line_id", "anti")),
+            lambda: draft.append(REJECTED, parsed.where(is_bad).select(*quoted(lines.columns), REASON)),
+        )
         draft.publish()
 
     def feed(self) -> DataFrame:
