@@ -46,8 +46,10 @@ def pair_images(
     listed = F.xxhash64(*quoted(keys)) == F.col("_key_hash")
     ordinary = old.join(crowded, listed, "anti").join(new.join(crowded, listed, "anti"), keys).where(worth_keeping)
     tiled = _pair_in_tiles(old.join(crowded, listed), new.join(crowded, listed), keys).where(worth_keeping)
-    single, repeated = tiled.where(F.col("_copies") == 1), tiled.where(F.col("_copies") > 1)
-    return union_all([ordinary, single.drop("_copies"), repeat_rows(repeated, "_copies")])
+    copies = [f"{OLD}_copies", f"{NEW}_copies"]
+    is_single = F.greatest(*copies) == 1
+    repeated = tiled.where(~is_single).withColumn("_copies", F.col(copies[0]) * F.col(copies[1]))
+    return union_all([ordinary, tiled.where(is_single).drop(*copies), repeat_rows(repeated.drop(*copies), "_copies")])
 
 
 def pair_snapshots(
@@ -91,7 +93,7 @@ def _crowded_keys(images: DataFrame, keys: list[str]) -> DataFrame | None:
 
 
 def _pair_in_tiles(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
-    """Each pair of distinct images once, with the number of ``_copies`` that it stands for.
+    """Each pair of distinct images once, with the number of copies that each side stands for.
 
     Every band of old images meets every band of new ones in a tile, which is part of the join key.
     Tiles are few bytes but much work, so the number of partitions is fixed lest Spark merge them.
@@ -115,9 +117,8 @@ def _pair_in_tiles(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame
             .repartition(shuffle_partitions(images), *quoted(tile))
         )
 
-    copies = F.col(f"{OLD}_copies") * F.col(f"{NEW}_copies")
     return (
         tiles(old, OLD, NEW)
         .join(tiles(new, NEW, OLD), tile)
-        .select(*quoted(keys), OLD, NEW, copies.alias("_copies"))
+        .select(*quoted(keys), OLD, NEW, f"{OLD}_copies", f"{NEW}_copies")
     )

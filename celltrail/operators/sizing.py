@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.feed import CHANGE_TYPE, FEED_COLUMNS, INSERT, POSTIMAGE, PREIMAGE, VERSION, is_type
@@ -21,7 +21,7 @@ def count_changed_pairs(feed: DataFrame, keys: Sequence[str], columns: Sequence[
 
     Of a key's ``m * n`` pairs of non-null values, the equal ones are counted value by value and taken
     off, so a key with millions of images costs no more than its rows. A column that is null throughout
-    has no row.
+    has no row. Counts are decimals, since the square of a key's rows can exceed 64 bits.
     """
     images = feed.where(has_key(keys) & is_type(INSERT, PREIMAGE, POSTIMAGE))
     values = list_cells(
@@ -35,7 +35,7 @@ def count_changed_pairs(feed: DataFrame, keys: Sequence[str], columns: Sequence[
         values.groupBy(*quoted(keys), "variable", "_value")
         .agg(F.count_if(~is_type(POSTIMAGE)).alias("_olds"), F.count_if(is_type(POSTIMAGE)).alias("_news"))
         .groupBy(*quoted(keys), "variable")
-        .agg((F.sum(olds) * F.sum(news) - F.sum(olds * news)).alias(CHANGED_PAIRS))
+        .agg((_product(F.sum(olds), F.sum(news)) - F.sum(_product(olds, news))).alias(CHANGED_PAIRS))
     )
 
 
@@ -46,7 +46,7 @@ def count_changed_updates(feed: DataFrame, keys: Sequence[str], columns: Sequenc
     rest is counted value by value. A column without such pairs may have no row.
     """
     images = feed.where(is_type(PREIMAGE, POSTIMAGE)).select(*quoted([*keys, *columns]), *FEED_COLUMNS)
-    pairs = F.count_if(is_type(PREIMAGE)) * F.count_if(is_type(POSTIMAGE))
+    pairs = _product(F.count_if(is_type(PREIMAGE)), F.count_if(is_type(POSTIMAGE)))
     matched = match_images(images, keys, **{CHANGED_PAIRS: pairs}).where(F.col(CHANGED_PAIRS) > 0)
     plain = list_cells(unambiguous(matched), columns, changed).select("variable", CHANGED_PAIRS)
     unsettled = matched.where(F.col(PROBLEM) == SEVERAL_IMAGES).select(*quoted(keys), VERSION)
@@ -58,5 +58,9 @@ def count_changed_updates(feed: DataFrame, keys: Sequence[str], columns: Sequenc
     return _per_variable(settled.unionByName(count_changed_pairs(mixed, [*keys, VERSION], columns)))
 
 
+def _product(left: Column, right: Column) -> Column:
+    return left.cast("decimal(15,0)") * right.cast("decimal(15,0)")
+
+
 def _per_variable(counts: DataFrame) -> DataFrame:
     return counts.groupBy("variable").agg(F.sum(CHANGED_PAIRS).alias(CHANGED_PAIRS))

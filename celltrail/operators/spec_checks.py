@@ -96,7 +96,8 @@ def try_drafts(drafts: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFrame:
     def try_key(choice: tuple[str, tuple[str, ...]]) -> DataFrame:
         (table, keys), rows = choice, wanted[choice]
         counts = count_changed_updates(feeds[table], keys, sorted({name for _, _, name in rows}))
-        return attach(literal_frame(spark, rows, schema), counts, ["variable"]).fillna({CHANGED_PAIRS: 0})
+        count = F.coalesce(F.col(CHANGED_PAIRS).cast("long"), F.lit(0))
+        return attach(literal_frame(spark, rows, schema), counts, ["variable"]).withColumn(CHANGED_PAIRS, count)
 
     return union_all(side_by_side(spark, try_key, wanted))
 

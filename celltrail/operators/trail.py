@@ -34,7 +34,7 @@ def numbered_trail(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     by_version = Window.partitionBy("_range").orderBy(*key, VERSION)
     by_time = Window.partitionBy("_range").orderBy(*key, F.desc("_time"))
     same_time = by_time.rangeBetween(Window.currentRow, Window.currentRow)
-    local = commits.repartitionById(commits.rdd.getNumPartitions(), "_range").withColumns(
+    local = commits.repartitionById(max(1, commits.rdd.getNumPartitions()), "_range").withColumns(
         {"_older": _rows_before(by_version), "_newer": F.sum("_rows").over(by_time) - F.sum("_rows").over(same_time)}
     )
     start = F.col("_before_range") + 1

@@ -13,7 +13,7 @@ WITH cells AS (
 counted AS (
     SELECT *, count(*) AS copies FROM cells GROUP BY ALL
 )
-SELECT variable, coalesce(sum(o.copies * n.copies), 0)::BIGINT AS changed_pairs
+SELECT variable, coalesce(sum(o.copies * n.copies), 0)::DECIMAL(38, 0) AS changed_pairs
 FROM (SELECT * FROM counted WHERE id IS NOT NULL AND value IS NOT NULL) o
 LEFT JOIN (SELECT id, variable AS name, value, copies FROM counted WHERE is_new) n
     ON n.id = o.id AND name = variable AND NOT o.is_new AND o.value <> n.value

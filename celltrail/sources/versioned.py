@@ -76,7 +76,10 @@ class VersionedFolder:
         return Draft(self, latest + 1, dict(self._record(latest)["results"]))
 
     def unused_folders(self) -> list[str]:
-        """The data folders that the latest version does not need: replaced, or never published."""
+        """The data folders that the latest version does not need: replaced, or never published.
+
+        Ask while no run is writing. Removing them gives up the earlier versions.
+        """
         results = self._record(None)["results"].values()
         needed = {folder.split("/")[1] for result in results for folder in result["folders"]}
         data = Location(self.spark, child(self.path, "data"))

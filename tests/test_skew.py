@@ -69,6 +69,13 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, monkeypatch, how):
     assert max(sizes) < 0.4 * sum(sizes)
 
 
+def test_a_small_lookup_leaves_the_table_unshuffled(spark):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(skew.attach_to_table(spark.range(1000), spark.range(10), ["id"]))
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning" not in plan
+
+
 def test_text_counts_towards_the_size_of_a_lookup(spark):
     assert skew.size_in_bytes(spark.range(10).select(F.repeat(F.lit("x"), 5000).alias("text"))) > 50_000
 
