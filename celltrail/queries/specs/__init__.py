@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from celltrail.operators.frames import stack
 from celltrail.operators.integrity import doubtful_keys
 from celltrail.operators.key_discovery import discover_keys
-from celltrail.operators.spec_checks import check_drafts, summarize_spec, try_drafts, with_spec_role
+from celltrail.operators.spec_tools import check_drafts, summarize_spec, try_drafts, with_spec_role
 from celltrail.queries.school import PROFILE_ACCOUNT, STUDENTS, logged_feeds, new_database, read_table, table_path
 from celltrail.sources.catalog import create_table, describe_columns
 

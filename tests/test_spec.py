@@ -9,7 +9,7 @@ import pytest
 from celltrail import SpecError, TableSpec, load_spec, load_specs
 from celltrail.operators.frames import literal_frame
 from celltrail.operators.key_discovery import discover_keys
-from celltrail.operators.spec_checks import try_drafts
+from celltrail.operators.spec_tools import try_drafts
 from celltrail.spec import SPEC_SCHEMA
 from tests.helpers import assert_same_rows, make_feed
 
