@@ -38,6 +38,11 @@ def literal_array(values: Iterable[str | float], element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once per row, even if ``body`` uses it inside a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if any condition holds."""
     return _balanced(operator.or_, list(conditions) or [F.lit(False)])

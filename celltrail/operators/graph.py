@@ -1,147 +1,78 @@
-"""Connected components and shortest chains, on graphs held as edge tables.
+"""Connected components and shortest chains, as joins and aggregates that run to a fixed point.
 
-Both iterate. To need few passes, each task settles as much as it can among its own edges, and the
-number of tasks is chosen from the number of edges, so that none holds much over ``EDGES_PER_TASK``.
-The helpers that run inside tasks are nested functions, which travel to the executors by value.
+No task ever holds a node's neighbours or a whole chain: they are aggregated before each shuffle.
 """
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from celltrail.functions.columns import literal_array
-from celltrail.functions.search import greatest_passing
-from celltrail.operators.frames import union_all
+from celltrail.operators.sequence import VERSION_SPAN, running_min, running_sum, with_running
 from celltrail.operators.skew import attach
-from celltrail.scratch import materialize
-
-EDGES_PER_TASK = 1_000_000
+from celltrail.scratch import stored
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Give every ``node`` of the undirected edges ``(a, b)`` a ``label`` shared by just its component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give every ``node`` that the undirected edges ``(a, b)`` tie to another its component's least as ``label``.
 
-    Nodes are structs without nulls. Each pass relabels nodes by a connected one and merges equal
-    labels. They are chosen in a fresh random order each time, so that even a single long chain
-    shrinks by a constant factor, and the number of passes is logarithmic.
+    Large-star and small-star steps alternate until each component is a star around its least node
+    (Kiveris et al., "Connected Components in MapReduce and Beyond"). Each pair of steps about halves
+    the length of a chain.
     """
-    passes = []
+    a, b = F.col("a"), F.col("b")
+    # From here on every edge leads down, from ``a`` to a lesser ``b``.
+    edges = edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
     while True:
-        edges = materialize(edges)
-        tasks = max(1, math.ceil(edges.count() / edges_per_task))
-        passes.append(materialize(_label_nodes(edges.repartition(tasks, "a", "b"), seed=len(passes))))
-        if tasks == 1:
-            break
-        edges = _merge_nodes(edges, passes[-1])
-
-    final = passes.pop()
-    for earlier in reversed(passes):
-        relabelled = attach(earlier, final.toDF("label", "_final"), ["label"])
-        final = materialize(relabelled.select("node", F.coalesce("_final", "label").alias("label")))
-    return final
+        edges = stored(edges.distinct(), "edges")
+        if _are_stars(edges):
+            return edges.union(edges.select(b, b).distinct()).toDF("node", "label")
+        edges = _small_star(_large_star(edges))
 
 
-def shortest_hops(edges: DataFrame, starts: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def shortest_hops(chains: DataFrame, starts: DataFrame, span: int = VERSION_SPAN) -> DataFrame:
     """The fewest ``hops`` to every ``node`` that can be reached from the nodes in ``starts``.
 
-    Nodes are integers and every edge ``(a, b)`` leads to a greater one. Nodes are cut into blocks of
-    consecutive numbers. In a pass, each block follows chains of any length inside it, and a join
-    then crosses to later blocks. So the passes are bounded by the number of blocks as well as by the
-    length of the chains.
+    ``chains`` has one row per ``chain`` and integer ``node`` on it, and a hop leads to a chain's next
+    greater node. A pass follows every chain that the frontier touches to its end, with a running
+    minimum over slices of ``span`` nodes. So passes count changes of chain, not hops.
     """
-    edges = materialize(edges)
-    bounds = _block_bounds(edges, edges_per_task)
-    reached = starts.select("node", F.lit(0).alias("hops"), F.lit(True).alias("pending"))
-    if not bounds:
-        # The edges were counted and fit in one block, so there is nothing to cross.
-        return _sweep_blocks(reached.withColumn("block", F.lit(0)), edges.withColumn("block", F.lit(0)))
+    along_chain = (["chain"], ["node"], F.floor(F.col("node") / span))
+    stops = stored(with_running(chains, *along_chain, place=running_sum(F.lit(1))), "chains")
+    reached = starts.select("node", F.lit(0).alias("hops"), F.lit(True).alias("improved"))
+    while True:
+        reached = stored(reached, "hops")
+        frontier = reached.where("improved").drop("improved")
+        if frontier.isEmpty():
+            return reached.drop("improved")
+        touched = attach(stops, frontier, ["node"], "semi").select("chain").distinct()
+        ahead = attach(attach(stops, touched, ["chain"], "semi"), frontier, ["node"])
+        offers = (
+            with_running(ahead, *along_chain, lead=running_min(F.col("hops") - F.col("place")))
+            .where(F.isnotnull("lead"))
+            .select("node", (F.col("lead") + F.col("place")).cast("int"), F.lit(True))
+        )
+        # An offer that only equals what is known loses to it, since false sorts first.
+        known = reached.withColumn("improved", F.lit(False))
+        best = F.min(F.struct("hops", "improved")).alias("best")
+        reached = known.union(offers).groupBy("node").agg(best).select("node", "best.*")
 
-    openers = literal_array(bounds, "long")
 
-    def block(node: str) -> Column:
-        return greatest_passing(F.size(openers), lambda place: F.element_at(openers, place) <= F.col(node))
+def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
+    return edges.groupBy("a").agg(F.min("b")).toDF(node, "least")
 
-    edges = materialize(edges.withColumns({"block": block("a"), "_to_block": block("b")}))
-    stays = F.col("block") == F.col("_to_block")
-    inside, crossing = edges.where(stays), edges.where(~stays).withColumnRenamed("a", "node")
-    while True:
-        frontier = reached.where("pending").withColumn("block", block("node"))
-        active = inside.join(frontier.select("block").distinct(), "block", "semi")
-        swept = materialize(_sweep_blocks(frontier, active))
-        offers = attach(crossing, swept, ["node"], "inner").select(
-            F.col("b").alias("node"), (F.col("hops") + 1).alias("hops"), F.lit(True).alias("pending")
-        )
-        settled = [known.withColumn("pending", F.lit(False)) for known in (reached, swept)]
-        best = F.min(F.struct("hops", "pending")).alias("_best")
-        reached = materialize(union_all([*settled, offers]).groupBy("node").agg(best).select("node", "_best.*"))
-        if reached.where("pending").isEmpty():
-            return reached.drop("pending")
-
-
-def _label_nodes(edges: DataFrame, seed: int) -> DataFrame:
-    """Label each node with the first, in a random order, that some partition connects it to."""
-
-    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        ends = pa.concat_arrays([batch["ends"].flatten() for batch in batches])
-        # Nodes are numbered by rank. Each edge hooks its greater root to its lesser, until none has two.
-        parts = pa.Table.from_struct_array(ends).flatten().to_pandas()
-        codes = parts.groupby(list(parts.columns), dropna=False).ngroup().to_numpy()
-        first_seen = np.unique(codes, return_index=True)[1]
-        left, right = codes[0::2], codes[1::2]
-        root = np.arange(len(first_seen))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"member": ends.take(first_seen), "root": ends.take(first_seen[root])})
-
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-
-    ends = edges.select(F.array(ranked("a"), ranked("b")).alias("ends"))
-    end_type = ends.schema["ends"].dataType.elementType
-    return (
-        ends.mapInArrow(connect, StructType().add("member", end_type).add("root", end_type))
-        .groupBy(F.col("member.node").alias("node"))
-        .agg(F.min("root")["node"].alias("label"))
-    )
-
-
-def _merge_nodes(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """The distinct edges that are left between different labels."""
-    for end in ("a", "b"):
-        edges = attach(edges, labels.toDF(end, "_label"), [end]).withColumn(end, F.col("_label")).drop("_label")
-    between = edges.where(F.col("a") != F.col("b"))
-    return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _block_bounds(edges: DataFrame, edges_per_task: int) -> list[int]:
-    """The nodes that open a block. One with very many incoming edges opens one, so those edges cross."""
-    blocks = math.ceil(edges.count() / edges_per_task)
-    if blocks <= 1:
-        return []
-    quantiles = F.percentile_approx("b", [place / blocks for place in range(1, blocks)], 10 * blocks)
-    return sorted(set(edges.agg(quantiles).first()[0]))
-
-
-def _sweep_blocks(frontier: DataFrame, inside: DataFrame) -> DataFrame:
-    """Follow the edges inside each block from its frontier nodes, in the order of their sources."""
-
-    def sweep(starts: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
-        hops = dict(zip(starts["node"].tolist(), starts["hops"].tolist(), strict=True))
-        edges = edges.sort_values("a")
-        for source, target in zip(edges["a"].tolist(), edges["b"].tolist(), strict=True):
-            if source in hops:
-                hops[target] = min(hops.get(target, math.inf), hops[source] + 1)
-        return pd.DataFrame({"node": list(hops), "hops": list(hops.values())}, dtype="int64")
-
-    return frontier.groupBy("block").cogroup(inside.groupBy("block")).applyInPandas(sweep, "node long, hops int")
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Move each edge's lower end on to that node's own least neighbour."""
+    return attach(edges, _least_neighbours(edges, "b"), ["b"]).select("a", F.coalesce("least", "b").alias("b"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Tie each node, and its lesser neighbours, to the least of them."""
+    upper = F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b"))
+    return attach(edges, _least_neighbours(edges, "a"), ["a"], "inner").select(upper, "least").toDF("a", "b")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with an edge down has no other edge."""
+    ends = edges.select(F.posexplode(F.array("a", "b")).alias("end", "node"))
+    unsettled = (F.min("end") == 0) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()

@@ -11,7 +11,6 @@ from celltrail.functions.columns import column, has_key, pack, quoted
 from celltrail.operators.graph import connected_components, shortest_hops
 from celltrail.operators.layouts import report_cell
 from celltrail.operators.pairs import NEW, OLD, cells_of
-from celltrail.operators.sequence import with_previous
 from celltrail.operators.skew import attach, attach_to_table
 from celltrail.operators.updates import image_sides
 from celltrail.scratch import materialize
@@ -49,8 +48,8 @@ def key_lineages(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     The least key's columns are named ``lineage_<key>``.
     """
     members = connected_components(key_links(feed, keys))
-    lineages = members.groupBy("label").agg(F.min("node").alias("_least"), F.count("*").alias("lineage_size"))
-    least = [column("_least", key).alias(f"lineage_{key}") for key in keys]
+    lineages = members.groupBy("label").agg(F.count("*").alias("lineage_size"))
+    least = [column("label", key).alias(f"lineage_{key}") for key in keys]
     return attach(members, lineages, ["label"]).select("node.*", *least, "lineage_size")
 
 
@@ -80,12 +79,7 @@ def dependent_commits(feed: DataFrame, keys: Sequence[str], first: int, last: in
     A commit builds on the one before it that touched the same key. ``hops`` is the length of the
     shortest such chain. Earlier history cannot matter, so it is never read.
     """
-    touches = feed.where((F.col(VERSION) >= first) & has_key(keys)).select(*quoted(keys), VERSION).distinct()
-    edges = (
-        with_previous(touches, keys, VERSION, F.col(VERSION), "_prior")
-        .where(F.isnotnull("_prior"))
-        .select(F.col("_prior").alias("a"), F.col(VERSION).alias("b"))
-        .distinct()
-    )
+    touches = feed.where((F.col(VERSION) >= first) & has_key(keys))
+    chains = touches.select(pack(keys).alias("chain"), F.col(VERSION).alias("node")).distinct()
     starts = feed.where(F.col(VERSION).between(first, last)).select(F.col(VERSION).alias("node")).distinct()
-    return shortest_hops(edges, starts).withColumnRenamed("node", "version")
+    return shortest_hops(chains, starts).withColumnRenamed("node", "version")

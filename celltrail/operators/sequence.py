@@ -9,13 +9,15 @@ and a key's edge group at most three rows per slice.
 """
 
 import math
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from celltrail.functions.columns import quoted
-from celltrail.operators.skew import shuffle_partitions
+from celltrail.operators.skew import attach, shuffle_partitions
 
 # Keeps both window groups near a million rows or fewer, for tables of up to 10^11 versions.
 VERSION_SPAN = 2**18
@@ -110,6 +112,50 @@ def value_in_force(
     )
 
 
+class Running(NamedTuple):
+    """A value, its aggregate, and how the aggregates of two stretches of rows are merged."""
+
+    value: Column
+    aggregate: Callable[[Column], Column]
+    merge: Callable[[Column, Column], Column]
+
+
+def running_sum(value: Column) -> Running:
+    """The sum so far."""
+    return Running(value, F.sum, operator.add)
+
+
+def running_min(value: Column) -> Running:
+    """The least value so far."""
+    return Running(value, F.min, F.least)
+
+
+def with_running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of_row: Column, **columns: Running
+) -> DataFrame:
+    """Add ``columns``, each taken over the key's rows up to and including the present one.
+
+    ``slice_of_row`` must never fall along ``order``. What earlier slices hand on is worked out from
+    one summary row per slice, so ``rows`` is read twice.
+    """
+    earlier_slices = Window.partitionBy(*quoted(keys)).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(*quoted(keys), "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+    def handed_on(name: str, running: Running) -> Column:
+        return running.aggregate(running.aggregate(running.value)).over(earlier_slices).alias(name)
+
+    def total(name: str, running: Running) -> Column:
+        before, inside = F.col("_before")[name], running.aggregate(running.value).over(so_far)
+        return F.coalesce(running.merge(before, inside), before, inside)
+
+    sliced = rows.withColumn("_slice", slice_of_row)
+    summaries = sliced.groupBy(*quoted(keys), "_slice").agg(
+        F.struct(*[handed_on(*entry) for entry in columns.items()]).alias("_before")
+    )
+    totals = {name: total(name, running) for name, running in columns.items()}
+    return attach(sliced, summaries, [*keys, "_slice"], "inner").withColumns(totals).drop("_slice", "_before")
+
+
 def _sliced(rows: DataFrame, position: str, span: int) -> DataFrame:
     return rows.withColumn("_slice", F.floor(F.col(position) / span))
 

@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from celltrail.sources.files import write_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -25,6 +27,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """``materialize`` through a Parquet table, whose columns can be pruned and whose true size is known.
+
+    Loops need this. A checkpoint inherits its plan's size estimate, which every join squares, until
+    working out the estimate takes longer than the job.
+    """
+    return write_folder(frame, scratch_folder(frame.sparkSession, purpose))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():

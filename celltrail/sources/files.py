@@ -70,11 +70,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        """``create`` for UTF-8 text."""
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         unfinished = self._suffixed(f".{uuid.uuid4().hex}.unfinished")
         stream = self._system.create(unfinished._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         unfinished.move_to(self)

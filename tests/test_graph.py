@@ -1,9 +1,8 @@
-"""Graph algorithms against plain Python, with tasks so small that several passes are needed."""
+"""Graph algorithms against plain Python."""
 
 import random
-from collections import defaultdict
+from itertools import pairwise
 
-import pytest
 from pyspark.sql import functions as F
 
 from celltrail.operators.frames import literal_frame
@@ -12,35 +11,36 @@ from celltrail.operators.lineage import key_lineages, key_links
 from tests.helpers import assert_same_rows, make_feed, update
 
 
-@pytest.mark.parametrize("edges_per_task", [100, 10_000])
-def test_components_of_a_chain_a_star_a_ring_and_pairs(spark, edges_per_task):
-    chain = [(n, n + 1) for n in range(300)]
-    star = [(1000, n) for n in range(1001, 1100)]
-    ring = [(2000 + n, 2000 + (n + 1) % 20) for n in range(20)]
-    pairs = [(n + 1, n) for n in range(3000, 3040, 2)]
-    edges = literal_frame(spark, chain + star + ring + pairs, "a long, b long")
+def test_components_of_a_chain_of_ten_thousand_links_a_star_a_ring_and_pairs(spark):
+    chain = list(pairwise(random.Random(0).sample(range(10_001), 10_001)))
+    star = [(20_050, n) for n in range(20_000, 20_100)]
+    ring = [(30_000 + n, 30_000 + (n + 1) % 300) for n in range(300)]
+    pairs = [(n + 1, n) for n in range(40_000, 40_040, 2)]
+    edges = literal_frame(spark, chain + star + ring + pairs + pairs, "a long, b long")
+
+    components = [range(10_001), range(20_000, 20_100), range(30_000, 30_300), *pairs]
+    expected = [(node, least) for nodes in components for least in [min(nodes)] for node in nodes]
+    assert_same_rows(connected_components(edges), expected)
+
+
+def test_components_of_struct_nodes(spark):
+    edges = literal_frame(spark, [(3, 1), (3, 2), (5, 5)], "a long, b long")
     nodes = edges.select(*[F.struct(F.col(end).alias("id")).alias(end) for end in "ab"])
+    assert_same_rows(connected_components(nodes).select("node.id", "label.id"), [(1, 1), (2, 1), (3, 1)])
+
 
-    found = defaultdict(list)
-    for node, label in connected_components(nodes, edges_per_task).collect():
-        found[label].append(node.id)
-    expected = [range(301), range(1000, 1100), range(2000, 2020), *pairs]
-    assert sorted(map(sorted, found.values())) == list(map(sorted, expected))
-
-
-@pytest.mark.parametrize("edges_per_task", [200, 10_000])
-def test_shortest_hops_along_a_long_chain_with_shortcuts(spark, edges_per_task):
-    rng = random.Random(0)
-    shortcuts = {(n, n + rng.randint(2, 90)) for n in rng.sample(range(500), 12)}
-    into_one = {(n, 450) for n in range(300, 450)}
-    edges = sorted({(n, n + 1) for n in range(600) if n != 580} | shortcuts | into_one)
-    hops = {5: 0, 40: 0, 9999: 0}
-    for source, target in edges:
+def test_shortest_hops_along_a_chain_of_ten_thousand_links_with_shortcuts(spark):
+    shortcuts = [[100, 190], [150, 700, 9000], [9500, 9600, 20_000]]
+    into_one = [[n, 450] for n in range(300, 450)]
+    chains = [list(range(10_001)), *shortcuts, *into_one, [30_000, 30_001]]
+    hops = {5: 0, 40: 0, 99_999: 0}
+    for source, target in sorted(link for chain in chains for link in pairwise(chain)):
         if source in hops:
-            hops[target] = min(hops.get(target, len(edges)), hops[source] + 1)
+            hops[target] = min(hops.get(target, 10**6), hops[source] + 1)
 
-    starts = literal_frame(spark, [(5,), (40,), (9999,)], "node long")
-    assert_same_rows(shortest_hops(literal_frame(spark, edges, "a long, b long"), starts, edges_per_task), hops.items())
+    stops = literal_frame(spark, [(n, node) for n, chain in enumerate(chains) for node in chain], "chain int, node long")
+    starts = literal_frame(spark, [(5,), (40,), (99_999,)], "node long")
+    assert_same_rows(shortest_hops(stops, starts, span=64), hops.items())
 
 
 def test_keys_that_share_an_image_are_linked_without_all_pairs(spark):
