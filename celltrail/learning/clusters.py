@@ -1,28 +1,25 @@
 """Group commits by which columns they change, to discover the kinds of writers behind a table.
 
-Most commits have one of a few profiles, such as "only grades", and a single k-means start often
-wastes centres on the rare ones. So Spark condenses the commits to weighted grid cells, many starts
-are tried on that small summary, and Spark then refines the best on all commits.
+Most commits have one of a few profiles, such as "only grades". So k-means runs on the distinct profiles,
+weighted by their commits, and the best of several starts is kept.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.feed import VERSION
 from celltrail.functions.cells import differs
 from celltrail.functions.columns import quoted
 from celltrail.operators.pairs import cells_of
+from celltrail.operators.skew import repeat_rows
+from celltrail.parallel import side_by_side
 from celltrail.scratch import materialize
 
-MAX_GRID_CELLS = 4096
-# Cells per unit of share, finest first. The last puts all commits in one cell, so some grid always fits.
-GRID_RESOLUTIONS = (2**30, 2**10, 2**6, 2**4, 7, 3, 1, 0)
-STARTS = 24
-MAX_STEPS = 20
-MIN_GAIN = 0.001
+STARTS = 8
 
 
 def cluster_commits(updates: DataFrame, columns: Sequence[str], clusters: int, seed: int = 0) -> DataFrame:
@@ -33,77 +30,27 @@ def cluster_commits(updates: DataFrame, columns: Sequence[str], clusters: int, s
     cells = cells_of(updates, columns)
     shares = [(F.count_if(differs(cell)) / F.count("*")).alias(f"{cell.name}_share") for cell in cells]
     commits = materialize(updates.groupBy(F.col(VERSION).alias("version")).agg(*shares))
-    axes = quoted(commits.columns[1:])
-    points, weights = _grid_summary(commits, axes)
-    if not len(points):
+    if clusters == 1 or commits.isEmpty():
         return commits.withColumn("cluster", F.lit(0))
-    random = np.random.default_rng(seed)
-    _, centres = min((_fit_summary(points, weights, clusters, random) for _ in range(STARTS)), key=lambda fit: fit[0])
-    return commits.withColumn("cluster", _nearest(axes, _refine(commits, axes, centres.tolist()))["cluster"])
+    profile = F.array(*quoted(commits.columns[1:]))
+    points = materialize(_weighted_points(commits.select(profile.alias("profile"))))
 
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed + start, weightCol="weight", predictionCol="cluster").fit(points)
 
-def _grid_summary(commits: DataFrame, axes: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the number of commits of each cell, on the finest grid that has few enough."""
-    for resolution in GRID_RESOLUTIONS:
-        cell = F.array(*[F.rint(F.col(axis) * resolution) for axis in axes])
-        summary = commits.groupBy(cell.alias("_cell")).agg(*map(F.avg, axes), F.count("*")).drop("_cell")
-        cells = summary.limit(MAX_GRID_CELLS + 1).collect()
-        if len(cells) <= MAX_GRID_CELLS:
-            break
-    table = np.array(sorted(cells), dtype=float).reshape(-1, len(axes) + 1)
-    return table[:, :-1], table[:, -1]
+    best = min(side_by_side(updates.sparkSession, fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
+    return best.transform(commits.withColumn("features", array_to_vector(profile))).drop("features")
 
 
-def _fit_summary(
-    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """One weighted k-means run from a k-means++ start: its cost and its centres."""
+def _weighted_points(commits: DataFrame) -> DataFrame:
+    """The distinct profiles as ``features``, with their commits as ``weight``.
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    chosen, pull = [], weights
-    while len(chosen) < clusters and pull.sum() > 0:
-        chosen.append(random.choice(len(points), p=pull / pull.sum()))
-        pull = weights * distances(points[chosen]).min(axis=1)
-    centres = points[chosen]
-    for _ in range(MAX_STEPS):
-        nearest = distances(centres).argmin(axis=1)
-        members = [nearest == cluster for cluster in np.unique(nearest)]
-        previous, centres = centres, np.array([np.average(points[own], 0, weights[own]) for own in members])
-        if np.array_equal(previous, centres):
-            break
-    return weights @ distances(centres).min(axis=1), centres
-
-
-def _refine(commits: DataFrame, axes: list[str], centres: list[list[float]]) -> list[list[float]]:
-    """Move each centre to the mean of its commits, until that hardly lowers the cost."""
-    for _ in range(MAX_STEPS):
-        groups = (
-            commits.withColumn("_nearest", _nearest(axes, centres))
-            .groupBy("_nearest.cluster")
-            .agg(
-                F.array(*map(F.avg, axes)).alias("mean"),
-                F.count("*").alias("size"),
-                F.sum("_nearest.distance").alias("cost"),
-            )
-            .collect()
-        )
-        gain = sum(group.size * np.sum(np.subtract(group.mean, centres[group.cluster]) ** 2) for group in groups)
-        centres = sorted(group.mean for group in groups)
-        if gain <= MIN_GAIN * sum(group.cost for group in groups):
-            break
-    return centres
-
-
-def _nearest(axes: list[str], centres: list[list[float]]) -> Column:
-    """The squared ``distance`` to the nearest centre, and its number as ``cluster``."""
-
-    def distance(centre: list[float]) -> Column:
-        return sum((F.col(axis) - value) ** 2 for axis, value in zip(axes, centre, strict=True))
-
-    options = [
-        F.struct(distance(centre).alias("distance"), F.lit(number).alias("cluster"))
-        for number, centre in enumerate(centres)
-    ]
-    return F.array_min(F.array(*options))
+    MLlib picks its starts without regard to weight, and would waste them on rare profiles. So a profile of
+    more than the mean weight is split into equal points, which at most doubles their number.
+    """
+    profiles = materialize(commits.groupBy("profile").count())
+    pieces = F.ceil(F.col("count") / profiles.agg(F.avg("count")).first()[0])
+    split = repeat_rows(profiles.withColumns({"weight": F.col("count") / pieces, "pieces": pieces}), "pieces")
+    return split.hint("rebalance").sortWithinPartitions("profile").select(
+        array_to_vector(F.col("profile")).alias("features"), "weight"
+    )

@@ -4,8 +4,7 @@ First every altered cell proposes the assignments that would explain it, and the
 become rules. Then each rule is narrowed by conditions on the old row, chosen from histograms in the
 way a decision tree chooses splits. All commits and rules are learned in the same few passes.
 
-What is broadcast here is bounded by the shares below: there are at most ``1 / BULK_SHARE`` commits,
-and each has at most a few times ``1 / MIN_SUPPORT`` rules per column.
+A commit's rules depend on its own rows alone, however much other history the feed holds.
 """
 
 from collections.abc import Sequence
@@ -17,11 +16,10 @@ from celltrail.feed import POSTIMAGE, VERSION, is_type
 from celltrail.functions.cells import Cell, differs
 from celltrail.learning import vocabulary
 from celltrail.operators.pairs import cells_of, list_cells
+from celltrail.operators.skew import attach, attach_to_table
 from celltrail.operators.updates import single_updates
-from celltrail.scratch import materialize
+from celltrail.scratch import materialize, stored
 
-# A bulk commit holds at least this share of the feed's updates, and at least this many.
-BULK_SHARE = 0.005
 MIN_BULK_UPDATES = 20
 # A rule explains at least this share of its commit's updates, and at least this many cells.
 MIN_SUPPORT = 0.05
@@ -29,42 +27,40 @@ MIN_RULE_CELLS = 5
 # A condition must raise a rule's F1 score by this much, and its hit rate by this many standard errors.
 MIN_F1_GAIN = 0.02
 MIN_Z_SCORE = 4.0
-MAX_CONDITIONS = 2
-
-_RULE = [VERSION, "variable", "change"]
 
+UNEXPLAINED = "unexplained"
 
-def bulk_versions(feed: DataFrame) -> list[int]:
-    """The versions of the feed's bulk updates."""
-    postimages = feed.where(is_type(POSTIMAGE))
-    least = max(MIN_BULK_UPDATES, BULK_SHARE * postimages.count())
-    bulk = postimages.groupBy(VERSION).count().where(F.col("count") >= least)
-    return sorted(row[VERSION] for row in bulk.collect())
+_RULE = [VERSION, "variable", "change"]
 
 
-def explain_bulk_commits(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+def explain_bulk_commits(feed: DataFrame, keys: Sequence[str], min_updates: int = MIN_BULK_UPDATES) -> DataFrame:
     """A few rules per bulk commit: in rows that meet ``condition``, column ``variable`` underwent ``change``.
 
-    A change is an assignment such as ``grade = grade * 10``, or just a direction where the cells share
-    none. ``matching_rows`` counts the commit's updated rows that meet the condition, and
-    ``explained_cells`` those that changed so. ``confidence`` is their ratio, and ``coverage`` the
-    explained share of the column's altered cells. No cell is explained by two rules.
+    A commit is bulk if it has at least ``min_updates`` postimages. A change is an assignment such as
+    ``grade = grade * 10``, or just a direction where the cells share none. ``matching_rows`` counts the
+    commit's updated rows that meet the condition, and ``cells`` those that changed so. ``confidence`` is
+    their ratio, and ``coverage`` the rule's share of the column's altered cells.
+
+    Every altered cell counts exactly once: those that no rule covers are in one more row per column,
+    whose change is ``UNEXPLAINED`` and which has no condition.
     """
-    updates = materialize(single_updates(feed.where(F.col(VERSION).isin(bulk_versions(feed))), keys))
+    sizes = feed.where(is_type(POSTIMAGE)).groupBy(VERSION).count()
+    bulk = sizes.where(F.col("count") >= min_updates).select(VERSION)
+    updates = materialize(single_updates(attach_to_table(feed, bulk, [VERSION], "semi"), keys))
     rows = materialize(_describe_rows(updates))
-    rules = materialize(_unconditional_rules(rows))
-    for conditions in range(1, MAX_CONDITIONS + 1):
-        rules = materialize(_narrow(rules, rows))
-        if rules.where(F.size("_conditions") == conditions).isEmpty():
-            break
+    changes = stored(_count_changes(rows), "changes")
+
+    rules = _unconditional_rules(changes)
+    while not rules.where("_is_open").isEmpty():
+        rules = stored(_narrow(rules, rows), "rules")
     condition = F.when(F.size("_conditions") == 0, "true").otherwise(F.array_join("_conditions.text", " AND "))
-    return rules.select(
+    return rules.unionByName(_remainders(changes, rules), allowMissingColumns=True).select(
         F.col(VERSION).alias("version"),
         "variable",
         condition.alias("condition"),
         "change",
         F.col("_rows").alias("matching_rows"),
-        F.col("_hits").alias("explained_cells"),
+        F.col("_hits").alias("cells"),
         (F.col("_hits") / F.col("_rows")).alias("confidence"),
         (F.col("_hits") / F.col("_altered")).alias("coverage"),
     )
@@ -73,26 +69,27 @@ def explain_bulk_commits(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _describe_rows(updates: DataFrame) -> DataFrame:
     """Per update: its commit's number of ``_updates``, how its cells changed, and the facts of its old row."""
     cells = cells_of(updates)
-    commits = updates.groupBy(VERSION).agg(F.count("*").alias("_updates"), vocabulary.thresholds(cells).alias("_cuts"))
-    shared_assignments = (
+    commits = materialize(
+        updates.groupBy(VERSION).agg(F.count("*").alias("_updates"), vocabulary.thresholds(cells).alias("_cuts"))
+    )
+    assignments = (
         list_cells(updates, None, differs, _options=vocabulary.assignments)
         .select(VERSION, F.explode("_options").alias("change"))
         .groupBy(VERSION, "change")
         .agg(F.count("*").alias("_hits"))
-        .join(F.broadcast(commits), VERSION)
+        .where(F.col("_hits") >= MIN_RULE_CELLS)
+    )
+    shared = (
+        attach(assignments, commits.drop("_cuts"), [VERSION], "inner")
         .where(_is_supported())
         .groupBy(VERSION)
         .agg(F.map_from_entries(F.collect_list(F.struct("change", "_hits"))).alias("_support"))
     )
-    return (
-        updates.join(F.broadcast(commits), VERSION)
-        .join(F.broadcast(shared_assignments), VERSION, "left")
-        .select(
-            VERSION,
-            "_updates",
-            F.array_compact(F.array(*map(_best_explanation, cells))).alias("_changes"),
-            vocabulary.facts(cells, F.col("_cuts")).alias("_facts"),
-        )
+    return attach_to_table(updates, commits.join(shared, VERSION, "left"), [VERSION], "inner").select(
+        VERSION,
+        "_updates",
+        F.array_compact(F.array(*map(_best_explanation, cells))).alias("_changes"),
+        vocabulary.facts(cells, F.col("_cuts")).alias("_facts"),
     )
 
 
@@ -108,22 +105,40 @@ def _best_explanation(cell: Cell) -> Column:
     return F.when(differs(cell), F.struct(F.lit(cell.name).alias("variable"), change.alias("change")))
 
 
-def _unconditional_rules(rows: DataFrame) -> DataFrame:
-    """One rule per well supported change, matching all of its commit's updated rows."""
-    no_conditions = F.array().cast(f"array<{vocabulary.CONDITION_TYPE}>")
+def _count_changes(rows: DataFrame) -> DataFrame:
+    """Per commit, column and change: its ``_hits``, and how many of the column's cells were ``_altered`` in all."""
     return (
         rows.select(VERSION, "_updates", F.inline("_changes"))
         .groupBy(*_RULE, "_updates")
         .agg(F.count("*").alias("_hits"))
         .withColumn("_altered", F.sum("_hits").over(Window.partitionBy(VERSION, "variable")))
-        .where(_is_supported())
-        .withColumns({"_all_hits": F.col("_hits"), "_conditions": no_conditions})
+    )
+
+
+def _unconditional_rules(changes: DataFrame) -> DataFrame:
+    """One rule per well supported change, matching all of its commit's updated rows."""
+    no_conditions = F.array().cast(f"array<{vocabulary.CONDITION_TYPE}>")
+    return (
+        changes.where(_is_supported())
+        .withColumns({"_all_hits": F.col("_hits"), "_conditions": no_conditions, "_is_open": F.lit(True)})
         .withColumnRenamed("_updates", "_rows")
     )
 
 
+def _remainders(changes: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per commit and column, as ``_hits``, the altered cells that its rules leave over."""
+    column = [VERSION, "variable", "_altered"]
+    return (
+        changes.select(*column, "_hits")
+        .union(rules.select(*column, -F.col("_hits")))
+        .groupBy(*column)
+        .agg(F.sum("_hits").alias("_hits"), F.lit(UNEXPLAINED).alias("change"))
+        .where(F.col("_hits") > 0)
+    )
+
+
 def _narrow(rules: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add to each rule the condition that improves it most, if any does so clearly."""
+    """Add to each open rule the condition that improves it most. If none does so clearly, the rule is closed."""
     matching, hits, all_hits = F.col("_rows"), F.col("_hits"), F.col("_all_hits")
     kept_rows, kept_hits = F.col("_kept_rows"), F.col("_kept_hits")
     f1_before, f1_after = 2 * hits / (matching + all_hits), 2 * kept_hits / (kept_rows + all_hits)
@@ -132,8 +147,7 @@ def _narrow(rules: DataFrame, rows: DataFrame) -> DataFrame:
     variance = kept_rows * rate * (1 - rate) * (1 - kept_rows / matching)
     z_score = F.try_divide(kept_hits - kept_rows * rate, F.sqrt(variance))
     best = (
-        _candidate_conditions(rules, rows)
-        .join(F.broadcast(rules), _RULE)
+        attach(_candidate_conditions(rules.where("_is_open"), rows), rules, _RULE, "inner")
         .where((f1_after - f1_before >= MIN_F1_GAIN) & (z_score >= MIN_Z_SCORE))
         .groupBy(*_RULE)
         .agg(F.max(F.struct(f1_after, "_condition", kept_rows, kept_hits)).alias("_best"))
@@ -142,14 +156,15 @@ def _narrow(rules: DataFrame, rows: DataFrame) -> DataFrame:
         "_conditions": F.array_compact(F.array_append("_conditions", F.col("_best._condition"))),
         "_rows": F.coalesce("_best._kept_rows", matching),
         "_hits": F.coalesce("_best._kept_hits", hits),
+        "_is_open": F.isnotnull("_best"),
     }
-    return rules.join(F.broadcast(best), _RULE, "left").withColumns(narrowed).drop("_best")
+    return rules.join(best, _RULE, "left").withColumns(narrowed).drop("_best")
 
 
 def _candidate_conditions(rules: DataFrame, rows: DataFrame) -> DataFrame:
     """Per rule and further ``_condition``: the rows that it would keep, and the hits among them."""
     histogram = (
-        rows.join(F.broadcast(rules), VERSION)
+        attach_to_table(rows, rules.select(*_RULE, "_conditions"), [VERSION], "inner")
         .where(F.forall("_conditions", lambda condition: vocabulary.is_met(condition, F.col("_facts"))))
         .select(*_RULE, F.array_contains("_changes.change", F.col("change")).alias("_hit"), "_facts")
         .select(*_RULE, "_hit", F.inline("_facts"))

@@ -14,6 +14,7 @@ from celltrail.queries.school import (
     STUDENT_VALUES,
     STUDENTS,
     profile_snapshots,
+    read_table,
     student_feed,
     student_log,
     student_updates,
@@ -55,6 +56,11 @@ def bulk_change_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain_bulk_commits(student_feed(spark, data_dir), STUDENTS.keys)
 
 
+def nightly_update_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover from the feed alone which students each nightly mass update picked, and what it did to them."""
+    return explain_bulk_commits(read_table(spark, data_dir, "student_feed_2025"), STUDENTS.keys)
+
+
 def _tidied(text: str) -> Column:
     """Text without case and outer spaces; blank text says nothing about who someone is."""
     return F.nullif(F.lower(F.trim(text)), F.lit(""))

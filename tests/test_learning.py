@@ -7,14 +7,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from celltrail.feed import VERSION
+from celltrail.functions.cells import differs
 from celltrail.learning import clusters
 from celltrail.learning.faults import score_newer_commits
 from celltrail.learning.forecast import forecast_volume
 from celltrail.learning.matching import match_reentered
-from celltrail.learning.rules import explain_bulk_commits
+from celltrail.learning.rules import UNEXPLAINED, explain_bulk_commits
 from celltrail.operators.frames import literal_frame
+from celltrail.operators.pairs import NEW, OLD, list_cells
+from celltrail.queries import models
 from celltrail.queries.school import STUDENT_VALUES, STUDENTS, student_feed, student_log, student_updates
-from tests.helpers import assert_same_rows, insert, make_feed, time_of, update
+from tests.helpers import assert_same_rows, insert, make_feed, open_tables, time_of, update
 
 SCORED_FROM = 60_000_000
 
@@ -45,9 +49,7 @@ def test_labels_of_one_kind_give_equal_scores(spark, data_dir, folder):
     assert scores.select("score").distinct().count() == 1
 
 
-@pytest.mark.parametrize("grid_cells", [60, 4096])
-def test_clusters_are_about_as_tight_as_the_best_of_many_starts(spark, data_dir, monkeypatch, grid_cells):
-    monkeypatch.setattr(clusters, "MAX_GRID_CELLS", grid_cells)
+def test_clusters_are_about_as_tight_as_the_best_of_many_starts(spark, data_dir):
     table = np.array(clusters.cluster_commits(student_updates(spark, data_dir), STUDENT_VALUES, 5).collect())
     points, found = table[:, 1:5], table[:, 5]
 
@@ -66,6 +68,18 @@ def test_clusters_are_about_as_tight_as_the_best_of_many_starts(spark, data_dir,
     assert cost(found) <= 1.1 * min(cost(plain_k_means(seed)) for seed in range(40))
 
 
+def test_many_different_commits_of_a_wide_table_fall_into_their_five_kinds(spark):
+    columns, version = [f"c{n}" for n in range(16)], F.col("id") % 20_000
+    changes = [(version % 5 == n // 3) | (F.xxhash64("id", F.lit(n)) % 4 == 0) for n in range(16)]
+    updates = spark.range(100_000).select(
+        version.alias(VERSION),
+        F.struct(*[F.lit(False).alias(name) for name in columns]).alias(OLD),
+        F.struct(*[change.alias(name) for change, name in zip(changes, columns, strict=True)]).alias(NEW),
+    )
+    found = clusters.cluster_commits(updates, columns, 5).groupBy(F.col("version") % 5, "cluster").count().collect()
+    assert sorted(row.cluster for row in found if row["count"] > 3900) == list(range(5))
+
+
 @pytest.mark.parametrize("days", [13, 14, 45])
 def test_the_forecast_is_the_least_squares_fit(spark, days):
     rng = random.Random(days)
@@ -123,7 +137,7 @@ def test_planted_rules_are_recovered_despite_noise(spark):
     small_commit = update(3, (1, "", 1.0, 1), (1, "", 2.0, 2))
     feed = make_feed(spark, "k int, name string, grade double, year int", changes, small_commit)
 
-    rules = explain_bulk_commits(feed, ["k"]).collect()
+    rules = explain_bulk_commits(feed, ["k"]).where(F.col("change") != UNEXPLAINED).collect()
     assert {(rule.version, rule.change): set(rule.condition.split(" AND ")) for rule in rules} == {
         (1, "grade = grade * 10"): {"name LIKE 'T%'", "year <= 2021"},
         (1, "grade = grade + 0.5"): {"year > 2023"},
@@ -132,3 +146,38 @@ def test_planted_rules_are_recovered_despite_noise(spark):
         (2, "grade = NULL"): {"year = 2020"},
     }
     assert min(rule.confidence for rule in rules) > 0.95
+
+
+def test_each_of_300_equal_bulk_commits_gets_its_rules_whatever_else_the_feed_holds(spark):
+    def commit(version):
+        rows = [(k, k % 2, k // 2 % 2, k // 4 % 2) for k in range(160)]
+        return [image for row in rows for image in update(version, (*row, 0), (*row, 7 * all(row[1:]) + (row[0] == 0)))]
+
+    nightly = make_feed(spark, "k int, x int, y int, z int, v int", commit(0))
+    feed = nightly.withColumn(VERSION, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(299))))
+    alone, among_others = (explain_bulk_commits(rows, ["k"]).collect() for rows in (nightly, feed))
+    assert {(rule.change, rule.cells): rule.condition and rule.condition.count(" AND ") for rule in alone} == {
+        ("v = v + 7", 20): 2,
+        (UNEXPLAINED, 1): None,
+    }
+    assert_same_rows(among_others, [(version, *rule[1:]) for version in range(300) for rule in alone])
+
+
+def test_every_altered_cell_of_the_given_bulk_commits_is_accounted_for(spark, data_root, data_dir):
+    sql = "SELECT _commit_version FROM student_feed WHERE _change_type = 'update_postimage' GROUP BY 1 HAVING count(*) >= 20"
+    bulk = [version for (version,) in open_tables(data_root / "sf0.01").sql(sql).fetchall()]
+    altered = list_cells(student_updates(spark, data_dir).where(F.col(VERSION).isin(bulk)), None, differs)
+    rules = models.bulk_change_explanation(spark, data_dir)
+    assert len(bulk) >= 5
+    assert_same_rows(rules.groupBy("version", "variable").sum("cells"), altered.groupBy(VERSION, "variable").count())
+    assert rules.where(F.col("change") == UNEXPLAINED).agg(F.sum("cells")).first()[0] < 0.2 * altered.count()
+
+
+def test_the_given_profiles_are_matched_from_vanished_ids_to_new_ones(spark, data_root, data_dir):
+    tables = open_tables(data_root / "sf0.01")
+    old, new = ({key for (key,) in tables.sql(f"SELECT profile_id FROM profiles_{side}").fetchall()} for side in ("old", "new"))
+    matches = models.reentered_row_matching(spark, data_dir).collect()
+    old_ids, new_ids = {row.old_profile_id for row in matches}, {row.new_profile_id for row in matches}
+    assert len(matches) == len(old_ids) == len(new_ids) >= 10
+    assert old_ids <= old - new and new_ids <= new - old
+    assert all(row.matched_on.count(",") >= 2 for row in matches)
