@@ -9,7 +9,7 @@ from celltrail.feed import CHANGE_TYPE, COMMIT_TIME, DELETE, INSERT, POSTIMAGE,
 from celltrail.functions.columns import has_key, quoted
 from celltrail.operators.pairing import pair_images
 from celltrail.operators.pairs import NEW, OLD
-from celltrail.operators.skew import attach_to_table
+from celltrail.operators.skew import TABLE_ROWS, attach_to_table
 from celltrail.operators.states import latest_row
 from celltrail.scratch import materialize
 
@@ -26,12 +26,12 @@ def endpoints(feed: DataFrame, keys: Sequence[str], order_by: str = COMMIT_TIME)
     keyed = feed.where(has_key(keys))
     bounds = (
         keyed.groupBy(*quoted(keys))
-        .agg(F.min(order_by).alias("_first"), F.max(order_by).alias("_last"))
+        .agg(F.min(order_by).alias("_first"), F.max(order_by).alias("_last"), F.count("*").alias(TABLE_ROWS))
         .withColumn(order_by, F.explode(F.array_distinct(F.array("_first", "_last"))))
     )
     opens = is_type(PREIMAGE, INSERT) & (F.col(order_by) == F.col("_first"))
     closes = is_type(POSTIMAGE, INSERT) & (F.col(order_by) == F.col("_last"))
-    at_bounds = attach_to_table(keyed.where(~is_type(DELETE)), bounds, [*keys, order_by], "inner")
+    at_bounds = attach_to_table(keyed.where(~is_type(DELETE)), bounds, [*keys, order_by], "inner", counted_by=keys)
     return at_bounds.where(opens | closes).drop("_first", "_last")
 
 

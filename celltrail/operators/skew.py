@@ -18,6 +18,8 @@ MAX_HOT_KEYS = 1000
 # Salts are hashed to partitions, so it takes several for each to fill them evenly.
 SALTS_PER_PARTITION = 4
 
+TABLE_ROWS = "_table_rows"
+
 COPIES_PER_CHUNK = 100_000
 
 _FIXED_WIDTH = T.NumericType | T.BooleanType | T.DateType | T.TimestampType | T.TimestampNTZType
@@ -42,16 +44,29 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def attach_to_table(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def attach_to_table(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", counted_by: Sequence[str] = ()
+) -> DataFrame:
     """``attach`` for rows as they come from a large table. The keys must have equal types on both sides.
 
     The lookup is computed and measured now. If it is small it is broadcast, and the table is not
-    shuffled at all. Otherwise the table's hot keys are salted.
+    shuffled at all. Otherwise the table's hot keys are salted. Spotting them takes a scan, unless the
+    lookup has a column ``TABLE_ROWS`` with the table's rows as ``counted_by`` some of the keys.
     """
     lookup = materialize(lookup)
     if size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
-        return attach(rows, F.broadcast(lookup), keys, how)
-    return _attach_salted(rows, lookup.hint("merge"), keys, how)
+        return attach(rows, F.broadcast(lookup.drop(TABLE_ROWS)), keys, how)
+    key = F.xxhash64(*quoted(counted_by or keys))
+    if counted_by:
+        counts = lookup.select(key.alias("key"), TABLE_ROWS)
+    else:
+        sample = rows.select(key.alias("key")).sample(SPOTTING_SHARE, seed=0)
+        counts = sample.groupBy("key").agg((F.count("*") / SPOTTING_SHARE).alias(TABLE_ROWS))
+    hottest = counts.where(F.col(TABLE_ROWS) >= HOT_KEY_ROWS).orderBy(F.desc(TABLE_ROWS)).take(MAX_HOT_KEYS)
+    lookup = lookup.drop(TABLE_ROWS).hint("merge")
+    if not hottest:
+        return attach(rows, lookup, keys, how)
+    return _attach_salted(rows, lookup, keys, how, key.isin([row.key for row in hottest]))
 
 
 def size_in_bytes(frame: DataFrame) -> int:
@@ -96,19 +111,14 @@ def number_rows(rows: DataFrame, group: Sequence[str], identity: str, name: str)
     return attach(numbered, offsets, bucket).withColumn(name, number).drop("_bucket", "_earlier")
 
 
-def _attach_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _attach_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, is_hot: Column) -> DataFrame:
     """Keep hot keys' rows as spread out as they were read, and send their lookup rows to every task.
 
     Adaptive execution alone is not enough here: it goes by shuffled bytes, and a key that consists of
     copies compresses to almost nothing. What is spotted decides only the route, never the result. The
     salt is the input partition, so a retried task sends each row the same way.
     """
-    key = F.xxhash64(*quoted(keys))
-    seen = rows.select(key.alias("key")).sample(SPOTTING_SHARE, seed=0).groupBy("key").count()
-    hottest = seen.where(F.col("count") >= HOT_KEY_ROWS * SPOTTING_SHARE).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    if not hottest:
-        return attach(rows, lookup, keys, how)
-    salts = F.when(key.isin([row.key for row in hottest]), SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
+    salts = F.when(is_hot, SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return attach(salted, copied, [*keys, "_salt"], how).drop("_salt")

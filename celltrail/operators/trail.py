@@ -2,14 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from celltrail.feed import COMMIT_TIME, VERSION
-from celltrail.functions.columns import quoted
-from celltrail.operators.skew import attach, attach_to_table, sort_rows
+from celltrail.functions.columns import pack, quoted
+from celltrail.functions.search import greatest_passing
+from celltrail.operators.skew import attach, shuffle_partitions, sort_rows
 from celltrail.scratch import materialize
 
+SAMPLES_PER_PARTITION = 50
+
+_PIECE = ["_stretch", "_edge_key", "_edge_time"]
+
 
 def trail(feed: DataFrame, keys: Sequence[str], newest_first: bool = False) -> DataFrame:
     """The feed sorted by key, then by version or by falling commit time."""
@@ -19,52 +25,68 @@ def trail(feed: DataFrame, keys: Sequence[str], newest_first: bool = False) -> D
 def numbered_trail(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The trail with each row's position in both listings, ``oldest_first`` and ``newest_first``.
 
-    Tied rows share a position, and null keys come first. No task sees the whole listing: rows are
-    counted per key and commit, the counts are range-partitioned, and a position is a running total
-    inside one range plus what lies before that range.
+    Tied rows share a position, and null keys come first. The rows are shuffled once, into ranges. A
+    position is a rank inside a stretch of one range, plus an offset that is worked out from a few counts
+    per range. That bounds the offsets by the number of partitions, so they are broadcast.
     """
-    key = quoted(keys)
-    commits = materialize(
-        feed.groupBy(*key, VERSION)
-        .agg(F.max(COMMIT_TIME).alias("_time"), F.count("*").alias("_rows"))
-        .repartitionByRange(*key, "_time")
-        .sortWithinPartitions(*key, VERSION)
-        .withColumn("_range", F.spark_partition_id())
-    )
-    by_version = Window.partitionBy("_range").orderBy(*key, VERSION)
-    by_time = Window.partitionBy("_range").orderBy(*key, F.desc("_time"))
-    same_time = by_time.rangeBetween(Window.currentRow, Window.currentRow)
-    local = commits.repartitionById(max(1, commits.rdd.getNumPartitions()), "_range").withColumns(
-        {"_older": _rows_before(by_version), "_newer": F.sum("_rows").over(by_time) - F.sum("_rows").over(same_time)}
-    )
-    start = F.col("_before_range") + 1
-    positions = attach(local.join(_range_offsets(commits), "_range"), _straddlers(commits, keys), ["_range", *keys])
-    positions = positions.select(
-        *key,
-        VERSION,
-        (start + F.col("_older")).alias("oldest_first"),
-        (start + F.col("_newer") + F.coalesce("_shift", F.lit(0))).alias("newest_first"),
+    key, partitions = quoted(keys), shuffle_partitions(feed)
+    place = F.struct(pack(keys).alias("key"), F.unix_micros(COMMIT_TIME).alias("time"), VERSION)
+    placed = _with_stretches(feed, place, _sample_bounds(feed, place, partitions))
+    offsets = F.broadcast(materialize(_offsets(placed.groupBy(*_PIECE).count())))
+
+    stretch = Window.partitionBy("_partition", "_stretch")
+    return (
+        attach(placed, offsets, _PIECE, "inner")
+        .repartitionById(partitions, "_partition")
+        .withColumn("newest_first", F.col("_newer") + F.rank().over(stretch.orderBy(*key, F.desc(COMMIT_TIME))))
+        .withColumn("oldest_first", F.col("_older") + F.rank().over(stretch.orderBy(*key, VERSION)))
+        .sortWithinPartitions("_partition", "_stretch", *key, VERSION)
+        .select(*quoted(feed.columns), "oldest_first", "newest_first")
     )
-    return trail(attach_to_table(feed, positions, [VERSION, *keys], "inner"), keys)
 
 
-def _rows_before(window: WindowSpec) -> Column:
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum("_rows").over(so_far) - F.col("_rows")
+def _sample_bounds(feed: DataFrame, place: Column, partitions: int) -> Column:
+    """A constant array of rising places that cut the listing about evenly. They decide no position."""
+    places = feed.select(place.alias("place"))
+    share = min(1.0, SAMPLES_PER_PARTITION * partitions / max(feed.count(), 1))
+    sample = places.sample(share, seed=0).agg(F.sort_array(F.collect_list("place")).alias("sample"))
+    cuts = F.sequence(F.lit(1).cast("long"), F.lit(partitions))
+    bounds = F.transform(cuts, lambda cut: F.get("sample", (cut * F.size("sample") / partitions).cast("int")))
+    (written,) = sample.select(F.to_json(F.array_compact(bounds))).first()
+    return F.sort_array(F.from_json(F.lit(written), ArrayType(places.schema[0].dataType)))
+
 
+def _with_stretches(feed: DataFrame, place: Column, bounds: Column) -> DataFrame:
+    """Add each row's ``_partition`` and ``_stretch``, and its key and time if they may go on in other stretches.
 
-def _range_offsets(commits: DataFrame) -> DataFrame:
-    """How many feed rows lie before each range. There is one row per partition, so it is broadcast."""
-    sizes = commits.groupBy("_range").agg(F.sum("_rows").alias("_rows"))
-    return F.broadcast(sizes.select("_range", _rows_before(Window.orderBy("_range")).alias("_before_range")))
+    A stretch is what lies between two bounds, or what equals one. Rows that equal a bound are all tied, so
+    they can be dealt over as many partitions as the bound is repeated.
+    """
+    below, up_to = F.col("_below"), F.col("_up_to")
+    lower, upper = F.get(bounds, below - 1), F.get(bounds, below)
+    past_ties = greatest_passing(F.size(bounds), lambda count: F.element_at(bounds, count) <= place)
 
+    def at_edge(*fields: str) -> Column:
+        own, *edges = (F.struct(*[whole[name].alias(name) for name in fields]) for whole in (place, lower, upper))
+        return F.when((own == edges[0]) | (own == edges[1]), own)
 
-def _straddlers(commits: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``_shift`` of keys that span ranges: newest first, their later ranges precede the earlier.
+    return (
+        feed.withColumn("_below", greatest_passing(F.size(bounds), lambda count: F.element_at(bounds, count) < place))
+        .withColumn("_up_to", F.when(upper == place, past_ties).otherwise(below))
+        .withColumns({"_stretch": below + up_to, "_edge_key": at_edge("key"), "_edge_time": at_edge("key", "time")})
+        .withColumn("_partition", below + F.spark_partition_id() % F.greatest(up_to - below, F.lit(1)))
+    )
 
-    Only a range's first and last key can span, so this too is broadcast.
-    """
-    pieces = commits.groupBy("_range", *quoted(keys)).agg(F.sum("_rows").alias("_rows"))
-    of_key = Window.partitionBy(*quoted(keys))
-    shift = _rows_before(of_key.orderBy(F.desc("_range"))) - _rows_before(of_key.orderBy("_range"))
-    return F.broadcast(pieces.select("_range", *quoted(keys), shift.alias("_shift")).where(F.col("_shift") != 0))
+
+def _offsets(pieces: DataFrame) -> DataFrame:
+    """Per piece of a stretch: how many rows of other stretches precede it, ``_older`` and ``_newer`` first."""
+
+    def rows(shared: Column, first: int, last: int) -> Column:
+        others = Window.partitionBy(shared).orderBy("_stretch").rangeBetween(first, last)
+        return F.coalesce(F.when(shared.isNotNull(), F.sum("count").over(others)), F.lit(0))
+
+    earlier, later = (Window.unboundedPreceding, -1), (1, Window.unboundedFollowing)
+    key, time = F.col("_edge_key"), F.col("_edge_time")
+    older = rows(F.col("_stretch") >= 0, *earlier)
+    newer = older - rows(key, *earlier) + rows(key, *later) - rows(time, *later)
+    return pieces.select(*_PIECE, older.alias("_older"), newer.alias("_newer"))

@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from celltrail.queries import all_queries
+from celltrail.operators import skew
+from celltrail.operators.commits import with_author
+from celltrail.queries import all_queries, equivalent_sql
 from celltrail.session import temporary_settings
-from tests.helpers import executed_plan
+from tests.helpers import assert_same_rows, executed_plan, open_tables
 
 QUERIES = all_queries()
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
@@ -76,3 +79,30 @@ def test_no_window_spans_a_whole_key(plan_of, name):
 )
 def test_no_nested_loops_and_no_python(plan_of, name):
     assert not re.search("NestedLoop|Cartesian|Python", plan_of(name))
+
+
+def test_the_trail_shuffles_the_feed_once(plan_of):
+    plan = plan_of("feed_trail")
+    assert (plan.count("FileScan"), plan.count(" Exchange ")) == (1, 1)
+
+
+def test_endpoints_too_many_to_broadcast_are_salted_without_a_third_scan(spark, data_root, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
+    monkeypatch.setattr(type(spark.range(0)), "sample", None)
+    query, data_dir = QUERIES["feed_endpoints"], data_root / "sf0.001"
+    ends = query(spark, str(data_dir))
+    plan = executed_plan(ends)
+    assert plan.count("FileScan") == 1 and "_salt" in plan
+    assert_same_rows(ends, open_tables(data_dir).sql(equivalent_sql(query)).to_arrow_table())
+
+
+def test_the_join_with_authors_is_split_when_one_version_holds_most_rows(spark):
+    rows = spark.range(0, 40_000, numPartitions=8).withColumn("since", F.greatest(F.col("id") - 39_000, F.lit(0)))
+    log = spark.range(1000).select(F.col("id").alias("version"), F.lit("ana").alias("user_name"))
+    thresholds = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with temporary_settings(spark, AS_IF_LARGE | thresholds):
+        assert "skew=true" in executed_plan(with_author(rows, log, "since"))
