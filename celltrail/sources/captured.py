@@ -14,7 +14,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celltrail.feed import FEED_COLUMNS, INSERT, VERSION, Commit, stamp, tag, value_columns
+from celltrail.feed import FEED_COLUMNS, INSERT, VERSION, Commit, change_counts, stamp, tag, value_columns
 from celltrail.functions.columns import has_key, quoted
 from celltrail.functions.times import to_instant
 from celltrail.operators.capture import (
@@ -26,6 +26,7 @@ from celltrail.operators.capture import (
     conform,
     winning_edits,
 )
+from celltrail.operators.commits import latest_version
 from celltrail.operators.frames import literal_frame
 from celltrail.scratch import materialize
 from celltrail.sources.catalog import (
@@ -37,12 +38,13 @@ from celltrail.sources.catalog import (
     rename_table,
     save_table,
     sql_name,
-    unused_name,
+    table_properties,
 )
 from celltrail.sources.files import Location, child
 from celltrail.sources.versioned import VersionedFolder
 
 CAPTURE_PROPERTIES = {"celltrail.captureChanges": "true"}
+REWRITTEN_FOR = "celltrail.rewrittenForVersion"
 HISTORY_SCHEMA = "version long, committed_at timestamp_ltz, operation string"
 
 CREATE, WRITE, UPDATE, DELETE, MERGE = "CREATE TABLE", "WRITE", "UPDATE", "DELETE", "MERGE"
@@ -157,12 +159,12 @@ class ExternalTable(FolderTable):
     def __init__(self, spark: SparkSession, name: str, location: str):
         self.name = name
         self._location = Location(spark, location)
-        super().__init__(spark, self._generation())
+        super().__init__(spark, _generation(self._location))
 
     def create(self, rows: DataFrame, commit: Commit) -> Self:
         """Start the table as these rows, in place of any earlier table of its name."""
         spark = self.folder.spark
-        self.folder = VersionedFolder(spark, self._generation(new=True))
+        self.folder = VersionedFolder(spark, _generation(self._location, new=True))
         super().create(rows, commit)
         create_table(spark, self.name, rows.schema, self.path_of(commit.version), CAPTURE_PROPERTIES)
         return self
@@ -178,25 +180,19 @@ class ExternalTable(FolderTable):
 
     def _commit(self, change: Change, commit: Commit, operation: str, set_aside: DataFrame | None = None) -> DataFrame:
         images = super()._commit(change, commit, operation, set_aside)
-        relocate_table(self.folder.spark, self.name, self.path_of(commit.version))
+        relocate_table(self.folder.spark, self.name, self.path_of(self.folder.latest()))
         return images
 
     def _appends(self, operation: str) -> bool:
         return False
 
-    def _generation(self, new: bool = False) -> str:
-        """The folder of the newest generation, or of the one after it."""
-        found = filter(None, (re.fullmatch(r"generation-(\d+)", name) for name in self._location.names()))
-        newest = max((int(match[1]) for match in found), default=0)
-        return child(self._location.path, f"generation-{newest + 1 if new else newest}")
-
 
 class ManagedTable(CapturedTable):
     """Three managed catalog tables: ``<name>``, ``<name>_changes`` and ``<name>_commits``.
 
-    An update or delete writes a new table, which then takes over the name. Spark's catalog cannot change
-    several tables at once, so a commit that is cut short must be mended by hand. Use a ``FolderTable``
-    or ``ExternalTable`` where that matters.
+    An update or delete writes a new table, which takes over the name once the commit is recorded. Spark's
+    catalog cannot change several tables at once, so a commit has several steps. If it is cut short,
+    repeating it does just the missing ones, and other commits are refused until then.
     """
 
     def __init__(self, spark: SparkSession, name: str):
@@ -204,9 +200,11 @@ class ManagedTable(CapturedTable):
         self.name = sql_name(name)
         self._feed = feed_name(name)
         self._commits = sql_name(name, "_commits")
+        self._rewrite = sql_name(name, "_pending_rewrite")
 
     def create(self, like: DataFrame, commit: Commit) -> Self:
         """Create the table empty, with a frame's schema, in place of any earlier one and its changes."""
+        drop_table(self.spark, self._rewrite)
         create_table(self.spark, self.name, like.schema, properties=CAPTURE_PROPERTIES)
         create_table(self.spark, self._feed, tag(like, INSERT, commit).schema)
         entry = self._entry(commit, CREATE)
@@ -215,6 +213,7 @@ class ManagedTable(CapturedTable):
         return self
 
     def rows(self) -> DataFrame:
+        self._hand_over_name()
         return self.spark.table(self.name)
 
     def changes(self) -> DataFrame:
@@ -228,23 +227,63 @@ class ManagedTable(CapturedTable):
         return describe_table(self.spark, self.name)
 
     def _commit(self, change: Change, commit: Commit, operation: str) -> DataFrame:
-        if not self.spark.table(self._commits).where(F.col("version") >= commit.version).isEmpty():
-            raise ValueError(f"{self.name} has already reached version {commit.version}")
-        stamp(change.images, commit).write.insertInto(self._feed)
-        images = self.changes().where(F.col(VERSION) == commit.version)
-        if operation == WRITE:
-            images.drop(*FEED_COLUMNS).write.insertInto(self.name)
-        else:
-            rewritten = unused_name(self.name, "next")
-            save_table(change.rows, rewritten, properties=CAPTURE_PROPERTIES)
+        entry, reached = self._entry(commit, operation), self._reached()
+        if commit.version > reached:
+            self._apply(change, commit, operation, reached)
+            entry.write.insertInto(self._commits)
+            self._hand_over_name()
+        elif self.history().intersect(entry).isEmpty():
+            raise ValueError(f"{self.name} has already reached version {reached}")
+        return self._images(commit)
+
+    def _apply(self, change: Change, commit: Commit, operation: str, reached: int) -> None:
+        """Write the commit's feed rows and table rows, unless an earlier attempt has."""
+        unfinished = latest_version(self.changes().where(F.col(VERSION) > reached))
+        if unfinished is None:
+            stamp(change.images, commit).write.insertInto(self._feed)
+        elif unfinished != commit.version:
+            raise ValueError(f"version {unfinished} of {self.name} was cut short; repeat that commit first")
+        if operation != WRITE:
+            save_table(change.rows, self._rewrite, properties=CAPTURE_PROPERTIES | {REWRITTEN_FOR: str(commit.version)})
+        elif unfinished is None or self._lacks_inserted_rows():
+            self._images(commit).drop(*FEED_COLUMNS).write.insertInto(self.name)
+
+    def _hand_over_name(self) -> None:
+        """Put a rewritten table in place, if there is one whose commit is recorded."""
+        if not self.spark.catalog.tableExists(self._rewrite):
+            return
+        if table_properties(self.spark, self._rewrite).get(REWRITTEN_FOR) == str(self._reached()):
             drop_table(self.spark, self.name)
-            rename_table(self.spark, rewritten, self.name)
-        self._entry(commit, operation).write.insertInto(self._commits)
-        return images
+            rename_table(self.spark, self._rewrite, self.name)
+
+    def _lacks_inserted_rows(self) -> bool:
+        counts = self.changes().agg(*change_counts()).first()
+        return self.rows().count() < counts.inserts - counts.deletes
+
+    def _reached(self) -> int:
+        return self.history().agg(F.max("version")).first()[0]
+
+    def _images(self, commit: Commit) -> DataFrame:
+        return self.changes().where(F.col(VERSION) == commit.version)
 
     def _entry(self, commit: Commit, operation: str) -> DataFrame:
         return literal_frame(self.spark, [(commit.version, to_instant(commit.time), operation)], HISTORY_SCHEMA)
 
 
+def open_stored_table(spark: SparkSession, path: str) -> FolderTable:
+    """The ``FolderTable`` or ``ExternalTable`` at a path, for reading its versions without a catalog."""
+    for folder in (path, _generation(Location(spark, path))):
+        if (table := FolderTable(spark, folder)).folder.versions():
+            return table
+    raise ValueError(f"{path} holds no stored table")
+
+
+def _generation(location: Location, new: bool = False) -> str:
+    """The folder of an external table's newest generation, or of the one after it."""
+    found = filter(None, (re.fullmatch(r"generation-(\d+)", name) for name in location.names()))
+    newest = max((int(match[1]) for match in found), default=0)
+    return child(location.path, f"generation-{newest + 1 if new else newest}")
+
+
 def _details(commit: Commit, operation: str) -> dict[str, str]:
     return {"operation": operation, "committed_at": to_instant(commit.time).isoformat()}

@@ -86,13 +86,17 @@ def drop_table(spark: SparkSession, name: str) -> None:
     if not spark.catalog.tableExists(sql_name(name)):
         return
     is_external = spark.catalog.getTable(sql_name(name)).tableType == "EXTERNAL"
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {sql_name(name)}").collect())
-    if is_external or properties.get(CREATED_IN) == spark.sparkContext.applicationId:
+    if is_external or table_properties(spark, name).get(CREATED_IN) == spark.sparkContext.applicationId:
         spark.sql(f"DROP TABLE {sql_name(name)}")
     else:
         rename_table(spark, name, unused_name(name, "replaced"))
 
 
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """The properties that a table was given."""
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {sql_name(name)}").collect())
+
+
 def rename_table(spark: SparkSession, name: str, new_name: str) -> None:
     """Give a table another name in its database."""
     spark.sql(f"ALTER TABLE {sql_name(name)} RENAME TO {sql_name(new_name)}")

@@ -1,13 +1,17 @@
 """Stored tables that record their own feed."""
 
+from contextlib import suppress
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from celltrail import Commit, snapshot
 from celltrail.operators.frames import literal_frame
+from celltrail.sources import captured
 from celltrail.sources.captured import ExternalTable, FolderTable, ManagedTable
 from celltrail.sources.catalog import create_database
-from tests.helpers import assert_same_rows, time_of
+from tests.helpers import assert_same_rows, insert, time_of, update
 
 SCHEMA = "k int, a int, b int"
 ROWS = [(1, 10, 100), (2, 20, 200), (3, None, 300)]
@@ -17,6 +21,10 @@ def commit(version):
     return Commit(version, time_of(version))
 
 
+def raise_all(table, version):
+    return table.update(F.lit(True), {"a": F.col("a") + 1}, commit(version))
+
+
 @pytest.fixture(params=["folder", "external", "managed"])
 def table(request, spark, tmp_path):
     if request.param == "folder":
@@ -65,6 +73,44 @@ def test_a_managed_table_of_someone_else_is_set_aside_with_its_data(spark, folde
     assert_same_rows(spark.table(f"shared.{kept.name}"), ROWS)
 
 
+@pytest.mark.parametrize("steps", range(1, 6))
+def test_a_managed_commit_that_stops_after_any_step_is_completed_by_a_retry(spark, folder, monkeypatch, steps):
+    def stopping(step):
+        def run(*arguments):
+            step(*arguments)
+            done.append(step)
+            if len(done) == steps:
+                raise InterruptedError
+
+        return run
+
+    create_database(spark, f"stopped_{steps}", folder)
+    rows = literal_frame(spark, ROWS[:1], SCHEMA)
+    table = ManagedTable(spark, f"stopped_{steps}.things").create(rows, commit(0))
+    for operation in (lambda: table.insert(rows, commit(1)), lambda: raise_all(table, 2)):
+        done = []
+        with monkeypatch.context() as patch, suppress(InterruptedError):
+            for owner, name in ((DataFrameWriter, "insertInto"), (captured, "drop_table"), (captured, "rename_table")):
+                patch.setattr(owner, name, stopping(getattr(owner, name)))
+            operation()
+        if steps == 1:
+            with pytest.raises(ValueError, match="cut short"):
+                table.insert(rows, commit(9))
+        operation()
+    assert len(done) == steps
+    assert_same_rows(spark.table(table.name), [(1, 11, 100)])
+    assert_same_rows(table.changes(), insert(1, ROWS[0]) + update(2, ROWS[0], (1, 11, 100)))
+    assert table.history().count() == 3
+
+
+def test_retrying_an_old_commit_leaves_the_name_at_the_latest_version(spark, folder):
+    table, rows = ExternalTable(spark, "retried", folder), literal_frame(spark, ROWS[:1], SCHEMA)
+    table.create(rows.limit(0), commit(0)).insert(rows, commit(1))
+    raise_all(table, 2)
+    table.insert(rows, commit(1))
+    assert_same_rows(spark.table("retried"), [(1, 11, 100)])
+
+
 def test_an_external_table_is_created_afresh_and_read_by_name_or_path(spark, folder):
     table, rows = ExternalTable(spark, "outside", folder), literal_frame(spark, ROWS, SCHEMA)
     for _ in range(2):
