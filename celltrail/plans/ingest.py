@@ -7,7 +7,6 @@ from pyspark.sql.types import StructType
 from celltrail.functions.columns import quoted
 from celltrail.operators.skew import attach
 from celltrail.parallel import together
-from celltrail.scratch import materialize
 from celltrail.sources.inbox import REASON, parse_lines
 from celltrail.sources.versioned import VersionedFolder
 
@@ -32,7 +31,7 @@ class Inbox:
         if not is_first_load:
             lines = lines.join(self.lines().select("line_id"), "line_id", "anti")
         is_bad = F.isnotnull(REASON)
-        parsed = materialize(parse_lines(lines, self.schema).withColumn("payload", F.when(is_bad, F.col("payload"))))
+        parsed = parse_lines(lines, self.schema)
 
         good = parsed.where(~is_bad).select("line_id", *quoted(self.schema.names))
         firsts = good.groupBy(*quoted(self.schema.names)).agg(F.min("line_id").alias("line_id"))

@@ -5,7 +5,9 @@ the first value. So a payload is parsed once into a variant, and each field's JS
 against the declared schema before it is converted.
 """
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,16 +15,38 @@ from celltrail.feed import CHANGE_TYPE, CHANGE_TYPES, COMMIT_TIME, FEED_COLUMNS
 from celltrail.functions.cells import is_finite
 from celltrail.functions.columns import column, quoted
 from celltrail.functions.times import parse_delivered_time
+from celltrail.scratch import materialize
+from celltrail.session import temporary_settings
 
 REASON = "reason"
 
 
+def repeated_names_allowed(spark: SparkSession) -> AbstractContextManager:
+    """Take the last of an object's fields with one name. A plan must be both built and started in here."""
+    return temporary_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
+
+
 def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Add the feed's columns, as read from each line's ``payload``, and a ``REASON`` if it is bad.
 
     A good payload is one JSON object with a known change type, a version and a commit time, whose
-    other fields have their declared type, are null or are missing. Extra fields do not matter.
+    other fields have their declared type, are null or are missing. Extra fields do not matter. The lines
+    are parsed now, and only the bad ones keep their payload.
     """
+    with repeated_names_allowed(lines.sparkSession):
+        return materialize(_judged(lines, schema).withColumn("payload", F.when(F.isnotnull(REASON), F.col("payload"))))
+
+
+def with_commit_time(lines: DataFrame) -> DataFrame:
+    """Add only each payload's commit time, null if it is unreadable, whatever the other fields hold.
+
+    Use it under ``repeated_names_allowed``.
+    """
+    commit_time = _typed(T.StructField(COMMIT_TIME, T.TimestampType()))
+    return _with_fields(lines).withColumn(COMMIT_TIME, commit_time).drop("_fields")
+
+
+def _judged(lines: DataFrame, schema: T.StructType) -> DataFrame:
     parsed = _with_fields(lines).select("*", *[_typed(field).alias(field.name) for field in schema])
     reason = F.when(F.isnull("_fields"), "not_a_json_object")
     for field in schema:
@@ -34,12 +58,6 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     return parsed.select(*quoted([*lines.columns, *schema.names]), reason.alias(REASON))
 
 
-def with_commit_time(lines: DataFrame) -> DataFrame:
-    """Add only each payload's commit time, null if it is unreadable, whatever the other fields hold."""
-    commit_time = _typed(T.StructField(COMMIT_TIME, T.TimestampType()))
-    return _with_fields(lines).withColumn(COMMIT_TIME, commit_time).drop("_fields")
-
-
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Add ``_fields``, a map from field names to JSON values; null unless the payload is one object.
 

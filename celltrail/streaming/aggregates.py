@@ -18,7 +18,7 @@ from celltrail.operators.layouts import report_cell
 from celltrail.operators.net import net_pairs
 from celltrail.operators.pairs import cells_of
 from celltrail.operators.states import ROW, key_states
-from celltrail.sources.inbox import with_commit_time
+from celltrail.sources.inbox import repeated_names_allowed, with_commit_time
 from celltrail.spec import TableSpec
 from celltrail.streaming.sinks import AVAILABLE_NOW, RunningJob, Trigger, start_keyed, with_quarantine
 
@@ -65,16 +65,14 @@ def start_lag_watch(
     A line's lag runs from the commit time in its ``payload`` to its ``received_at``. Lines without a
     readable commit time are quarantined.
     """
-    timed = with_commit_time(lines)
     lag_ms = F.unix_millis("received_at") - F.unix_millis(COMMIT_TIME)
-    figures = (
-        timed.where(F.isnotnull(COMMIT_TIME))
-        .groupBy(utc_day(COMMIT_TIME).alias("commit_day"))
-        .agg(
-            F.count("*").alias("lines"),
-            F.count_if(lag_ms > late_after // timedelta(milliseconds=1)).alias("late_lines"),
-            F.max(lag_ms).alias("max_lag_ms"),
-        )
-    )
-    job = start_keyed(figures, ["commit_day"], path, trigger)
-    return with_quarantine(job, timed.where(F.isnull(COMMIT_TIME)).drop(COMMIT_TIME), path, trigger)
+    figures = [
+        F.count("*").alias("lines"),
+        F.count_if(lag_ms > late_after // timedelta(milliseconds=1)).alias("late_lines"),
+        F.max(lag_ms).alias("max_lag_ms"),
+    ]
+    with repeated_names_allowed(lines.sparkSession):
+        timed = with_commit_time(lines)
+        days = timed.where(F.isnotnull(COMMIT_TIME)).groupBy(utc_day(COMMIT_TIME).alias("commit_day"))
+        job = start_keyed(days.agg(*figures), ["commit_day"], path, trigger)
+        return with_quarantine(job, timed.where(F.isnull(COMMIT_TIME)).drop(COMMIT_TIME), path, trigger)
