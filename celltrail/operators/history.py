@@ -36,14 +36,18 @@ def row_history(feed: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
     return state_intervals(commit_states(feed, keys).withColumn(ROW, narrowed(ROW, columns)), keys)
 
 
+def state_changes(states: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``commit_states`` that differ from their key's one before, each with the next as ``to_version``."""
+    return runs(states, keys, VERSION, comparable(F.col(ROW), states.schema[ROW].dataType), "to_version")
+
+
 def state_intervals(states: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per run of ``commit_states`` in which a key is present with the same values.
 
     ``to_version`` is exclusive, and null while the run lasts. An absence ends a run.
     """
-    state = comparable(F.col(ROW), states.schema[ROW].dataType)
     return (
-        runs(states, keys, VERSION, state, "to_version")
+        state_changes(states, keys)
         .where(F.isnotnull(ROW))
         .select(*quoted(keys), F.col(VERSION).alias("from_version"), "to_version", f"{ROW}.*")
     )

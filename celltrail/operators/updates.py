@@ -66,18 +66,9 @@ def unmatched_images(feed: DataFrame, keys: Sequence[str], matched: DataFrame) -
 
 def image_sides(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and version with update images: the ``missing_type``, null if both kinds came."""
-    partner = F.when(is_type(PREIMAGE), POSTIMAGE).otherwise(PREIMAGE)
-    images = feed.where(has_key(keys) & is_type(PREIMAGE, POSTIMAGE))
-    return combine_sides(images.withColumns({"missing_type": partner, "commit_time": F.col(COMMIT_TIME)}), keys)
-
-
-def combine_sides(sides: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge the ``image_sides`` of several parts of a feed: a type is missing only if it is in all."""
-
-    def always_missing(change_type: str) -> Column:
-        return F.when(F.bool_and(F.col("missing_type").eqNullSafe(change_type)), change_type)
-
-    missing = F.coalesce(always_missing(PREIMAGE), always_missing(POSTIMAGE))
-    return sides.groupBy(*quoted(keys), VERSION).agg(
-        missing.alias("missing_type"), F.min("commit_time").alias("commit_time")
+    missing = F.when(F.every(is_type(POSTIMAGE)), PREIMAGE).when(F.every(is_type(PREIMAGE)), POSTIMAGE)
+    return (
+        feed.where(has_key(keys) & is_type(PREIMAGE, POSTIMAGE))
+        .groupBy(*quoted(keys), VERSION)
+        .agg(missing.alias("missing_type"), F.min(COMMIT_TIME).alias("commit_time"))
     )

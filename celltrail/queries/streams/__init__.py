@@ -1,63 +1,69 @@
 """Streaming jobs, run over whole tables: several batches, with a stop and a restart after each."""
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from celltrail.queries.school import ENROLLMENTS, STUDENTS, enrollment_feed, read_table, student_feed
+from celltrail.queries.school import ENROLLMENTS, STUDENTS, table_path
 from celltrail.scratch import scratch_folder
 from celltrail.streaming.aggregates import start_hourly_counts, start_lag_watch, start_mirror, start_net_report
 from celltrail.streaming.histories import start_cell_changes, start_edit_sessions, start_history, start_unpaired_watch
 from celltrail.streaming.replay import replay
+from celltrail.streaming.sinks import RunningJob
+
+# The school's versions have wide gaps: this many pass in about nine days.
+SPAN = 2**21
 
 
 def stream_cell_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the changed cells of enrollments as they arrive, even if an update's images come apart."""
-    feed, path = enrollment_feed(spark, data_dir), scratch_folder(spark, "cell-changes")
-    return replay([feed], lambda changes: start_cell_changes(changes, ENROLLMENTS, path)).read()
+    return _replayed(spark, data_dir, partial(start_cell_changes, spec=ENROLLMENTS, span=SPAN), "enrollment_feed")
 
 
 def stream_net_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live net report of students, revising and withdrawing rows as commits arrive."""
-    feed, path = student_feed(spark, data_dir), scratch_folder(spark, "live-net-report")
-    return replay([feed], lambda changes: start_net_report(changes, STUDENTS, path)).read()
+    return _replayed(spark, data_dir, partial(start_net_report, spec=STUDENTS), "student_feed")
 
 
 def stream_table_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a mirror of enrollments, with upserts and deletes that late rows cannot undo."""
-    feed, path = enrollment_feed(spark, data_dir), scratch_folder(spark, "mirror")
-    return replay([feed], lambda changes: start_mirror(changes, ENROLLMENTS.keys, path)).read()
+    return _replayed(spark, data_dir, partial(start_mirror, keys=ENROLLMENTS.keys), "enrollment_feed")
 
 
 def stream_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the history of each enrollment's status, repairing it when commits arrive out of order."""
-    feed, path = enrollment_feed(spark, data_dir), scratch_folder(spark, "status-history")
-    return replay([feed], lambda changes: start_history(changes, ENROLLMENTS.keys, ["status"], path)).read()
+    start = partial(start_history, keys=ENROLLMENTS.keys, columns=["status"], span=SPAN)
+    return _replayed(spark, data_dir, start, "enrollment_feed")
 
 
 def stream_hourly_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the inserts, updates and deletes of students and enrollments per hour of commit time."""
-    path = scratch_folder(spark, "hourly-counts")
-    return replay(
-        [student_feed(spark, data_dir), enrollment_feed(spark, data_dir)],
-        lambda students, enrollments: start_hourly_counts({"students": students, "enrollments": enrollments}, path),
-    ).read()
+
+    def start(students: DataFrame, enrollments: DataFrame, path: str) -> RunningJob:
+        return start_hourly_counts({"students": students, "enrollments": enrollments}, path)
+
+    return _replayed(spark, data_dir, start, "student_feed", "enrollment_feed")
 
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each student's updates into sessions, which a pause of more than a day ends."""
-    feed, path = student_feed(spark, data_dir), scratch_folder(spark, "edit-sessions")
-    gap = timedelta(hours=24)
-    return replay([feed], lambda changes: start_edit_sessions(changes, STUDENTS.keys, gap, path)).read()
+    start = partial(start_edit_sessions, keys=STUDENTS.keys, gap=timedelta(hours=24), span=SPAN)
+    return _replayed(spark, data_dir, start, "student_feed")
 
 
 def stream_unpaired_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the feed of students for update images whose partner has not arrived."""
-    feed, path = student_feed(spark, data_dir), scratch_folder(spark, "unpaired-images")
-    return replay([feed], lambda changes: start_unpaired_watch(changes, STUDENTS.keys, path)).read()
+    return _replayed(spark, data_dir, partial(start_unpaired_watch, keys=STUDENTS.keys, span=SPAN), "student_feed")
 
 
 def stream_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late the delivered feed runs, to tell when a day's report can be trusted."""
-    inbox, path = read_table(spark, data_dir, "feed_inbox"), scratch_folder(spark, "delivery-lag")
-    return replay([inbox], lambda lines: start_lag_watch(lines, path)).read()
+    return _replayed(spark, data_dir, start_lag_watch, "feed_inbox")
+
+
+def _replayed(spark: SparkSession, data_dir: str, start: Callable[..., RunningJob], *tables: str) -> DataFrame:
+    """What a job has stored, in a new folder, after the tables have been streamed through it."""
+    paths = [table_path(data_dir, table) for table in tables]
+    return replay(spark, paths, partial(start, path=scratch_folder(spark, "stream"))).read()

@@ -13,6 +13,7 @@ ever deleted; ``unused_folders`` lists what a retention policy may remove.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection
 from typing import Any
 
@@ -122,6 +123,10 @@ class Draft:
         """Make a result empty."""
         self._results[name] = {"schema": schema.jsonValue(), "folders": []}
 
+    def append_parts(self, name: str, rows: DataFrame, by: str) -> None:
+        """Add rows to a result that is kept in one part for each value of the date or integer column ``by``."""
+        self.replace_parts(name, rows, by, ())
+
     def replace_parts(self, name: str, rows: DataFrame, by: str, parts: Collection[object] | None) -> None:
         """Replace only the rows whose date or integer column ``by`` is among ``parts``; ``None`` is all.
 
@@ -131,10 +136,18 @@ class Draft:
         location = Location(self._folder.spark, child(self._folder.path, target))
         rows.withColumn(_PART, column(by)).write.partitionBy(_PART).parquet(location.path)
         written = [child(target, part) for part in location.names() if part.startswith(f"{_PART}=")]
-        replaced = ("",) if parts is None else tuple(f"/{_PART}={part}" for part in parts)
-        kept = [folder for folder in self._folders(name) if not folder.endswith(replaced)]
+        replaced = set(self._folders(name) if parts is None else self._folders_of(name, parts))
+        kept = [folder for folder in self._folders(name) if folder not in replaced]
         self._results[name] = {"schema": rows.schema.jsonValue(), "folders": kept + written}
 
+    def read_parts(self, name: str, parts: Collection[object]) -> DataFrame:
+        """Some parts of a result. The folders of the others are not even listed."""
+        return _read(self._folder, self._results[name] | {"folders": self._folders_of(name, parts)})
+
+    def folders_per_part(self, name: str) -> Counter[str]:
+        """Over how many folders each part of a result is scattered."""
+        return Counter(map(_part_of, self._folders(name)))
+
     def publish(self, **details: Any) -> None:
         """Make the version visible, together with ``details`` that can be written as JSON."""
         record = json.dumps({"results": self._results, "details": details})
@@ -144,6 +157,10 @@ class Draft:
     def _folders(self, name: str) -> list[str]:
         return self._results[name]["folders"] if self.has(name) else []
 
+    def _folders_of(self, name: str, parts: Collection[object]) -> list[str]:
+        wanted = set(map(str, parts))
+        return [folder for folder in self._folders(name) if _part_of(folder) in wanted]
+
     def _new_folder(self, name: str) -> str:
         return f"data/{self.version}-{name}-{uuid.uuid4().hex[:12]}"
 
@@ -154,6 +171,10 @@ class Draft:
         return stored
 
 
+def _part_of(folder: str) -> str:
+    return folder.rpartition(f"/{_PART}=")[2]
+
+
 def _read(folder: VersionedFolder, result: dict[str, Any]) -> DataFrame:
     reader = folder.spark.read.schema(StructType.fromJson(result["schema"]))
     return reader.parquet(*[child(folder.path, name) for name in result["folders"]])

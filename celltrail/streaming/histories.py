@@ -1,141 +1,102 @@
 """Live results that depend on single earlier commits.
 
 What they must remember grows with the feed, so it is kept in tables and not in Spark's state store.
-Each batch reads back only what its rows can affect, and hands that to the batch operators.
+``slices`` keeps a batch from reading or rewriting more of that than the versions around its own rows. Choose
+``span``, the versions per slice, so that a slice holds some dozens of batches.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from celltrail.feed import CHANGE_TYPE, COMMIT_TIME, FEED_COLUMNS, POSTIMAGE, PREIMAGE, VERSION, is_type
 from celltrail.functions.columns import has_key, quoted
-from celltrail.operators.history import state_intervals
+from celltrail.operators.history import state_changes, state_intervals
 from celltrail.operators.layouts import changed_cells
 from celltrail.operators.pairing import pair_images
 from celltrail.operators.sessions import fuse_sessions, session_pieces
-from celltrail.operators.skew import attach, attach_to_table
 from celltrail.operators.states import commit_states
-from celltrail.operators.updates import combine_sides, image_sides
-from celltrail.scratch import materialize
-from celltrail.sources.versioned import Draft, VersionedFolder
+from celltrail.operators.updates import image_sides
 from celltrail.spec import TableSpec
-from celltrail.streaming.sinks import AVAILABLE_NOW, KeyedResult, RunningJob, Trigger, accumulate, start_batches
+from celltrail.streaming.sinks import AVAILABLE_NOW, RunningJob, Trigger
+from celltrail.streaming.slices import SLICE, start_sliced
 
+DEFAULT_SPAN = 1024
 
-def start_cell_changes(changes: DataFrame, spec: TableSpec, path: str, trigger: Trigger = AVAILABLE_NOW) -> RunningJob:
+
+def start_cell_changes(
+    changes: DataFrame, spec: TableSpec, path: str, trigger: Trigger = AVAILABLE_NOW, span: int = DEFAULT_SPAN
+) -> RunningJob:
     """Append each changed cell of an update once, as soon as both of its images have come."""
     update = [*spec.keys, VERSION]
 
     def cells_among(images: DataFrame) -> DataFrame:
-        return changed_cells(pair_images(images, update, spec.tracked)).distinct()
-
-    def store(batch: DataFrame, draft: Draft) -> None:
-        if not draft.has("cells"):
-            accumulate(draft, "cells", cells_among(accumulate(draft, "images", batch.distinct())))
-            return
-        stored = draft.read("images")
-        arrived = accumulate(draft, "images", batch.distinct())
-        recent = _from_first_version(arrived)
-        partners = materialize(attach(stored.where(recent), arrived.select(*quoted(update)), update, "semi"))
-        cells = cells_among(arrived.unionByName(partners))
-        accumulate(draft, "cells", cells.join(draft.read("cells").where(recent), cells.columns, "anti"))
+        return changed_cells(pair_images(images, [*update, SLICE], spec.tracked)).distinct()
 
-    images = changes.where(has_key(spec.keys) & is_type(PREIMAGE, POSTIMAGE))
-    query = start_batches(images.select(*quoted([*update, *spec.tracked]), CHANGE_TYPE), path, store, "append", trigger)
-    folder = VersionedFolder(changes.sparkSession, path)
-    return RunningJob([query], lambda: folder.read("cells").withColumnRenamed(VERSION, "version"))
+    images = _update_images(changes, spec.keys).select(*quoted([*update, *spec.tracked]), CHANGE_TYPE)
+    return start_sliced(images, update, cells_among, _with_plain_version, path, span, trigger)
 
 
 def start_unpaired_watch(
-    changes: DataFrame, keys: Sequence[str], path: str, trigger: Trigger = AVAILABLE_NOW
+    changes: DataFrame, keys: Sequence[str], path: str, trigger: Trigger = AVAILABLE_NOW, span: int = DEFAULT_SPAN
 ) -> RunningJob:
     """Keep the list of update images that still wait for their partner, with its ``missing_type``.
 
     Complete updates are remembered too, so that a repeated image does not start waiting again.
     """
-    update = [*keys, VERSION]
-    is_waiting = F.isnotnull("missing_type")
 
-    def store(batch: DataFrame, draft: Draft) -> None:
-        arrived = accumulate(draft, "seen", image_sides(batch, keys))
-        waiting = arrived.where(is_waiting)
-        if draft.has("waiting"):
-            waiting = waiting.unionByName(draft.read("waiting"))
-            seen = attach_to_table(draft.read("seen").where(_from_first_version(arrived)), waiting, update, "semi")
-            waiting = combine_sides(waiting.unionByName(seen), keys).where(is_waiting)
-        draft.replace("waiting", waiting)
+    def waiting(images: DataFrame) -> DataFrame:
+        return image_sides(images, [*keys, SLICE]).dropna(subset="missing_type")
 
-    query = start_batches(changes.select(*quoted(keys), *FEED_COLUMNS), path, store, "append", trigger)
-    folder = VersionedFolder(changes.sparkSession, path)
-    return RunningJob([query], lambda: folder.read("waiting").withColumnRenamed(VERSION, "version"))
+    images = _update_images(changes, keys).select(*quoted(keys), *FEED_COLUMNS)
+    return start_sliced(images, [*keys, VERSION], waiting, _with_plain_version, path, span, trigger)
 
 
 def start_history(
-    changes: DataFrame, keys: Sequence[str], columns: Sequence[str], path: str, trigger: Trigger = AVAILABLE_NOW
+    changes: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    path: str,
+    trigger: Trigger = AVAILABLE_NOW,
+    span: int = DEFAULT_SPAN,
 ) -> RunningJob:
     """Keep each key's values of ``columns`` with the versions between which they held.
 
-    A commit that comes out of order can split, shorten or join intervals. Only the intervals that
-    reach its version or lie after it are worked out again.
+    A commit that comes out of order can split, shorten or join intervals. An interval is stored by its
+    start, and ends where the key's next stored state begins. So closing it never touches an old slice.
     """
-    history = KeyedResult("history", [*keys, "from_version"])
-
-    def store(batch: DataFrame, draft: Draft) -> None:
-        arrived = accumulate(draft, "images", batch.distinct())
-        if not draft.has(history.name):
-            history.revise(draft, state_intervals(commit_states(arrived, keys), keys))
-            return
-        earliest = arrived.groupBy(*quoted(keys)).agg(F.min(VERSION).alias("_from"))
-        stale = _reaching(history, draft, earliest, keys, F.coalesce("to_version", "_from"))
-        restarts = (
-            earliest.unionByName(stale.select(*quoted(keys), F.col("from_version").alias("_from")))
-            .groupBy(*quoted(keys))
-            .agg(F.min("_from").alias("_from"))
-        )
-        images = attach_to_table(draft.read("images"), restarts, keys, "inner").where(F.col(VERSION) >= F.col("_from"))
-        history.swap(draft, stale, state_intervals(commit_states(images.drop("_from"), keys), keys))
+
+    def starts(images: DataFrame) -> DataFrame:
+        return state_changes(commit_states(images, [*keys, SLICE]), [*keys, SLICE]).drop("to_version")
 
     images = changes.where(has_key(keys)).select(*quoted([*keys, *columns]), CHANGE_TYPE, VERSION)
-    query = start_batches(images, path, store, "append", trigger)
-    return RunningJob([query], lambda: history.read(VersionedFolder(changes.sparkSession, path)))
+    return start_sliced(images, keys, starts, lambda stored: state_intervals(stored, keys), path, span, trigger)
 
 
 def start_edit_sessions(
-    changes: DataFrame, keys: Sequence[str], gap: timedelta, path: str, trigger: Trigger = AVAILABLE_NOW
+    changes: DataFrame,
+    keys: Sequence[str],
+    gap: timedelta,
+    path: str,
+    trigger: Trigger = AVAILABLE_NOW,
+    span: int = DEFAULT_SPAN,
 ) -> RunningJob:
     """Keep each key's bursts of updates, which a pause of more than ``gap`` ends; open ones included.
 
-    A late commit can extend a session or fuse two.
+    A late commit can extend a session or fuse two. A session that crosses slices has a stored piece in each.
     """
-    sessions = KeyedResult("sessions", [*keys, "first_time"])
-
-    def store(batch: DataFrame, draft: Draft) -> None:
-        if not draft.has(sessions.name):
-            pieces = session_pieces(accumulate(draft, "seen", batch.distinct()), keys, gap)
-            sessions.revise(draft, fuse_sessions(pieces, keys, gap))
-            return
-        seen = draft.read("seen").where(_from_first_version(batch))
-        unseen = accumulate(draft, "seen", batch.distinct().join(seen, batch.columns, "anti"))
-        pieces = materialize(session_pieces(unseen, keys, gap))
-        earliest = pieces.groupBy(*quoted(keys)).agg(F.unix_micros(F.min("first_time")).alias("_from"))
-        reach = F.unix_micros("last_time") + gap // timedelta(microseconds=1)
-        stale = _reaching(sessions, draft, earliest, keys, reach)
-        sessions.swap(draft, stale, fuse_sessions(stale.unionByName(pieces), keys, gap))
+
+    def sessions(commits: DataFrame) -> DataFrame:
+        return fuse_sessions(session_pieces(commits, [*keys, SLICE], gap), [*keys, SLICE], gap)
 
     commits = changes.where(has_key(keys) & is_type(POSTIMAGE)).select(*quoted(keys), VERSION, COMMIT_TIME)
-    query = start_batches(commits, path, store, "append", trigger)
-    return RunningJob([query], lambda: sessions.read(VersionedFolder(changes.sparkSession, path)))
+    return start_sliced(commits, keys, sessions, lambda stored: fuse_sessions(stored, keys, gap), path, span, trigger)
 
 
-def _from_first_version(arrived: DataFrame) -> Column:
-    """A filter that lets a scan skip the stored files that are older than everything in a batch."""
-    return F.col(VERSION) >= F.lit(arrived.agg(F.min(VERSION)).first()[0])
+def _update_images(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return changes.where(has_key(keys) & is_type(PREIMAGE, POSTIMAGE))
 
 
-def _reaching(result: KeyedResult, draft: Draft, earliest: DataFrame, keys: Sequence[str], reach: Column) -> DataFrame:
-    """The stored rows of the keys in ``earliest`` whose ``reach`` is at least that key's ``_from``."""
-    stored = result.read(draft, only=earliest.select(*quoted(keys)))
-    return materialize(attach(stored, earliest, keys, "inner").where(reach >= F.col("_from")).drop("_from"))
+def _with_plain_version(rows: DataFrame) -> DataFrame:
+    return rows.withColumnRenamed(VERSION, "version")

@@ -3,46 +3,57 @@
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrail.functions.columns import count_true
-from celltrail.operators.skew import shuffle_partitions
 from celltrail.parallel import side_by_side
 from celltrail.scratch import scratch_folder
-from celltrail.session import temporary_settings
 from celltrail.sources.feeds import stream_folder
 from celltrail.sources.files import Location
 from celltrail.streaming.sinks import RunningJob
 
 DELIVERIES = 3
-MIN_ROWS_PER_PARTITION = 50_000
+MAX_FILES_PER_BATCH = 1000
 
 
-def replay(tables: Sequence[DataFrame], start: Callable[..., RunningJob], deliveries: int = DELIVERIES) -> RunningJob:
-    """Run a job over the whole of some tables, in their stored order, and return it when it is through.
+def replay(
+    spark: SparkSession, paths: Sequence[str], start: Callable[..., RunningJob], deliveries: int = DELIVERIES
+) -> RunningJob:
+    """Run a job over the whole of some Parquet tables, and return it when it is through.
 
     ``start`` gets one stream per table, and must start a job that ends when it has caught up. It is
     started anew from its checkpoint for every delivery, as a scheduled job is.
 
-    Every partition of streaming state is a store of its own, however little it holds. So small tables
-    get fewer shuffle partitions than the session's.
+    A table is streamed where it lies, some files at a time. A stream cannot split a file, so a table with
+    fewer files than deliveries is first copied into that many stretches, in its stored order.
     """
     if deliveries < 2:
         raise ValueError("a replay has at least two deliveries")
-    spark = tables[0].sparkSession
-    landings = side_by_side(spark, lambda table: _Landing(table, deliveries), tables)
-    worthwhile = math.ceil(sum(landing.rows for landing in landings) / MIN_ROWS_PER_PARTITION)
-    partitions = max(1, min(worthwhile, shuffle_partitions(tables[0])))
+
+    def source(path: str) -> _InPlace | _Landing:
+        table = spark.read.parquet(path)
+        files_per_batch = min(len(table.inputFiles()) // deliveries, MAX_FILES_PER_BATCH)
+        return _InPlace(table, path, files_per_batch) if files_per_batch else _Landing(table, deliveries)
+
+    sources = side_by_side(spark, source, paths)
     for delivery in range(deliveries):
-        for landing in landings:
-            landing.deliver(delivery)
-        with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            job = start(*[landing.stream() for landing in landings])
-        job.wait()
+        job = start(*[source.deliver(delivery) for source in sources]).wait()
     return job
 
 
+class _InPlace:
+    """A table of many files, all of which are there from the first delivery on."""
+
+    def __init__(self, table: DataFrame, path: str, files_per_batch: int):
+        reader = table.sparkSession.readStream.schema(table.schema)
+        self._stream = reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+    def deliver(self, delivery: int) -> DataFrame:
+        """The table as a stream."""
+        return self._stream
+
+
 class _Landing:
     """A scratch folder in which a table's rows appear, one of several equal stretches at a time."""
 
@@ -55,19 +66,16 @@ class _Landing:
 
         placed = table.withColumn("_place", F.monotonically_increasing_id())
         shares = [cut / deliveries for cut in range(1, deliveries)]
-        self.rows, cuts = placed.agg(F.count("*"), F.percentile_approx("_place", shares, 10 * deliveries)).first()
+        (cuts,) = placed.agg(F.percentile_approx("_place", shares, 10 * deliveries)).first()
         delivery = count_true(F.col("_place") > cut for cut in cuts or [])
         stretches = placed.withColumn("_delivery", delivery).drop("_place")
         stretches.write.partitionBy("_delivery").parquet(self._waiting.path)
 
-    def deliver(self, delivery: int) -> None:
-        """Let one stretch land. An empty one lands as an empty file, so that the job still gets a batch."""
+    def deliver(self, delivery: int) -> DataFrame:
+        """Let one stretch land, and stream all that has. An empty one is an empty file, so that it gives a batch."""
         files, target = self._waiting.child(f"_delivery={delivery}"), self._landed.child(str(delivery))
         if files.exists():
             files.move_to(target)
         else:
             self._table.limit(0).write.parquet(target.path)
-
-    def stream(self) -> DataFrame:
-        """What has landed, read as a stream with the table's schema."""
         return stream_folder(self._table.sparkSession, self._landed.path, self._table.schema)

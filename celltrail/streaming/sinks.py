@@ -4,20 +4,18 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from celltrail.functions.columns import quoted
 from celltrail.session import temporary_settings
 from celltrail.sources.files import child
+from celltrail.sources.revisions import KeyedResult
 from celltrail.sources.versioned import Draft, VersionedFolder
 
 # The arguments of ``DataStreamWriter.trigger``. This one takes all that is there and then stops.
 Trigger = Mapping[str, Any]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
-BATCHES_PER_COMPACTION = 16
 POLL_SECONDS = 5
 
 # State grows with the number of keys, so unless the session says otherwise it is kept off the heap.
@@ -53,56 +51,10 @@ class RunningJob:
             query.stop()
 
 
-@dataclass(frozen=True)
-class KeyedResult:
-    """A stored result whose rows are revised and withdrawn by key.
-
-    A batch writes only the rows it changes, so its cost follows the batch and not the table. Reading
-    takes each key's newest revision. Every ``BATCHES_PER_COMPACTION`` batches the revisions are folded
-    together, which also bounds how many a key can have.
-    """
-
-    name: str
-    keys: Sequence[str]
-
-    def revise(self, draft: Draft, rows: DataFrame, live: Column | None = None) -> None:
-        """Store ``rows``. If ``live`` is given, the keys of the rows for which it does not hold are withdrawn."""
-        is_live = F.lit(True) if live is None else live.eqNullSafe(True)
-        marks = {"_batch": F.lit(draft.version).cast("long"), "_live": is_live}
-        draft.append(self.name, rows.withColumns(marks))
-        if _is_compaction_due(draft):
-            draft.replace(self.name, self._newest(draft.read(self.name)))
-
-    def swap(self, draft: Draft, stale: DataFrame, fresh: DataFrame) -> None:
-        """Withdraw the ``stale`` rows and store the ``fresh`` ones; a key that is in both stays."""
-        rows = stale.withColumn("_live", F.lit(False)).unionByName(fresh.withColumn("_live", F.lit(True)))
-        self.revise(draft, rows, F.col("_live"))
-
-    def read(self, source: VersionedFolder | Draft, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``only``, just those that match it in its columns, which must be keys."""
-        revisions = source.read(self.name)
-        if only is not None:
-            revisions = revisions.join(only, only.columns, "semi").select(*quoted(revisions.columns))
-        return self._newest(revisions).drop("_batch", "_live")
-
-    def _newest(self, revisions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*quoted(self.keys)).orderBy(F.desc("_batch"), F.desc("_live"))
-        ranked = revisions.withColumn("_place", F.row_number().over(newest_first))
-        return ranked.where((F.col("_place") == 1) & F.col("_live")).drop("_place")
-
-
-def accumulate(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
-    """``Draft.append`` for a result that every batch adds to; its many folders are regularly made one."""
-    added = draft.append(name, rows)
-    if _is_compaction_due(draft):
-        draft.replace(name, draft.read(name))
-    return added
-
-
 def start_batches(
-    stream: DataFrame, path: str, store: Callable[[DataFrame, Draft], None], mode: str, trigger: Trigger
+    stream: DataFrame, path: str, store: Callable[[DataFrame, Draft], None], mode: str, trigger: Trigger, **details: Any
 ) -> StreamingQuery:
-    """Have ``store`` write each batch into a draft, which is published under the batch's number."""
+    """Have ``store`` write each batch into a draft, which is published with ``details`` under the batch's number."""
 
     def take(batch: DataFrame, number: int) -> None:
         folder = VersionedFolder(batch.sparkSession, path)
@@ -112,7 +64,7 @@ def start_batches(
             return
         draft = folder.draft_after(number - 1) if number else folder.draft(0)
         store(batch, draft)
-        draft.publish()
+        draft.publish(**details)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(take).trigger(**trigger)
     with temporary_settings(stream.sparkSession, STATE_SETTINGS, override=False):
@@ -135,7 +87,3 @@ def with_quarantine(job: RunningJob, rejected: DataFrame, path: str, trigger: Tr
     writer = rejected.writeStream.format("parquet").trigger(**trigger)
     query = writer.option("checkpointLocation", child(path, "quarantine_checkpoint")).start(folder)
     return RunningJob([*job.queries, query], job.read, lambda: spark.read.schema(rejected.schema).parquet(folder))
-
-
-def _is_compaction_due(draft: Draft) -> bool:
-    return (draft.version + 1) % BATCHES_PER_COMPACTION == 0

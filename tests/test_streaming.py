@@ -1,15 +1,18 @@
 """Streaming results after every batch: late rows repair them, and restarts neither lose nor repeat."""
 
 from datetime import timedelta
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from celltrail import TableSpec
 from celltrail.operators.frames import literal_frame
+from celltrail.sources import revisions
 from celltrail.sources.feeds import store_feed, stream_folder
 from celltrail.sources.versioned import Draft, VersionedFolder
-from celltrail.streaming import sinks
+from celltrail.streaming import sinks, slices
 from celltrail.streaming.aggregates import start_hourly_counts, start_lag_watch, start_mirror, start_net_report
 from celltrail.streaming.histories import start_cell_changes, start_edit_sessions, start_history, start_unpaired_watch
 from celltrail.streaming.replay import replay
@@ -33,7 +36,7 @@ def deliver(spark, tmp_path):
 
 
 def test_a_net_change_is_revised_and_withdrawn(spark, deliver, folder, monkeypatch):
-    monkeypatch.setattr(sinks, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr(revisions, "BATCHES_PER_COMPACTION", 2)
     steps = [
         (update(2, (1, 10), (1, 20)) + update(2, (2, 1), (2, 2)), [(1, "10 -> 20", 2, 2)]),
         (update(3, (1, 20), (1, 10)), []),
@@ -87,28 +90,30 @@ def test_a_cell_is_reported_once_when_both_images_have_come(deliver, folder):
         assert_same_rows(start_cell_changes(deliver(images), SPEC, folder).wait().read(), expected)
 
 
-def test_late_commits_split_and_join_intervals(deliver, folder):
+@pytest.mark.parametrize("span", [3, 1000])
+def test_late_commits_split_and_join_intervals(deliver, folder, span):
     steps = [
         (insert(1, (1, 3)) + insert(2, (1, 7)) + insert(6, (1, 7)) + delete(8, (1, 7)), [(2, 8, 7)]),
         (insert(4, (1, 5)), [(2, 4, 7), (4, 6, 5), (6, 8, 7)]),
         (insert(4, (1, 7)) + insert(8, (1, 7)), [(2, None, 7)]),
     ]
     for changes, expected in steps:
-        history = start_history(deliver(changes), ["k"], ["a"], folder).wait().read()
+        history = start_history(deliver(changes), ["k"], ["a"], folder, span=span).wait().read()
         assert_same_rows(history.drop("k"), [(1, 2, 3), *expected])
 
 
-def test_a_late_commit_fuses_sessions_exactly_a_gap_away(deliver, folder):
+@pytest.mark.parametrize("span", [20, 1000])
+def test_a_late_commit_fuses_sessions_exactly_a_gap_away(deliver, folder, span):
     def edits(*hours):
         return [row for hour in hours for row in update(hour, (1, 0), (1, 1))]
 
     for hours, expected in [((0, 1, 49, 74), [(0, 1, 2), (49, 49, 1)]), ((1, 25), [(0, 49, 4)])]:
-        sessions = start_edit_sessions(deliver(edits(*hours)), ["k"], timedelta(hours=24), folder).wait().read()
+        sessions = start_edit_sessions(deliver(edits(*hours)), ["k"], timedelta(days=1), folder, span=span).wait().read()
         assert_same_rows(sessions.select("first_version", "last_version", "commits"), [*expected, (74, 74, 1)])
 
 
 def test_a_job_that_keeps_running_takes_files_as_they_land(spark, tmp_path, folder, monkeypatch):
-    monkeypatch.setattr(sinks, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr(slices, "FOLDERS_PER_SLICE", 2)
     landing = str(tmp_path / "landing")
     images = update(1, (1, 10), (1, 20)) + update(2, (1, 20), (1, 30))
     files = [make_feed(spark, SCHEMA, [image]) for image in images]
@@ -127,12 +132,38 @@ def test_a_job_that_keeps_running_takes_files_as_they_land(spark, tmp_path, fold
     assert VersionedFolder(spark, folder).versions() == [0, 1, 2, 3]
 
 
-def test_lines_without_a_commit_time_are_quarantined(spark, folder):
+def test_a_batch_neither_reads_nor_rewrites_the_slices_that_it_does_not_touch(spark, deliver, folder, monkeypatch):
+    monkeypatch.setattr(slices, "FOLDERS_PER_SLICE", 2)
+    start, stored = partial(start_history, keys=["k"], columns=["a"], path=folder), VersionedFolder(spark, folder)
+    start(deliver(*[insert(version, (1, version)) for version in (0, 10, 20)]), span=10).wait()
+
+    def folders_of_first_slice():
+        return [path for name in ("arrived", "result") for path in stored.paths(name) if path.endswith("=0")]
+
+    # While the batches run, the oldest slice's files are unreadable.
+    oldest = folders_of_first_slice()
+    contents = {file: file.read_bytes() for path in oldest for file in Path(path).glob("*.parquet")}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    for version in (25, 15):
+        job = start(deliver(insert(version, (1, version)))).wait()
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+    assert len(contents) == 2 and folders_of_first_slice() == oldest
+    assert len(stored.paths("arrived")) == len(stored.paths("result")) == 3
+    assert_same_rows(job.read().drop("k", "a"), [(0, 10), (10, 15), (15, 20), (20, 25), (25, None)])
+
+
+@pytest.mark.parametrize("files", [1, 3], ids=["copied into stretches", "streamed in place"])
+def test_lines_without_a_commit_time_are_quarantined(spark, tmp_path, folder, files):
     # Made up for the test: two payloads with a readable time, and a damaged one.
-    timed = '{"_commit_timestamp": "2024-01-01T00:00:00.000Z", "id": "whatever"}'
+    timed = '{"_commit_timestamp": "2024-01-01T00:00:00.000Z", "id": "whatever", "meta": {"a": 1, "a": 2}}'
     rows = [(time_of(1), timed), (time_of(2), timed), (time_of(2), timed[:20])]
-    inbox = literal_frame(spark, rows, "received_at timestamp, payload string")
-    job = replay([inbox], lambda lines: start_lag_watch(lines, folder))
+    inbox = str(tmp_path / "inbox")
+    literal_frame(spark, rows, "received_at timestamp, payload string").coalesce(files).write.parquet(inbox)
+    job = replay(spark, [inbox], lambda lines: start_lag_watch(lines, folder))
     assert_same_rows(job.read(), [(time_of(0).date(), 2, 1, 7_200_000)])
     assert_same_rows(job.read_quarantine(), rows[2:])
     assert VersionedFolder(spark, folder).versions() == [0, 1, 2]
+    assert (inbox in Path(folder, "checkpoint/sources/0/0").read_text()) == (files == 3)
