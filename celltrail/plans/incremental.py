@@ -2,10 +2,13 @@
 
 Each keeps its result and the last version it has taken in one ``VersionedFolder``, and publishes
 both together. A run reads only the commits after that version, so one that is stopped can simply be
-started again, and one that is repeated changes nothing. Rows that arrive for a version already taken
-are not seen: stay behind late deliveries with ``up_to``, or use a job from ``celltrail.streaming``.
+started again, and one that is repeated changes nothing.
+
+Rows that arrive for a version already taken are not applied, but every later run warns of them, and
+``late_commits`` lists them. Stay behind late deliveries with ``up_to``, or use ``celltrail.streaming``.
 """
 
+import warnings
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,13 +19,30 @@ from celltrail.feed import VERSION, is_written
 from celltrail.functions.columns import column, quote, quoted
 from celltrail.operators import states
 from celltrail.operators.capture import apply_states
-from celltrail.operators.commits import latest_version
 from celltrail.operators.diff import net_cells
 from celltrail.scratch import materialize
 from celltrail.sources.versioned import Draft, VersionedFolder
 from celltrail.spec import TableSpec
 
 
+class LateRowsWarning(UserWarning):
+    """The feed has gained rows for versions that a job has already taken."""
+
+
+class _Pending(NamedTuple):
+    """Changes not taken yet, their rows per version, and the progress that taking them makes."""
+
+    changes: DataFrame
+    sizes: DataFrame
+    reached: int | None
+    rows_taken: int
+
+    def publish(self, draft: Draft) -> None:
+        """Publish a draft as the result of taking these changes."""
+        draft.append("taken", self.sizes)
+        draft.publish(reached=self.reached, rows_taken=self.rows_taken)
+
+
 class _Follower:
     """The part that all these jobs share: the folder, and how far it has followed the feed."""
 
@@ -33,26 +53,58 @@ class _Follower:
         """The last feed version that the stored result covers."""
         return self.folder.details().get("reached")
 
-    def _pending(self, feed: DataFrame, up_to: int | None) -> tuple[DataFrame, int | None]:
-        """The changes not taken yet, and the version that taking them reaches.
-
-        The end is fixed before the work starts, so commits that land meanwhile wait for the next run.
-        """
-        reached = self.reached()
+    def late_commits(self, feed: DataFrame) -> DataFrame:
+        """Each ``version`` that the job has passed and that has ``late_rows`` more in the feed than it took."""
+        passed = self._followed(feed).where(F.col(VERSION) <= F.lit(self.reached()))
+        rows = passed.select(VERSION, F.lit(1).alias("count"))
+        if self.folder.paths("taken"):
+            rows = rows.union(self.folder.read("taken").select(VERSION, -F.col("count")))
+        late = rows.groupBy(F.col(VERSION).alias("version")).agg(F.sum("count").alias("late_rows"))
+        return late.where(F.col("late_rows") > 0)
+
+    def _followed(self, feed: DataFrame) -> DataFrame:
+        return feed
+
+    def _pending(self, feed: DataFrame, up_to: int | None) -> _Pending:
+        """The end is fixed before the work starts, so commits that land meanwhile wait for the next run."""
+        progress = self.folder.details()
+        reached = progress.get("reached")
         unseen = feed if reached is None else feed.where(F.col(VERSION) > reached)
-        last = latest_version(states.up_to(unseen, up_to))
-        return (unseen.limit(0), reached) if last is None else (states.up_to(unseen, last), last)
+        unseen_sizes = materialize(unseen.groupBy(VERSION).count())
+        # Counting a whole feed reads file footers only, so its history is scanned just when rows are late.
+        rows_behind = feed.count() - _extent(unseen_sizes)[1]
+        rows_taken = progress.get("rows_taken", rows_behind)
+        if rows_behind != rows_taken:
+            self._warn_of_late_rows(feed)
+
+        sizes = states.up_to(unseen_sizes, up_to)
+        last, rows = _extent(sizes)
+        if last is None:
+            return _Pending(unseen.limit(0), sizes, reached, rows_taken)
+        return _Pending(states.up_to(unseen, last), sizes, last, rows_taken + rows)
+
+    def _warn_of_late_rows(self, feed: DataFrame) -> None:
+        rows, first = self.late_commits(feed).agg(F.sum("late_rows"), F.min("version")).first()
+        if rows:
+            message = f"{self.folder.path} lacks {rows} late feed rows, from version {first} on; see late_commits"
+            warnings.warn(message, LateRowsWarning, stacklevel=4)
+
+
+def _extent(sizes: DataFrame) -> tuple[int | None, int]:
+    """The last of some versions, and their rows in all."""
+    last, rows = sizes.agg(F.max(VERSION), F.sum("count")).first()
+    return last, rows or 0
 
 
 class WrittenRun(NamedTuple):
     """A run whose rows are written but not yet part of the report."""
 
     draft: Draft
-    reached: int | None
+    pending: _Pending
 
     def store_progress(self) -> None:
         """Add the rows to the report and move the progress on, in one step."""
-        self.draft.publish(reached=self.reached)
+        self.pending.publish(self.draft)
 
 
 class ScheduledNetReport(_Follower):
@@ -69,12 +121,12 @@ class ScheduledNetReport(_Follower):
 
     def write_rows(self, run_no: int, feed: DataFrame, up_to: int | None = None) -> WrittenRun:
         """The first half of a run, which on its own leaves the report as it was."""
-        changes, reached = self._pending(feed, up_to)
+        pending = self._pending(feed, up_to)
         draft = self.folder.draft(run_no)
-        if reached != self.reached() or not draft.has("report"):
-            cells = net_cells(changes, self.spec.checked_against(feed))
+        if pending.reached != self.reached() or not draft.has("report"):
+            cells = net_cells(pending.changes, self.spec.checked_against(feed))
             draft.append("report", cells.select(F.lit(run_no).alias("run_no"), "*"))
-        return WrittenRun(draft, reached)
+        return WrittenRun(draft, pending)
 
     def read(self) -> DataFrame:
         """The changed cells of all finished runs, each with its ``run_no``."""
@@ -92,17 +144,20 @@ class TableCopy(_Follower):
 
     def catch_up(self, feed: DataFrame, keys: Sequence[str], up_to: int | None = None) -> None:
         """Give every key that has changed since its latest state, and leave all other rows alone."""
-        changes, reached = self._pending(feed, up_to)
-        if reached == self.reached():
+        pending = self._pending(feed, up_to)
+        if pending.reached == self.reached():
             return
-        draft = self.folder.draft(reached)
-        draft.replace("rows", apply_states(self.read(), materialize(states.key_states(changes, keys)), keys))
-        draft.publish(reached=reached)
+        draft = self.folder.draft(pending.reached)
+        draft.replace("rows", apply_states(self.read(), materialize(states.key_states(pending.changes, keys)), keys))
+        pending.publish(draft)
 
     def read(self) -> DataFrame:
         """The copy's rows."""
         return self.folder.read("rows")
 
+    def _followed(self, feed: DataFrame) -> DataFrame:
+        return feed.where(F.col(VERSION) > self.folder.versions()[0])
+
 
 class RunningSummary(_Follower):
     """A table's ``row_count`` and ``<amount>_total`` per group, kept current from its feed alone."""
@@ -118,15 +173,15 @@ class RunningSummary(_Follower):
 
         Repeated feed rows count once. A group whose figures are both zero is dropped.
         """
-        changes, reached = self._pending(feed, up_to)
+        pending = self._pending(feed, up_to)
         draft = self.folder.draft()
-        summary = self._net_effect(changes)
+        summary = self._net_effect(pending.changes)
         if draft.has("summary"):
-            if reached == self.reached():
+            if pending.reached == self.reached():
                 return
             summary = self._add(draft.read("summary"), summary)
         draft.replace("summary", summary.where((F.col("row_count") != 0) | (column(self.total) != 0)))
-        draft.publish(reached=reached)
+        pending.publish(draft)
 
     def read(self) -> DataFrame:
         """The stored summary."""
