@@ -1,4 +1,4 @@
-"""The command line: write change reports, or run a ready-made query."""
+"""The command line: list a feed's history, write change reports, or run a ready-made query."""
 
 import argparse
 import sys
@@ -7,88 +7,134 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from celltrail.plans.reports import Report, report_changes, report_snapshots, report_table
+from celltrail.operators.commits import feed_history
+from celltrail.plans.reports import (
+    Report,
+    Snapshots,
+    report_each_table,
+    report_snapshots,
+    report_stored_version,
+    report_table,
+)
 from celltrail.queries import all_queries
 from celltrail.session import start_session
-from celltrail.sources.feeds import read_changes_by_path
-from celltrail.sources.files import write_folder
-from celltrail.spec import load_spec
+from celltrail.sources.catalog import feed_name
+from celltrail.sources.feeds import Source
+from celltrail.sources.files import child, write_folder
 
 PREVIEW_ROWS = 20
 PREVIEW_WIDTH = 60
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status. A mistake in the input gives one line, not a trace."""
     options = _parser().parse_args(arguments)
+    if options.run is None:
+        _list_queries()
+        return 0
     try:
-        options.run(options)
+        options.run(spark or start_session(), options)
     except (ValueError, AnalysisException) as error:
-        print(f"celltrail: {str(error).splitlines()[0]}", file=sys.stderr)
+        print(f"celltrail: {_explained(error, getattr(options, 'table', None))}", file=sys.stderr)
         return 1
     return 0
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("celltrail", description="Column-level change reports for versioned tables.")
+    parser.add_argument("--quiet", action="store_true", help="print no preview of the results")
     commands = parser.add_subparsers(required=True, metavar="command")
 
+    table = argparse.ArgumentParser(add_help=False)
+    table.add_argument("table", help="the table's name, as in the column spec")
     report = argparse.ArgumentParser(add_help=False)
-    report.add_argument("table", help="the table's name, as in the column spec")
     report.add_argument("--spec", required=True, help="the column spec: a catalog table, or a Parquet path with a /")
     report.add_argument("--output", required=True, help="a new folder for the three layouts")
-
-    changes = commands.add_parser("changes", parents=[report], help="report on a range of a change feed")
-    changes.add_argument("--feed", help="the feed's Parquet path (default: catalog table <table>_changes)")
+    reader = argparse.ArgumentParser(add_help=False)
+    reader.add_argument("--format", default="parquet", help="the format of feeds that are given by path")
+    reader.add_argument("--schema", help="their columns, like 'id long, name string', if the format needs them")
+    _add_repeated(reader, "--option", ("NAME", "VALUE"), "an option for the reader of feeds")
+
+    history = commands.add_parser("history", parents=[table, reader], help="list the versions of a change feed")
+    history.add_argument("--feed", help="the feed's catalog name, or its path with a / (default: <table>_changes)")
+    history.add_argument("--output", help="a new folder for the whole list")
+    history.set_defaults(run=_list_history)
+
+    changes = commands.add_parser("changes", parents=[table, report, reader], help="report on a range of a change feed")
+    changes.add_argument("--feed", help="the feed's catalog name, or its path with a / (default: <table>_changes)")
     changes.add_argument("--start", required=True, type=_bound, help="a version, or a time like '2024-05-05 00:00:00'")
     changes.add_argument("--end", type=_bound, help="of the same kind as the start (default: the latest commit)")
     changes.add_argument("--net", action="store_true", help="compare only each key's oldest and newest records")
     changes.set_defaults(run=_report_changes)
 
-    snapshots = commands.add_parser("snapshots", parents=[report], help="report on two stored versions of a table")
+    snapshots = commands.add_parser("snapshots", parents=[table, report], help="report on two snapshots of a table")
     snapshots.add_argument("old", help="the earlier snapshot's Parquet path")
     snapshots.add_argument("new", help="the later snapshot's Parquet path")
     snapshots.set_defaults(run=_report_snapshots)
 
+    since = commands.add_parser("since", parents=[table, report], help="compare a stored table's latest with a version")
+    since.add_argument("path", help="where the table is stored")
+    since.add_argument("version", type=int, help="the earlier version")
+    since.set_defaults(run=_report_stored_version)
+
+    every = commands.add_parser("all", parents=[report, reader], help="report the net changes of all tables in the spec")
+    _add_repeated(every, "--feed", ("TABLE", "FEED", "START"), "a table's feed, and the version or time to start at")
+    _add_repeated(every, "--snapshots", ("TABLE", "OLD", "NEW"), "the snapshots of a table that has no feed")
+    every.set_defaults(run=_report_all)
+
     query = commands.add_parser("query", help="run a ready-made query on the school's tables")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the command 'list'")
     query.add_argument("--data", required=True, help="the folder that holds the tables")
     query.add_argument("--output", help="a new folder for the whole result")
     query.set_defaults(run=_run_query)
 
-    commands.add_parser("list", help="list the ready-made queries").set_defaults(run=_list_queries)
+    commands.add_parser("list", help="list the ready-made queries").set_defaults(run=None)
     return parser
 
 
-def _report_changes(options: argparse.Namespace) -> None:
-    spark = start_session()
-    column_spec, bounds = _open(spark, options.spec), (options.start, options.end)
-    if options.feed:
-        changes = read_changes_by_path(spark, options.feed, *bounds)
-        report = report_changes(changes, load_spec(column_spec, options.table), options.output, options.net)
-    else:
-        report = report_table(
-            spark, options.table, *bounds, column_spec=column_spec, output=options.output, net=options.net
-        )
-    _summarize(report, options.output)
+def _add_repeated(parser: argparse.ArgumentParser, flag: str, values: tuple[str, ...], meaning: str) -> None:
+    parser.add_argument(flag, action="append", default=[], nargs=len(values), metavar=values, help=f"{meaning}; repeatable")
 
 
-def _report_snapshots(options: argparse.Namespace) -> None:
-    spark = start_session()
-    report = report_snapshots(
-        spark, options.table, options.old, options.new, column_spec=_open(spark, options.spec), output=options.output
-    )
-    _summarize(report, options.output)
+def _list_history(spark: SparkSession, options: argparse.Namespace) -> None:
+    feed = _feed(options.feed or feed_name(options.table), options).read_feed(spark)
+    _deliver(feed_history(feed).orderBy("version", ascending=False), options)
 
 
-def _run_query(options: argparse.Namespace) -> None:
-    result = all_queries()[options.name](start_session(), options.data)
-    if options.output:
-        result = write_folder(result, options.output)
-    result.show(PREVIEW_ROWS, PREVIEW_WIDTH)
+def _report_changes(spark: SparkSession, options: argparse.Namespace) -> None:
+    feed, bounds = _feed(options.feed or feed_name(options.table), options), (options.start, options.end)
+    report = report_table(spark, options.table, *bounds, net=options.net, feed=feed, **_destination(spark, options))
+    _summarize(report, options.output, options)
+
 
+def _report_snapshots(spark: SparkSession, options: argparse.Namespace) -> None:
+    report = report_snapshots(spark, options.table, options.old, options.new, **_destination(spark, options))
+    _summarize(report, options.output, options)
+
+
+def _report_stored_version(spark: SparkSession, options: argparse.Namespace) -> None:
+    compared = report_stored_version(spark, options.table, options.path, options.version, **_destination(spark, options))
+    _summarize(compared.report, options.output, options)
+
+
+def _report_all(spark: SparkSession, options: argparse.Namespace) -> None:
+    inputs = {}
+    try:
+        for table, feed, start in options.feed:
+            inputs[table] = _feed(feed, options).read_changes(spark, _bound(start))
+        for table, *snapshots in options.snapshots:
+            inputs[table] = Snapshots(*(Source(snapshot).read(spark) for snapshot in snapshots))
+    except (ValueError, AnalysisException) as error:
+        raise ValueError(_explained(error, table)) from error
+    for table, report in report_each_table(inputs=inputs, **_destination(spark, options)).items():
+        _summarize(report, child(options.output, table), options)
 
-def _list_queries(options: argparse.Namespace) -> None:
+
+def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
+    _deliver(all_queries()[options.name](spark, options.data), options)
+
+
+def _list_queries() -> None:
     for name, query in all_queries().items():
         print(f"{name:30}{query.__doc__.splitlines()[0]}")
 
@@ -97,10 +143,27 @@ def _bound(text: str) -> int | str:
     return int(text) if text.isdecimal() else text
 
 
-def _open(spark: SparkSession, name_or_path: str) -> DataFrame:
-    return spark.read.parquet(name_or_path) if "/" in name_or_path else spark.table(name_or_path)
+def _feed(name_or_path: str, options: argparse.Namespace) -> Source:
+    return Source(name_or_path, options.format, dict(options.option), options.schema)
+
+
+def _destination(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame | str]:
+    return {"column_spec": Source(options.spec).read(spark), "output": options.output}
+
+
+def _explained(error: Exception, table: str | None) -> str:
+    problem = str(error).splitlines()[0]
+    return problem if table is None or repr(table) in problem else f"table {table!r}: {problem}"
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result = write_folder(result, options.output)
+    if not options.quiet:
+        result.show(PREVIEW_ROWS, PREVIEW_WIDTH)
 
 
-def _summarize(report: Report, output: str) -> None:
-    report.wide.show(PREVIEW_ROWS, PREVIEW_WIDTH)
-    print(f"{report.changed_only.count()} changed cells in {report.wide.count()} rows, written to {output}")
+def _summarize(report: Report, output: str, options: argparse.Namespace) -> None:
+    if not options.quiet:
+        report.wide.show(PREVIEW_ROWS, PREVIEW_WIDTH)
+        print(f"{report.changed_only.count()} changed cells in {report.wide.count()} rows, written to {output}")

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celltrail.feed import CHANGE_TYPE, COMMIT_TIME, VERSION, change_counts
+from celltrail.feed import CHANGE_TYPE, CHANGE_TYPES, COMMIT_TIME, VERSION, change_counts
 from celltrail.operators.frames import stack
 
 
@@ -45,6 +45,12 @@ def commit_history(feeds: Mapping[str, DataFrame], commit_log: DataFrame) -> Dat
     )
 
 
+def feed_history(feed: DataFrame) -> DataFrame:
+    """One row per ``version`` of a feed, with its ``commit_time`` and its rows of each change type."""
+    counts = [F.count_if(F.col(CHANGE_TYPE) == change_type).alias(change_type) for change_type in CHANGE_TYPES]
+    return feed.groupBy(F.col(VERSION).alias("version")).agg(F.min(COMMIT_TIME).alias("commit_time"), *counts)
+
+
 def feed_extent(feed: DataFrame) -> DataFrame:
     """One row: the feed's first and latest version and its latest commit time, null if it is empty."""
     return feed.agg(

@@ -16,8 +16,9 @@ from celltrail.operators.net import endpoints, pair_endpoints
 from celltrail.operators.requests import report_requests, resolve_requests
 from celltrail.parallel import side_by_side
 from celltrail.scratch import materialize
+from celltrail.sources.captured import open_stored_table
 from celltrail.sources.catalog import feed_name, name_parts, publish_changes
-from celltrail.sources.feeds import read_changes
+from celltrail.sources.feeds import Source
 from celltrail.sources.files import child, write_folder
 from celltrail.sources.ranges import Bound
 from celltrail.spec import SpecError, TableSpec, load_spec, load_specs
@@ -38,6 +39,14 @@ class Snapshots(NamedTuple):
     new: DataFrame
 
 
+class VersionReport(NamedTuple):
+    """A report on a stored table, and the two versions that it compares."""
+
+    report: Report
+    old_version: int
+    new_version: int
+
+
 class ServedRequests(NamedTuple):
     """The stored ``reports`` of the good requests, and the ``rejected`` ones with their ``reason``."""
 
@@ -77,9 +86,10 @@ def report_table(
     column_spec: DataFrame,
     output: str,
     net: bool = False,
+    feed: Source | None = None,
 ) -> Report:
-    """``report_changes`` for a range of a catalog table, whose feed is ``<table>_changes``."""
-    changes = read_changes(spark, feed_name(table), start, end)
+    """``report_changes`` for a range of a table's ``feed``, by default the catalog's ``<table>_changes``."""
+    changes = (feed or Source(feed_name(table))).read_changes(spark, start, end)
     return report_changes(changes, load_spec(column_spec, name_parts(table)[-1]), output, net)
 
 
@@ -99,27 +109,46 @@ def report_snapshots(
     return write_layouts(diff_snapshots(old, new, spec), spec, output)
 
 
+def report_stored_version(
+    spark: SparkSession, table: str, path: str, version: int, *, column_spec: DataFrame, output: str
+) -> VersionReport:
+    """Report on an earlier ``version`` of the table stored at ``path`` against its latest. No feed is read."""
+    stored = open_stored_table(spark, path)
+    versions = stored.folder.versions()
+    if version not in versions:
+        raise ValueError(f"table {table!r} has no version {version}; its first is {versions[0]}, its last {versions[-1]}")
+    old, new = stored.rows(version), stored.rows(versions[-1])
+    spec = load_spec(column_spec, table).checked_against(old, new)
+    return VersionReport(write_layouts(diff_snapshots(old, new, spec), spec, output), version, versions[-1])
+
+
+def report_each_table(
+    column_spec: DataFrame, inputs: Mapping[str, DataFrame | Snapshots], output: str
+) -> dict[str, Report]:
+    """Like ``report_all_tables``, but every table gets all three layouts in a folder of its own name."""
+    sources = _with_checked_specs(column_spec, inputs)
+
+    def report(table: str) -> tuple[str, Report]:
+        spec, source = sources[table]
+        return table, write_layouts(_net_wide(source, spec), spec, child(output, table))
+
+    return dict(side_by_side(column_spec.sparkSession, report, sources))
+
+
 def report_all_tables(column_spec: DataFrame, inputs: Mapping[str, DataFrame | Snapshots], output: str) -> DataFrame:
     """Write ``wide/<table>`` for every table in the spec, and their changed cells as one ``changed_only`` list.
 
     ``inputs`` gives each table's two snapshots or selected changes; of changes, each key's oldest and
     newest records are compared. Every spec is checked before anything is written.
     """
-    inputs = {table.lower(): source for table, source in inputs.items()}
-    specs = [_checked(spec, inputs) for spec in load_specs(column_spec).values()]
-    if not specs:
-        raise ValueError("the column spec lists no table")
+    sources = _with_checked_specs(column_spec, inputs)
 
-    def report(spec: TableSpec) -> tuple[str, DataFrame]:
-        source = inputs[spec.table]
-        if isinstance(source, Snapshots):
-            wide = diff_snapshots(source.old, source.new, spec)
-        else:
-            wide = to_wide(pair_endpoints(source, spec.keys, spec.tracked), spec)
-        stored = write_folder(with_run_time(wide, spec), child(output, "wide", spec.table))
-        return spec.table, changed_only(to_long(stored, spec)).select(row_key(stored, spec.keys), "variable", "value")
+    def report(table: str) -> tuple[str, DataFrame]:
+        spec, source = sources[table]
+        stored = write_folder(with_run_time(_net_wide(source, spec), spec), child(output, "wide", table))
+        return table, changed_only(to_long(stored, spec)).select(row_key(stored, spec.keys), "variable", "value")
 
-    cells = dict(side_by_side(column_spec.sparkSession, report, specs))
+    cells = dict(side_by_side(column_spec.sparkSession, report, sources))
     return write_folder(stack(cells), child(output, "changed_only"))
 
 
@@ -141,8 +170,20 @@ def serve_requests(
     )
 
 
-def _checked(spec: TableSpec, inputs: Mapping[str, DataFrame | Snapshots]) -> TableSpec:
-    if spec.table not in inputs:
-        raise SpecError(spec.table, "there is no feed or snapshot of that table")
-    source = inputs[spec.table]
-    return spec.checked_against(*source) if isinstance(source, Snapshots) else spec.checked_against(source)
+def _with_checked_specs(
+    column_spec: DataFrame, inputs: Mapping[str, DataFrame | Snapshots]
+) -> dict[str, tuple[TableSpec, DataFrame | Snapshots]]:
+    inputs, checked = {table.lower(): source for table, source in inputs.items()}, {}
+    for table, spec in load_specs(column_spec).items():
+        if (source := inputs.get(table)) is None:
+            raise SpecError(table, "there is no feed or snapshot of that table")
+        checked[table] = spec.checked_against(*(source if isinstance(source, Snapshots) else [source])), source
+    if not checked:
+        raise ValueError("the column spec lists no table")
+    return checked
+
+
+def _net_wide(source: DataFrame | Snapshots, spec: TableSpec) -> DataFrame:
+    if isinstance(source, Snapshots):
+        return diff_snapshots(source.old, source.new, spec)
+    return to_wide(pair_endpoints(source, spec.keys, spec.tracked), spec)

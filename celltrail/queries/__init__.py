@@ -27,6 +27,7 @@ TOPICS = (
     "streams",
     "lineage",
     "models",
+    "commands",
 )
 
 

@@ -14,6 +14,7 @@ from celltrail.plans.ingest import Inbox
 from celltrail.queries.school import (
     AFTER_FIRST_LOAD,
     COPY_VERSION,
+    INBOX_SCHEMA,
     STUDENTS,
     catalog_students,
     enrollment_feed,
@@ -27,11 +28,6 @@ from celltrail.sources.catalog import feed_name, publish_changes
 from celltrail.sources.feeds import read_changes, read_changes_by_path, store_feed
 from celltrail.sources.ranges import select_changes
 
-INBOX_SCHEMA = (
-    "id long, name string, grade double, year int, age int, "
-    "_change_type string, _commit_version long, _commit_timestamp timestamp_ltz"
-)
-
 
 def feed_version_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes between two versions of a feed found by its catalog name, published as a view."""

@@ -1,6 +1,7 @@
 """Change reports from feeds: which columns of which rows changed, and from what to what."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from celltrail.operators import diff
 from celltrail.operators.layouts import changed_cells, in_reading_order, to_long, to_wide
@@ -10,12 +11,14 @@ from celltrail.operators.requests import resolve_requests
 from celltrail.operators.sizing import count_changed_pairs
 from celltrail.operators.states import pair_versions
 from celltrail.plans.archive import write_monthly_reports
+from celltrail.plans.corrections import DailyReports
 from celltrail.plans.incremental import ScheduledNetReport
 from celltrail.plans.reports import Snapshots, report_all_tables, report_table, serve_requests
 from celltrail.queries.school import (
     AFTER_FIRST_LOAD,
     ENROLLMENTS,
     FIRST_LOAD,
+    INBOX_SCHEMA,
     STUDENTS,
     catalog_students,
     enrollment_feed,
@@ -25,6 +28,7 @@ from celltrail.queries.school import (
     student_feed,
 )
 from celltrail.scratch import scratch_folder
+from celltrail.sources.feeds import Source
 from celltrail.sources.ranges import select_changes
 from celltrail.spec import TableSpec, load_spec
 
@@ -55,6 +59,22 @@ def range_net_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ).changed_only
 
 
+def reader_options_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the feed of enrollments as text with day-first dates, and report on it through reader options."""
+    feed, path = enrollment_feed(spark, data_dir), scratch_folder(spark, "export")
+    options = {"dateFormat": "dd.MM.yyyy", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+    feed.write.options(**options).json(path)
+    return report_table(
+        spark,
+        "enrollments",
+        AFTER_FIRST_LOAD,
+        feed=Source(path, "json", options | {"mode": "FAILFAST"}, feed.schema),
+        column_spec=read_table(spark, data_dir, "column_spec"),
+        output=scratch_folder(spark, "export-report"),
+        net=True,
+    ).wide
+
+
 def all_tables_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report on every table of the column spec since its first load, and stack the changed cells."""
     inputs = {table: select_changes(feed, AFTER_FIRST_LOAD) for table, feed in logged_feeds(spark, data_dir).items()}
@@ -101,6 +121,16 @@ def monthly_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_monthly_reports(student_feed(spark, data_dir), STUDENTS, scratch_folder(spark, "monthly-reports"))
 
 
+def late_arrival_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issue daily reports of the delivered feed, correct them for late lines, and show each cell both ways."""
+    reported = StructType([field for field in StructType.fromDDL(INBOX_SCHEMA) if field.name not in STUDENTS.ignored])
+    reports = DailyReports(spark, scratch_folder(spark, "daily-reports"), STUDENTS, reported)
+    reports.receive(read_table(spark, data_dir, "feed_inbox"))
+    reports.issue()
+    reports.correct()
+    return reports.comparison()
+
+
 def diff_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recent changes to students in the long layout, unchanged cells included."""
     wide = diff.diff_feed(select_changes(student_feed(spark, data_dir), RECENT_VERSION), STUDENTS)

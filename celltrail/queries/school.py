@@ -2,6 +2,8 @@
 
 ``student_feed``, ``enrollment_feed``, ``gradebook_feed``
     Change feeds of three versioned tables.
+``student_feed_2025``
+    The feed of students in the month after, with a mass update every night.
 ``commit_log``
     Who made each commit of students and enrollments, and which were found faulty.
 ``profiles_old``, ``profiles_new``
@@ -37,6 +39,10 @@ ENROLLMENTS = TableSpec(
 )
 PROFILE_KEYS = ("profile_id",)
 PROFILE_ACCOUNT = ("email", "credits", "balance", "active")
+INBOX_SCHEMA = (
+    "id long, name string, grade double, year int, age int, "
+    "_change_type string, _commit_version long, _commit_timestamp timestamp_ltz"
+)
 
 # Version 0 creates a table and version 1 loads it.
 FIRST_LOAD = 1

@@ -5,13 +5,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celltrail.feed import Commit
+from celltrail.feed import CHANGE_TYPE, FEED_COLUMNS, VERSION, Commit, table_columns
 from celltrail.operators.frames import union_all
 from celltrail.plans.incremental import RunningSummary, TableCopy
-from celltrail.plans.reports import report_table
+from celltrail.plans.reports import report_stored_version, report_table
+from celltrail.plans.views import JoinedView, ViewDefinition
 from celltrail.queries.school import (
     AFTER_FIRST_LOAD,
     COPY_VERSION,
+    ENROLLMENTS,
+    FIRST_LOAD,
     STUDENTS,
     enrollment_feed,
     new_database,
@@ -47,6 +50,17 @@ def external_table_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stored_version_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a table at a location, and report from its path alone what has changed since its first load."""
+    output = scratch_folder(spark, "stored-versions")
+    path, column_spec = child(output, "students"), read_table(spark, data_dir, "column_spec")
+    table = ExternalTable(spark, f"{new_database(spark)}.students", path)
+    _set_up(table, read_table(spark, data_dir, "student_copy"), output)
+    report, old, new = report_stored_version(spark, "students", path, FIRST_LOAD, column_spec=column_spec, output=output)
+    versions = {"old_version": F.lit(old).cast("long"), "new_version": F.lit(new).cast("long")}
+    return report.changed_only.withColumns(versions)
+
+
 def capture_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the waiting rows to the copy of students, and return the feed rows that record it."""
     table = _stored_copy(spark, data_dir)
@@ -83,6 +97,17 @@ def summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.read()
 
 
+def joined_view_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep enrollments joined with their students' grade and year, and return what each of three refreshes changed."""
+    definition = ViewDefinition(ENROLLMENTS.keys, ["status", "fee"], ["student_id"], STUDENTS.keys, ["grade", "year"])
+    enrollments = enrollment_feed(spark, data_dir).select(*ENROLLMENTS.keys, *definition.child_columns, *FEED_COLUMNS)
+    view, students = JoinedView(spark, scratch_folder(spark, "joined-view"), definition), student_feed(spark, data_dir)
+    for refresh_no, up_to in enumerate(["2024-05-05 00:00:00", "2024-09-07 00:00:00", None], 1):
+        view.refresh(Commit(refresh_no, datetime.now(UTC)), enrollments, students, up_to)
+    changes = view.changes()
+    return changes.select(F.col(VERSION).cast("int").alias("refresh_no"), *table_columns(changes), CHANGE_TYPE)
+
+
 def _stored_copy(spark: SparkSession, data_dir: str) -> FolderTable:
     table = FolderTable(spark, scratch_folder(spark, "student-copy"))
     return table.create(read_table(spark, data_dir, "student_copy"), COPY_COMMIT)

@@ -1,5 +1,8 @@
 """Read a range of changes by catalog name or by path, and keep a feed in a folder."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,6 +14,36 @@ from celltrail.sources.ranges import Bound, ChangeRange
 COMMIT_MONTH = "_commit_month"
 
 
+@dataclass(frozen=True)
+class Source:
+    """Where rows are kept and how to read them: a path, which has a ``/``, or else any catalog name.
+
+    ``options`` go to Spark's reader unchanged, such as those with which a table format serves its change
+    feed. ``format`` and ``schema`` apply to a path; text formats need the schema.
+    """
+
+    name_or_path: str
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+    schema: StructType | str | None = None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows."""
+        reader = spark.read.options(**self.options)
+        if "/" in self.name_or_path:
+            return reader.load(self.name_or_path, self.format, self.schema)
+        return reader.table(self.name_or_path)
+
+    def read_feed(self, spark: SparkSession) -> DataFrame:
+        """All rows, which must be those of a change feed."""
+        return _as_feed(self.read(spark), self.name_or_path)
+
+    def read_changes(self, spark: SparkSession, start: Bound | None, end: Bound | None = None) -> DataFrame:
+        """A range of the change feed."""
+        selection = ChangeRange(start, end)
+        return _select(self.read(spark), selection, self.name_or_path)
+
+
 def read_changes(spark: SparkSession, name: str, start: Bound | None, end: Bound | None = None) -> DataFrame:
     """A range of the feed table or view of that name, which may be qualified and backtick-quoted."""
     selection = ChangeRange(start, end)
@@ -52,11 +85,15 @@ def store_feed(feed: DataFrame, path: str) -> None:
 
 
 def _select(stored: DataFrame, selection: ChangeRange, origin: str) -> DataFrame:
-    if missing := [name for name in FEED_COLUMNS if name not in stored.columns]:
-        raise ValueError(f"{origin} is not a change feed: it lacks {missing}")
     if selection.by_time and COMMIT_MONTH in stored.columns:
         stored = stored.where(F.col(COMMIT_MONTH) >= selection.start.date().replace(day=1))
         if selection.end is not None:
             stored = stored.where(F.col(COMMIT_MONTH) <= selection.end.date())
+    return _as_feed(stored, origin).where(selection.condition())
+
+
+def _as_feed(stored: DataFrame, origin: str) -> DataFrame:
+    if missing := [name for name in FEED_COLUMNS if name not in stored.columns]:
+        raise ValueError(f"{origin} is not a change feed: it lacks {missing}")
     # A version that was used as a partition column is read back as a 32-bit integer.
-    return stored.where(selection.condition()).drop(COMMIT_MONTH).withColumn(VERSION, F.col(VERSION).cast("long"))
+    return stored.drop(COMMIT_MONTH).withColumn(VERSION, F.col(VERSION).cast("long"))

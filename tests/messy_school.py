@@ -20,7 +20,7 @@ FIXED_TABLES = ("column_spec", "spec_drafts", "report_requests")
 TABLES = (
     *FIXED_TABLES,
     *("student_feed", "enrollment_feed", "gradebook_feed", "commit_log", "student_copy", "student_intake"),
-    *("feed_inbox", "profiles_old", "profiles_new", "events"),
+    *("feed_inbox", "profiles_old", "profiles_new", "events", "student_feed_2025"),
 )
 
 STUDENT = {
@@ -81,6 +81,7 @@ def write_messy_school(like: Path, target: Path, seed: int) -> None:
     edit = {**STUDENT, "is_deleted": [None, False, False, True], "edited_at": ENROLLMENT["synced_at"]}
     tables = {
         "student_feed": students,
+        "student_feed_2025": [row | {VERSION: 1, COMMIT_TIME: START} for row in students[:90]],
         "enrollment_feed": enrollments,
         "gradebook_feed": _feed(rng, GRADEBOOK, ["student_id"]),
         "commit_log": [*_log(rng, "students", students), *_log(rng, "enrollments", enrollments)],

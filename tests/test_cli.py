@@ -1,10 +1,16 @@
 """The command line, from arguments to stored reports."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from celltrail import Commit
 from celltrail.cli import main
+from celltrail.operators.frames import literal_frame
 from celltrail.queries import all_queries, equivalent_sql, reports, snapshots
-from tests.helpers import assert_same_rows, open_tables
+from celltrail.sources.captured import FolderTable
+from tests.helpers import FEED_SCHEMA, assert_same_rows, delete, make_feed, open_tables, time_of, update
+
+STUDENT = "id long, name string, grade double, year int, age int"
 
 
 @pytest.fixture
@@ -34,9 +40,33 @@ def test_a_report_from_two_snapshots(spark, data_dir, folder, report_options):
     assert_same_rows(wide, expected_rows(data_dir, snapshots.snapshot_change_report))
 
 
+def test_the_history_of_a_feed_that_needs_reader_options(spark, tmp_path, folder):
+    feed, path = make_feed(spark, "k int", update(4, (1,), (1,)) * 2, delete(7, (1,))), str(tmp_path / "export")
+    feed.write.csv(path, sep=";", header=True)
+    reader = ["--format", "csv", "--schema", f"k int, {FEED_SCHEMA}", "--option", "sep", ";", "--option", "header", "true"]
+    assert main(["history", "things", "--feed", path, *reader, "--output", folder], spark) == 0
+    assert_same_rows(spark.read.parquet(folder), [(4, time_of(4), 0, 0, 2, 2), (7, time_of(7), 0, 1, 0, 0)])
+
+
+def test_a_stored_table_is_compared_with_a_version_that_it_has(spark, tmp_path, folder, report_options, capsys):
+    path = str(tmp_path / "students")
+    table = FolderTable(spark, path).create(literal_frame(spark, [(1, "", 1.0, 1, 1)], STUDENT), Commit(3, time_of(3)))
+    table.update(F.lit(True), {"age": F.lit(2)}, Commit(5, time_of(5)))
+    assert main(["since", "students", path, "4", *report_options], spark) == 1
+    assert "table 'students' has no version 4" in capsys.readouterr().err
+    assert main(["since", "students", path, "3", *report_options], spark) == 0
+    assert_same_rows(spark.read.parquet(f"{folder}/changed_only"), [(1, "age", "1 -> 2")])
+
+
+@pytest.mark.parametrize(("feed", "table"), [("student_feed", "enrollments"), ("student_copy", "students")])
+def test_a_report_on_all_tables_names_the_one_that_fails(spark, data_dir, report_options, capsys, feed, table):
+    assert main(["all", "--feed", "students", f"{data_dir}/{feed}.parquet", "2", *report_options], spark) == 1
+    assert f"table {table!r}" in capsys.readouterr().err
+
+
 def test_a_mistake_gives_one_line_and_a_failing_status(report_options, capsys):
     assert main(["changes", "students", "--start", "9", "--end", "1", *report_options]) == 1
-    assert capsys.readouterr().err == "celltrail: the start 9 lies after the end 1\n"
+    assert capsys.readouterr().err == "celltrail: table 'students': the start 9 lies after the end 1\n"
 
 
 def test_queries_are_listed_and_run(spark, data_dir, folder, capsys):

@@ -8,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
-from celltrail import Commit, SpecError, TableSpec, report_changes, snapshot
+from celltrail import Commit, Source, SpecError, TableSpec, report_changes, report_table, snapshot
 from celltrail.operators.frames import literal_frame
 from celltrail.plans.archive import write_audit_log, write_compacted_feed, write_monthly_reports
-from celltrail.plans.incremental import RunningSummary, ScheduledNetReport, TableCopy
+from celltrail.plans.corrections import DailyReports
+from celltrail.plans.incremental import LateRowsWarning, RunningSummary, ScheduledNetReport, TableCopy
 from celltrail.plans.ingest import Inbox
 from celltrail.plans.reports import report_all_tables, serve_requests
+from celltrail.plans.views import JoinedView, ViewDefinition
 from celltrail.sources.versioned import Draft
 from celltrail.spec import SPEC_SCHEMA
 from tests.helpers import FEED_SCHEMA, assert_same_rows, delete, insert, make_feed, time_of, update
@@ -61,6 +63,14 @@ def test_three_layouts_are_written_and_the_long_ones_in_order(spark, feed, folde
     assert spark.table("V_CHANGE_things").count() == 4
 
 
+def test_a_net_report_between_two_times_from_a_feed_of_any_name(spark, feed, folder):
+    feed.createOrReplaceTempView("journal")
+    times, column_spec = ("2024-01-01 02:00:00", time_of(FEBRUARY)), literal_frame(spark, SPEC_ROWS, SPEC_SCHEMA)
+    source = Source("journal", options={"unknown": "passed on"})
+    report = report_table(spark, "things", *times, column_spec=column_spec, output=folder, net=True, feed=source)
+    assert_same_rows(report.changed_only, [(1, "a", "10 -> 12"), (2, "a", "20 -> 21")])
+
+
 def test_no_table_is_reported_if_any_spec_is_invalid(spark, feed, folder):
     rows = [*SPEC_ROWS, ("zoo", "k", 1, True, False), ("zoo", "gone", 2, False, False)]
     with pytest.raises(SpecError, match="zoo"):
@@ -122,6 +132,56 @@ def test_repeating_a_refresh_changes_nothing(spark, feed, folder):
         assert_same_rows(summary.read(), expected)
 
 
+def test_rows_that_arrive_for_versions_already_taken_are_reported(spark, feed, tmp_path):
+    copy, summary = TableCopy(spark, str(tmp_path / "copy")), RunningSummary(spark, str(tmp_path / "sum"), ["b"], "a")
+    report, run_numbers = ScheduledNetReport(spark, str(tmp_path / "report"), SPEC), iter([1, 2])
+    copy.seed(literal_frame(spark, [], SCHEMA), 1)
+    runs = {
+        copy: lambda rows: copy.catch_up(rows, ["k"]),
+        summary: summary.refresh,
+        report: lambda rows: report.run(next(run_numbers), rows),
+    }
+    grown = feed.unionByName(make_feed(spark, SCHEMA, insert(2, (3, 0, 0)), update(5, (3, 0, 0), (3, 1, 0))))
+    for job, run in runs.items():
+        run(feed)
+        with pytest.warns(LateRowsWarning, match="3 late feed rows, from version 2"):
+            run(grown)
+        assert_same_rows(job.late_commits(grown), [(2, 1), (5, 2)])
+
+
+def test_daily_reports_are_corrected_once_and_stay_readable_as_issued(spark, folder):
+    # Made up for the test: a change that a late line undoes, and a change that comes late altogether.
+    def lines(received, first_id, images):
+        for line_id, (k, a, change_type, version, time) in enumerate(images, first_id):
+            payload = {"k": k, "a": a, "_change_type": change_type, "_commit_version": version}
+            yield line_id, time_of(received), json.dumps(payload | {"_commit_timestamp": f"{time:%FT%T}.000Z"})
+
+    in_time = list(lines(23, 0, update(1, (1, 10), (1, 11)) + insert(1, (None, 0))))
+    late = list(lines(24, 10, update(2, (1, 11), (1, 10)) + update(3, (2, 5), (2, 6))))
+    reports = DailyReports(spark, folder, TableSpec("things", ["k"], ["a"]), StructType.fromDDL(f"k int, a int, {FEED_SCHEMA}"))
+    for delivery in (in_time, in_time + late):
+        reports.receive(literal_frame(spark, delivery, "line_id long, received_at timestamp, payload string"))
+        reports.issue()
+    reports.correct()
+    versions = reports.folder.versions()
+    reports.correct()
+
+    assert reports.folder.versions() == versions
+    assert_same_rows(reports.comparison().drop("day", "variable"), [(1, "10 -> 11", ""), (2, "", "5 -> 6")])
+    assert_same_rows(reports.late_lines().select("line_id"), zip(range(10, 14)))
+    assert_same_rows(reports.set_aside().select("line_id", "reason"), [(2, "null_key")])
+
+
+def test_a_joined_view_follows_both_feeds_and_a_repeated_refresh_changes_nothing(spark, feed, folder):
+    parts = make_feed(spark, "owner int, part int, v int", insert(7, (1, 1, 0)), insert(7, (2, 1, 0)), insert(8, (3, 1, 0)))
+    view = JoinedView(spark, folder, ViewDefinition(["owner", "part"], ["v"], ["owner"], ["k"], ["a"]))
+    for number, up_to in [(1, time_of(8)), (1, None), (2, None)]:
+        view.refresh(Commit(number, time_of(number)), parts, feed, up_to)
+    first = insert(1, (1, 1, 0, 11)) + insert(1, (2, 1, 0, 21))
+    assert_same_rows(view.changes(), first + update(2, (1, 1, 0, 11), (1, 1, 0, 12)) + delete(2, (2, 1, 0, 21)))
+    assert_same_rows(view.rows(), [(1, 1, 0, 12)])
+
+
 def test_one_month_is_replaced_without_touching_the_others(feed, folder):
     january = [(date(2024, 1, 1), 1, "a", "10 -> 11"), (date(2024, 1, 1), 2, "a", "20 -> 21")]
     whole = [*january, (date(2024, 2, 1), 1, "a", "11 -> 12")]
@@ -174,7 +234,8 @@ def test_the_inbox_takes_each_line_once_and_says_why_it_rejects(spark, folder):
         json.dumps(fields | {"_change_type": "upsert"}): "bad_value:_change_type",
         good.replace("01:00:00", "23:59:60"): "bad_value:_commit_timestamp",
     }
-    lines = literal_frame(spark, enumerate([good, good, *damaged]), "line_id long, payload string")
+    with_repeated_names = good[:-1] + ', "meta": {"a": 1, "a": 2}, "meta": 3}'
+    lines = literal_frame(spark, enumerate([good, with_repeated_names, *damaged]), "line_id long, payload string")
     inbox = Inbox(spark, folder, StructType.fromDDL(f"k int, {FEED_SCHEMA}"))
     for delivery in (lines.where("line_id > 0"), lines, lines):
         inbox.load(delivery)
