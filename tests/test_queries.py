@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,6 +15,8 @@ from tests.messy_school import write_empty_school, write_messy_school
 
 QUERIES = all_queries()
 QUERIES_AT_ONCE = 6
+STARTED = datetime.now(UTC)
+STAMPED = {"feed_change_report", "snapshot_change_report", "managed_table_cycle", "reader_options_report"}
 
 
 @pytest.fixture(scope="module", params=["ordinary", "messy", "empty"])
@@ -33,7 +36,7 @@ def results(request, spark, data_dir) -> Iterator[dict[str, Future]]:
     """Start the selected queries together: on tables this small, each keeps only one core busy."""
 
     def run(name: str) -> pa.Table:
-        return QUERIES[name](spark.newSession(), str(data_dir)).drop(RUN_TIME).toArrow()
+        return QUERIES[name](spark.newSession(), str(data_dir)).toArrow()
 
     selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
     with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
@@ -41,10 +44,21 @@ def results(request, spark, data_dir) -> Iterator[dict[str, Future]]:
         pool.shutdown(cancel_futures=True)
 
 
+def column_types(table: pa.Table) -> list[tuple[str, str]]:
+    """The zone in which an instant is shown does not count."""
+    return [(field.name, str(field.type).partition("tz=")[0]) for field in table.schema]
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_and_agrees_with_its_sql(results, data_dir, name):
+def test_query_runs_and_agrees_with_its_sql(results, data_dir, data_root, name):
     actual = results[name].result()
+    assert actual.num_rows or not data_dir.is_relative_to(data_root)
+    if name in STAMPED:
+        run_times = set(actual[RUN_TIME].to_pylist())
+        assert actual.column_names[-1] == RUN_TIME
+        assert len(run_times) <= 1 and all(STARTED <= time <= datetime.now(UTC) for time in run_times)
+        actual = actual.drop_columns(RUN_TIME)
     if sql := equivalent_sql(QUERIES[name]):
         expected = open_tables(data_dir).sql(sql).to_arrow_table()
-        assert actual.column_names == expected.column_names
+        assert column_types(actual) == column_types(expected)
         assert_same_rows(actual, expected)

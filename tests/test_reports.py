@@ -41,11 +41,11 @@ def pupils(spark):
     return make_feed(
         spark,
         "id int, name string, grade double, year int, age int",
-        insert(1, (4, "Tam", 4.7, 2020, 20)),
-        insert(1, (5, "Tove", 5.5, 2021, 21)),
-        insert(1, (6, "Vik", 6.3, 2022, 22)),
-        update(2, (4, "Tam", 4.7, 2020, 20), (4, "Tam", 5.7, 2021, 20)),
-        update(2, (5, "Tove", 5.5, 2021, 21), (5, "Tove", 6.5, 2022, 21)),
+        insert(1, (4, "Ted", 4.7, 2020, 20)),
+        insert(1, (5, "Tiffany", 5.5, 2021, 21)),
+        insert(1, (6, "Vini", 6.3, 2022, 22)),
+        update(2, (4, "Ted", 4.7, 2020, 20), (4, "Ted", 5.7, 2021, 20)),
+        update(2, (5, "Tiffany", 5.5, 2021, 21), (5, "Tiffany", 6.5, 2022, 21)),
     )
 
 
