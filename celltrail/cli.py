@@ -77,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     since.add_argument("version", type=int, help="the earlier version")
     since.set_defaults(run=_report_stored_version)
 
-    every = commands.add_parser("all", parents=[report, reader], help="report the net changes of all tables in the spec")
+    every = commands.add_parser("all", parents=[report, reader], help="report the net changes of the spec's tables")
     _add_repeated(every, "--feed", ("TABLE", "FEED", "START"), "a table's feed, and the version or time to start at")
     _add_repeated(every, "--snapshots", ("TABLE", "OLD", "NEW"), "the snapshots of a table that has no feed")
     every.set_defaults(run=_report_all)
@@ -93,7 +93,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_repeated(parser: argparse.ArgumentParser, flag: str, values: tuple[str, ...], meaning: str) -> None:
-    parser.add_argument(flag, action="append", default=[], nargs=len(values), metavar=values, help=f"{meaning}; repeatable")
+    described = f"{meaning}; may be repeated"
+    parser.add_argument(flag, action="append", default=[], nargs=len(values), metavar=values, help=described)
 
 
 def _list_history(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -113,7 +114,8 @@ def _report_snapshots(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _report_stored_version(spark: SparkSession, options: argparse.Namespace) -> None:
-    compared = report_stored_version(spark, options.table, options.path, options.version, **_destination(spark, options))
+    destination = _destination(spark, options)
+    compared = report_stored_version(spark, options.table, options.path, options.version, **destination)
     _summarize(compared.report, options.output, options)
 
 

@@ -116,7 +116,7 @@ def report_stored_version(
     stored = open_stored_table(spark, path)
     versions = stored.folder.versions()
     if version not in versions:
-        raise ValueError(f"table {table!r} has no version {version}; its first is {versions[0]}, its last {versions[-1]}")
+        raise ValueError(f"table {table!r} has no version {version}; they run from {versions[0]} to {versions[-1]}")
     old, new = stored.rows(version), stored.rows(versions[-1])
     spec = load_spec(column_spec, table).checked_against(old, new)
     return VersionReport(write_layouts(diff_snapshots(old, new, spec), spec, output), version, versions[-1])

@@ -47,7 +47,9 @@ class JoinedView:
         self._parents = KeyedResult("parents", definition.reference)
         self._view = KeyedResult("view", definition.child_keys)
 
-    def refresh(self, commit: Commit, children: DataFrame, parents: DataFrame, up_to: str | datetime | None = None) -> None:
+    def refresh(
+        self, commit: Commit, children: DataFrame, parents: DataFrame, up_to: str | datetime | None = None
+    ) -> None:
         """Take both feeds up to a commit time, as the view's own ``commit``. One that is done is not done again."""
         if self.folder.is_published(commit.version):
             return
@@ -65,7 +67,8 @@ class JoinedView:
         new = attach(*sides, reference, "inner")
         old = self._view.read(draft, only=concerned) if draft.has(self._view.name) else new.limit(0)
         values = pack([*self.definition.child_columns, *self.definition.parent_columns])
-        pairs = old.select(*quoted(keys), values.alias(OLD)).join(new.select(*quoted(keys), values.alias(NEW)), keys, "full")
+        before, after = old.select(*quoted(keys), values.alias(OLD)), new.select(*quoted(keys), values.alias(NEW))
+        pairs = before.join(after, keys, "full")
         changes = draft.append("changes", stamp(to_images(pairs.where(differs(whole_row(pairs)))), commit))
         self._view.swap(draft, *(changes.where(side).drop(*FEED_COLUMNS) for side in (~is_written(), is_written())))
 

@@ -23,6 +23,7 @@ pairs AS (
     FROM bounded o
     JOIN bounded n USING (student_id, course_code)
     WHERE n.is_last AND n._change_type = 'update_postimage'
-      AND ((o.is_first AND o._change_type = 'update_preimage') OR ((o.is_first OR o.is_last) AND o._change_type = 'insert'))
+      AND ((o.is_first AND o._change_type = 'update_preimage')
+        OR ((o.is_first OR o.is_last) AND o._change_type = 'insert'))
 )
 SELECT * FROM pairs WHERE status || fee || paid || due_on || remark <> ''

@@ -56,7 +56,9 @@ def stored_version_report(spark: SparkSession, data_dir: str) -> DataFrame:
     path, column_spec = child(output, "students"), read_table(spark, data_dir, "column_spec")
     table = ExternalTable(spark, f"{new_database(spark)}.students", path)
     _set_up(table, read_table(spark, data_dir, "student_copy"), output)
-    report, old, new = report_stored_version(spark, "students", path, FIRST_LOAD, column_spec=column_spec, output=output)
+    report, old, new = report_stored_version(
+        spark, "students", path, FIRST_LOAD, column_spec=column_spec, output=output
+    )
     versions = {"old_version": F.lit(old).cast("long"), "new_version": F.lit(new).cast("long")}
     return report.changed_only.withColumns(versions)
 

@@ -44,7 +44,8 @@ def start_sliced(
         if draft.has("arrived"):
             slices = [number for (number,) in arrived.select(SLICE).distinct().collect()]
             touched = arrived.select(*quoted(unit)).distinct()
-            earlier, stale = (attach(draft.read_parts(name, slices), touched, unit, "semi") for name in ("arrived", "result"))
+            earlier = attach(draft.read_parts("arrived", slices), touched, unit, "semi")
+            stale = attach(draft.read_parts("result", slices), touched, unit, "semi")
             fresh = derive(materialize(earlier.unionByName(arrived).distinct())).withColumn(_SIGN, F.lit(1))
             difference = _net(fresh.unionByName(stale.withColumn(_SIGN, -F.col(_SIGN))))
         else:

@@ -43,7 +43,8 @@ def test_a_report_from_two_snapshots(spark, data_dir, folder, report_options):
 def test_the_history_of_a_feed_that_needs_reader_options(spark, tmp_path, folder):
     feed, path = make_feed(spark, "k int", update(4, (1,), (1,)) * 2, delete(7, (1,))), str(tmp_path / "export")
     feed.write.csv(path, sep=";", header=True)
-    reader = ["--format", "csv", "--schema", f"k int, {FEED_SCHEMA}", "--option", "sep", ";", "--option", "header", "true"]
+    reader = ["--format", "csv", "--schema", f"k int, {FEED_SCHEMA}"]
+    reader += ["--option", "sep", ";", "--option", "header", "true"]
     assert main(["history", "things", "--feed", path, *reader, "--output", folder], spark) == 0
     assert_same_rows(spark.read.parquet(folder), [(4, time_of(4), 0, 0, 2, 2), (7, time_of(7), 0, 1, 0, 0)])
 

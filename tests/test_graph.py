@@ -38,7 +38,8 @@ def test_shortest_hops_along_a_chain_of_ten_thousand_links_with_shortcuts(spark)
         if source in hops:
             hops[target] = min(hops.get(target, 10**6), hops[source] + 1)
 
-    stops = literal_frame(spark, [(n, node) for n, chain in enumerate(chains) for node in chain], "chain int, node long")
+    rows = [(number, node) for number, chain in enumerate(chains) for node in chain]
+    stops = literal_frame(spark, rows, "chain int, node long")
     starts = literal_frame(spark, [(5,), (40,), (99_999,)], "node long")
     assert_same_rows(shortest_hops(stops, starts, span=64), hops.items())
 

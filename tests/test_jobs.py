@@ -158,7 +158,8 @@ def test_daily_reports_are_corrected_once_and_stay_readable_as_issued(spark, fol
 
     in_time = list(lines(23, 0, update(1, (1, 10), (1, 11)) + insert(1, (None, 0))))
     late = list(lines(24, 10, update(2, (1, 11), (1, 10)) + update(3, (2, 5), (2, 6))))
-    reports = DailyReports(spark, folder, TableSpec("things", ["k"], ["a"]), StructType.fromDDL(f"k int, a int, {FEED_SCHEMA}"))
+    schema = StructType.fromDDL(f"k int, a int, {FEED_SCHEMA}")
+    reports = DailyReports(spark, folder, TableSpec("things", ["k"], ["a"]), schema)
     for delivery in (in_time, in_time + late):
         reports.receive(literal_frame(spark, delivery, "line_id long, received_at timestamp, payload string"))
         reports.issue()
@@ -173,7 +174,7 @@ def test_daily_reports_are_corrected_once_and_stay_readable_as_issued(spark, fol
 
 
 def test_a_joined_view_follows_both_feeds_and_a_repeated_refresh_changes_nothing(spark, feed, folder):
-    parts = make_feed(spark, "owner int, part int, v int", insert(7, (1, 1, 0)), insert(7, (2, 1, 0)), insert(8, (3, 1, 0)))
+    parts = make_feed(spark, "owner int, part int, v int", *[insert(7, (owner, 1, 0)) for owner in (1, 2, 3)])
     view = JoinedView(spark, folder, ViewDefinition(["owner", "part"], ["v"], ["owner"], ["k"], ["a"]))
     for number, up_to in [(1, time_of(8)), (1, None), (2, None)]:
         view.refresh(Commit(number, time_of(number)), parts, feed, up_to)

@@ -164,7 +164,7 @@ def test_each_of_300_equal_bulk_commits_gets_its_rules_whatever_else_the_feed_ho
 
 
 def test_every_altered_cell_of_the_given_bulk_commits_is_accounted_for(spark, data_root, data_dir):
-    sql = "SELECT _commit_version FROM student_feed WHERE _change_type = 'update_postimage' GROUP BY 1 HAVING count(*) >= 20"
+    sql = "SELECT _commit_version FROM student_feed GROUP BY 1 HAVING count_if(_change_type = 'update_postimage') >= 20"
     bulk = [version for (version,) in open_tables(data_root / "sf0.01").sql(sql).fetchall()]
     altered = list_cells(student_updates(spark, data_dir).where(F.col(VERSION).isin(bulk)), None, differs)
     rules = models.bulk_change_explanation(spark, data_dir)
@@ -175,7 +175,8 @@ def test_every_altered_cell_of_the_given_bulk_commits_is_accounted_for(spark, da
 
 def test_the_given_profiles_are_matched_from_vanished_ids_to_new_ones(spark, data_root, data_dir):
     tables = open_tables(data_root / "sf0.01")
-    old, new = ({key for (key,) in tables.sql(f"SELECT profile_id FROM profiles_{side}").fetchall()} for side in ("old", "new"))
+    snapshots = (tables.sql(f"SELECT profile_id FROM profiles_{side}").fetchall() for side in ("old", "new"))
+    old, new = ({key for (key,) in rows} for rows in snapshots)
     matches = models.reentered_row_matching(spark, data_dir).collect()
     old_ids, new_ids = {row.old_profile_id for row in matches}, {row.new_profile_id for row in matches}
     assert len(matches) == len(old_ids) == len(new_ids) >= 10

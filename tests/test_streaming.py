@@ -108,7 +108,8 @@ def test_a_late_commit_fuses_sessions_exactly_a_gap_away(deliver, folder, span):
         return [row for hour in hours for row in update(hour, (1, 0), (1, 1))]
 
     for hours, expected in [((0, 1, 49, 74), [(0, 1, 2), (49, 49, 1)]), ((1, 25), [(0, 49, 4)])]:
-        sessions = start_edit_sessions(deliver(edits(*hours)), ["k"], timedelta(days=1), folder, span=span).wait().read()
+        job = start_edit_sessions(deliver(edits(*hours)), ["k"], timedelta(hours=24), folder, span=span)
+        sessions = job.wait().read()
         assert_same_rows(sessions.select("first_version", "last_version", "commits"), [*expected, (74, 74, 1)])
 
 
