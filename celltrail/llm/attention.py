@@ -52,7 +52,8 @@ def forward(network: Network, instances: np.ndarray, sizes: np.ndarray) -> Activ
     odds = np.exp(logits - np.maximum.reduceat(logits, starts).repeat(sizes))
     attention = odds / np.add.reduceat(odds, starts).repeat(sizes)
     pooled = np.add.reduceat(attention[:, None] * hidden, starts)
-    return Activations(hidden, content, gate, attention, pooled, _sigmoid(pooled @ network.output + network.output_bias))
+    scores = _sigmoid(pooled @ network.output + network.output_bias)
+    return Activations(hidden, content, gate, attention, pooled, scores)
 
 
 def gradients(network: Network, instances: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> Network:

@@ -39,7 +39,9 @@ class ChatTemplate:
 CHATML = ChatTemplate()
 
 
-def format_conversations(log: DataFrame, template: ChatTemplate = CHATML, part_turns: int = TURNS_PER_PART) -> DataFrame:
+def format_conversations(
+    log: DataFrame, template: ChatTemplate = CHATML, part_turns: int = TURNS_PER_PART
+) -> DataFrame:
     """``render_conversations`` of the ``maximal_conversations``."""
     kept = maximal_conversations(log, part_turns).select("conv_id")
     turns = attach_to_table(log.select("conv_id", "turn", "role", "text"), kept, ["conv_id"], "semi")
@@ -67,7 +69,9 @@ def maximal_conversations(log: DataFrame, part_turns: int = TURNS_PER_PART) -> D
     return distinct.join(proper_prefixes, list(_HALVES), "anti").select("conv_id", "copies")
 
 
-def render_conversations(log: DataFrame, template: ChatTemplate = CHATML, part_turns: int = TURNS_PER_PART) -> DataFrame:
+def render_conversations(
+    log: DataFrame, template: ChatTemplate = CHATML, part_turns: int = TURNS_PER_PART
+) -> DataFrame:
     """Per ``conv_id`` and ``part``: ``n_turns``, the rendered ``text``, and the ``trained_spans`` in it.
 
     A part holds ``part_turns`` consecutive turn numbers, so an ordinary conversation is one row with part

@@ -28,7 +28,8 @@ AUTOMATON_TEXT_BYTES = 2 * 2**20
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _NORMALISED = bytes(byte if _WORD.match(bytes([byte])) else ord(" ") for byte in range(256)).lower()
-_OVERLAP = "n_words long, spans array<struct<first_word: int, end_word: int, start: int, end: int>>, items array<string>"
+_SPAN = "struct<first_word: int, end_word: int, start: int, end: int>"
+_OVERLAP = f"n_words long, spans array<{_SPAN}>, items array<string>"
 
 Item = tuple[str | None, bytes]
 

@@ -25,7 +25,9 @@ SEGMENT_BYTES = 32 * 2**20
 MAX_INDEX_BYTES = 16 * 2**30
 
 
-def publish_index(entries: DataFrame, segment_bytes: int = SEGMENT_BYTES, max_bytes: int = MAX_INDEX_BYTES) -> list[str]:
+def publish_index(
+    entries: DataFrame, segment_bytes: int = SEGMENT_BYTES, max_bytes: int = MAX_INDEX_BYTES
+) -> list[str]:
     """Index rows by their distinct string ``entry``, and return the names that ``DigestIndex.open`` takes.
 
     Tasks sort one segment each. The files lie in the shared folder, from where new executors fetch them

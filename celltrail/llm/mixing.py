@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from celltrail.llm.columns import document_key, keyed_rows, with_fields, words
 from celltrail.operators.sequence import running_sum, with_running
-from celltrail.operators.skew import attach
+from celltrail.operators.skew import attach, attach_to_table
 from celltrail.scratch import stored
 
 BISECTION_STEPS = 50
@@ -49,7 +49,9 @@ class MixSettings:
 DEFAULT_SETTINGS = MixSettings()
 
 
-def source_weights(docs: DataFrame, settings: MixSettings = DEFAULT_SETTINGS, tokens: Column | None = None) -> DataFrame:
+def source_weights(
+    docs: DataFrame, settings: MixSettings = DEFAULT_SETTINGS, tokens: Column | None = None
+) -> DataFrame:
     """Per ``source`` with tokens: its ``source_tokens``, the ``exponent``, its ``weight`` and its token ``budget``."""
     return _weigh(_sizes(docs, tokens), settings)
 
@@ -109,7 +111,9 @@ def _bisect(holds: Callable[[float], bool], wanted: float, safe: float) -> float
     return safe
 
 
-def _weight_function[Size: (float, Column)](sources_by_size: Mapping[int, int], exponent: float) -> Callable[[Size], Size]:
+def _weight_function[Size: (float, Column)](
+    sources_by_size: Mapping[int, int], exponent: float
+) -> Callable[[Size], Size]:
     norm = math.fsum(count * size**exponent for size, count in sources_by_size.items())
     return lambda size: size**exponent / norm
 
@@ -143,7 +147,7 @@ def _place_in_blocks(sizes: DataFrame, sources: DataFrame, settings: MixSettings
     lot = F.xxhash64(F.lit(settings.seed), "key")
     earlier = Window.partitionBy("source", "block").orderBy(lot, "key").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        attach(sizes, sources.select("source", "source_tokens"), ["source"], "inner")
+        attach_to_table(sizes, sources.select("source", "source_tokens"), ["source"], "inner")
         .withColumn("block", F.pmod(lot, F.ceil(F.col("source_tokens") / settings.block_tokens)))
         .withColumn("start", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)))
         .drop("source_tokens")

@@ -9,8 +9,9 @@ from celltrail.llm.texts import hash_windows, hash_words
 
 PASSAGE_WORDS = 64
 
+_PUNCTUATION = (".", ",;:", "!?", "'\"()-", "#*$%&|<>=@_/")
 # Bytes of one class count together; all others, among them those of non-ASCII letters, form one more.
-_BYTE_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".", ",;:", "!?", "'\"()-", "#*$%&|<>=@_/")
+_BYTE_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, *_PUNCTUATION)
 _LONGEST_WORD = 16
 _REPEAT_WINDOWS = (2, 8)
 _WORD_BUCKETS = 64

@@ -93,14 +93,16 @@ def _training_sample(
         .limit(max_documents)
     )
     features = map_texts(lambda text: encode_passages(text).tobytes(), F.col("text"), "binary")
-    encoded = docs.select("doc_id", "text").join(F.broadcast(stored(drawn, "labels")), "doc_id")
-    encoded = stored(encoded.select("lot", "label", features.alias("bag")).groupBy("lot", "label").agg(F.max("bag").alias("bag")), "bags")
+    texts = docs.select("doc_id", "text").join(F.broadcast(stored(drawn, "labels")), "doc_id")
+    one_per_id = texts.withColumn("bag", features).groupBy("lot", "label").agg(F.max("bag").alias("bag"))
+    encoded = stored(one_per_id, "bags")
 
     fitting, room = [], max_passages * FEATURES * np.float32().itemsize
     for lot, size in sorted(encoded.select("lot", F.length("bag")).collect()):
         if size <= room:
             fitting.append((lot,))
             room -= size
-    sample = encoded.join(F.broadcast(literal_frame(docs.sparkSession, fitting, "lot long")), "lot").toArrow().sort_by("lot")
+    lots = literal_frame(docs.sparkSession, fitting, "lot long")
+    sample = encoded.join(F.broadcast(lots), "lot").toArrow().sort_by("lot")
     bags = [np.frombuffer(bag.as_buffer(), np.float32).reshape(-1, FEATURES) for bag in sample["bag"]]
     return bags, sample["label"].to_numpy()

@@ -134,14 +134,16 @@ def _in_any_case(stop_words: Sequence[str]) -> list[str]:
 def _repeated_words(text_words: Column) -> Column:
     """How many words lie in a window that occurs twice. Only texts that have such a window are sorted."""
 
-    def is_repeated(ordered: Column, place: Column) -> Column:
-        window = ordered[place]["window"]
-        return (F.get(ordered, place - 1)["window"] == window) | (F.get(ordered, place + 1)["window"] == window)
+    def repeated_starts(ordered: Column) -> Column:
+        def equals_a_neighbour(entry: Column, place: Column) -> Column:
+            return any_of(F.get(ordered, place + step)["window"] == entry["window"] for step in (-1, 1))
+
+        return F.filter(ordered, equals_a_neighbour)["start"]
 
     def covered(windows: Column) -> Column:
         numbered = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        repeated = let(F.sort_array(numbered), lambda ordered: F.filter(ordered, lambda _, at: is_repeated(ordered, at)))
-        length = let(repeated["start"], lambda at: covered_length(at, F.transform(at, lambda n: n + REPEAT_WINDOW)))
+        repeated = let(F.sort_array(numbered), repeated_starts)
+        length = let(repeated, lambda at: covered_length(at, F.transform(at, lambda start: start + REPEAT_WINDOW)))
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), length).otherwise(0)
 
     starts = F.sequence(F.lit(1), F.size(text_words) - REPEAT_WINDOW + 1)

@@ -10,7 +10,9 @@ WITH texts AS (
 stretches AS (
     SELECT is_item, id, n_words, place, list(word) OVER (
         PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS stretch
-    FROM (SELECT is_item, id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
+    FROM (
+        SELECT is_item, id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place
+        FROM texts)
 ),
 item_windows AS (
     SELECT id AS item_id, len(stretch) AS size, stretch AS phrase

@@ -19,7 +19,7 @@ PLACEHOLDERS = r"example|sample|dummy|changeme|placeholder|redacted|your[_-]|xxx
 SAMPLE_PATHS = "test|example|sample|fixture|mock|doc"
 
 _PATTERNS = {
-    PRIVATE_KEY: re.compile(rb"(-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----)"),
+    PRIVATE_KEY: re.compile(rb"(-----BEGIN ([A-Z ]*PRIVATE KEY-----)(?:[^-]|-(?!----))*+-----END \2)"),
     URL_PASSWORD: re.compile(rb"://[^\s:/@]++:([^\s/@]++)@"),
     LONG_TOKEN: re.compile(rb"([\w+/-]{20,}(?:\.[\w-]{20,})*={0,2})"),
 }
@@ -47,13 +47,11 @@ def find_candidates(text: bytes) -> list[tuple[int, int, str, str, str, str]]:
             end, kind = max(end, other_end), min(kind, other_kind, key=KINDS.index)
         merged.append((start, end, kind))
 
-    def decoded(start: int, end: int) -> str:
-        return text[max(start, 0) : end].decode(errors="ignore")
+    def in_context(start: int, end: int) -> list[str]:
+        parts = text[start:end], text[max(start - CONTEXT_BYTES, 0) : start], text[end : end + CONTEXT_BYTES]
+        return [part.decode(errors="ignore") for part in parts]
 
-    return [
-        (start, end, kind, decoded(start, end), decoded(start - CONTEXT_BYTES, start), decoded(end, end + CONTEXT_BYTES))
-        for start, end, kind in merged
-    ]
+    return [(start, end, kind, *in_context(start, end)) for start, end, kind in merged]
 
 
 def compile_dictionary(words: Iterable[str]) -> ahocorasick.Automaton:
@@ -65,9 +63,12 @@ def compile_dictionary(words: Iterable[str]) -> ahocorasick.Automaton:
     return dictionary
 
 
-def describe(kind: str, value: str, before: str, after: str, path: str, dictionary: ahocorasick.Automaton) -> np.ndarray:
+def describe(
+    kind: str, value: str, before: str, after: str, path: str, dictionary: ahocorasick.Automaton
+) -> np.ndarray:
     """A candidate's length, characters and their transitions, dictionary coverage, path and neighbouring words."""
-    preceding, following = " ".join(before.lower().split()[-_NEIGHBOURS:]), " ".join(after.lower().split()[:_NEIGHBOURS])
+    preceding = " ".join(before.lower().split()[-_NEIGHBOURS:])
+    following = " ".join(after.lower().split()[:_NEIGHBOURS])
     cues = (
         re.search(PLACEHOLDERS, value.lower()),
         re.search(CREDENTIAL_NAMES, preceding),

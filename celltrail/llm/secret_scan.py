@@ -50,7 +50,7 @@ class SecretModel:
 
 
 def propose_findings(docs: DataFrame, path: Column | None = None) -> DataFrame:
-    """One row per candidate: ``doc_id``, ``text_hash``, ``path``, bytes ``start`` to ``end``, ``kind``, ``value``, context.
+    """One row per candidate: its document, ``path``, bytes ``start`` to ``end``, ``kind``, ``value`` and context.
 
     ``path`` says where a document came from; null counts as empty. A null or empty text has no findings,
     and repeated rows repeat theirs. Other columns are ignored.
@@ -86,8 +86,9 @@ def train_secret_model(labelled: DataFrame, max_per_label: int = MAX_FINDINGS_PE
     sample = materialize(union_all(sides))
 
     context = F.lower(F.concat_ws(" ", "before", "after"))
-    counts = sample.select(F.explode(F.regexp_extract_all(context, F.lit(r"\b\p{L}{3,12}\b"), 0))).groupBy("col").count()
-    dictionary = [word for word, _ in counts.orderBy(F.desc("count"), "col").take(DICTIONARY_WORDS)]
+    words = F.regexp_extract_all(context, F.lit(r"\b\p{L}{3,12}\b"), 0)
+    counts = sample.select(F.explode(words).alias("word")).groupBy("word").count()
+    dictionary = [word for word, _ in counts.orderBy(F.desc("count"), "word").take(DICTIONARY_WORDS)]
     if sample.agg(F.count_distinct("label")).first()[0] < 2:
         return SecretModel(dictionary, None)
     examples = materialize(sample.select(_features(dictionary).alias("features"), F.col("label").cast("double")))
@@ -125,7 +126,8 @@ def redact_secrets(docs: DataFrame, classified: DataFrame, filler: str = REDACTE
     secrets = classified.where("is_secret").groupBy(F.struct("doc_id", "text_hash").alias("key"))
     spans = secrets.agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     redacted = F.col("row").withField("text", replace_spans(F.col("row.text"), F.col("spans"), filler))
-    return attach_to_table(keyed_rows(docs, document_key()), spans, ["key"]).select(redacted.alias("row")).select("row.*")
+    rows = attach_to_table(keyed_rows(docs, document_key()), spans, ["key"])
+    return rows.select(redacted.alias("row")).select("row.*")
 
 
 def _is_placeholder() -> Column:

@@ -27,7 +27,8 @@ WINDOW = 13
 # An automaton takes some 60 bytes per character of its passages.
 AUTOMATON_CHARACTERS = 2**20
 
-_CLEANED = "doc_id long, text string, n_words long, n_removed long, removed array<struct<first_word: int, end_word: int>>"
+_RANGE = "struct<first_word: int, end_word: int>"
+_CLEANED = f"doc_id long, text string, n_words long, n_removed long, removed array<{_RANGE}>"
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 

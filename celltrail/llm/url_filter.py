@@ -23,7 +23,9 @@ _DECISION = pa.struct({"rule": pa.string(), "verdict": pa.string()})
 Address = tuple[str, str]
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, segment_bytes: int = SEGMENT_BYTES
+) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that fits it as written, and a ``verdict``.
 
     A rule (``RULE_SCHEMA``) fits its host and all subdomains if the path starts with its own. The longest
@@ -47,7 +49,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, segment
             fitting = _best_rules(index, set(addresses), longest)
             plain = {address: _plain(*address) for address in addresses if address not in fitting}
             evaded = _best_rules(index, set(plain.values()) - plain.keys(), longest)
-            unfit = {address: (None, evaded[other][1] if other in evaded else default) for address, other in plain.items()}
+            verdicts = {address: verdict for address, (_, verdict) in evaded.items()}
+            unfit = {address: (None, verdicts.get(other, default)) for address, other in plain.items()}
             yield pa.array(map((fitting | unfit).get, addresses), _DECISION)
 
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))

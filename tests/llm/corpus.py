@@ -22,8 +22,8 @@ def new_words(rng: random.Random, count: int) -> list[str]:
 
 def prose(rng: random.Random, count: int) -> str:
     """Text that passes the quality rules."""
-    words = [rng.choice(["the", "of", "and"]) if place % 4 == 0 else word for place, word in enumerate(new_words(rng, count))]
-    return " ".join(words)
+    words = enumerate(new_words(rng, count))
+    return " ".join(word if place % 4 else rng.choice(["the", "of", "and"]) for place, word in words)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:

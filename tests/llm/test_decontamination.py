@@ -84,7 +84,8 @@ def test_contaminated_documents_go_and_the_others_lose_their_spans(spark):
     rng = random.Random(1)
     item, filler = " ".join(new_words(rng, 14)), "é " + " ".join(new_words(rng, 400))
     untouched = [(3, filler), (3, filler), (None, "no id"), *enumerate(ODD_TEXTS, 4)]
-    docs = documents(spark, [(1, f"{item}!"), (2, f"{filler} ({item.upper()}) {filler}\n{item}"), (None, item), *untouched])
+    hit = [(1, f"{item}!"), (2, f"{filler} ({item.upper()}) {filler}\n{item}"), (None, item)]
+    docs = documents(spark, hit + untouched)
     cleaned = decontaminate(with_clashing_columns(docs), literal_frame(spark, [(0, item)], ITEMS)).collect()
     assert_same_rows([row[:2] for row in cleaned], [(2, f"{filler} () {filler}\n"), *untouched])
     assert_clashing_columns_survive(cleaned)

@@ -70,7 +70,8 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, monkeypatch):
     rng.shuffle(texts)
     classes = brute_force(texts)
     expected = [(n, own, classes.count(own), n == own) for n, own in enumerate(classes)]
-    assert_same_rows(near_duplicate_classes(documents(spark, enumerate(texts)), MinHashSettings(block_bytes=9000)), expected)
+    found = near_duplicate_classes(documents(spark, enumerate(texts)), MinHashSettings(block_bytes=9000))
+    assert_same_rows(found, expected)
 
 
 def test_large_groups_of_copies_take_about_one_comparison_per_text(spark, monkeypatch):

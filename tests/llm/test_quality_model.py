@@ -30,7 +30,8 @@ def model(spark):
     examples = labelled_texts(random.Random(0), 200)
     docs = [(n, text) for n, (_, text) in enumerate(examples)]
     labels = [(n, label) for n, (label, _) in enumerate(examples)]
-    odd_docs, odd_labels = [docs[0], (None, "no id"), (500, None)], [labels[0], (1, None), (None, 1), (500, 0), (999, 1)]
+    odd_docs = [docs[0], (None, "no id"), (500, None)]
+    odd_labels = [labels[0], (1, None), (None, 1), (500, 0), (999, 1)]
     return train_quality_model(documents(spark, docs + odd_docs), literal_frame(spark, labels + odd_labels, LABELS))
 
 
@@ -62,7 +63,8 @@ def test_attention_finds_one_bad_passage_at_the_end_of_a_long_document(model):
 
 def test_odd_rows_get_scores(spark, model):
     texts = [*ODD_TEXTS, "one", prose(random.Random(3), 64_000)]
-    rows = score_quality(with_clashing_columns(documents(spark, [(None, text) for text in texts]), "Score"), model).collect()
+    docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]), "Score")
+    rows = score_quality(docs, model).collect()
     assert [row.n_passages for row in rows] == [1] * (len(texts) - 1) + [1000]
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     assert rows[0].score == rows[1].score

@@ -55,7 +55,8 @@ def test_a_query_agrees_with_its_sql(tables, query):
 
 
 def test_held_out_quality_labels_are_predicted(tables):
-    sql = "SELECT avg((predicted = quality)::INT) FROM quality_scores JOIN labels USING (doc_id) WHERE held_out GROUP BY quality"
+    sql = """SELECT avg((predicted = quality)::INT)
+        FROM quality_scores JOIN labels USING (doc_id) WHERE held_out GROUP BY quality"""
     assert [recall >= 0.9 for (recall,) in tables.sql(sql).fetchall()] == [True, True]
 
 
@@ -78,7 +79,8 @@ def test_the_documents_with_assigned_tokens_are_those_with_secrets(tables):
 
 
 def test_every_turn_of_distinct_conversations_is_rendered(tables):
-    assert figures(tables, "SELECT sum(n_turns) FROM formatted_chats") == figures(tables, "SELECT count(*) FROM conversations")
+    rendered = figures(tables, "SELECT sum(n_turns) FROM formatted_chats")
+    assert rendered == figures(tables, "SELECT count(*) FROM conversations")
 
 
 def test_sources_of_about_equal_size_are_mixed_as_they_are(tables):

@@ -54,9 +54,11 @@ def test_candidates(text, expected):
 
 
 def test_the_forest_removes_false_positives_among_unseen_findings(spark):
-    docs = literal_frame(spark, reviewed_findings(random.Random(0), 900), "doc_id long, text string, file string, label boolean")
+    rows = reviewed_findings(random.Random(0), 900)
+    docs = literal_frame(spark, rows, "doc_id long, text string, file string, label boolean")
     labels, is_seen = docs.select("doc_id", "label"), F.col("doc_id") < 600
-    model = train_secret_model(propose_findings(docs.where(is_seen), F.col("file")).join(labels, "doc_id"), max_per_label=250)
+    reviewed = propose_findings(docs.where(is_seen), F.col("file")).join(labels, "doc_id")
+    model = train_secret_model(reviewed, max_per_label=250)
     verdicts = scan_secrets(docs.where(~is_seen), F.col("file"), model).join(labels, "doc_id").collect()
     assert len(verdicts) == 300
     assert sum(row.is_secret == row.label for row in verdicts) >= 294
@@ -76,7 +78,8 @@ def test_a_corpus_teaches_its_own_scan_and_only_secrets_are_redacted(spark):
         rows = list(enumerate([*texts, *harmless]))
         return [*rows, rows[0], (None, texts[1])]
 
-    docs = with_clashing_columns(documents(spark, corpus([frame.format(*own) for frame, own in zip(frames, secrets, strict=True)])))
+    leaking = [frame.format(*own) for frame, own in zip(frames, secrets, strict=True)]
+    docs = with_clashing_columns(documents(spark, corpus(leaking)))
     redacted = redact_secrets(docs, scan_secrets(docs, F.lit(None))).collect()
     assert_same_rows([row[:2] for row in redacted], corpus([frame.replace("{}", "[REDACTED]") for frame in frames]))
     assert_clashing_columns_survive(redacted)

@@ -35,9 +35,9 @@ def test_the_longest_rule_wins_in_an_index_of_several_segments(spark):
         return (best[1] + best[2], best[0]) if best else (None, "block")
 
     pages = literal_frame(spark, [(f"http://{host}{path}",) for host, path in product(hosts, paths)], "url string")
-    judged = judge_urls(pages, literal_frame(spark, rules, RULE_SCHEMA), default="block", segment_bytes=2000).drop("url")
+    judged = judge_urls(pages, literal_frame(spark, rules, RULE_SCHEMA), default="block", segment_bytes=2000)
     assert "Exchange" not in executed_plan(judged)
-    assert_same_rows(judged, [(*address, *decision(*address)) for address in product(hosts, paths)])
+    assert_same_rows(judged.drop("url"), [(*address, *decision(*address)) for address in product(hosts, paths)])
 
 
 def test_odd_urls_and_rules(spark):
@@ -56,7 +56,8 @@ def test_odd_urls_and_rules(spark):
         ("http://tied.example/\n", "tied.example", "/\n", "tied.example/", "block"),
         (f"http://{long_host}{long_path}", long_host, long_path, "net/", "block"),
     ]
-    odd_rules = [("allow", "TIED.example", None), ("block", "tied.example", "/"), ("block", None, "/"), (None, "com", "/")]
+    odd_rules = [("allow", "TIED.example", None), ("block", "tied.example", "/")]
+    odd_rules += [("block", None, "/"), (None, "com", "/")]
     pages = with_clashing_columns(literal_frame(spark, [row[:1] for row in expected], "url string"), "host", "Verdict")
     rows = judge_urls(pages, literal_frame(spark, [*URL_RULES, *URL_RULES, *odd_rules], RULE_SCHEMA)).collect()
     assert_same_rows([(row.url, row.host, row.path, row.rule, row.verdict) for row in rows], expected)
@@ -64,7 +65,8 @@ def test_odd_urls_and_rules(spark):
 
 
 def test_empty_tables(spark):
-    pages, rules = literal_frame(spark, [("http://a.net/",)], "url string"), literal_frame(spark, URL_RULES, RULE_SCHEMA)
+    pages = literal_frame(spark, [("http://a.net/",)], "url string")
+    rules = literal_frame(spark, URL_RULES, RULE_SCHEMA)
     assert_same_rows(judge_urls(pages, rules.limit(0)).select("rule", "verdict"), [(None, "allow")])
     assert judge_urls(pages.limit(0), rules).isEmpty()
 
