@@ -12,11 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from celltrail.feed import POSTIMAGE, VERSION, is_type
+from celltrail.feed import POSTIMAGE, VERSION, is_type, value_columns
 from celltrail.functions.cells import Cell, differs
+from celltrail.functions.columns import pack
 from celltrail.learning import vocabulary
-from celltrail.operators.pairs import cells_of, list_cells
+from celltrail.operators.pairs import NEW, OLD, cells_of, list_cells
 from celltrail.operators.skew import attach, attach_to_table
+from celltrail.operators.states import snapshots_at
 from celltrail.operators.updates import single_updates
 from celltrail.scratch import materialize, stored
 
@@ -46,8 +48,28 @@ def explain_bulk_commits(feed: DataFrame, keys: Sequence[str], min_updates: int
     """
     sizes = feed.where(is_type(POSTIMAGE)).groupBy(VERSION).count()
     bulk = sizes.where(F.col("count") >= min_updates).select(VERSION)
-    updates = materialize(single_updates(attach_to_table(feed, bulk, [VERSION], "semi"), keys))
-    rows = materialize(_describe_rows(updates))
+    updates = single_updates(attach_to_table(feed, bulk, [VERSION], "semi"), keys)
+    return _explain(updates.select(VERSION, OLD, NEW, F.lit(True).alias("_is_update")))
+
+
+def explain_selections(feed: DataFrame, keys: Sequence[str], versions: Sequence[int]) -> DataFrame:
+    """``explain_bulk_commits`` for a few ``versions``, with conditions that also rule out the untouched rows.
+
+    So a rule comes close to the statement that was run, and ``matching_rows`` counts rows of the whole table
+    as it stood before the commit. That is rebuilt from the feed, which must reach back to the first load.
+    """
+    if not versions:
+        return explain_bulk_commits(feed.limit(0), keys)
+    updates = materialize(single_updates(feed.where(F.col(VERSION).isin(*versions)), keys))
+    before = snapshots_at(feed, keys, [version - 1 for version in versions])
+    untouched = before.withColumn(VERSION, F.col("as_of_version") + 1).join(updates, [*keys, VERSION], "anti")
+    row = pack(value_columns(feed, keys))
+    pairs = updates.select(VERSION, OLD, NEW, F.lit(True).alias("_is_update"))
+    return _explain(pairs.union(untouched.select(VERSION, row, row, F.lit(False))))
+
+
+def _explain(pairs: DataFrame) -> DataFrame:
+    rows = materialize(_describe_rows(materialize(pairs)))
     changes = stored(_count_changes(rows), "changes")
 
     rules = _unconditional_rules(changes)
@@ -66,14 +88,13 @@ def explain_bulk_commits(feed: DataFrame, keys: Sequence[str], min_updates: int
     )
 
 
-def _describe_rows(updates: DataFrame) -> DataFrame:
-    """Per update: its commit's number of ``_updates``, how its cells changed, and the facts of its old row."""
-    cells = cells_of(updates)
-    commits = materialize(
-        updates.groupBy(VERSION).agg(F.count("*").alias("_updates"), vocabulary.thresholds(cells).alias("_cuts"))
-    )
+def _describe_rows(pairs: DataFrame) -> DataFrame:
+    """Per pair: its commit's ``_rows`` and ``_updates``, how its cells changed, and the facts of its old row."""
+    cells = cells_of(pairs)
+    sizes = [F.count("*").alias("_rows"), F.count_if("_is_update").alias("_updates")]
+    commits = materialize(pairs.groupBy(VERSION).agg(*sizes, vocabulary.thresholds(cells).alias("_cuts")))
     assignments = (
-        list_cells(updates, None, differs, _options=vocabulary.assignments)
+        list_cells(pairs, None, differs, _options=vocabulary.assignments)
         .select(VERSION, F.explode("_options").alias("change"))
         .groupBy(VERSION, "change")
         .agg(F.count("*").alias("_hits"))
@@ -85,8 +106,9 @@ def _describe_rows(updates: DataFrame) -> DataFrame:
         .groupBy(VERSION)
         .agg(F.map_from_entries(F.collect_list(F.struct("change", "_hits"))).alias("_support"))
     )
-    return attach_to_table(updates, commits.join(shared, VERSION, "left"), [VERSION], "inner").select(
+    return attach_to_table(pairs, commits.join(shared, VERSION, "left"), [VERSION], "inner").select(
         VERSION,
+        "_rows",
         "_updates",
         F.array_compact(F.array(*map(_best_explanation, cells))).alias("_changes"),
         vocabulary.facts(cells, F.col("_cuts")).alias("_facts"),
@@ -108,21 +130,18 @@ def _best_explanation(cell: Cell) -> Column:
 def _count_changes(rows: DataFrame) -> DataFrame:
     """Per commit, column and change: its ``_hits``, and how many of the column's cells were ``_altered`` in all."""
     return (
-        rows.select(VERSION, "_updates", F.inline("_changes"))
-        .groupBy(*_RULE, "_updates")
+        rows.select(VERSION, "_rows", "_updates", F.inline("_changes"))
+        .groupBy(*_RULE, "_rows", "_updates")
         .agg(F.count("*").alias("_hits"))
         .withColumn("_altered", F.sum("_hits").over(Window.partitionBy(VERSION, "variable")))
     )
 
 
 def _unconditional_rules(changes: DataFrame) -> DataFrame:
-    """One rule per well supported change, matching all of its commit's updated rows."""
+    """One rule per well supported change, matching all of its commit's rows."""
     no_conditions = F.array().cast(f"array<{vocabulary.CONDITION_TYPE}>")
-    return (
-        changes.where(_is_supported())
-        .withColumns({"_all_hits": F.col("_hits"), "_conditions": no_conditions, "_is_open": F.lit(True)})
-        .withColumnRenamed("_updates", "_rows")
-    )
+    start = {"_all_hits": F.col("_hits"), "_conditions": no_conditions, "_is_open": F.lit(True)}
+    return changes.where(_is_supported()).withColumns(start).drop("_updates")
 
 
 def _remainders(changes: DataFrame, rules: DataFrame) -> DataFrame:

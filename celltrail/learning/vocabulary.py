@@ -26,6 +26,7 @@ def assignments(cell: Cell) -> Column:
         moved = F.when(step < 0, f"{cell.name} - ").otherwise(f"{cell.name} + ")
         options.append(F.when(finite, F.concat(moved, _tidy_number(F.abs(step)))))
         options.append(F.when(finite & (factor != 0), F.concat(F.lit(f"{cell.name} * "), _tidy_number(factor))))
+        options.append(F.when(finite, _scaled_and_rounded(cell, factor)))
     if isinstance(cell.data_type, T.StringType):
         for edit in ("upper", "lower", "trim"):
             options.append(F.when(F.call_function(edit, cell.old) == cell.new, f"{edit}({cell.name})"))
@@ -104,6 +105,14 @@ def _facts_of(cell: Cell, cuts: Column) -> list[Column]:
     return known
 
 
+def _scaled_and_rounded(cell: Cell, factor: Column) -> Column:
+    """A change by whole percents whose result was rounded to hundredths, which blurs the factor."""
+    percents = F.round(factor, 2)
+    is_explained = F.abs(cell.old.cast("double") * percents - cell.new) <= 0.005 + 10**-DECIMALS
+    text = F.concat(F.lit(f"round({cell.name} * "), number_text(percents), F.lit(", 2)"))
+    return F.when(is_explained & (percents != F.rint(percents)), text)
+
+
 def _is_number(cell: Cell) -> bool:
     return isinstance(cell.data_type, T.NumericType)
 

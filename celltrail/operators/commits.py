@@ -9,7 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celltrail.feed import CHANGE_TYPE, CHANGE_TYPES, COMMIT_TIME, VERSION, change_counts
+from celltrail.feed import CHANGE_TYPE, CHANGE_TYPES, COMMIT_TIME, POSTIMAGE, VERSION, change_counts
+from celltrail.functions.times import utc_day
 from celltrail.operators.frames import stack
 
 
@@ -51,6 +52,13 @@ def feed_history(feed: DataFrame) -> DataFrame:
     return feed.groupBy(F.col(VERSION).alias("version")).agg(F.min(COMMIT_TIME).alias("commit_time"), *counts)
 
 
+def largest_update_of_each_day(feed: DataFrame) -> list[int]:
+    """For each UTC day with updates, the version that has most postimages."""
+    updating = feed_history(feed).where(F.col(POSTIMAGE) > 0)
+    days = updating.groupBy(utc_day("commit_time")).agg(F.max(F.struct(POSTIMAGE, "version"))["version"])
+    return sorted(version for _, version in days.collect())
+
+
 def feed_extent(feed: DataFrame) -> DataFrame:
     """One row: the feed's first and latest version and its latest commit time, null if it is empty."""
     return feed.agg(

@@ -24,17 +24,17 @@ from celltrail.sources.versioned import Draft, VersionedFolder
 
 @dataclass(frozen=True)
 class ViewDefinition:
-    """Each child row whose ``reference``, a part of its key, is the key of a present parent row."""
+    """Each child row whose ``foreign_key``, a part of its key, is the key of a present parent row."""
 
     child_keys: Sequence[str]
     child_columns: Sequence[str]
-    reference: Sequence[str]
+    foreign_key: Sequence[str]
     parent_keys: Sequence[str]
     parent_columns: Sequence[str]
 
     def __post_init__(self) -> None:
-        if len(self.reference) != len(self.parent_keys) or not set(self.reference) <= set(self.child_keys):
-            raise ValueError("the reference must have one of the child's key columns for each of the parent's")
+        if len(self.foreign_key) != len(self.parent_keys) or not set(self.foreign_key) <= set(self.child_keys):
+            raise ValueError("the foreign key must be key columns of the child, one for each of the parent")
 
 
 class JoinedView:
@@ -44,7 +44,7 @@ class JoinedView:
         self.folder = VersionedFolder(spark, path)
         self.definition = definition
         self._children = KeyedResult("children", definition.child_keys)
-        self._parents = KeyedResult("parents", definition.reference)
+        self._parents = KeyedResult("parents", definition.foreign_key)
         self._view = KeyedResult("view", definition.child_keys)
 
     def refresh(
@@ -53,18 +53,18 @@ class JoinedView:
         """Take both feeds up to a commit time, as the view's own ``commit``. One that is done is not done again."""
         if self.folder.is_published(commit.version):
             return
-        keys, reference = list(self.definition.child_keys), self.definition.reference
-        parents = parents.withColumnsRenamed(dict(zip(self.definition.parent_keys, reference, strict=True)))
+        keys, foreign_key = list(self.definition.child_keys), self.definition.foreign_key
+        parents = parents.withColumnsRenamed(dict(zip(self.definition.parent_keys, foreign_key, strict=True)))
         draft = self.folder.draft(commit.version)
         taken = together(
             self.folder.spark,
             lambda: self._take(draft, self._children, children, self.definition.child_columns, up_to),
             lambda: self._take(draft, self._parents, parents, self.definition.parent_columns, up_to),
         )
-        concerned = materialize(union_all(states.select(*quoted(reference)) for states in taken).distinct())
+        concerned = materialize(union_all(states.select(*quoted(foreign_key)) for states in taken).distinct())
 
         sides = (table.read(draft, only=concerned) for table in (self._children, self._parents))
-        new = attach(*sides, reference, "inner")
+        new = attach(*sides, foreign_key, "inner")
         old = self._view.read(draft, only=concerned) if draft.has(self._view.name) else new.limit(0)
         values = pack([*self.definition.child_columns, *self.definition.parent_columns])
         before, after = old.select(*quoted(keys), values.alias(OLD)), new.select(*quoted(keys), values.alias(NEW))

@@ -7,7 +7,8 @@ from celltrail.learning.clusters import cluster_commits
 from celltrail.learning.faults import score_newer_commits
 from celltrail.learning.forecast import forecast_volume
 from celltrail.learning.matching import match_reentered
-from celltrail.learning.rules import explain_bulk_commits
+from celltrail.learning.rules import explain_bulk_commits, explain_selections
+from celltrail.operators.commits import largest_update_of_each_day
 from celltrail.queries.school import (
     PROFILE_ACCOUNT,
     PROFILE_KEYS,
@@ -58,7 +59,9 @@ def bulk_change_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nightly_update_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover from the feed alone which students each nightly mass update picked, and what it did to them."""
-    return explain_bulk_commits(read_table(spark, data_dir, "student_feed_2025"), STUDENTS.keys)
+    january = read_table(spark, data_dir, "student_feed_2025")
+    feed = student_feed(spark, data_dir).unionByName(january)
+    return explain_selections(feed, STUDENTS.keys, largest_update_of_each_day(january))
 
 
 def _tidied(text: str) -> Column:

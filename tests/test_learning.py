@@ -13,7 +13,7 @@ from celltrail.learning import clusters
 from celltrail.learning.faults import score_newer_commits
 from celltrail.learning.forecast import forecast_volume
 from celltrail.learning.matching import match_reentered
-from celltrail.learning.rules import UNEXPLAINED, explain_bulk_commits
+from celltrail.learning.rules import UNEXPLAINED, explain_bulk_commits, explain_selections
 from celltrail.operators.frames import literal_frame
 from celltrail.operators.pairs import NEW, OLD, list_cells
 from celltrail.queries import models
@@ -148,6 +148,15 @@ def test_planted_rules_are_recovered_despite_noise(spark):
     assert min(rule.confidence for rule in rules) > 0.95
 
 
+def test_a_statement_is_recovered_with_the_rows_that_it_left_alone(spark):
+    rng = random.Random(0)
+    rows = [(k, round(rng.uniform(2, 9), 2), 2018 + k % 8) for k in range(800)]
+    raised = [update(5, (k, grade, year), (k, round(grade * 1.05, 2), year)) for k, grade, year in rows if year == 2021]
+    feed = make_feed(spark, "k int, grade double, year int", *[insert(1, row) for row in rows], *raised)
+    expected = [(5, "grade", "year = 2021", "grade = round(grade * 1.05, 2)", 100, 100, 1.0, 1.0)]
+    assert_same_rows(explain_selections(feed, ["k"], [5]), expected)
+
+
 def test_each_of_300_equal_bulk_commits_gets_its_rules_whatever_else_the_feed_holds(spark):
     def commit(version):
         rows = [(k, k % 2, k // 2 % 2, k // 4 % 2) for k in range(160)]
