@@ -1,6 +1,5 @@
 """Feed stored tables to a streaming job in several deliveries, to backfill it or to rehearse it."""
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
