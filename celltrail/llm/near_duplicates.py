@@ -4,11 +4,11 @@
 2. Shingles are weighted over all distinct texts (``shingles``). A text with less than the threshold of
    its weight in shingles that others have too cannot be near any, and needs no sketch.
 3. The rest are sampled (``weighted_minhash``), and each band of samples names a bucket.
-4. Texts that share a bucket are linked if their weighted Jaccard similarity reaches the threshold, and
-   a class is what links connect.
+4. Each bucket's most central text is compared with the others. Texts whose weighted Jaccard similarity
+   reaches the threshold are linked, and a class is what links connect.
+5. That settles nearly all buckets. Among the texts of the rest, an exact search finds every further link.
 
-No bucket is capped or gathered in a task. Step 4 gives the classes that comparing all pairs of each
-bucket would, but never compares two texts that are already known to be in one class.
+No bucket is capped or gathered in a task, and two texts known to be in one class are never compared.
 """
 
 from collections.abc import Iterator
@@ -101,43 +101,68 @@ def _classes(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
 
 
 def _sketches(docs: DataFrame, documents: int, blocks: int, settings: MinHashSettings) -> DataFrame:
-    """Per text that could be near another: its ``shared`` and its ``own`` weight, shared entries and buckets."""
+    """Per text that could be near another: the ``entries`` that other texts have too, ``bands`` and ``rarest``.
+
+    Each of the last two lists buckets, with the most weight that the text can have ``shared`` with a partner
+    found there, and the rest, its ``own``.
+    """
     sampler = WeightedSampler(settings.bands * settings.samples_per_band, settings.seed)
 
     def sketch(vectors: Iterator[ShingleVector]) -> Iterator[tuple]:
-        for doc_id, shingles, weights, is_shared in vectors:
-            shared, own = weights[is_shared].sum(), weights[~is_shared].sum()
-            if not shared or shared < (settings.threshold - _ROUNDING) * (shared + own):
+        for doc_id, shingles, weights, frequencies in vectors:
+            is_shared, total = frequencies > 1, weights.sum()
+            shared, needed = weights[is_shared].sum(), (settings.threshold - _ROUNDING) * total
+            if not shared or shared < needed:
                 continue
             places, levels = (part.reshape(settings.bands, -1) for part in sampler.sample(shingles, weights))
-            bands = np.column_stack([np.arange(settings.bands), shingles[places].view(np.int64), levels])
+            samples = np.column_stack([np.arange(settings.bands), shingles[places].view(np.int64), levels])
             # A band that sampled a shingle of this text alone would be alone in its bucket.
-            buckets = hash_words([band.tobytes() for band in bands[is_shared[places].all(axis=1)]])
+            buckets = hash_words([band.tobytes() for band in samples[is_shared[places].all(axis=1)]])
+            bands = [(bucket, shared, total - shared) for bucket in buckets.view(np.int64).tolist()]
+
+            # Two texts share no more than the weight from their rarest common shingle on.
+            order = np.argsort(frequencies, kind="stable")[np.count_nonzero(~is_shared) :]
+            remaining = np.cumsum(weights[order][::-1])[::-1]
+            leading = zip(shingles[order].view(np.int64).tolist(), remaining[remaining >= needed].tolist(), strict=False)
+            rarest = [(shingle, weight, total - weight) for shingle, weight in leading]
             entries = np.rec.fromarrays([shingles[is_shared], weights[is_shared]], dtype=_ENTRY)
-            yield doc_id, shared, own, pack_parcel(entries), buckets.view(np.int64)
+            yield doc_id, pack_parcel(entries), bands, rarest
 
-    schema = "node long, shared double, own double, entries binary, buckets array<long>"
+    buckets = "array<struct<bucket: long, shared: double, own: double>>"
+    schema = f"node long, entries binary, bands {buckets}, rarest {buckets}"
     return map_shingle_vectors(docs, documents, blocks, settings.shingle_words, sketch, schema)
 
 
 def _link_buckets(sketches: DataFrame, threshold: float) -> DataFrame:
     """The ``label`` of every sketched ``node``: the least node that verified links connect it to.
 
-    In each pass some members of a bucket, its pivots, are compared with its members of other classes,
-    and then leave it. A bucket is settled when one class is left in it. The first pivot is the member
-    with the least text of its own, which settles a group of edited copies in one pass.
+    In each pass some members of a bucket, its pivots, are compared with its members of other classes, and
+    then leave it. A bucket is settled when one class is left in it.
+
+    What the first pass leaves unsettled is mostly texts that just miss a large class, and share bands with
+    much of it. So they are dealt again by their rarest shingles, as in the prefix and positional filters of
+    Xiao et al. (2008), which part them from that class and lose no link.
     """
-    labels = sketches.select("node", F.col("node").alias("label")).distinct()
-    members = sketches.select(F.explode("buckets").alias("bucket"), "node", "shared", "own")
-    members = stored(_with_central_pivots(members), "buckets")
-    quota = 1
-    while not members.isEmpty():
+
+    def linked(labels: DataFrame, members: DataFrame) -> DataFrame:
         merged = connected_components(_verified_links(members, sketches, threshold)).toDF("label", "merged")
         relabelled = attach(labels, merged, ["label"]).select("node", F.coalesce("merged", "label").alias("label"))
-        labels = stored(relabelled, "classes")
-        rest = attach(members.where(~F.col("is_pivot")).drop("label", "is_pivot"), labels, ["node"], "inner")
-        quota *= PIVOT_GROWTH
-        members = stored(_with_outside_pivots(rest, quota, threshold), "buckets")
+        return stored(relabelled, "classes")
+
+    def remaining(labels: DataFrame, members: DataFrame) -> DataFrame:
+        return attach(members.where(~F.col("is_pivot")).drop("label", "is_pivot"), labels, ["node"], "inner")
+
+    members = stored(_with_central_pivots(sketches.select("node", F.inline("bands"))), "buckets")
+    labels = linked(sketches.select("node", F.col("node").alias("label")).distinct(), members)
+
+    rest = remaining(labels, members)
+    mixed = rest.groupBy("bucket").agg((F.min("label") != F.max("label")).alias("is_mixed")).where("is_mixed")
+    unsettled = stored(attach(rest, mixed, ["bucket"], "semi").select("node", "label").distinct(), "unsettled")
+    rest = unsettled.join(sketches, "node").select("node", "label", F.inline("rarest"))
+    quota = PIVOT_GROWTH
+    while not (members := stored(_with_outside_pivots(rest, quota, threshold), "buckets")).isEmpty():
+        labels = linked(labels, members)
+        rest, quota = remaining(labels, members), quota * PIVOT_GROWTH
     return labels
 
 
@@ -152,18 +177,22 @@ def _with_central_pivots(members: DataFrame) -> DataFrame:
 def _with_outside_pivots(members: DataFrame, quota: int, threshold: float) -> DataFrame:
     """The members of unsettled buckets, with about ``quota`` pivots from outside each one's largest class.
 
-    A member leaves if its own weight and the least in its bucket already rule out every partner there.
+    A member leaves if the least own and the least total weight in its bucket rule out every partner there.
     """
-    classes = members.groupBy("bucket", "label").agg(F.count("*").alias("size"), F.min("own").alias("own"))
+    shared, own = F.col("shared"), F.col("own")
+    classes = members.groupBy("bucket", "label").agg(
+        F.count("*").alias("size"), F.min(own).alias("own"), F.min(shared + own).alias("total")
+    )
     buckets = classes.groupBy("bucket").agg(
         F.max(F.struct("size", "label"))["label"].alias("largest"),
         (F.sum("size") - F.max("size")).alias("outsiders"),
-        F.min("own").alias("least_own"),
+        F.min(own).alias("least_own"),
+        F.min("total").alias("least_total"),
     )
     is_drawn = F.pmod(F.xxhash64("node", F.lit(quota)), F.col("outsiders")) < quota
     return (
         attach(members, buckets.where(F.col("outsiders") > 0), ["bucket"], "inner")
-        .where(_reaches(F.col("shared"), F.col("shared") + F.col("own") + F.col("least_own"), threshold))
+        .where(_reaches(shared, shared + own + F.greatest("least_own", F.col("least_total") - shared), threshold))
         .select(*members.columns, ((F.col("label") != F.col("largest")) & is_drawn).alias("is_pivot"))
     )
 

@@ -25,12 +25,12 @@ _BLOCK_PARCELS = f"{PARCELS}, asker long"
 
 
 class ShingleVector(NamedTuple):
-    """A document's distinct shingles in rising order, their weights, and which are in another document too."""
+    """A document's distinct shingles in rising order, their weights, and how many documents have each."""
 
     doc_id: int
     shingles: np.ndarray
     weights: np.ndarray
-    shared: np.ndarray
+    frequencies: np.ndarray
 
 
 def inverse_frequency(frequencies: np.ndarray, documents: int) -> np.ndarray:
@@ -98,4 +98,4 @@ def _vectors(block: pa.Table, size: int, frequencies: np.ndarray, documents: int
     for doc_id, (shingles, counts) in zip(block["doc_id"].to_pylist(), counted, strict=True):
         own = frequencies[places[start : start + len(shingles)]]
         start += len(shingles)
-        yield ShingleVector(doc_id, shingles, counts * inverse_frequency(own, documents), own > 1)
+        yield ShingleVector(doc_id, shingles, counts * inverse_frequency(own, documents), own)
