@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from celltrail.llm.parcels import PARCELS, deal, pack_parcel, shard_of, unpack_parcels
-from celltrail.llm.texts import hash_windows, hash_words, utf8_texts
+from celltrail.llm.texts import hash_windows, hash_words_of_texts, utf8_texts
 
 _QUESTION = np.dtype([("shingle", "<u8"), ("documents", "<u4")])
 _ANSWER = np.dtype("<u8")
@@ -75,9 +75,9 @@ def map_shingle_vectors(
 
 
 def _shingle_counts(block: pa.Table, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for text in utf8_texts(block["text"]):
-        words = text.decode(errors="replace").lower().encode().split()
-        yield np.unique(hash_windows(hash_words(words), min(size, len(words))), return_counts=True)
+    lowered = (text.decode(errors="replace").lower().encode() for text in utf8_texts(block["text"]))
+    for words in hash_words_of_texts(lowered):
+        yield np.unique(hash_windows(words, min(size, len(words))), return_counts=True)
 
 
 def _answer(shard: pa.Table) -> pa.Table:

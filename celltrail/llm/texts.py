@@ -1,6 +1,6 @@
 """Read and fingerprint texts inside tasks."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 _TEXTS_AT_ONCE = 128
+_BYTES_AT_ONCE = 2**17
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 MAX_WINDOW = 1024
 _WINDOW_MULTIPLIERS = np.array([xxhash.xxh3_64_intdigest(b"", seed) | 1 for seed in range(MAX_WINDOW)], np.uint64)
@@ -40,6 +42,18 @@ def hash_words(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def hash_words_of_texts(texts: Iterable[bytes]) -> Iterator[np.ndarray]:
+    """Per text, a 64-bit hash of each word. Many texts are hashed at once, without an object per word."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= _BYTES_AT_ONCE:
+            yield from _hash_group(group)
+            group, size = [], 0
+    yield from _hash_group(group)
+
+
 def hash_windows(word_hashes: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash of every ``size`` consecutive words; none if there are fewer."""
     if not 0 < size <= len(word_hashes):
@@ -51,3 +65,27 @@ def check_window(size: int) -> None:
     """Refuse a window that ``hash_windows`` cannot fingerprint."""
     if not 0 < size <= MAX_WINDOW:
         raise ValueError(f"a window has 1 to {MAX_WINDOW} words, not {size}")
+
+
+def _hash_group(texts: Sequence[bytes]) -> list[np.ndarray]:
+    """A word of up to 16 bytes is known by its length and its first and last eight."""
+    joined = b" ".join([b" " * 7, *texts, b" " * 7])
+    codes = np.frombuffer(joined, np.uint8)
+    is_space = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    lengths = ends - starts
+    eight_bytes_at = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
+    heads = eight_bytes_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+    tails = eight_bytes_at[ends - 8] * (lengths > 8)
+    hashes = _mix(_mix(heads) ^ tails) ^ _mix(lengths.astype(np.uint64))
+    long = np.flatnonzero(lengths > 16)
+    hashes[long] = hash_words([joined[start:end] for start, end in edges.reshape(-1, 2)[long].tolist()])
+    return np.split(hashes, np.searchsorted(starts, 8 + np.cumsum([len(text) + 1 for text in texts])))[:-1]
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64."""
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31

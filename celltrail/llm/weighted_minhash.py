@@ -3,15 +3,16 @@
 import numpy as np
 
 _ELEMENTS_AT_ONCE = 128
-_UNIFORM_BITS = 23
+_FRACTION_BITS = 23
+_BITS_OF_ONE = np.float32(1).view(np.uint32)
 
 
 class WeightedSampler:
     """Draws samples on which two weighted sets agree as often as their weighted Jaccard similarity says."""
 
     def __init__(self, samples: int, seed: int):
-        # Four uniform numbers per sample and element, each a multiply-shift hash of the element's two halves.
-        self._multipliers = np.random.default_rng(seed).integers(2**32, size=(2, 4, samples, 1), dtype=np.uint32) | 1
+        # Four uniform numbers per sample and element, each a multiply-shift hash of the element.
+        self._multipliers = np.random.default_rng(seed).integers(2**32, size=(4, 1, samples), dtype=np.uint32) | 1
         self._samples = np.arange(samples)
 
     def sample(self, elements: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -22,23 +23,27 @@ class WeightedSampler:
         for start in range(0, len(elements), _ELEMENTS_AT_ONCE):
             part = slice(start, start + _ELEMENTS_AT_ONCE)
             r, c, beta = self._draws(elements[part])
-            level = np.floor(log_weights[part] / r + beta)
+            level = np.floor(log_weights[part, None] / r + beta)
             log_a = np.log(c) - r * (level - beta + 1)
-            winner = (self._samples, log_a.argmin(axis=1))
+            winner = (log_a.argmin(axis=0), self._samples)
             better = log_a[winner] < least
             least[better] = log_a[winner][better]
-            places[better] = start + winner[1][better]
+            places[better] = start + winner[0][better]
             levels[better] = level[winner][better]
         return places, levels
 
     def _draws(self, elements: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The paper's ``r`` and ``c``, which are Gamma(2, 1), and its uniform ``beta``, per sample and element.
+        """The paper's ``r`` and ``c``, which are Gamma(2, 1), and its uniform ``beta``, per element and sample.
 
         Of two exponential draws, the first one's share of the sum is uniform and independent of that sum.
         """
-        low, high = elements.astype(np.uint32), (elements >> 32).astype(np.uint32)
-        bits = (self._multipliers[0] * low + self._multipliers[1] * high) >> (32 - _UNIFORM_BITS)
-        exponential = -np.log((bits.view(np.int32).astype(np.float32) + 0.5) * 2.0**-_UNIFORM_BITS)
+        bits = self._multipliers * (elements ^ elements >> 32).astype(np.uint32)[:, None]
+        # In place, the top bits become a float from 1 to 2, then one strictly between 0 and 1, then its -log.
+        bits >>= 32 - _FRACTION_BITS
+        bits |= _BITS_OF_ONE
+        exponential = bits.view(np.float32)
+        exponential -= 1 - 2.0 ** -(_FRACTION_BITS + 1)
+        np.negative(np.log(exponential, out=exponential), out=exponential)
         r = exponential[0] + exponential[1]
         return r, exponential[2] + exponential[3], exponential[0] / r
 
