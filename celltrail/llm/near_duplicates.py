@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.llm.columns import keyed_rows, text_digest
-from celltrail.llm.parcels import SHARD_TEXT_BYTES, count_shards, pack_parcel, settle, unpack_parcels
+from celltrail.llm.parcels import count_shards, pack_parcel, settle, unpack_parcels
 from celltrail.llm.shingles import ShingleVector, map_shingle_vectors
 from celltrail.llm.texts import check_window, hash_words
 from celltrail.llm.weighted_minhash import WeightedSampler, common_weight
@@ -28,6 +28,8 @@ from celltrail.operators.graph import connected_components
 from celltrail.operators.skew import attach, attach_to_table
 from celltrail.scratch import stored
 
+# Weighing a block takes some twenty times its text in memory, which a reused worker then keeps.
+BLOCK_TEXT_BYTES = 2 * 2**20
 # Each pass over the unsettled buckets takes this many times more pivots than the one before.
 PIVOT_GROWTH = 32
 
@@ -45,7 +47,7 @@ class MinHashSettings:
     bands: int = 32
     samples_per_band: int = 6
     seed: int = 0
-    block_bytes: int = SHARD_TEXT_BYTES
+    block_bytes: int = BLOCK_TEXT_BYTES
 
     def __post_init__(self) -> None:
         check_window(self.shingle_words)
