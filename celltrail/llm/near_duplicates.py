@@ -59,7 +59,7 @@ DEFAULT_SETTINGS = MinHashSettings()
 
 
 def near_duplicate_classes(docs: DataFrame, settings: MinHashSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Per document: ``class_id``, the least ``doc_id`` of its class, ``class_size``, and whether it is that one, ``kept``.
+    """Per document: the least id of its class as ``class_id``, ``class_size``, and ``kept`` if it has that id.
 
     A null text counts as empty, and texts without words match only their exact copies. Rows equal in
     id and text are one document. A row without an id joins its exact copies, or else has a null class.
@@ -111,30 +111,36 @@ def _sketches(docs: DataFrame, documents: int, blocks: int, settings: MinHashSet
     sampler = WeightedSampler(settings.bands * settings.samples_per_band, settings.seed)
 
     def sketch(vectors: Iterator[ShingleVector]) -> Iterator[tuple]:
-        for doc_id, shingles, weights, frequencies in vectors:
-            is_shared, total = frequencies > 1, weights.sum()
-            shared, needed = weights[is_shared].sum(), (settings.threshold - _ROUNDING) * total
-            if not shared or shared < needed:
-                continue
-            places, levels = (part.reshape(settings.bands, -1) for part in sampler.sample(shingles, weights))
-            samples = np.column_stack([np.arange(settings.bands), shingles[places].view(np.int64), levels])
-            # A band that sampled a shingle of this text alone would be alone in its bucket.
-            buckets = hash_words([band.tobytes() for band in samples[is_shared[places].all(axis=1)]])
-            bands = [(bucket, shared, total - shared) for bucket in buckets.view(np.int64).tolist()]
-
-            # Two texts share no more than the weight from their rarest common shingle on.
-            order = np.argsort(frequencies, kind="stable")[np.count_nonzero(~is_shared) :]
-            remaining = np.cumsum(weights[order][::-1])[::-1]
-            leading = zip(shingles[order].view(np.int64).tolist(), remaining[remaining >= needed].tolist(), strict=False)
-            rarest = [(shingle, weight, total - weight) for shingle, weight in leading]
-            entries = np.rec.fromarrays([shingles[is_shared], weights[is_shared]], dtype=_ENTRY)
-            yield doc_id, pack_parcel(entries), bands, rarest
+        for vector in vectors:
+            is_shared, total = vector.frequencies > 1, vector.weights.sum()
+            shared, needed = vector.weights[is_shared].sum(), (settings.threshold - _ROUNDING) * total
+            if shared and shared >= needed:
+                entries = np.rec.fromarrays([vector.shingles[is_shared], vector.weights[is_shared]], dtype=_ENTRY)
+                bands = [(bucket, shared, total - shared) for bucket in _bands(vector, sampler, settings.bands)]
+                rarest = [(shingle, weight, total - weight) for shingle, weight in _rarest(vector, needed)]
+                yield vector.doc_id, pack_parcel(entries), bands, rarest
 
     buckets = "array<struct<bucket: long, shared: double, own: double>>"
     schema = f"node long, entries binary, bands {buckets}, rarest {buckets}"
     return map_shingle_vectors(docs, documents, blocks, settings.shingle_words, sketch, schema)
 
 
+def _bands(vector: ShingleVector, sampler: WeightedSampler, bands: int) -> list[int]:
+    """A hash of each band's samples. One that sampled a shingle of this text alone would be alone in its bucket."""
+    places, levels = (part.reshape(bands, -1) for part in sampler.sample(vector.shingles, vector.weights))
+    samples = np.column_stack([np.arange(bands), vector.shingles[places].view(np.int64), levels])
+    could_meet = (vector.frequencies[places] > 1).all(axis=1)
+    return hash_words([band.tobytes() for band in samples[could_meet]]).view(np.int64).tolist()
+
+
+def _rarest(vector: ShingleVector, needed: float) -> Iterator[tuple[int, float]]:
+    """The shingles that can be the rarest in common with a partner, each with the text's weight from it on."""
+    order = np.argsort(vector.frequencies, kind="stable")
+    remaining = np.cumsum(vector.weights[order][::-1])[::-1]
+    is_useful = (vector.frequencies[order] > 1) & (remaining >= needed)
+    return zip(vector.shingles[order[is_useful]].view(np.int64).tolist(), remaining[is_useful].tolist(), strict=True)
+
+
 def _link_buckets(sketches: DataFrame, threshold: float) -> DataFrame:
     """The ``label`` of every sketched ``node``: the least node that verified links connect it to.
 
@@ -201,23 +207,23 @@ def _with_outside_pivots(members: DataFrame, quota: int, threshold: float) -> Da
 
 def _verified_links(members: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     """Edges ``(a, b)`` between the classes of a pivot and a bucket mate that are similar enough."""
-    member = F.struct("node", "label", "shared", "own")
+    member = F.struct(F.struct("node", "label").alias("text"), "shared", "own")
     pivots = members.where("is_pivot").select("bucket", member.alias("pivot"))
-    both_weights = F.col("a.shared") + F.col("a.own") + F.col("b.shared") + F.col("b.own")
-    most_in_common = F.least("a.shared", "b.shared")
+    both_weights = F.col("pivot.shared") + F.col("pivot.own") + F.col("mate.shared") + F.col("mate.own")
+    most_in_common = F.least("pivot.shared", "mate.shared")
     pairs = (
         members.select("bucket", member.alias("mate"))
         .join(pivots, "bucket")
-        .select(F.least("pivot", "mate").alias("a"), F.greatest("pivot", "mate").alias("b"))
-        .where(F.col("a.label") != F.col("b.label"))
+        .where(F.col("pivot.text.label") != F.col("mate.text.label"))
         .where(_reaches(most_in_common, both_weights - most_in_common, threshold))
-        .distinct()
+        .groupBy(F.least("pivot.text", "mate.text").alias("a"), F.greatest("pivot.text", "mate.text").alias("b"))
+        .agg(F.max(both_weights).alias("both_weights"))
     )
     for side in ("a", "b"):
         entries = sketches.select("node", F.col("entries").alias(f"{side}_entries"))
         pairs = attach(pairs.withColumn("node", F.col(side)["node"]), entries, ["node"], "inner")
     common = F.arrow_udf(_common_weights, "double")("a_entries", "b_entries")
-    similar = pairs.where(_reaches(common, both_weights - common, threshold))
+    similar = pairs.where(_reaches(common, F.col("both_weights") - common, threshold))
     return stored(similar.select("a.label", "b.label").toDF("a", "b"), "links")
 
 

@@ -57,7 +57,8 @@ def map_shingle_vectors(
     row_type = to_arrow_type(StructType.fromDDL(schema))
 
     def ask(block: pa.Table) -> pa.Table:
-        shingles, counts = np.unique(np.concatenate([own for own, _ in _shingle_counts(block, size)]), return_counts=True)
+        listed = np.concatenate([shingles for shingles, _ in _shingle_counts(block, size)])
+        shingles, counts = np.unique(listed, return_counts=True)
         parcels = deal(np.rec.fromarrays([shingles, counts], dtype=_QUESTION), shard_of(shingles, blocks))
         return parcels.append_column("asker", pa.repeat(block["block"][0], len(parcels)))
 
