@@ -5,6 +5,8 @@ tables. All but the last return the columns they were given. The operators in ``
 becomes of null, empty and repeated rows.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +31,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the benchmark contaminates, and cut its passages out of the others."""
-    return _recounted(decontaminate(docs, read_table(spark, sf_dir, "benchmark")))
+    return _edited(docs, lambda rows: decontaminate(rows, read_table(spark, sf_dir, "benchmark")))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with a marker in place of each secret."""
-    return _recounted(redact_secrets(docs, scan_secrets(docs, path=F.col("source"))))
+    return _edited(docs, lambda rows: redact_secrets(rows, scan_secrets(rows, path=F.col("source"))))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,6 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _recounted(docs: DataFrame) -> DataFrame:
-    """Keep ``n_chars``, if there is one, true to texts that were edited."""
-    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+def _edited(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Edit texts, and move ``n_chars`` by as much as each text's length moved."""
+    n_chars, length = F.col("n_chars"), F.coalesce(F.length("text"), F.lit(0))
+    return edit(docs.withColumn("n_chars", n_chars - length)).withColumn("n_chars", n_chars + length)
