@@ -40,10 +40,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, shard_bytes:
     that stay keep the white space after them. Windows are judged on the input, not on what is left.
 
     A null text stays null and has no words. Repeats inside a document, or among rows that share an id,
-    stay. A row without an id neither loses words nor makes others lose any. Other columns are ignored.
+    stay. A row without an id neither loses words nor makes others lose any. Bytes that are no UTF-8
+    become U+FFFD. Other columns are ignored.
     """
     check_window(window)
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     shards = count_shards(docs, docs.agg(F.sum(F.octet_length("text"))).first()[0], shard_bytes)
     row_type = to_arrow_type(StructType.fromDDL(_CLEANED))
 

@@ -116,6 +116,15 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert_clashing_columns_survive(docs.collect())
 
 
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path):
+    write_corpus(tmp_path, [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, None)], [None, ""])
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    everything = [(1, 0), (2, 0), (3, 5), (3, 5), (None, 0)]
+    expected = [[], [(1, 0), (3, 5)], everything, everything, [(3, 5), (3, 5)]]
+    for (_, stage), rows in zip(corpus_pipeline.STAGES, expected, strict=True):
+        assert_same_rows(stage(spark, docs, str(tmp_path)).select("doc_id", "n_chars"), rows)
+
+
 def test_the_pipeline_runs_on_an_empty_corpus(spark, tmp_path):
     write_corpus(tmp_path, [], ["an item"])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -54,6 +54,12 @@ def test_what_stays_keeps_its_white_space(spark):
     assert_same_rows(remove_repeated_passages(docs, window=3), expected)
 
 
+def test_bytes_that_are_no_utf8_are_replaced_and_still_match(spark):
+    # Deliberately corrupted for the test.
+    docs = spark.sql("SELECT id AS doc_id, CAST(X'FF2061' AS STRING) || id AS text FROM range(2)")
+    assert_same_rows(remove_repeated_passages(docs, window=1).select("text"), [("\ufffd a0",), ("a1",)])
+
+
 def test_a_window_in_every_document_is_spread_over_the_shards():
     batch = pa.record_batch({"doc_id": range(10_000), "text": ["a b"] * 10_000})
     sizes = [0] * 16
