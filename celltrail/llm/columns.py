@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltrail.functions.columns import let, pack, quoted
+from celltrail.functions.columns import let, pack, quote
 
 # A word is a run of anything but ASCII white space, which is also how ``bytes.split`` cuts.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -34,9 +34,12 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
     The struct is unpacked by a generator, so later filters and projections cannot compute it again.
     """
-    unpacked = F.inline(F.array(struct))
-    added = {name.lower() for name in rows.select(unpacked).columns}
-    return rows.select(*quoted(name for name in rows.columns if name.lower() not in added), unpacked)
+    return _beside(rows, [(name,) for name in rows.columns], struct)
+
+
+def unpack_with_fields(keyed: DataFrame, struct: Column) -> DataFrame:
+    """``with_fields`` for the columns that ``keyed_rows`` has packed; all working columns go."""
+    return _beside(keyed, [("row", name) for name in keyed.schema["row"].dataType.names], struct)
 
 
 def covered_length(starts: Column, ends: Column) -> Column:
@@ -56,6 +59,12 @@ def replace_spans(text: Column, spans: Column, filler: str) -> Column:
     return F.when(spans.isNull(), text).otherwise(F.array_join(let(text.cast("binary"), pieces), filler))
 
 
+def _beside(rows: DataFrame, paths: list[tuple[str, ...]], struct: Column) -> DataFrame:
+    unpacked = F.inline(F.array(struct))
+    added = {name.lower() for name in rows.select(unpacked).columns}
+    return rows.select(*[quote(*path) for path in paths if path[-1].lower() not in added], unpacked)
+
+
 def _gaps(starts: Column, ends: Column, length: Column) -> Column:
     """The stretches before, between and after spans. Where spans overlap, a gap's length is negative."""
     return F.zip_with(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from celltrail.llm.texts import hash_words, utf8_texts
 from celltrail.operators.skew import size_in_bytes
-from celltrail.scratch import scratch_folder, stored
+from celltrail.scratch import scratch_folder
 from celltrail.sources.files import Location
 
 SEGMENT_BYTES = 32 * 2**20
@@ -27,16 +27,15 @@ MAX_INDEX_BYTES = 16 * 2**30
 
 def publish_index(
     entries: DataFrame, segment_bytes: int = SEGMENT_BYTES, max_bytes: int = MAX_INDEX_BYTES
-) -> list[str]:
+) -> list[str] | None:
     """Index rows by their distinct string ``entry``, and return the names that ``DigestIndex.open`` takes.
 
     Tasks sort one segment each. The files lie in the shared folder, from where new executors fetch them
-    too. Since every executor gets a copy, entries that measure over ``max_bytes`` raise ``ValueError``.
+    too. Since every executor gets a copy, entries that measure over ``max_bytes`` give ``None`` instead.
     """
-    spark, entries = entries.sparkSession, stored(entries, "index-entries")
     if (size := size_in_bytes(entries)) > max_bytes:
-        raise ValueError(f"an index of {size} bytes is too large to copy to every executor; the limit is {max_bytes}")
-    count = math.ceil(size / segment_bytes)
+        return None
+    spark, count = entries.sparkSession, math.ceil(size / segment_bytes)
 
     @F.arrow_udf("int")
     def segment(strings: pa.Array) -> pa.Array:

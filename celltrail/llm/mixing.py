@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from celltrail.llm.columns import document_key, keyed_rows, with_fields, words
+from celltrail.llm.columns import document_key, keyed_rows, unpack_with_fields, words
 from celltrail.operators.sequence import running_sum, with_running
 from celltrail.operators.skew import attach, attach_to_table
 from celltrail.scratch import stored
@@ -78,10 +78,7 @@ def mix_sources(docs: DataFrame, settings: MixSettings = DEFAULT_SETTINGS, token
         .where(middle < F.col("budget"))
         .select("key", draw.alias("draw"))
     )
-    # No column of the caller's can have a name longer than the longest.
-    unused = "_" * (1 + max(map(len, docs.columns)))
-    mixed = keyed_rows(docs, _key()).join(draws, "key").select("row.*", F.col("draw").alias(unused))
-    return with_fields(mixed, F.col(unused)).drop(unused)
+    return unpack_with_fields(keyed_rows(docs, _key()).join(draws, "key"), F.col("draw"))
 
 
 def choose_exponent(sources_by_size: Mapping[int, int], budget: int, min_entropy: float, max_epochs: float) -> float:

@@ -1,7 +1,8 @@
 """URL filters: judge every page by a list of allow and block rules held in a ``digest_index``.
 
-Pages are never shuffled. A URL costs one probe per label of its host, which tells the path lengths
-that rules of that host have, and then one probe for each such length.
+Pages are not shuffled. A URL costs one probe per label of its host, which tells the path lengths that
+rules of that host have, and then one probe for each such length. Only a list too large for an executor's
+disk is joined instead, in the same two steps and with the same verdicts.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,8 +11,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltrail.llm.columns import with_fields
-from celltrail.llm.digest_index import SEGMENT_BYTES, DigestIndex, digests, publish_index
+from celltrail.functions.columns import let
+from celltrail.llm.columns import keyed_rows, unpack_with_fields, with_fields
+from celltrail.llm.digest_index import MAX_INDEX_BYTES, SEGMENT_BYTES, DigestIndex, digests, publish_index
+from celltrail.operators.skew import attach
+from celltrail.scratch import stored
 
 ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "verdict string, host string, path string"
@@ -24,7 +28,11 @@ Address = tuple[str, str]
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = ALLOW, segment_bytes: int = SEGMENT_BYTES
+    pages: DataFrame,
+    rules: DataFrame,
+    default: str = ALLOW,
+    segment_bytes: int = SEGMENT_BYTES,
+    max_index_bytes: int = MAX_INDEX_BYTES,
 ) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that fits it as written, and a ``verdict``.
 
@@ -37,10 +45,16 @@ def judge_urls(
     without a host or verdict is ignored, and any verdict but allow blocks. Each row is judged alone, and
     columns named like the added ones are replaced.
     """
-    entries = _entries(rules)
-    names = publish_index(entries, segment_bytes)
+    entries = stored(_entries(rules), "url-rules")
     longest = entries.agg(F.max(F.length("entry"))).first()[0] or 0
+    host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
+    parsed = with_fields(pages, F.struct(_lower(host).alias("host"), path.alias("path")))
+    if (names := publish_index(entries, segment_bytes, max_index_bytes)) is None:
+        return _judge_by_joins(parsed, entries, longest, default)
+    return with_fields(parsed, _probed_decision(names, longest, default))
+
 
+def _probed_decision(names: Sequence[str], longest: int, default: str) -> Column:
     @F.arrow_udf("rule string, verdict string")
     def decide(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         index = DigestIndex.open(names)
@@ -53,9 +67,33 @@ def judge_urls(
             unfit = {address: (None, verdicts.get(other, default)) for address, other in plain.items()}
             yield pa.array(map((fitting | unfit).get, addresses), _DECISION)
 
-    host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
-    parsed = with_fields(pages, F.struct(_lower(host).alias("host"), path.alias("path")))
-    return with_fields(parsed, decide("host", "path"))
+    return decide("host", "path")
+
+
+def _judge_by_joins(parsed: DataFrame, entries: DataFrame, longest: int, default: str) -> DataFrame:
+    def domains(labels: Column) -> Column:
+        return F.transform(labels, lambda _, first: F.concat_ws(".", F.slice(labels, first + 1, F.size(labels))))
+
+    address = F.struct("host", "path")
+    bare_host = F.rtrim(F.substring_index(F.substring_index("host", "@", -1), ":", 1), F.lit("."))
+    plain = F.struct(bare_host.alias("host"), F.coalesce(F.nullif("path", F.lit("")), F.lit("/")).alias("path"))
+    probes = (
+        parsed.select("host", "path")
+        .distinct()
+        .select(address.alias("key"), F.inline(F.array_distinct(F.array(address, plain))))
+        .withColumn("domain", F.explode(let(F.split(F.right("host", F.lit(longest + 1)), r"\."), domains)))
+    )
+    candidates = (
+        attach(probes, entries.select(F.col("entry").alias("domain"), "path_lengths"), ["domain"], "inner")
+        .withColumn("length", F.explode("path_lengths"))
+        .where(F.col("length") <= F.length("path"))
+        .withColumns({"entry": F.concat("domain", F.left("path", "length")), "as_written": address == F.col("key")})
+    )
+    rank = F.struct("as_written", F.length("entry"), F.length("domain"), "entry", "verdict")
+    fitting = attach(candidates, entries.select("entry", "verdict"), ["entry"], "inner")
+    judged = attach(keyed_rows(parsed, address), fitting.groupBy("key").agg(F.max(rank).alias("best")), ["key"])
+    rule, verdict = F.when(F.col("best.as_written"), F.col("best.entry")), F.coalesce("best.verdict", F.lit(default))
+    return unpack_with_fields(judged, F.struct(rule.alias("rule"), verdict.alias("verdict")))
 
 
 def _lower(host: Column) -> Column:

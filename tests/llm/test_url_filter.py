@@ -7,13 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from celltrail.llm.digest_index import DigestIndex, publish_index, write_segment
+from celltrail.llm.digest_index import DigestIndex, write_segment
 from celltrail.llm.queries import URL_RULES
 from celltrail.llm.url_filter import RULE_SCHEMA, judge_urls
 from celltrail.operators.frames import literal_frame
 from tests.helpers import assert_same_rows, executed_plan
 from tests.llm.corpus import assert_clashing_columns_survive, with_clashing_columns
 
+BOTH_WAYS = pytest.mark.parametrize("limit", [2**30, 0], ids=["mapped", "joined"])
+
 
 def test_colliding_digests_never_give_a_wrong_row(tmp_path):
     rows = pa.table({"entry": ["a", "b", "c", "d"], "number": [1, 2, 3, 4]})
@@ -23,7 +25,8 @@ def test_colliding_digests_never_give_a_wrong_row(tmp_path):
     assert {place: row["number"] for place, row in found.items()} == {0: 4, 2: 1, 3: 2}
 
 
-def test_the_longest_rule_wins_in_an_index_of_several_segments(spark):
+@BOTH_WAYS
+def test_the_longest_rule_wins_in_an_index_of_several_segments(spark, limit):
     rng = random.Random(0)
     hosts = [".".join(labels) for size in (1, 2, 3) for labels in product(["a", "ba", "é"], repeat=size)]
     paths = ["/" + "".join(letters) for size in range(4) for letters in product("x/ü", repeat=size)]
@@ -35,12 +38,13 @@ def test_the_longest_rule_wins_in_an_index_of_several_segments(spark):
         return (best[1] + best[2], best[0]) if best else (None, "block")
 
     pages = literal_frame(spark, [(f"http://{host}{path}",) for host, path in product(hosts, paths)], "url string")
-    judged = judge_urls(pages, literal_frame(spark, rules, RULE_SCHEMA), default="block", segment_bytes=2000)
-    assert "Exchange" not in executed_plan(judged)
+    judged = judge_urls(pages, literal_frame(spark, rules, RULE_SCHEMA), "block", 2000, max_index_bytes=limit)
+    assert ("Exchange" in executed_plan(judged)) == (limit == 0)
     assert_same_rows(judged.drop("url"), [(*address, *decision(*address)) for address in product(hosts, paths)])
 
 
-def test_odd_urls_and_rules(spark):
+@BOTH_WAYS
+def test_odd_urls_and_rules(spark, limit):
     long_host, long_path = "a." * 50_000 + "net", "/en/" + "x" * 100_000
     expected = [
         (None, "", "", None, "allow"),
@@ -59,7 +63,8 @@ def test_odd_urls_and_rules(spark):
     odd_rules = [("allow", "TIED.example", None), ("block", "tied.example", "/")]
     odd_rules += [("block", None, "/"), (None, "com", "/")]
     pages = with_clashing_columns(literal_frame(spark, [row[:1] for row in expected], "url string"), "host", "Verdict")
-    rows = judge_urls(pages, literal_frame(spark, [*URL_RULES, *URL_RULES, *odd_rules], RULE_SCHEMA)).collect()
+    rules = literal_frame(spark, [*URL_RULES, *URL_RULES, *odd_rules], RULE_SCHEMA)
+    rows = judge_urls(pages, rules, max_index_bytes=limit).collect()
     assert_same_rows([(row.url, row.host, row.path, row.rule, row.verdict) for row in rows], expected)
     assert_clashing_columns_survive(rows)
 
@@ -69,8 +74,3 @@ def test_empty_tables(spark):
     rules = literal_frame(spark, URL_RULES, RULE_SCHEMA)
     assert_same_rows(judge_urls(pages, rules.limit(0)).select("rule", "verdict"), [(None, "allow")])
     assert judge_urls(pages.limit(0), rules).isEmpty()
-
-
-def test_an_index_is_measured_before_it_is_sent_out(spark):
-    with pytest.raises(ValueError, match="too large"):
-        publish_index(literal_frame(spark, [("x" * 1000,)], "entry string"), max_bytes=1000)
