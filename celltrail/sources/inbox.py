@@ -5,9 +5,7 @@ the first value. So a payload is parsed once into a variant, and each field's JS
 against the declared schema before it is converted.
 """
 
-from contextlib import AbstractContextManager
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,10 +18,8 @@ from celltrail.session import temporary_settings
 
 REASON = "reason"
 
-
-def repeated_names_allowed(spark: SparkSession) -> AbstractContextManager:
-    """Take the last of an object's fields with one name. A plan must be both built and started in here."""
-    return temporary_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
+# Of an object's fields with one name the last counts. Spark reads this both when it builds a plan and when it runs it.
+_JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
@@ -33,17 +29,19 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     other fields have their declared type, are null or are missing. Extra fields do not matter. The lines
     are parsed now, and only the bad ones keep their payload.
     """
-    with repeated_names_allowed(lines.sparkSession):
+    with temporary_settings(lines.sparkSession, _JSON_SETTINGS):
         return materialize(_judged(lines, schema).withColumn("payload", F.when(F.isnotnull(REASON), F.col("payload"))))
 
 
 def with_commit_time(lines: DataFrame) -> DataFrame:
     """Add only each payload's commit time, null if it is unreadable, whatever the other fields hold.
 
-    Use it under ``repeated_names_allowed``.
+    The lines are parsed now, and only those without a commit time keep their payload.
     """
     commit_time = _typed(T.StructField(COMMIT_TIME, T.TimestampType()))
-    return _with_fields(lines).withColumn(COMMIT_TIME, commit_time).drop("_fields")
+    with temporary_settings(lines.sparkSession, _JSON_SETTINGS):
+        timed = _with_fields(lines).withColumn(COMMIT_TIME, commit_time).drop("_fields")
+        return materialize(timed.withColumn("payload", F.when(F.isnull(COMMIT_TIME), F.col("payload"))))
 
 
 def _judged(lines: DataFrame, schema: T.StructType) -> DataFrame:

@@ -1,7 +1,7 @@
 """Live results that are one aggregate per key, hour or day.
 
-Spark's state store holds a value of fixed size for each key, and every task reduces its own rows
-first, so a busy key costs no more state or shuffle than a quiet one.
+The state is a value of fixed size for each key, and every task reduces its own rows first,
+so a busy key costs no more state or shuffle than a quiet one.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,9 +18,12 @@ from celltrail.operators.layouts import report_cell
 from celltrail.operators.net import net_pairs
 from celltrail.operators.pairs import cells_of
 from celltrail.operators.states import ROW, key_states
-from celltrail.sources.inbox import repeated_names_allowed, with_commit_time
+from celltrail.sources.files import Location
+from celltrail.sources.inbox import with_commit_time
+from celltrail.sources.revisions import KeyedResult
+from celltrail.sources.versioned import Draft, VersionedFolder
 from celltrail.spec import TableSpec
-from celltrail.streaming.sinks import AVAILABLE_NOW, RunningJob, Trigger, start_keyed, with_quarantine
+from celltrail.streaming.sinks import AVAILABLE_NOW, RunningJob, Trigger, start_batches, start_keyed, with_quarantine
 
 LATE_AFTER = timedelta(hours=1)
 
@@ -63,16 +66,28 @@ def start_lag_watch(
     """Keep, per UTC commit day, how many JSON lines came, how many came late, and the greatest lag.
 
     A line's lag runs from the commit time in its ``payload`` to its ``received_at``. Lines without a
-    readable commit time are quarantined.
+    readable commit time are quarantined. So that one parse serves both, each batch adds to the stored
+    figures of its days, and there is no other state.
     """
+    spark, days = lines.sparkSession, KeyedResult("rows", ["commit_day"])
+    quarantine = Location(spark, path).child("quarantine")
     lag_ms = F.unix_millis("received_at") - F.unix_millis(COMMIT_TIME)
-    figures = [
-        F.count("*").alias("lines"),
-        F.count_if(lag_ms > late_after // timedelta(milliseconds=1)).alias("late_lines"),
-        F.max(lag_ms).alias("max_lag_ms"),
-    ]
-    with repeated_names_allowed(lines.sparkSession):
-        timed = with_commit_time(lines)
-        days = timed.where(F.isnotnull(COMMIT_TIME)).groupBy(utc_day(COMMIT_TIME).alias("commit_day"))
-        job = start_keyed(days.agg(*figures), ["commit_day"], path, trigger)
-        return with_quarantine(job, timed.where(F.isnull(COMMIT_TIME)).drop(COMMIT_TIME), path, trigger)
+    is_late = lag_ms > late_after // timedelta(milliseconds=1)
+    own = {"lines": F.lit(1).cast("long"), "late_lines": is_late.cast("long"), "max_lag_ms": lag_ms}
+    merged = [merge(name).alias(name) for merge, name in zip((F.sum, F.sum, F.max), own, strict=True)]
+
+    def store(batch: DataFrame, draft: Draft) -> None:
+        timed, set_aside = with_commit_time(batch), quarantine.child(str(draft.version))
+        if not set_aside.child("_SUCCESS").exists():
+            timed.where(F.isnull(COMMIT_TIME)).drop(COMMIT_TIME).write.mode("append").parquet(set_aside.path)
+        dated = timed.where(F.isnotnull(COMMIT_TIME)).withColumns({"commit_day": utc_day(COMMIT_TIME), **own})
+        figures = dated.select("commit_day", *own)
+        if draft.has(days.name):
+            figures = figures.unionByName(days.read(draft, only=figures.select("commit_day").distinct()))
+        days.revise(draft, figures.groupBy("commit_day").agg(*merged))
+
+    return RunningJob(
+        [start_batches(lines, path, store, "append", trigger)],
+        lambda: days.read(VersionedFolder(spark, path)),
+        lambda: spark.read.schema(lines.schema).parquet(quarantine.path, recursiveFileLookup=True),
+    )
