@@ -65,12 +65,12 @@ def _blocks_of_occurrences(batches: Iterable[pa.RecordBatch], window: int, block
 
 
 def _deal_occurrences(occurrences: np.ndarray, shards: int) -> pa.Table:
-    """Send only a block's earliest occurrence of a window to the window's shard.
+    """Send a window to its own shard only as the block's earliest document with it has it.
 
-    The later ones go, with a copy of the earliest, to a shard that is salted with the block.
+    Occurrences in later documents go, with a copy of the earliest, to a shard that is salted with the block.
     """
     earliest = _earliest(occurrences)
-    is_earliest = earliest == np.arange(len(occurrences))
+    is_earliest = occurrences["doc_id"][earliest] == occurrences["doc_id"]
     recurs = ~is_earliest
     recurs[earliest[recurs]] = True
     home = shard_of(occurrences["fingerprint"], shards)

@@ -1,11 +1,16 @@
 """Substring deduplication against a table of all windows."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from celltrail.llm import recurring, substring_dedup
+from celltrail.llm.parcels import unpack_parcels
 from celltrail.llm.substring_dedup import remove_repeated_passages
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, new_words, with_clashing_columns
@@ -60,6 +65,22 @@ def test_bytes_that_are_no_utf8_are_replaced_and_still_match(spark):
     assert_same_rows(remove_repeated_passages(docs, window=1).select("text"), [("\ufffd a0",), ("a1",)])
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("ab", max_size=16), min_size=1, max_size=8), st.integers(1, 4), st.integers(1, 60))
+def test_the_recurring_passages_cover_every_repeated_window_wherever_blocks_are_cut(letters, window, block_bytes):
+    rows = [(doc_id * 5 % 8, " ".join(text)) for doc_id, text in enumerate(letters)]
+    batch = pa.record_batch(list(zip(*rows, strict=True)), ["doc_id", "text"])
+    blocks = recurring._blocks_of_occurrences([batch], window, block_bytes)
+    parcels = pa.concat_tables(recurring._deal_occurrences(block, shards=7) for block in blocks)
+    covered = set()
+    for shard in range(7):
+        occurrences = unpack_parcels(parcels.filter(pc.field("shard") == shard)["parcel"], recurring._OCCURRENCE)
+        repeats = recurring._repeats(occurrences)
+        covered |= {(repeat.doc_id, repeat.start + n) for repeat in repeats for n in range(window)}
+    expected = Counter({doc_id: n_removed for doc_id, _, n_removed, _ in brute_force(rows, window)})
+    assert Counter(doc_id for doc_id, _ in covered) == expected
+
+
 def test_a_window_in_every_document_is_spread_over_the_shards():
     batch = pa.record_batch({"doc_id": range(10_000), "text": ["a b"] * 10_000})
     sizes = [0] * 16
