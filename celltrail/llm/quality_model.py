@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from celltrail.llm import attention
 from celltrail.llm.columns import with_fields
 from celltrail.llm.passages import FEATURES, FORM_FEATURES, encode_passages
+from celltrail.llm.sampling import draw_by_lot
 from celltrail.llm.texts import map_texts
 from celltrail.operators.frames import literal_frame
 from celltrail.scratch import stored
@@ -83,15 +84,14 @@ def _training_sample(
     docs: DataFrame, labels: DataFrame, max_documents: int, max_passages: int, seed: int
 ) -> tuple[list[np.ndarray], np.ndarray]:
     """The encoded passages and the label of each sampled document. Ids are drawn first, so no text is shuffled."""
-    drawn = (
+    known = (
         labels.where(F.isnotnull("quality"))
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("label"))
         .join(docs.select("doc_id"), "doc_id", "semi")
         .withColumn("lot", F.xxhash64(F.lit(seed), "doc_id"))
-        .orderBy("lot")
-        .limit(max_documents)
     )
+    drawn = draw_by_lot(known, F.col("lot"), max_documents)
     features = map_texts(lambda text: encode_passages(text).tobytes(), F.col("text"), "binary")
     texts = docs.select("doc_id", "text").join(F.broadcast(stored(drawn, "labels")), "doc_id")
     one_per_id = texts.withColumn("bag", features).groupBy("lot", "label").agg(F.max("bag").alias("bag"))

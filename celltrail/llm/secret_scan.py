@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from celltrail.llm import secret_candidates as candidates
 from celltrail.llm.columns import document_key, keyed_rows, replace_spans
+from celltrail.llm.sampling import draw_by_lot
 from celltrail.llm.texts import map_texts
 from celltrail.operators.frames import union_all
 from celltrail.operators.skew import attach_to_table
@@ -81,8 +82,8 @@ def train_secret_model(labelled: DataFrame, max_per_label: int = MAX_FINDINGS_PE
     Findings with a null label teach nothing.
     """
     lot = F.xxhash64(F.lit(seed), *_DESCRIBED)
-    distinct = labelled.select(*_DESCRIBED, "label").distinct()
-    sides = [distinct.where(F.col("label") == label).orderBy(lot).limit(max_per_label) for label in (False, True)]
+    distinct = materialize(labelled.where(F.isnotnull("label")).select(*_DESCRIBED, "label").distinct())
+    sides = [draw_by_lot(distinct.where(F.col("label") == label), lot, max_per_label) for label in (False, True)]
     sample = materialize(union_all(sides))
 
     context = F.lower(F.concat_ws(" ", "before", "after"))
