@@ -49,7 +49,8 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
 
 def deal(records: np.ndarray, shard_of_record: np.ndarray) -> pa.Table:
     """One parcel for each shard that gets a record. Records keep their order."""
-    order = np.argsort(shard_of_record, kind="stable")
+    # NumPy has a radix sort for narrow integers.
+    order = np.argsort(shard_of_record.astype(np.min_scalar_type(shard_of_record.max(initial=0))), kind="stable")
     shards, counts = np.unique(shard_of_record, return_counts=True)
     parcels = map(pack_parcel, np.split(records.take(order), np.cumsum(counts))[:-1])
     return pa.table({"shard": pa.array(shards, pa.int32()), "parcel": pa.array(parcels, pa.binary())})

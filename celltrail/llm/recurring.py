@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.llm.parcels import PARCELS, deal, shard_of, unpack_parcels
-from celltrail.llm.texts import hash_windows, hash_words, utf8_texts
+from celltrail.llm.texts import hash_windows, hash_words_of_texts, utf8_texts
 
 # Longer passages are cut into pieces, at the same places for every document that repeats them.
 MAX_PASSAGE_WINDOWS = 1024
@@ -47,19 +47,20 @@ def recurring_passages(docs: DataFrame, window: int, shards: int, block_bytes: i
 
 def _blocks_of_occurrences(batches: Iterable[pa.RecordBatch], window: int, block_bytes: int) -> Iterator[np.ndarray]:
     def occurrences() -> np.ndarray:
+        fingerprints = [hash_windows(words, window) for words in hash_words_of_texts(texts)]
         counts = list(map(len, fingerprints))
         starts = np.concatenate([np.arange(count, dtype=np.int32) for count in counts])
         return np.rec.fromarrays([np.concatenate(fingerprints), np.repeat(doc_ids, counts), starts], dtype=_OCCURRENCE)
 
-    doc_ids, fingerprints, size = [], [], 0
+    doc_ids, texts, size = [], [], 0
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8_texts(batch["text"]), strict=True):
             doc_ids.append(doc_id)
-            fingerprints.append(hash_windows(hash_words(text.split()), window))
+            texts.append(text)
             size += len(text)
             if size >= block_bytes:
                 yield occurrences()
-                doc_ids, fingerprints, size = [], [], 0
+                doc_ids, texts, size = [], [], 0
     if doc_ids:
         yield occurrences()
 
