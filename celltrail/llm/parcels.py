@@ -18,9 +18,6 @@ from celltrail.session import temporary_settings
 
 PARCELS = "shard int, parcel binary"
 
-# The fingerprints of this much text take a task some 150 MB, however large the corpus is.
-SHARD_TEXT_BYTES = 6 * 2**20
-
 
 def count_shards(frame: DataFrame, text_bytes: int | None, shard_bytes: int) -> int:
     """Enough shards to keep each near ``shard_bytes`` of text, and to give every task some."""

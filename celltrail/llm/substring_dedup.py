@@ -18,12 +18,14 @@ from pyspark.sql.types import StructType
 
 from celltrail.functions.columns import let
 from celltrail.llm.columns import words
-from celltrail.llm.parcels import SHARD_TEXT_BYTES, count_shards, settle
+from celltrail.llm.parcels import count_shards, settle
 from celltrail.llm.recurring import recurring_passages
 from celltrail.llm.texts import check_window, utf8_texts
 from celltrail.operators.skew import attach
 
 WINDOW = 13
+# The fingerprints of this much text take a task some 80 MB, however large the corpus is.
+SHARD_TEXT_BYTES = 3 * 2**20
 # An automaton takes some 60 bytes per character of its passages.
 AUTOMATON_CHARACTERS = 2**20
 
