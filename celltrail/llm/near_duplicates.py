@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.llm.columns import keyed_rows, text_digest
-from celltrail.llm.parcels import count_shards, pack_parcel, settle, unpack_parcels
+from celltrail.llm.parcels import Routes, pack_parcel, plan_routes, settle, unpack_parcels
 from celltrail.llm.shingles import ShingleVector, map_shingle_vectors
 from celltrail.llm.texts import check_window, hash_words
 from celltrail.llm.weighted_minhash import WeightedSampler, common_weight
@@ -95,14 +95,14 @@ def _classes(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     documents, text_bytes = keys.where(is_first).agg(F.count("*"), F.sum("bytes")).first()
     copies = keys.where(~is_first).select("key")
     distinct = attach_to_table(docs.select(_key().alias("key"), "text"), copies, ["key"], "anti")
-    blocks = count_shards(docs, text_bytes, settings.block_bytes)
-    sketches = settle(_sketches(distinct.select("key.doc_id", "text"), documents, blocks, settings), "sketches")
+    routes = plan_routes(docs, text_bytes, settings.block_bytes)
+    sketches = settle(_sketches(distinct.select("key.doc_id", "text"), documents, routes, settings), "sketches")
 
     labels = _link_buckets(sketches, settings.threshold)
     return attach(keys, labels, ["node"]).select("key", F.coalesce("label", "node").alias("class_id"))
 
 
-def _sketches(docs: DataFrame, documents: int, blocks: int, settings: MinHashSettings) -> DataFrame:
+def _sketches(docs: DataFrame, documents: int, routes: Routes, settings: MinHashSettings) -> DataFrame:
     """Per text that could be near another: the ``entries`` that other texts have too, ``bands`` and ``rarest``.
 
     Each of the last two lists buckets, with the most weight that the text can have ``shared`` with a partner
@@ -122,7 +122,7 @@ def _sketches(docs: DataFrame, documents: int, blocks: int, settings: MinHashSet
 
     buckets = "array<struct<bucket: long, shared: double, own: double>>"
     schema = f"node long, entries binary, bands {buckets}, rarest {buckets}"
-    return map_shingle_vectors(docs, documents, blocks, settings.shingle_words, sketch, schema)
+    return map_shingle_vectors(docs, documents, routes, settings.shingle_words, sketch, schema)
 
 
 def _bands(vector: ShingleVector, sampler: WeightedSampler, bands: int) -> list[int]:

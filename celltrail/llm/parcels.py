@@ -6,7 +6,8 @@ parcels, and a task of the next stage unpacks one shard at a time.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,58 @@ from celltrail.scratch import stored
 from celltrail.session import temporary_settings
 
 PARCELS = "shard int, parcel binary"
+# A shard's few hundred thousand records still fill this many parcels with some twenty each.
+MAX_FAN_OUT = 2**14
 
 
-def count_shards(frame: DataFrame, text_bytes: int | None, shard_bytes: int) -> int:
+@dataclass(frozen=True)
+class Routes:
+    """How records get from any shard to any other: in ``hops`` shuffles, each to one of ``fan_out`` shards.
+
+    Dealing straight to millions of shards would leave one record in each parcel. So, as in an external
+    radix sort, each hop settles one digit of the destination. One hop serves tens of gigabytes of text,
+    and two serve hundreds of terabytes.
+    """
+
+    fan_out: int
+    hops: int
+
+    @property
+    def shards(self) -> int:
+        """How many shards there are."""
+        return self.fan_out**self.hops
+
+    def next_shards(self, here: int, hop: int, destinations: np.ndarray) -> np.ndarray:
+        """Where records go from shard ``here``, which they have reached in ``hop`` hops."""
+        unsettled = self.fan_out ** (self.hops - 1 - hop)
+        return destinations // unsettled * unsettled + here % unsettled
+
+    def relay(
+        self,
+        parcels: DataFrame,
+        record_type: np.dtype,
+        destinations: Callable[[np.ndarray], np.ndarray],
+        combine: Callable[[np.ndarray], np.ndarray] = np.asarray,
+    ) -> DataFrame:
+        """Take parcels that are dealt for the first hop through the others; ``combine`` sees each shard on the way."""
+
+        def relay_at(hop: int) -> Callable[[pa.Table], pa.Table]:
+            def deal_on(shard: pa.Table) -> pa.Table:
+                records = combine(unpack_parcels(shard["parcel"], record_type))
+                return deal(records, self.next_shards(shard["shard"][0].as_py(), hop, destinations(records)))
+
+            return deal_on
+
+        for hop in range(1, self.hops):
+            parcels = parcels.groupBy("shard").applyInArrow(relay_at(hop), PARCELS)
+        return parcels
+
+
+def plan_routes(frame: DataFrame, text_bytes: int | None, shard_bytes: int) -> Routes:
     """Enough shards to keep each near ``shard_bytes`` of text, and to give every task some."""
-    return max(shuffle_partitions(frame), math.ceil((text_bytes or 0) / shard_bytes))
+    shards = max(shuffle_partitions(frame), math.ceil((text_bytes or 0) / shard_bytes))
+    hops = max(1, math.ceil(math.log(shards, MAX_FAN_OUT)))
+    return Routes(math.ceil(shards ** (1 / hops)), hops)
 
 
 def pack_parcel(records: np.ndarray) -> bytes:

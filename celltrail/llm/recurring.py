@@ -1,13 +1,14 @@
 """Find the passages of a corpus that recur, from fingerprints of all its word windows."""
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celltrail.llm.parcels import PARCELS, deal, shard_of, unpack_parcels
+from celltrail.llm.parcels import PARCELS, Routes, deal, shard_of, unpack_parcels
 from celltrail.llm.texts import hash_windows, hash_words_of_texts, utf8_texts
 
 # Longer passages are cut into pieces, at the same places for every document that repeats them.
@@ -20,20 +21,27 @@ _REPEAT = np.dtype([("doc_id", "<i8"), ("origin", "<i8"), ("shift", "<i4"), ("st
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def recurring_passages(docs: DataFrame, window: int, shards: int, block_bytes: int) -> DataFrame:
+def recurring_passages(docs: DataFrame, window: int, routes: Routes, block_bytes: int) -> DataFrame:
     """Where ``doc_id`` repeats the ``length`` words from word ``start`` on of ``origin``, which has a lesser id.
 
     Together the passages cover every window that an earlier document has too. Which of several earlier
     documents is named is left open, and that is what lets a very common window be settled in many shards.
     """
 
+    def of_window(occurrences: np.ndarray) -> np.ndarray:
+        return shard_of(occurrences["fingerprint"], routes.shards)
+
+    def of_document(records: np.ndarray) -> np.ndarray:
+        return shard_of(_scattered(records["doc_id"]), routes.shards)
+
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for occurrences in _blocks_of_occurrences(batches, window, block_bytes):
-            yield from _deal_occurrences(occurrences, shards).to_batches()
+        for block in _blocks_of_occurrences(batches, window, block_bytes):
+            if len(sent := _salt_later_documents(block)):
+                yield from deal(sent, routes.next_shards(of_document(sent[:1])[0], 0, of_window(sent))).to_batches()
 
     def find_repeats(shard: pa.Table) -> pa.Table:
         repeats = _repeats(unpack_parcels(shard["parcel"], _OCCURRENCE))
-        return deal(repeats, _shard_of_document(repeats["doc_id"], shards))
+        return deal(repeats, routes.next_shards(shard["shard"][0].as_py(), 0, of_document(repeats)))
 
     def join_repeats(shard: pa.Table) -> pa.Table:
         return _passages(unpack_parcels(shard["parcel"], _REPEAT), window)
@@ -41,8 +49,10 @@ def recurring_passages(docs: DataFrame, window: int, shards: int, block_bytes: i
     named = docs.where(F.isnotnull("doc_id")).select("doc_id", "text")
     # The order also makes a retried task form the same blocks.
     occurrences = named.sortWithinPartitions("doc_id", "text").mapInArrow(fingerprint, PARCELS)
-    repeats = occurrences.groupBy("shard").applyInArrow(find_repeats, PARCELS)
-    return repeats.groupBy("shard").applyInArrow(join_repeats, "doc_id long, origin long, start int, length int")
+    by_window = routes.relay(occurrences, _OCCURRENCE, of_window, partial(_salt_later_documents, keep_range=True))
+    repeats = by_window.groupBy("shard").applyInArrow(find_repeats, PARCELS)
+    by_document = routes.relay(repeats, _REPEAT, of_document).groupBy("shard")
+    return by_document.applyInArrow(join_repeats, "doc_id long, origin long, start int, length int")
 
 
 def _blocks_of_occurrences(batches: Iterable[pa.RecordBatch], window: int, block_bytes: int) -> Iterator[np.ndarray]:
@@ -65,19 +75,22 @@ def _blocks_of_occurrences(batches: Iterable[pa.RecordBatch], window: int, block
         yield occurrences()
 
 
-def _deal_occurrences(occurrences: np.ndarray, shards: int) -> pa.Table:
-    """Send a window to its own shard only as the block's earliest document with it has it.
+def _salt_later_documents(block: np.ndarray, keep_range: bool = False) -> np.ndarray:
+    """Leave a window's fingerprint only to the block's earliest document that has it.
 
-    Occurrences in later documents go, with a copy of the earliest, to a shard that is salted with the block.
+    Occurrences in later documents get, along with a copy of the earliest, one that is salted with the block.
+    Records that are under way must ``keep_range``, since the first digits of their shard are settled.
     """
-    earliest = _earliest(occurrences)
-    is_earliest = occurrences["doc_id"][earliest] == occurrences["doc_id"]
-    recurs = ~is_earliest
-    recurs[earliest[recurs]] = True
-    home = shard_of(occurrences["fingerprint"], shards)
-    salted = (home[recurs] + _shard_of_document(occurrences["doc_id"][:1], shards)) % shards
-    sent = np.concatenate([np.flatnonzero(is_earliest), np.flatnonzero(recurs)])
-    return deal(occurrences.take(sent), np.concatenate([home[is_earliest], salted]))
+    earliest = _earliest(block)
+    is_later = block["doc_id"][earliest] < block["doc_id"]
+    is_salted = is_later.copy()
+    is_salted[earliest[is_later]] = True
+    salted = block.compress(is_salted)
+    salted["fingerprint"] += _scattered(block["doc_id"][:1])
+    if keep_range:
+        least = block["fingerprint"].min()
+        salted["fingerprint"] = least + salted["fingerprint"] % (block["fingerprint"].max() - least + 1)
+    return np.concatenate([block.compress(~is_later), salted])
 
 
 def _earliest(occurrences: np.ndarray) -> np.ndarray:
@@ -117,5 +130,5 @@ def _passages(repeats: np.ndarray, window: int) -> pa.Table:
     )
 
 
-def _shard_of_document(doc_ids: np.ndarray, shards: int) -> np.ndarray:
-    return shard_of(doc_ids.astype(np.uint64) * _SCATTER, shards)
+def _scattered(doc_ids: np.ndarray) -> np.ndarray:
+    return doc_ids.astype(np.uint64) * _SCATTER

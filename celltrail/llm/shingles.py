@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from celltrail.llm.parcels import PARCELS, deal, pack_parcel, shard_of, unpack_parcels
+from celltrail.llm.parcels import PARCELS, Routes, deal, pack_parcel, shard_of, unpack_parcels
 from celltrail.llm.texts import hash_windows, hash_words_of_texts, utf8_texts
 
-_QUESTION = np.dtype([("shingle", "<u8"), ("documents", "<u4")])
+_QUESTION = np.dtype([("shingle", "<u8"), ("documents", "<u8")])
 _ANSWER = np.dtype("<u8")
 _BLOCK_PARCELS = f"{PARCELS}, asker long"
 
@@ -45,7 +45,7 @@ def inverse_frequency(frequencies: np.ndarray, documents: int) -> np.ndarray:
 def map_shingle_vectors(
     docs: DataFrame,
     documents: int,
-    blocks: int,
+    routes: Routes,
     size: int,
     function: Callable[[Iterator[ShingleVector]], Iterator[tuple]],
     schema: str,
@@ -58,20 +58,16 @@ def map_shingle_vectors(
 
     def ask(block: pa.Table) -> pa.Table:
         listed = np.concatenate([shingles for shingles, _ in _shingle_counts(block, size)])
-        shingles, counts = np.unique(listed, return_counts=True)
-        parcels = deal(np.rec.fromarrays([shingles, counts], dtype=_QUESTION), shard_of(shingles, blocks))
-        return parcels.append_column("asker", pa.repeat(block["block"][0], len(parcels)))
+        return _ask(*np.unique(listed, return_counts=True), block["block"][0].as_py(), routes, hop=0)
 
     def weigh(block: pa.Table, answers: pa.Table) -> pa.Table:
-        frequencies = unpack_parcels(answers.sort_by("shard")["parcel"], _ANSWER)
-        rows = function(_vectors(block, size, frequencies, documents))
+        rows = function(_vectors(block, size, _in_order(answers), documents))
         return pa.Table.from_struct_array(pa.array(list(rows), row_type))
 
     # Both steps read this one shuffle of the texts.
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks))
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(routes.shards))
     dealt = docs.select("doc_id", "text", block.alias("block")).repartition("block")
-    questions = dealt.groupBy("block").applyInArrow(ask, _BLOCK_PARCELS)
-    answers = questions.groupBy("shard").applyInArrow(_answer, _BLOCK_PARCELS)
+    answers = _answers(dealt.groupBy("block").applyInArrow(ask, _BLOCK_PARCELS), routes, hop=1)
     return dealt.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(weigh, schema)
 
 
@@ -81,16 +77,52 @@ def _shingle_counts(block: pa.Table, size: int) -> Iterator[tuple[np.ndarray, np
         yield np.unique(hash_windows(words, min(size, len(words))), return_counts=True)
 
 
-def _answer(shard: pa.Table) -> pa.Table:
-    """Replace each block's questions with the number of documents, in all blocks, that have each shingle."""
+def _answers(questions: DataFrame, routes: Routes, hop: int) -> DataFrame:
+    """Answer questions that have come ``hop`` hops. A shard on the way merges them and asks in its turn."""
+
+    def answer(shard: pa.Table) -> pa.Table:
+        _, counts, places = _merged(shard)
+        return _reply(shard, counts[places])
+
+    def ask_on(shard: pa.Table) -> pa.Table:
+        shingles, counts, _ = _merged(shard)
+        return _ask(shingles, counts, shard["shard"][0].as_py(), routes, hop)
+
+    def hand_back(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        *_, places = _merged(shard)
+        return _reply(shard, _in_order(answers)[places])
+
+    shards = questions.repartition("shard").groupBy("shard")
+    if hop == routes.hops:
+        return shards.applyInArrow(answer, _BLOCK_PARCELS)
+    further = _answers(shards.applyInArrow(ask_on, _BLOCK_PARCELS), routes, hop + 1)
+    return shards.cogroup(further.groupBy("asker")).applyInArrow(hand_back, _BLOCK_PARCELS)
+
+
+def _ask(shingles: np.ndarray, counts: np.ndarray, asker: int, routes: Routes, hop: int) -> pa.Table:
+    shards = routes.next_shards(asker, hop, shard_of(shingles, routes.shards))
+    parcels = deal(np.rec.fromarrays([shingles, counts], dtype=_QUESTION), shards)
+    return parcels.append_column("asker", pa.repeat(asker, len(parcels)))
+
+
+def _merged(shard: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's distinct shingles in rising order, their documents, and each question's place among them."""
     questions = unpack_parcels(shard["parcel"], _QUESTION)
-    _, shingle = np.unique(questions["shingle"], return_inverse=True)
-    totals = np.bincount(shingle, questions["documents"]).astype(_ANSWER)[shingle]
+    shingles, places = np.unique(questions["shingle"], return_inverse=True)
+    return shingles, np.bincount(places, questions["documents"]).astype(_ANSWER), places
+
+
+def _reply(shard: pa.Table, answers: np.ndarray) -> pa.Table:
+    """The shard's parcels, with an answer in place of each question."""
     ends = np.cumsum(pc.binary_length(shard["parcel"]).to_numpy() // _QUESTION.itemsize)
-    parcels = pa.array(map(pack_parcel, np.split(totals, ends[:-1])), pa.binary())
+    parcels = pa.array(map(pack_parcel, np.split(answers, ends[:-1])), pa.binary())
     return pa.table({"shard": shard["shard"], "parcel": parcels, "asker": shard["asker"]})
 
 
+def _in_order(answers: pa.Table) -> np.ndarray:
+    return unpack_parcels(answers.sort_by("shard")["parcel"], _ANSWER)
+
+
 def _vectors(block: pa.Table, size: int, frequencies: np.ndarray, documents: int) -> Iterator[ShingleVector]:
     """``frequencies`` belong to the block's distinct shingles in rising order."""
     counted = list(_shingle_counts(block, size))

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from celltrail.functions.columns import let
 from celltrail.llm.columns import words
-from celltrail.llm.parcels import count_shards, settle
+from celltrail.llm.parcels import plan_routes, settle
 from celltrail.llm.recurring import recurring_passages
 from celltrail.llm.texts import check_window, utf8_texts
 from celltrail.operators.skew import attach
@@ -47,16 +47,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, shard_bytes:
     """
     check_window(window)
     docs = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    shards = count_shards(docs, docs.agg(F.sum(F.octet_length("text"))).first()[0], shard_bytes)
+    routes = plan_routes(docs, docs.agg(F.sum(F.octet_length("text"))).first()[0], shard_bytes)
     row_type = to_arrow_type(StructType.fromDDL(_CLEANED))
 
     def shard(doc_id: Column) -> Column:
-        return F.pmod(F.xxhash64(doc_id), F.lit(shards))
+        return F.pmod(F.xxhash64(doc_id), F.lit(routes.shards))
 
     def clean(documents: pa.Table, passages: pa.Table) -> pa.Table:
         return pa.Table.from_struct_array(pa.array(list(_clean_shard(documents, passages)), row_type))
 
-    recurring = settle(recurring_passages(docs, window, shards, shard_bytes), "passages")
+    recurring = settle(recurring_passages(docs, window, routes, shard_bytes), "passages")
     passages = _cut_out(recurring.withColumn("wanted_in", shard(F.col("doc_id"))), docs, window)
     dealt = docs.withColumn("shard", shard(F.coalesce("doc_id", F.xxhash64("text"))))
     return dealt.groupBy("shard").cogroup(passages.groupBy("wanted_in")).applyInArrow(clean, _CLEANED)

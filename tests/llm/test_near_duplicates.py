@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from celltrail.llm import near_duplicates
+from celltrail.llm import near_duplicates, parcels
 from celltrail.llm.near_duplicates import MinHashSettings, drop_near_duplicates, near_duplicate_classes
+from celltrail.llm.shingles import map_shingle_vectors
 from celltrail.llm.weighted_minhash import WeightedSampler
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import assert_clashing_columns_survive, documents, new_words, with_clashing_columns
@@ -55,6 +56,23 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says(size):
     assert (samples[0] == samples[1]).all(axis=0).mean() == pytest.approx(similarity, abs=0.025)
 
 
+@pytest.mark.parametrize("hops", [1, 2, 3])
+def test_document_frequencies_are_exact_over_any_number_of_hops(spark, hops):
+    rng = random.Random(0)
+    vocabulary = new_words(rng, 300)
+    texts = [{"everywhere", *rng.sample(vocabulary, 20)} for _ in range(100)] + [set()]
+    frequency = Counter(word for words in texts for word in words)
+    found = map_shingle_vectors(
+        documents(spark, enumerate(map(" ".join, texts))),
+        len(texts),
+        parcels.Routes(fan_out=3, hops=hops),
+        size=1,
+        function=lambda vectors: [(vector.doc_id, sorted(vector.frequencies.tolist())) for vector in vectors],
+        schema="doc_id long, frequencies array<long>",
+    )
+    assert_same_rows(found, enumerate(sorted(map(frequency.get, words)) for words in texts))
+
+
 def test_classes_equal_those_of_comparing_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "PIVOT_GROWTH", 4)
     rng = random.Random(0)

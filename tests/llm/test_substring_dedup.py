@@ -3,14 +3,13 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from celltrail.llm import recurring, substring_dedup
-from celltrail.llm.parcels import unpack_parcels
+from celltrail.llm import parcels, recurring, substring_dedup
 from celltrail.llm.substring_dedup import remove_repeated_passages
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, new_words, with_clashing_columns
@@ -37,6 +36,7 @@ def cleaned(docs, **options):
 @pytest.mark.parametrize(("window", "shard_bytes"), [(6, 500), (1, 10**6), (7, 10**6)])
 def test_texts_of_few_words_agree_with_brute_force(spark, monkeypatch, window, shard_bytes):
     monkeypatch.setattr(substring_dedup, "AUTOMATON_CHARACTERS", 100)
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 4)
     rng = random.Random(window)
     texts = [rng.choice(" \n\t").join(rng.choices(["a", "aa", "A", "é"], k=rng.randint(0, 60))) for _ in range(120)]
     rows = list(zip(rng.sample(range(-(2**61), 2**61), len(texts)), texts, strict=True))
@@ -71,22 +71,17 @@ def test_the_recurring_passages_cover_every_repeated_window_wherever_blocks_are_
     rows = [(doc_id * 5 % 8, " ".join(text)) for doc_id, text in enumerate(letters)]
     batch = pa.record_batch(list(zip(*rows, strict=True)), ["doc_id", "text"])
     blocks = recurring._blocks_of_occurrences([batch], window, block_bytes)
-    parcels = pa.concat_tables(recurring._deal_occurrences(block, shards=7) for block in blocks)
-    covered = set()
-    for shard in range(7):
-        occurrences = unpack_parcels(parcels.filter(pc.field("shard") == shard)["parcel"], recurring._OCCURRENCE)
-        repeats = recurring._repeats(occurrences)
-        covered |= {(repeat.doc_id, repeat.start + n) for repeat in repeats for n in range(window)}
+    repeats = recurring._repeats(np.concatenate(list(map(recurring._salt_later_documents, blocks))))
+    covered = {(repeat.doc_id, repeat.start + n) for repeat in repeats for n in range(window)}
     expected = Counter({doc_id: n_removed for doc_id, _, n_removed, _ in brute_force(rows, window)})
     assert Counter(doc_id for doc_id, _ in covered) == expected
 
 
 def test_a_window_in_every_document_is_spread_over_the_shards():
     batch = pa.record_batch({"doc_id": range(10_000), "text": ["a b"] * 10_000})
-    sizes = [0] * 16
-    for block in recurring._blocks_of_occurrences([batch], window=2, block_bytes=300):
-        for parcel in recurring._deal_occurrences(block, len(sizes)).to_pylist():
-            sizes[parcel["shard"]] += len(parcel["parcel"])
+    blocks = recurring._blocks_of_occurrences([batch], window=2, block_bytes=300)
+    sent = np.concatenate(list(map(recurring._salt_later_documents, blocks)))
+    sizes = np.bincount(parcels.shard_of(sent["fingerprint"], 16))
     assert max(sizes) < 0.15 * sum(sizes)
 
 
