@@ -1,5 +1,6 @@
 """List a feed in key order, for reading row histories."""
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +9,6 @@ from pyspark.sql.types import ArrayType
 
 from celltrail.feed import COMMIT_TIME, VERSION
 from celltrail.functions.columns import pack, quoted
-from celltrail.functions.search import greatest_passing
 from celltrail.operators.skew import attach, shuffle_partitions, sort_rows
 from celltrail.scratch import materialize
 
@@ -31,7 +31,7 @@ def numbered_trail(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     key, partitions = quoted(keys), shuffle_partitions(feed)
     place = F.struct(pack(keys).alias("key"), F.unix_micros(COMMIT_TIME).alias("time"), VERSION)
-    placed = _with_stretches(feed, place, _sample_bounds(feed, place, partitions))
+    placed = _with_stretches(feed, place, _sample_bounds(feed, place, partitions), partitions)
     offsets = F.broadcast(materialize(_offsets(placed.groupBy(*_PIECE).count())))
 
     stretch = Window.partitionBy("_partition", "_stretch")
@@ -56,7 +56,7 @@ def _sample_bounds(feed: DataFrame, place: Column, partitions: int) -> Column:
     return F.sort_array(F.from_json(F.lit(written), ArrayType(places.schema[0].dataType)))
 
 
-def _with_stretches(feed: DataFrame, place: Column, bounds: Column) -> DataFrame:
+def _with_stretches(feed: DataFrame, place: Column, bounds: Column, partitions: int) -> DataFrame:
     """Add each row's ``_partition`` and ``_stretch``, and its key and time if they may go on in other stretches.
 
     A stretch is what lies between two bounds, or what equals one. Rows that equal a bound are all tied, so
@@ -64,18 +64,21 @@ def _with_stretches(feed: DataFrame, place: Column, bounds: Column) -> DataFrame
     """
     below, up_to = F.col("_below"), F.col("_up_to")
     lower, upper = F.get(bounds, below - 1), F.get(bounds, below)
-    past_ties = greatest_passing(F.size(bounds), lambda count: F.element_at(bounds, count) <= place)
 
     def at_edge(*fields: str) -> Column:
         own, *edges = (F.struct(*[whole[name].alias(name) for name in fields]) for whole in (place, lower, upper))
         return F.when((own == edges[0]) | (own == edges[1]), own)
 
-    return (
-        feed.withColumn("_below", greatest_passing(F.size(bounds), lambda count: F.element_at(bounds, count) < place))
-        .withColumn("_up_to", F.when(upper == place, past_ties).otherwise(below))
-        .withColumns({"_stretch": below + up_to, "_edge_key": at_edge("key"), "_edge_time": at_edge("key", "time")})
-        .withColumn("_partition", below + F.spark_partition_id() % F.greatest(up_to - below, F.lit(1)))
-    )
+    # Two binary searches count the bounds below and up to the row. Unrolled, they stay in generated code.
+    searches = {"_below": operator.lt, "_up_to": operator.le}
+    rows = feed.withColumns(dict.fromkeys(searches, F.lit(0)))
+    for step in (2**bit for bit in reversed(range(partitions.bit_length()))):
+        for name, passes in searches.items():
+            bound = F.get(bounds, F.col(name) + step - 1)
+            rows = rows.withColumn(name, F.col(name) + F.when(passes(bound, place), step).otherwise(0))
+    partition = below + F.spark_partition_id() % F.greatest(up_to - below, F.lit(1))
+    edges = {"_edge_key": at_edge("key"), "_edge_time": at_edge("key", "time")}
+    return rows.withColumns({"_stretch": below + up_to, **edges}).withColumn("_partition", partition)
 
 
 def _offsets(pieces: DataFrame) -> DataFrame:
