@@ -2,7 +2,8 @@
 
 First every altered cell proposes the assignments that would explain it, and the widely shared ones
 become rules. Then each rule is narrowed by conditions on the old row, chosen from histograms in the
-way a decision tree chooses splits. All commits and rules are learned in the same few passes.
+way a decision tree chooses splits. All commits and rules are learned in the same few passes, in
+which rows that no condition could tell apart count as one row with a weight.
 
 A commit's rules depend on its own rows alone, however much other history the feed holds.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from celltrail.feed import POSTIMAGE, VERSION, is_type, value_columns
 from celltrail.functions.cells import Cell, differs
-from celltrail.functions.columns import pack
+from celltrail.functions.columns import pack, quoted
 from celltrail.learning import vocabulary
 from celltrail.operators.pairs import NEW, OLD, cells_of, list_cells
 from celltrail.operators.skew import attach, attach_to_table
@@ -49,7 +50,7 @@ def explain_bulk_commits(feed: DataFrame, keys: Sequence[str], min_updates: int
     sizes = feed.where(is_type(POSTIMAGE)).groupBy(VERSION).count()
     bulk = sizes.where(F.col("count") >= min_updates).select(VERSION)
     updates = single_updates(attach_to_table(feed, bulk, [VERSION], "semi"), keys)
-    return _explain(updates.select(VERSION, OLD, NEW, F.lit(True).alias("_is_update")))
+    return _explain(materialize(updates.select(VERSION, OLD, NEW)))
 
 
 def explain_selections(feed: DataFrame, keys: Sequence[str], versions: Sequence[int]) -> DataFrame:
@@ -61,18 +62,26 @@ def explain_selections(feed: DataFrame, keys: Sequence[str], versions: Sequence[
     if not versions:
         return explain_bulk_commits(feed.limit(0), keys)
     updates = materialize(single_updates(feed.where(F.col(VERSION).isin(*versions)), keys))
-    before = snapshots_at(feed, keys, [version - 1 for version in versions])
-    untouched = before.withColumn(VERSION, F.col("as_of_version") + 1).join(updates, [*keys, VERSION], "anti")
-    row = pack(value_columns(feed, keys))
-    pairs = updates.select(VERSION, OLD, NEW, F.lit(True).alias("_is_update"))
-    return _explain(pairs.union(untouched.select(VERSION, row, row, F.lit(False))))
+    touched = updates.select(*quoted(keys), (F.col(VERSION) - 1).alias("as_of_version"))
+    before = snapshots_at(feed, keys, [version - 1 for version in versions], without=touched)
+    untouched = before.select((F.col("as_of_version") + 1).alias(VERSION), pack(value_columns(feed, keys)).alias(OLD))
+    return _explain(updates.select(VERSION, OLD, NEW), stored(untouched, "untouched"))
 
 
-def _explain(pairs: DataFrame) -> DataFrame:
-    rows = materialize(_describe_rows(materialize(pairs)))
-    changes = stored(_count_changes(rows), "changes")
+def _explain(updates: DataFrame, untouched: DataFrame | None = None) -> DataFrame:
+    def with_untouched(updated: DataFrame) -> DataFrame:
+        return updated if untouched is None else updated.unionByName(untouched, allowMissingColumns=True)
+
+    cells = cells_of(updates)
+    sizes = [F.count("*").alias("_rows"), F.count_if("_is_update").alias("_updates")]
+    old_rows = with_untouched(updates.select(VERSION, OLD, F.lit(True).alias("_is_update")))
+    commits = materialize(old_rows.groupBy(VERSION).agg(*sizes, vocabulary.thresholds(cells).alias("_cuts")))
+    described = stored(_describe_updates(updates, commits.drop("_cuts")), "updates")
+    changes = stored(_count_changes(described), "changes")
 
     rules = _unconditional_rules(changes)
+    terms = commits.select(VERSION, "_cuts").join(_nameable_values(described, cells, rules), VERSION)
+    rows = _weigh_rows(with_untouched(described.select(VERSION, OLD, "_changes")), cells, terms)
     while not rules.where("_is_open").isEmpty():
         rules = stored(_narrow(rules, rows), "rules")
     condition = F.when(F.size("_conditions") == 0, "true").otherwise(F.array_join("_conditions.text", " AND "))
@@ -88,33 +97,79 @@ def _explain(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _describe_rows(pairs: DataFrame) -> DataFrame:
-    """Per pair: its commit's ``_rows`` and ``_updates``, how its cells changed, and the facts of its old row."""
-    cells = cells_of(pairs)
-    sizes = [F.count("*").alias("_rows"), F.count_if("_is_update").alias("_updates")]
-    commits = materialize(pairs.groupBy(VERSION).agg(*sizes, vocabulary.thresholds(cells).alias("_cuts")))
+def _describe_updates(updates: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per update: its commit's ``_rows`` and ``_updates``, its old row, and how its cells changed.
+
+    Explaining is costly, so it is done once for all of a commit's updates that alter the same values alike.
+    """
+    texts = [
+        F.when(differs(cell), vocabulary.plain_text(value, cell.data_type))
+        for cell in cells_of(updates)
+        for value in (cell.old, cell.new)
+    ]
+    edited = updates.withColumn("_edit", F.array(*texts))
+    example = F.first(pack([OLD, NEW])).alias("_pair")
+    edits = edited.groupBy(VERSION, "_edit").agg(example, F.count("*").alias("_weight"))
+    explained = _explain_edits(materialize(edits.select(VERSION, "_edit", "_weight", "_pair.*")), commits)
+    return attach_to_table(edited.drop(NEW), explained, [VERSION, "_edit"], "inner").drop("_edit")
+
+
+def _explain_edits(edits: DataFrame, commits: DataFrame) -> DataFrame:
+    """The ``_changes`` of each ``_edit``, which stands for ``_weight`` updates."""
     assignments = (
-        list_cells(pairs, None, differs, _options=vocabulary.assignments)
-        .select(VERSION, F.explode("_options").alias("change"))
+        list_cells(edits, None, differs, _options=vocabulary.assignments)
+        .select(VERSION, "_weight", F.explode("_options").alias("change"))
         .groupBy(VERSION, "change")
-        .agg(F.count("*").alias("_hits"))
+        .agg(F.sum("_weight").alias("_hits"))
         .where(F.col("_hits") >= MIN_RULE_CELLS)
     )
     shared = (
-        attach(assignments, commits.drop("_cuts"), [VERSION], "inner")
+        attach(assignments, commits, [VERSION], "inner")
         .where(_is_supported())
         .groupBy(VERSION)
         .agg(F.map_from_entries(F.collect_list(F.struct("change", "_hits"))).alias("_support"))
     )
-    return attach_to_table(pairs, commits.join(shared, VERSION, "left"), [VERSION], "inner").select(
+    return attach_to_table(edits, commits.join(shared, VERSION, "left"), [VERSION], "inner").select(
         VERSION,
+        "_edit",
         "_rows",
         "_updates",
-        F.array_compact(F.array(*map(_best_explanation, cells))).alias("_changes"),
-        vocabulary.facts(cells, F.col("_cuts")).alias("_facts"),
+        F.array_compact(F.array(*map(_best_explanation, cells_of(edits)))).alias("_changes"),
+    )
+
+
+def _nameable_values(described: DataFrame, cells: Sequence[Cell], rules: DataFrame) -> DataFrame:
+    """Per commit with rules, as ``_nameable``: for each column, hashes of the old values that are worth naming.
+
+    A condition that keeps ``k`` of a rule's ``n`` hits has an F1 score below ``2k / n``. A value for which
+    that is less than ``MIN_F1_GAIN`` can never be chosen, so leaving it out changes no rule.
+    """
+    hashes = F.posexplode(F.array(*map(vocabulary.old_hash, cells))).alias("_position", "_hash")
+    counts = (
+        described.select(VERSION, OLD, F.inline("_changes"))
+        .select(*_RULE, hashes)
+        .groupBy(*_RULE, "_position", "_hash")
+        .count()
+    )
+    can_gain = 2 * F.col("count") >= MIN_F1_GAIN * F.col("_all_hits")
+    lists = [F.collect_set(F.when(F.col("_position") == position, F.col("_hash"))) for position in range(len(cells))]
+    return (
+        attach_to_table(counts, rules.select(*_RULE, "_all_hits"), _RULE, "inner")
+        .where(can_gain)
+        .unionByName(rules.select(VERSION), allowMissingColumns=True)
+        .groupBy(VERSION)
+        .agg(F.array(*lists).alias("_nameable"))
     )
 
 
+def _weigh_rows(rows: DataFrame, cells: Sequence[Cell], terms: DataFrame) -> DataFrame:
+    """Per commit, its distinct ``_changes`` and ``_facts``, with the number of such rows as ``_weight``."""
+    with_terms = attach_to_table(rows, terms, [VERSION], "inner")
+    outlines = vocabulary.outline(with_terms, cells, F.col("_cuts"), F.col("_nameable"), VERSION, "_changes")
+    weighted = outlines.groupBy(*outlines.columns).agg(F.count("*").alias("_weight"))
+    return stored(weighted.select(VERSION, "_changes", "_weight", vocabulary.facts(cells).alias("_facts")), "facts")
+
+
 def _best_explanation(cell: Cell) -> Column:
     """An altered cell's most widely shared assignment, or else its direction."""
 
@@ -185,10 +240,14 @@ def _candidate_conditions(rules: DataFrame, rows: DataFrame) -> DataFrame:
     histogram = (
         attach_to_table(rows, rules.select(*_RULE, "_conditions"), [VERSION], "inner")
         .where(F.forall("_conditions", lambda condition: vocabulary.is_met(condition, F.col("_facts"))))
-        .select(*_RULE, F.array_contains("_changes.change", F.col("change")).alias("_hit"), "_facts")
-        .select(*_RULE, "_hit", F.inline("_facts"))
+        .select(*_RULE, F.array_contains("_changes.change", F.col("change")).alias("_hit"), "_weight", "_facts")
+        .select(*_RULE, "_hit", "_weight", F.inline("_facts"))
+        .where(F.isnotnull("feature"))
         .groupBy(*_RULE, "feature", "test", "edge")
-        .agg(F.count("*").alias("_kept_rows"), F.count_if("_hit").alias("_kept_hits"))
+        .agg(
+            F.sum("_weight").alias("_kept_rows"),
+            F.sum(F.when(F.col("_hit"), F.col("_weight")).otherwise(0)).alias("_kept_hits"),
+        )
     )
     feature, edge = F.col("feature"), F.col("edge")
     up_to_edge = Window.partitionBy(*_RULE, feature, "test").orderBy(edge)

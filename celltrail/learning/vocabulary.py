@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from celltrail.functions.cells import Cell, changed_finitely, difference, render
+from celltrail.functions.cells import Cell, changed_finitely, difference, new_text, render
+from celltrail.functions.columns import let
 
 # A numeric column is cut at this many quantiles.
 THRESHOLDS = 64
@@ -19,7 +20,7 @@ INFINITY = float("inf")
 
 def assignments(cell: Cell) -> Column:
     """The assignments, as texts like ``age = age + 1``, that turn the cell's old value into its new one."""
-    options = [F.coalesce(_literal(cell.new, cell.data_type), F.lit("NULL"))]
+    options = [F.coalesce(_literal(new_text(cell), cell.data_type), F.lit("NULL"))]
     if _is_number(cell):
         step, finite = difference(cell), changed_finitely(cell)
         factor = F.try_divide(cell.new.cast("double"), cell.old.cast("double"))
@@ -46,22 +47,58 @@ def direction(cell: Cell) -> Column:
 
 
 def thresholds(cells: Sequence[Cell]) -> Column:
-    """Aggregate to a struct that holds quantiles of each numeric column's old values."""
+    """Aggregate to a struct that holds ascending quantiles of each numeric column's old values."""
     shares = F.lit([step / THRESHOLDS for step in range(1, THRESHOLDS)])
     cuts = [
-        F.array_distinct(F.percentile_approx(cell.old.cast("double"), shares)).alias(cell.name)
+        F.sort_array(F.array_distinct(F.percentile_approx(cell.old.cast("double"), shares))).alias(cell.name)
         for cell in filter(_is_number, cells)
     ]
     return F.struct(*cuts)
 
 
-def facts(cells: Sequence[Cell], cuts: Column) -> Column:
-    """What is known of a row's old values, as an array of ``(feature, test, edge)``.
+def plain_text(value: Column, data_type: T.DataType) -> Column:
+    """A text that identifies a value, is cheap to make, and compares by its bytes whatever the collation."""
+    return (value if isinstance(data_type, T.NumericType) else render(value, data_type)).cast("string")
+
+
+def old_hash(cell: Cell) -> Column:
+    """A hash that is equal for old values that a condition takes for equal."""
+    return F.xxhash64(cell.old if _is_number(cell) else plain_text(cell.old, cell.data_type))
+
+
+def outline(rows: DataFrame, cells: Sequence[Cell], cuts: Column, nameable: Column, *carried: str) -> DataFrame:
+    """The ``carried`` columns, and as much of the old values as conditions can tell apart.
+
+    That is a value's class, which is its edge or its initial and is null only for a null, and its text if
+    its ``old_hash`` is ``nameable``. That is an array with one list of hashes for each cell.
+    """
+    numbers = {f"_cuts_below_{position}": cell for position, cell in enumerate(cells) if _is_number(cell)}
+    rows = rows.withColumns(dict.fromkeys(numbers, F.lit(0)))
+    # A binary search, written out step by step because Spark does not compile lambdas.
+    for step in (2**bit for bit in reversed(range((THRESHOLDS - 1).bit_length()))):
+        passed = {name: F.get(cuts[cell.name], F.col(name) + (step - 1)) < cell.old for name, cell in numbers.items()}
+        rows = rows.withColumns({name: F.col(name) + F.when(passed[name], step).otherwise(0) for name in numbers})
+
+    def value_class(position: int, cell: Cell) -> Column:
+        if _is_number(cell):
+            return F.coalesce(F.get(cuts[cell.name], f"_cuts_below_{position}"), F.lit(INFINITY))
+        return F.left(cell.old, F.lit(1)).cast("string") if isinstance(cell.data_type, T.StringType) else F.lit(True)
+
+    outlined = []
+    for position, cell in enumerate(cells):
+        is_nameable = F.array_contains(nameable[position], old_hash(cell))
+        outlined.append(F.when(cell.old.isNotNull(), value_class(position, cell)).alias(f"_class_{position}"))
+        outlined.append(F.when(is_nameable, plain_text(cell.old, cell.data_type)).alias(f"_text_{position}"))
+    return rows.select(*carried, *outlined)
+
+
+def facts(cells: Sequence[Cell]) -> Column:
+    """What an ``outline`` says of a row's old values, as an array of ``(feature, test, edge)`` and nulls.
 
     A fact is either a ``test`` that the value passes, or the ``edge``: the next of the ``thresholds``
     at or above it.
     """
-    return F.array_compact(F.array(*[fact for cell in cells for fact in _facts_of(cell, cuts)]))
+    return F.array(*[fact for position, cell in enumerate(cells) for fact in _facts_of(cell, position)])
 
 
 def condition(text: Column, feature: Column, above: Column | float | None, up_to: Column | float | None) -> Column:
@@ -85,7 +122,7 @@ def number_text(number: Column) -> Column:
     return F.regexp_replace(number.cast("string"), r"\.0$", "")
 
 
-def _facts_of(cell: Cell, cuts: Column) -> list[Column]:
+def _facts_of(cell: Cell, position: int) -> list[Column]:
     def fact(test: Column | None = None, edge: Column | None = None) -> Column:
         return F.struct(
             F.lit(cell.name).alias("feature"),
@@ -93,15 +130,19 @@ def _facts_of(cell: Cell, cuts: Column) -> list[Column]:
             F.lit(edge).cast("double").alias("edge"),
         )
 
-    equals = F.concat(F.lit(f"{cell.name} = "), _literal(cell.old, cell.data_type))
-    known = [fact(test=F.coalesce(equals, F.lit(f"{cell.name} IS NULL")))]
+    value_class, text = F.col(f"_class_{position}"), F.col(f"_text_{position}")
+    written = text
+    if isinstance(cell.data_type, T.DoubleType):
+        # Within a lambda, the costly branches for extreme numbers run only when they are taken.
+        written = let(text.cast("double"), lambda number: render(number, cell.data_type))
+    equals = F.concat(F.lit(f"{cell.name} = "), _literal(written, cell.data_type))
+    is_null = F.lit(f"{cell.name} IS NULL")
+    known = [F.when(value_class.isNull(), fact(test=is_null)).when(text.isNotNull(), fact(test=equals))]
     if _is_number(cell):
-        next_cut = F.array_min(F.filter(cuts[cell.name], lambda cut: cut >= cell.old))
-        known.append(F.when(cell.old.isNotNull(), fact(edge=F.coalesce(next_cut, F.lit(INFINITY)))))
+        known.append(F.when(value_class.isNotNull(), fact(edge=value_class)))
     if isinstance(cell.data_type, T.StringType):
-        initial = F.left(cell.old, F.lit(1))
-        begins = F.concat(F.lit(f"{cell.name} LIKE '"), initial, F.lit("%'"))
-        known.append(F.when(initial.rlike(r"[\p{L}\p{N}]"), fact(test=begins)))
+        begins = F.concat(F.lit(f"{cell.name} LIKE '"), value_class, F.lit("%'"))
+        known.append(F.when(value_class.rlike(r"[\p{L}\p{N}]"), fact(test=begins)))
     return known
 
 
@@ -121,6 +162,5 @@ def _tidy_number(number: Column) -> Column:
     return number_text(F.round(number, DECIMALS))
 
 
-def _literal(value: Column, data_type: T.DataType) -> Column:
-    text = render(value, data_type)
+def _literal(text: Column, data_type: T.DataType) -> Column:
     return text if isinstance(data_type, T.NumericType | T.BooleanType) else F.quote(text)

@@ -9,13 +9,14 @@ A state is a single ``max``, so each task reduces its own rows before anything i
 """
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.feed import VERSION, is_written, table_columns, value_columns
 from celltrail.functions.cells import comparable, is_orderable
-from celltrail.functions.columns import fields, has_key, pack, quoted
+from celltrail.functions.columns import fields, has_key, literal_array, pack, quoted
 from celltrail.operators.pairs import NEW, OLD
 
 ROW = "_row"
@@ -84,22 +85,35 @@ def snapshot(
     )
 
 
-def snapshots_at(feed: DataFrame, keys: Sequence[str], versions: Sequence[int]) -> DataFrame:
-    """The table at each of several versions, from one pass, labelled by ``as_of_version``."""
-    states = [
-        F.struct(
-            F.lit(version).cast("long").alias("as_of_version"), _state_at(feed, keys, version).alias(ROW)
-        )
-        for version in sorted(set(versions))
-    ]
-    return (
+def snapshots_at(
+    feed: DataFrame, keys: Sequence[str], versions: Sequence[int], without: DataFrame | None = None
+) -> DataFrame:
+    """The table at each of several versions, from one pass, labelled by ``as_of_version``.
+
+    ``without`` lists rows to leave out, by their keys and ``as_of_version``. A state is sorted and shuffled
+    once, and only then repeated for the versions through which it lasts.
+    """
+    versions = sorted(set(versions))
+    steps = [_last_between(feed, keys, *period) for period in pairwise([None, *versions])]
+    histories = (
         up_to(feed, max(versions))
         .where(has_key(keys))
         .groupBy(*quoted(keys))
-        .agg(F.array(*states).alias("_states"))
-        .select(*quoted(keys), F.inline("_states"))
-        .where(F.isnotnull(ROW))
-        .select("as_of_version", *quoted(keys), f"{ROW}.*")
+        .agg(F.array_compact(F.array(*steps)).alias("_steps"))
+    )
+    as_of = F.col("as_of_version")
+    is_wanted = (as_of >= F.col("_step.rank")) & (F.isnull("_until") | (as_of < F.col("_until")))
+    if without is not None:
+        left_out = without.groupBy(*quoted(keys)).agg(F.collect_set(as_of).alias("_left_out"))
+        histories = histories.join(left_out, list(keys), "left")
+        is_wanted &= ~F.array_contains("_left_out", as_of).eqNullSafe(True)
+    return (
+        histories.select("*", F.posexplode("_steps").alias("_position", "_step"))
+        .where(F.isnotnull("_step.row"))
+        .withColumn("_until", F.get("_steps", F.col("_position") + 1)["rank"])
+        .withColumn("as_of_version", F.explode(literal_array(map(int, versions), "long")))
+        .where(is_wanted)
+        .select(as_of, *quoted(keys), "_step.row.*")
     )
 
 
@@ -119,6 +133,17 @@ def _greatest(frame: DataFrame, columns: Sequence[str], wrap: Callable[[Column],
     return F.max(wrap(row)) if is_orderable(row_type) else F.max_by(wrap(row), wrap(comparable(row, row_type)))
 
 
+def _last_between(feed: DataFrame, keys: Sequence[str], after: int | None, until: int) -> Column:
+    """``latest_row`` by version among the commits of one period; null if the key has none there."""
+    version = F.col(VERSION)
+    within = version <= until if after is None else (version > after) & (version <= until)
+
+    def step(row: Column) -> Column:
+        return F.when(within, F.struct(version.alias("rank"), F.when(is_written(), row).alias("row")))
+
+    return _greatest(feed, value_columns(feed, keys), step)
+
+
 def _state_at(feed: DataFrame, keys: Sequence[str], version: int | None) -> Column:
     by_then = F.lit(True) if version is None else F.col(VERSION) <= version
     rank = F.when(by_then, F.col(VERSION))

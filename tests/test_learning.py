@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from celltrail.feed import VERSION
 from celltrail.functions.cells import differs
 from celltrail.learning import clusters
+from celltrail.learning import rules as rule_learning
 from celltrail.learning.faults import score_newer_commits
 from celltrail.learning.forecast import forecast_volume
 from celltrail.learning.matching import match_reentered
@@ -157,6 +158,23 @@ def test_a_statement_is_recovered_with_the_rows_that_it_left_alone(spark):
     assert_same_rows(explain_selections(feed, ["k"], [5]), expected)
 
 
+def test_conditions_are_sought_among_no_more_rows_when_a_table_grows_by_rows_alike(spark, monkeypatch):
+    narrow, searched = rule_learning._narrow, []
+
+    def counted(rules, rows):
+        searched.append(rows.count())
+        return narrow(rules, rows)
+
+    monkeypatch.setattr(rule_learning, "_narrow", counted)
+    for size in (400, 4000):
+        rows = [(k, "Ana" if k % 5 == 0 else f"Ana {k}", 2020 + k % 4, 0) for k in range(size)]
+        marked = [update(5, row, (*row[:3], None)) for row in rows if row[1] == "Ana"]
+        feed = make_feed(spark, "k int, name string, year int, v int", *[insert(1, row) for row in rows], *marked)
+        expected = [(5, "v", "name = 'Ana'", "v = NULL", size // 5, size // 5, 1.0, 1.0)]
+        assert_same_rows(explain_selections(feed, ["k"], [5]), expected)
+    assert set(searched) == {8}
+
+
 def test_each_of_300_equal_bulk_commits_gets_its_rules_whatever_else_the_feed_holds(spark):
     def commit(version):
         rows = [(k, k % 2, k // 2 % 2, k // 4 % 2) for k in range(160)]
