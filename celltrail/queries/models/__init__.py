@@ -15,7 +15,7 @@ from celltrail.queries.school import (
     STUDENT_VALUES,
     STUDENTS,
     profile_snapshots,
-    read_table,
+    read_feed,
     student_feed,
     student_log,
     student_updates,
@@ -59,7 +59,7 @@ def bulk_change_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nightly_update_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover from the feed alone which students each nightly mass update picked, and what it did to them."""
-    january = read_table(spark, data_dir, "student_feed_2025")
+    january = read_feed(spark, data_dir, "student_feed_2025")
     feed = student_feed(spark, data_dir).unionByName(january)
     return explain_selections(feed, STUDENTS.keys, largest_update_of_each_day(january))
 

@@ -26,7 +26,7 @@ from celltrail.operators.commits import log_of
 from celltrail.operators.updates import single_updates
 from celltrail.scratch import scratch_folder
 from celltrail.sources.catalog import create_database, create_table, feed_name
-from celltrail.sources.files import child
+from celltrail.sources.files import child, read_in_small_splits
 from celltrail.spec import TableSpec
 
 STUDENTS = TableSpec("students", keys=("id",), tracked=("grade", "year", "age"), ignored=("name",))
@@ -61,14 +61,19 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def read_feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The whole of a change feed, in parts that a task can sort in memory however long the feed grows."""
+    return read_in_small_splits(spark, table_path(data_dir, table))
+
+
 def student_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed of students."""
-    return read_table(spark, data_dir, "student_feed")
+    return read_feed(spark, data_dir, "student_feed")
 
 
 def enrollment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed of enrollments."""
-    return read_table(spark, data_dir, "enrollment_feed")
+    return read_feed(spark, data_dir, "enrollment_feed")
 
 
 def logged_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -10,7 +10,11 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from celltrail.functions.columns import quoted
+from celltrail.functions.columns import quote, quoted
+
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+# Feeds compress so well that their rows take over ten times as much in a task's sort as in the file.
+MAX_SPLIT_BYTES = 16 * 2**20
 
 
 def child(folder: str, *names: str) -> str:
@@ -18,6 +22,27 @@ def child(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def read_in_small_splits(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a Parquet file or folder, with about ``MAX_SPLIT_BYTES`` or one row group to a task at most.
+
+    An aggregate of whole rows sorts all that its task reads, so the split sets the task's memory. Spark takes
+    the split size from the session that opened the files. A twin of the session opens them and hands them
+    over as a view, which leaves the caller's settings and other tables as they are.
+    """
+    if spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() <= MAX_SPLIT_BYTES:
+        return spark.read.parquet(path)
+    twin = spark.newSession()
+    for key, value in spark.conf.getAll.items() - twin.conf.getAll.items():
+        twin.conf.set(key, value)
+    twin.conf.set(SPLIT_SETTING, MAX_SPLIT_BYTES)
+    view = f"splits_{uuid.uuid4().hex}"
+    twin.read.parquet(path).createGlobalTempView(view)
+    try:
+        return spark.table(quote(spark.conf.get("spark.sql.globalTempDatabase"), view))
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def write_folder(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a frame to a new Parquet folder, and return it as read from there."""
     frame.write.partitionBy(*partition_by).parquet(path)
