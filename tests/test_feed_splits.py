@@ -12,6 +12,7 @@ from tests.helpers import assert_same_rows, insert, make_feed, update
 STATE_QUERIES = [
     "copy_catch_up",
     "feed_compaction",
+    "merge_conflicts",
 ]
 # Spark counts 4 MB for opening a file, so even tiny files fill a split.
 FEED_FILES = 24
