@@ -13,6 +13,7 @@ STATE_QUERIES = [
     "copy_catch_up",
     "feed_compaction",
     "merge_conflicts",
+    "snapshot_latest",
 ]
 # Spark counts 4 MB for opening a file, so even tiny files fill a split.
 FEED_FILES = 24
