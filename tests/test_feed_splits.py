@@ -11,6 +11,7 @@ from tests.helpers import assert_same_rows, insert, make_feed, update
 
 STATE_QUERIES = [
     "copy_catch_up",
+    "copy_reconciliation",
     "feed_compaction",
     "merge_conflicts",
     "snapshot_latest",
