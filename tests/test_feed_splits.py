@@ -12,6 +12,7 @@ from tests.helpers import assert_same_rows, insert, make_feed, update
 STATE_QUERIES = [
     "copy_catch_up",
     "copy_reconciliation",
+    "diff_added_removed",
     "feed_compaction",
     "merge_conflicts",
     "snapshot_latest",
