@@ -15,6 +15,7 @@ STATE_QUERIES = [
     "diff_added_removed",
     "feed_compaction",
     "merge_conflicts",
+    "snapshot_as_of",
     "snapshot_latest",
 ]
 # Spark counts 4 MB for opening a file, so even tiny files fill a split.
