@@ -15,6 +15,7 @@ STATE_QUERIES = [
     "diff_added_removed",
     "feed_compaction",
     "merge_conflicts",
+    "restore_to_version",
     "snapshot_as_of",
     "snapshot_latest",
 ]
