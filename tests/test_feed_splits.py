@@ -13,6 +13,7 @@ STATE_QUERIES = [
     "copy_catch_up",
     "copy_reconciliation",
     "diff_added_removed",
+    "diff_null_safe",
     "feed_compaction",
     "merge_conflicts",
     "restore_to_version",
