@@ -14,6 +14,7 @@ STATE_QUERIES = [
     "copy_reconciliation",
     "diff_added_removed",
     "diff_null_safe",
+    "diff_snapshots",
     "feed_compaction",
     "merge_conflicts",
     "restore_to_version",
