@@ -4,17 +4,25 @@ Nothing here overwrites or deletes: writing to a path that is taken is an error.
 """
 
 import copy
+import math
 import uuid
 from collections.abc import Sequence
+from contextlib import suppress
 from typing import Self
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from celltrail.functions.columns import quote, quoted
+from celltrail.operators.frames import union_all
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 # Feeds compress so well that their rows take over ten times as much in a task's sort as in the file.
 MAX_SPLIT_BYTES = 16 * 2**20
+MAX_TASK_ROWS = 2_000_000
+# Tasks that share a split take turns by runs of rows, so that an update's two images mostly stay together.
+RUN_ROWS = 1000
 
 
 def child(folder: str, *names: str) -> str:
@@ -23,20 +31,22 @@ def child(folder: str, *names: str) -> str:
 
 
 def read_in_small_splits(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of a Parquet file or folder, with about ``MAX_SPLIT_BYTES`` or one row group to a task at most.
+    """All rows of a Parquet file or folder, with about ``MAX_SPLIT_BYTES`` or ``MAX_TASK_ROWS`` to a task at most.
 
     An aggregate of whole rows sorts all that its task reads, so the split sets the task's memory. Spark takes
     the split size from the session that opened the files. A twin of the session opens them and hands them
     over as a view, which leaves the caller's settings and other tables as they are.
     """
     if spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() <= MAX_SPLIT_BYTES:
-        return spark.read.parquet(path)
+        return _read_sharing_row_groups(spark, path)
     twin = spark.newSession()
     for key, value in spark.conf.getAll.items() - twin.conf.getAll.items():
-        twin.conf.set(key, value)
+        # A later getOrCreate can leave cluster settings in a session, where they do nothing and cannot be set.
+        with suppress(AnalysisException):
+            twin.conf.set(key, value)
     twin.conf.set(SPLIT_SETTING, MAX_SPLIT_BYTES)
     view = f"splits_{uuid.uuid4().hex}"
-    twin.read.parquet(path).createGlobalTempView(view)
+    _read_sharing_row_groups(twin, path).createGlobalTempView(view)
     try:
         return spark.table(quote(spark.conf.get("spark.sql.globalTempDatabase"), view))
     finally:
@@ -49,6 +59,23 @@ def write_folder(frame: DataFrame, path: str, partition_by: Sequence[str] = ())
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*quoted(frame.columns))
 
 
+def _read_sharing_row_groups(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a Parquet file or folder, with several tasks to a split if one has over ``MAX_TASK_ROWS``.
+
+    Spark never cuts a row group, however small the splits are. So the rows of each split are counted now, which
+    reads no column, and the tasks that share a split each scan it and keep their part by position in the file.
+    """
+    rows = spark.read.parquet(path)
+    if Location(spark, path).size() <= MAX_SPLIT_BYTES:
+        return rows
+    (largest,) = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()
+    if largest is None or largest <= MAX_TASK_ROWS:
+        return rows
+    shares = math.ceil(largest / MAX_TASK_ROWS)
+    run = F.floor(rows.metadataColumn("_metadata")["row_index"] / RUN_ROWS)
+    return union_all(rows.where(run % shares == share).select(*quoted(rows.columns)) for share in range(shares))
+
+
 class Location:
     """A path, reached through the session's Hadoop configuration like the data itself."""
 
@@ -69,6 +96,11 @@ class Location:
         """Whether a file or folder is here."""
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files here. As in Spark's readers, the path may be a pattern."""
+        matches = self._system.globStatus(self._path) or ()
+        return sum(self._system.getContentSummary(status.getPath()).getLength() for status in matches)
+
     def names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():
