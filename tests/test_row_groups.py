@@ -13,6 +13,7 @@ from celltrail.sources import files
 from tests.helpers import assert_same_rows, time_of
 
 SORTING_QUERIES = [
+    "diff_null_safe",
     "snapshot_latest",
 ]
 SPLIT_BYTES = 2**15
