@@ -14,6 +14,7 @@ from tests.helpers import assert_same_rows, time_of
 
 SORTING_QUERIES = [
     "diff_null_safe",
+    "diff_snapshots",
     "snapshot_latest",
 ]
 SPLIT_BYTES = 2**15
