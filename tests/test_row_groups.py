@@ -16,6 +16,7 @@ SORTING_QUERIES = [
     "diff_added_removed",
     "diff_null_safe",
     "diff_snapshots",
+    "feed_compaction",
     "snapshot_latest",
 ]
 SPLIT_BYTES = 2**15
