@@ -15,6 +15,7 @@ from celltrail.queries.school import (
     STUDENTS,
     enrollment_feed,
     read_table,
+    student_copy,
     student_feed,
     student_log,
 )
@@ -22,7 +23,7 @@ from celltrail.queries.school import (
 
 def copy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids on which the copy of students disagrees with its source at the version it claims."""
-    copy = read_table(spark, data_dir, "student_copy")
+    copy = student_copy(spark, data_dir)
     return reconcile_copy(copy, student_feed(spark, data_dir), STUDENTS.keys, COPY_VERSION)
 
 
