@@ -14,9 +14,9 @@ from celltrail.queries.school import (
     STUDENT_VALUES,
     STUDENTS,
     enrollment_feed,
-    read_table,
     student_copy,
     student_feed,
+    student_intake,
     student_log,
 )
 
@@ -52,9 +52,9 @@ def undo_faulty_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells edited on the copy of students that the source has meanwhile changed to something else."""
-    edits = read_table(spark, data_dir, "student_intake")
+    edits = student_intake(spark, data_dir)
     return repair.merge_conflicts(
-        read_table(spark, data_dir, "student_copy"),
+        student_copy(spark, data_dir),
         winning_edits(edits, STUDENTS.keys, STUDENT_VALUES, ["edited_at", "row_id"], F.col("is_deleted")),
         student_feed(spark, data_dir),
         STUDENTS.keys,

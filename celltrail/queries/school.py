@@ -81,6 +81,11 @@ def student_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_in_small_splits(spark, table_path(data_dir, "student_copy"))
 
 
+def student_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edits that wait to be merged into the copy, in parts that a task can sort in memory."""
+    return read_in_small_splits(spark, table_path(data_dir, "student_intake"))
+
+
 def logged_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The feeds that the column spec and the commit log cover, by table name."""
     return {"students": student_feed(spark, data_dir), "enrollments": enrollment_feed(spark, data_dir)}

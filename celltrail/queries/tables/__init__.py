@@ -20,6 +20,7 @@ from celltrail.queries.school import (
     new_database,
     read_table,
     student_feed,
+    student_intake,
 )
 from celltrail.scratch import scratch_folder
 from celltrail.sources.captured import CapturedTable, ExternalTable, FolderTable, ManagedTable
@@ -77,7 +78,7 @@ def capture_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the waiting edits into the copy of students, and return the feed rows that record it."""
-    edits = read_table(spark, data_dir, "student_intake")
+    edits = student_intake(spark, data_dir)
     table = _stored_copy(spark, data_dir)
     return table.merge(edits, STUDENTS.keys, ["edited_at", "row_id"], F.col("is_deleted"), NEXT_COMMIT)
 

@@ -18,6 +18,7 @@ SORTING_QUERIES = [
     "diff_null_safe",
     "diff_snapshots",
     "feed_compaction",
+    "merge_conflicts",
     "snapshot_latest",
 ]
 SPLIT_BYTES = 2**15
