@@ -20,6 +20,7 @@ SORTING_QUERIES = [
     "feed_compaction",
     "merge_conflicts",
     "restore_to_version",
+    "snapshot_as_of",
     "snapshot_latest",
 ]
 SPLIT_BYTES = 2**15
