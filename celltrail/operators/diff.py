@@ -13,6 +13,7 @@ from celltrail.operators.layouts import changed_cells, to_wide
 from celltrail.operators.net import net_pairs
 from celltrail.operators.pairing import pair_images, pair_snapshots
 from celltrail.operators.pairs import NEW, OLD, cells_of, list_cells, to_images, whole_row
+from celltrail.operators.shuffles import in_bounded_tasks
 from celltrail.operators.states import pair_versions
 from celltrail.operators.updates import single_updates
 from celltrail.spec import SpecError, TableSpec
@@ -75,7 +76,8 @@ def diff_rows(feed: DataFrame, spec: TableSpec, old: int, new: int | None = None
     values = [
         value for cell in cells for value in (cell.old.alias(f"old_{cell.name}"), cell.new.alias(f"new_{cell.name}"))
     ]
-    return pairs.where(kind.isNotNull()).select(*quoted(spec.keys), kind.alias("kind"), *values)
+    report = pairs.where(kind.isNotNull()).select(*quoted(spec.keys), kind.alias("kind"), *values)
+    return in_bounded_tasks(report, feed)
 
 
 def diff_ignored(feed: DataFrame, spec: TableSpec) -> DataFrame:

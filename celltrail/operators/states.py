@@ -118,7 +118,10 @@ def snapshots_at(
 
 
 def pair_versions(feed: DataFrame, keys: Sequence[str], old: int | None, new: int | None) -> DataFrame:
-    """One pair per key: its states at two versions, each null if absent. ``None`` is the latest."""
+    """One pair per key: its states at two versions, each null if absent. ``None`` is the latest.
+
+    This is lazy. Pass the report made from it to ``in_bounded_tasks``, so that pairs it drops are never stored.
+    """
     horizon = None if None in (old, new) else max(old, new)
     return (
         up_to(feed, horizon)
