@@ -55,13 +55,14 @@ def diff_versions(feed: DataFrame, spec: TableSpec, old: int, new: int | None =
 
     ``kind`` is ``set`` if the old value is null, ``cleared`` if the new one is, else ``changed``.
     """
-    return list_cells(
+    cells = list_cells(
         _with_both_sides(pair_versions(feed, spec.keys, old, new)),
         spec.tracked,
         differs,
         value=arrow,
         kind=lambda cell: F.when(filled(cell), "set").when(cleared(cell), "cleared").otherwise("changed"),
     )
+    return in_bounded_tasks(cells, feed)
 
 
 def diff_rows(feed: DataFrame, spec: TableSpec, old: int, new: int | None = None) -> DataFrame:
