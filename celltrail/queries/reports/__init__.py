@@ -8,6 +8,7 @@ from celltrail.operators.layouts import changed_cells, in_reading_order, to_long
 from celltrail.operators.net import pair_endpoints
 from celltrail.operators.pairing import pair_images
 from celltrail.operators.requests import resolve_requests
+from celltrail.operators.shuffles import in_bounded_tasks
 from celltrail.operators.sizing import count_changed_pairs
 from celltrail.operators.states import pair_versions
 from celltrail.plans.archive import write_monthly_reports
@@ -174,7 +175,8 @@ def diff_added_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diff_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide report of students as first loaded against students now, both rebuilt from the feed."""
-    return to_wide(pair_versions(student_feed(spark, data_dir), STUDENTS.keys, FIRST_LOAD, None), STUDENTS)
+    feed = student_feed(spark, data_dir)
+    return in_bounded_tasks(to_wide(pair_versions(feed, STUDENTS.keys, FIRST_LOAD, None), STUDENTS), feed)
 
 
 def diff_ignored_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tests.helpers import assert_same_rows, delete, insert, make_feed, time_of,
 STATE_QUERIES = [
     "diff_added_removed",
     "diff_null_safe",
+    "diff_snapshots",
 ]
 TASK_ROWS = 20
 
