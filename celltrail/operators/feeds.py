@@ -9,6 +9,7 @@ from celltrail.feed import COMMIT_TIME, FEED_COLUMNS, INSERT, VERSION, Commit, t
 from celltrail.functions.columns import column, fields, has_key, quoted
 from celltrail.operators.pairs import NEW, OLD, to_images
 from celltrail.operators.sequence import measure_span, with_previous
+from celltrail.operators.shuffles import in_bounded_tasks
 from celltrail.operators.states import greatest_row, snapshot
 
 
@@ -17,8 +18,8 @@ def compact(feed: DataFrame, keys: Sequence[str], base: Commit) -> DataFrame:
 
     Later rows stay, each once. Every version from ``base`` on can still be rebuilt.
     """
-    later = feed.where(F.col(VERSION) > base.version).distinct()
-    return tag(snapshot(feed, keys, base.version), INSERT, base).unionByName(later)
+    later = feed.where(F.col(VERSION) > base.version)
+    return tag(snapshot(feed, keys, base.version), INSERT, base).unionByName(in_bounded_tasks(later.distinct(), later))
 
 
 def feed_from_log(

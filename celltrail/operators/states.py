@@ -18,6 +18,7 @@ from celltrail.feed import VERSION, is_written, table_columns, value_columns
 from celltrail.functions.cells import comparable, is_orderable
 from celltrail.functions.columns import fields, has_key, literal_array, pack, quoted
 from celltrail.operators.pairs import NEW, OLD
+from celltrail.operators.shuffles import in_bounded_tasks
 
 ROW = "_row"
 
@@ -48,11 +49,12 @@ def key_states(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     This also works on a stream.
     """
     last = latest_row(feed, value_columns(feed, keys), F.col(VERSION), is_written())
-    return (
+    states = (
         feed.where(has_key(keys))
         .groupBy(*quoted(keys))
         .agg(last["rank"].alias(VERSION), last["row"].alias(ROW))
     )
+    return in_bounded_tasks(states, feed)
 
 
 def commit_states(feed: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that derive stored tables from a feed's whole history. Running one again replaces its result."""
 
 from collections.abc import Collection, Sequence
+from contextlib import nullcontext
 from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
 
@@ -13,10 +14,12 @@ from celltrail.operators.diff import net_cells_by_month
 from celltrail.operators.feeds import compact
 from celltrail.operators.history import cell_changes, row_history
 from celltrail.operators.pairs import NEW, OLD
+from celltrail.operators.shuffles import wider_shuffle
 from celltrail.operators.states import narrowed
 from celltrail.operators.updates import match_images, unambiguous, unmatched_images
 from celltrail.parallel import together
 from celltrail.scratch import materialize
+from celltrail.session import temporary_settings
 from celltrail.sources.versioned import VersionedFolder
 from celltrail.spec import TableSpec
 
@@ -49,7 +52,10 @@ def write_row_history(feed: DataFrame, spec: TableSpec, path: str) -> DataFrame:
 
 def write_compacted_feed(feed: DataFrame, keys: Sequence[str], base: Commit, path: str) -> DataFrame:
     """Store the feed with its history up to ``base`` folded into a snapshot. The source is only read."""
-    return _publish(compact(feed, keys, base), "feed", path)
+    settings = wider_shuffle(feed)
+    # With enough partitions from the start, the rows go straight to their folder without a checkpoint.
+    with temporary_settings(feed.sparkSession, settings) if settings else nullcontext():
+        return _publish(compact(feed, keys, base), "feed", path)
 
 
 def write_monthly_reports(

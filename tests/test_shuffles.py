@@ -4,6 +4,8 @@ import uuid
 
 import pytest
 
+from celltrail.feed import Commit
+from celltrail.operators.feeds import compact
 from celltrail.operators.shuffles import in_bounded_tasks
 from celltrail.queries import all_queries
 from celltrail.queries.school import student_feed, table_path
@@ -14,6 +16,8 @@ STATE_QUERIES = [
     "diff_added_removed",
     "diff_null_safe",
     "diff_snapshots",
+    "feed_compaction",
+    "snapshot_latest",
 ]
 TASK_ROWS = 20
 
@@ -61,6 +65,17 @@ def test_the_shuffle_widens_with_the_feed(spark, data_dir, monkeypatch, name):
     assert spark.conf.getAll == settings
 
 
+@pytest.mark.parametrize("version", [0, 65_000_000], ids=["nothing folded", "everything folded"])
+def test_either_half_of_a_compaction_widens_on_its_own(spark, data_dir, monkeypatch, version):
+    feed, base = student_feed(spark, data_dir), Commit(version, time_of(0))
+    expected = compact(feed, ["id"], base).toArrow()
+
+    monkeypatch.setattr(files, "MAX_TASK_ROWS", TASK_ROWS)
+    rows, tasks = run_and_count_tasks(spark, lambda: compact(feed, ["id"], base))
+    assert tasks >= feed.count() / TASK_ROWS
+    assert_same_rows(rows, expected)
+
+
 def test_a_result_stays_lazy_while_the_session_has_enough_partitions(spark, data_dir):
     feed = student_feed(spark, data_dir)
     result = feed.distinct()
