@@ -97,7 +97,7 @@ def diff_ignored(feed: DataFrame, spec: TableSpec) -> DataFrame:
 def restoring_changes(feed: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
     """The fewest inserts, updates and deletes that take the latest table back to ``version``."""
     pairs = pair_versions(feed, keys, None, version)
-    return to_images(pairs.where(differs(whole_row(pairs))))
+    return in_bounded_tasks(to_images(pairs.where(differs(whole_row(pairs)))), feed)
 
 
 def _with_both_sides(pairs: DataFrame) -> DataFrame:
