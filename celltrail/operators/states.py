@@ -97,12 +97,8 @@ def snapshots_at(
     """
     versions = sorted(set(versions))
     steps = [_last_between(feed, keys, *period) for period in pairwise([None, *versions])]
-    histories = (
-        up_to(feed, max(versions))
-        .where(has_key(keys))
-        .groupBy(*quoted(keys))
-        .agg(F.array_compact(F.array(*steps)).alias("_steps"))
-    )
+    feed = up_to(feed, max(versions))
+    histories = feed.where(has_key(keys)).groupBy(*quoted(keys)).agg(F.array_compact(F.array(*steps)).alias("_steps"))
     as_of = F.col("as_of_version")
     is_wanted = (as_of >= F.col("_step.rank")) & (F.isnull("_until") | (as_of < F.col("_until")))
     if without is not None:
@@ -110,7 +106,8 @@ def snapshots_at(
         histories = histories.join(left_out, list(keys), "left")
         is_wanted &= ~F.array_contains("_left_out", as_of).eqNullSafe(True)
     return (
-        histories.select("*", F.posexplode("_steps").alias("_position", "_step"))
+        in_bounded_tasks(histories, feed)
+        .select("*", F.posexplode("_steps").alias("_position", "_step"))
         .where(F.isnotnull("_step.row"))
         .withColumn("_until", F.get("_steps", F.col("_position") + 1)["rank"])
         .withColumn("as_of_version", F.explode(literal_array(map(int, versions), "long")))

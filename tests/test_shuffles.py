@@ -18,6 +18,7 @@ STATE_QUERIES = [
     "diff_snapshots",
     "feed_compaction",
     "restore_to_version",
+    "snapshot_as_of",
     "snapshot_latest",
 ]
 TASK_ROWS = 20
