stream_unpaired_images: shuffle each batch's images once

Symptom: The watch for unpaired images shuffled 398 MB to follow a feed of 0.06 GB.
Evidence: Each batch was shuffled to drop repeats, to be stored, to look up stored rows, to drop repeats again and to be aggregated, though repeats cannot change that aggregate. The plans had 44 exchanges.
Fix: Store the images as they were read and aggregate them directly, so a task pairs its own images before the one shuffle. Stored rows are picked by a broadcast list of version blocks, which has about 65,536 entries at most for any feed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 950 -> 517 s, shuffle 5.14 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.52 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 285 -> 403 MB; at 6 GB of input CPU 3925 -> 1523 s, shuffle 31.66 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 2.74 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1006 -> 589 s, shuffle 5.29 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.69 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 285 -> 437 MB.

@@ -50,7 +50,8 @@ def start_unpaired_watch(
         return image_sides(images, [*keys, SLICE]).dropna(subset="missing_type")
 
     images = _update_images(changes, keys).select(*quoted(keys), *FEED_COLUMNS)
-    return start_sliced(images, [*keys, VERSION], waiting, _with_plain_version, path, span, trigger)
+    update = [*keys, VERSION]
+    return start_sliced(images, update, waiting, _with_plain_version, path, span, trigger, absorbs_repeats=True)
 
 
 def start_history(

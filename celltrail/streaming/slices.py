@@ -6,6 +6,7 @@ groups there. What differs from the stored result is appended, as rows that add
 has gathered many folders is merged on its own; nothing ever rewrites the whole history.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,11 @@ from celltrail.streaming.sinks import RunningJob, Trigger, start_batches
 
 SLICE = "_version_slice"
 FOLDERS_PER_SLICE = 16
+# The slices that a batch opens are cut into about this many blocks of versions in all. So a list of blocks
+# is small enough to broadcast, however large the batch or the history is.
+MAX_BLOCKS = 2**16
 
+_BLOCK = "_version_block"
 # 1 in a stored row that adds to the result, and -1 in one that withdraws it.
 _SIGN = "_sign"
 
@@ -29,30 +34,50 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 def start_sliced(
-    rows: DataFrame, group: Sequence[str], derive: Step, finish: Step, path: str, span: int, trigger: Trigger
+    rows: DataFrame,
+    group: Sequence[str],
+    derive: Step,
+    finish: Step,
+    path: str,
+    span: int,
+    trigger: Trigger,
+    *,
+    absorbs_repeats: bool = False,
 ) -> RunningJob:
     """Keep ``derive`` of all distinct rows of a stream stored, and read it through ``finish``.
 
     ``derive`` must treat each ``group`` and ``SLICE`` on its own, keep those columns, and give no row twice.
     A job keeps the ``span`` of its first start.
+
+    ``absorbs_repeats`` says that ``derive`` is a single aggregate which repeated rows do not change, and that
+    ``group`` includes the version. Rows are then stored and handed to it as they were read, so that each task
+    reduces its own before their only shuffle.
     """
     folder, unit = VersionedFolder(rows.sparkSession, path), [*group, SLICE]
     span = folder.details().get("span", span)
 
-    def store(batch: DataFrame, draft: Draft) -> None:
-        arrived = materialize(batch.distinct())
-        if draft.has("arrived"):
-            slices = [number for (number,) in arrived.select(SLICE).distinct().collect()]
-            touched = arrived.select(*quoted(unit)).distinct()
-            earlier = attach(draft.read_parts("arrived", slices), touched, unit, "semi")
-            stale = attach(draft.read_parts("result", slices), touched, unit, "semi")
-            fresh = derive(materialize(earlier.unionByName(arrived).distinct())).withColumn(_SIGN, F.lit(1))
-            difference = _net(fresh.unionByName(stale.withColumn(_SIGN, -F.col(_SIGN))))
+    def against_stored(arrived: DataFrame, draft: Draft) -> DataFrame:
+        if not (slices := _stored_slices(arrived, draft)):
+            return derive(arrived).withColumn(_SIGN, F.lit(1))
+        stored = [draft.read_parts(name, slices) for name in ("arrived", "result")]
+        if absorbs_repeats:
+            # A group that only lies near the batch's own is derived as it was, and cancels out.
+            earlier, stale = (_near(parts, arrived, slices, span) for parts in stored)
+            current = earlier.unionByName(arrived)
         else:
-            difference = derive(arrived).withColumn(_SIGN, F.lit(1))
+            touched = arrived.select(*quoted(unit)).distinct()
+            earlier, stale = (attach(parts, touched, unit, "semi") for parts in stored)
+            current = materialize(earlier.unionByName(arrived).distinct())
+        fresh = derive(current).withColumn(_SIGN, F.lit(1))
+        return _net(fresh.unionByName(stale.withColumn(_SIGN, -F.col(_SIGN))))
+
+    def store(batch: DataFrame, draft: Draft) -> None:
+        arrived = materialize(batch if absorbs_repeats else batch.distinct())
+        difference = _by_slice(against_stored(arrived, draft))
         together(
             batch.sparkSession,
-            lambda: _add(draft, "arrived", arrived, DataFrame.distinct),
+            # Feeds arrive roughly in version order, so rows that were not shuffled lie by slice already.
+            lambda: _add(draft, "arrived", arrived if absorbs_repeats else _by_slice(arrived), DataFrame.distinct),
             lambda: _add(draft, "result", difference, _net),
         )
 
@@ -61,10 +86,30 @@ def start_sliced(
     return RunningJob([query], lambda: finish(_net(folder.read("result")).drop(SLICE, _SIGN)))
 
 
+def _stored_slices(arrived: DataFrame, draft: Draft) -> list[int]:
+    """The slices of a batch in which earlier batches left rows."""
+    if not draft.has("arrived"):
+        return []
+    stored = draft.folders_per_part("arrived")
+    return [number for (number,) in arrived.select(SLICE).distinct().collect() if str(number) in stored]
+
+
+def _near(stored: DataFrame, arrived: DataFrame, slices: list[int], span: int) -> DataFrame:
+    """The ``stored`` rows of some slices that share a block of versions with a row that has ``arrived``."""
+    block = F.floor(F.col(VERSION) / math.ceil(len(slices) * span / MAX_BLOCKS))
+    touched = arrived.where(F.col(SLICE).isin(slices)).select(block.alias(_BLOCK)).distinct()
+    return attach(stored.withColumn(_BLOCK, block), F.broadcast(touched), [_BLOCK], "semi").drop(_BLOCK)
+
+
 def _add(draft: Draft, name: str, rows: DataFrame, merge: Step) -> None:
-    draft.append_parts(name, rows.hint("rebalance", SLICE), SLICE)
+    draft.append_parts(name, rows, SLICE)
     if crowded := [number for number, folders in draft.folders_per_part(name).items() if folders >= FOLDERS_PER_SLICE]:
-        draft.replace_parts(name, merge(draft.read_parts(name, crowded)).hint("rebalance", SLICE), SLICE, crowded)
+        draft.replace_parts(name, _by_slice(merge(draft.read_parts(name, crowded))), SLICE, crowded)
+
+
+def _by_slice(rows: DataFrame) -> DataFrame:
+    """Bring each slice's rows together, so that they are written to few files."""
+    return rows.hint("rebalance", SLICE)
 
 
 def _net(signed: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streaming results after every batch: late rows repair them, and restarts neither lose nor repeat."""
 
+import re
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -35,6 +36,29 @@ def deliver(spark, tmp_path):
     return add
 
 
+@pytest.fixture
+def batch_plans(monkeypatch):
+    """The plans of all that sliced jobs checkpoint or append from now on."""
+    plans, materialize, append_parts = [], slices.materialize, Draft.append_parts
+
+    def noted(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(slices, "materialize", lambda rows: materialize(noted(rows)))
+    monkeypatch.setattr(Draft, "append_parts", lambda draft, name, rows, by: append_parts(draft, name, noted(rows), by))
+    return plans
+
+
+def columns_in(plan):
+    return set(re.findall(r"(\w+)#\d", plan))
+
+
+def shuffles(plans):
+    """The columns by which each shuffle of some plans deals out its rows."""
+    return [columns_in(shuffle) for plan in plans for shuffle in re.findall(r"- Exchange (.*)", plan)]
+
+
 def test_a_net_change_is_revised_and_withdrawn(spark, deliver, folder, monkeypatch):
     monkeypatch.setattr(revisions, "BATCHES_PER_COMPACTION", 2)
     steps = [
@@ -83,6 +107,35 @@ def test_an_image_waits_until_its_partner_comes(deliver, folder):
         assert_same_rows(start_unpaired_watch(deliver([image]), ["k"], folder).wait().read(), expected)
 
 
+def test_images_are_shuffled_once_and_only_blocks_of_versions_are_broadcast(deliver, folder, batch_plans):
+    for image in update(1, (1, 10), (1, 20)):
+        batch_plans.clear()
+        start_unpaired_watch(deliver([image]), ["k"], folder).wait()
+    of_images = [columns for columns in shuffles(batch_plans) if "k" in columns and "missing_type" not in columns]
+    assert of_images == [{"k", "_commit_version", slices.SLICE}]
+    broadcasts = re.findall(r"BroadcastExchange.*\n(.*)", "\n".join(batch_plans))
+    assert broadcasts and all(columns_in(rows) <= {"_version_block", "_lookup_0"} for rows in broadcasts)
+
+
+@pytest.mark.parametrize("blocks", [1, 2**16], ids=["all in one block", "blocks apart"])
+def test_repeats_null_keys_and_empty_batches_leave_the_waiting_images_alone(deliver, folder, monkeypatch, blocks):
+    monkeypatch.setattr(slices, "MAX_BLOCKS", blocks)
+    monkeypatch.setattr(slices, "FOLDERS_PER_SLICE", 3)
+    (old_1, new_1), (old_2, _), whole = (update(key, (key, 0), (key, 1)) for key in (1, 2, 3))
+    first, second = ((key, key, "update_postimage", time_of(key)) for key in (1, 2))
+    keyless, _ = update(1, (None, 0), (None, 1))
+    _, later = update(5000, (1, 1), (1, 2))
+    steps = [
+        ([keyless], []),
+        ([old_1, old_1, old_2, *whole, keyless], [first, second]),
+        (insert(2, (4, 0)), [first, second]),
+        ([old_1, whole[0], whole[0]], [first, second]),
+        ([new_1, later, later], [second, (1, 5000, "update_preimage", time_of(5000))]),
+    ]
+    for images, expected in steps:
+        assert_same_rows(start_unpaired_watch(deliver(images), ["k"], folder).wait().read(), expected)
+
+
 def test_a_cell_is_reported_once_when_both_images_have_come(deliver, folder):
     before, after = update(1, (1, 10), (1, 20))
     cell = (1, 1, "a", "10 -> 20")
