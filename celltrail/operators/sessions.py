stream_edit_sessions: build, compare and store sessions in one shuffle

Symptom: Keeping edit sessions shuffled 422 MB to follow a feed of 0.06 GB.
Evidence: Each step dealt the rows out anew: two distincts, two lookups, daily pieces, fusing, cancelling against stored sessions and two layouts for writing. Reading shuffled all sessions twice more. The plans had 49 exchanges.
Fix: Drop repeats once, then shuffle the narrow commits by ranges of slice and key. The sessions before and after the batch are built, cancelled and written in that stage. Reading cancels and fuses in one shuffle, and fusing sorts instead of holding two hash tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 861 -> 818 s, shuffle 5.00 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.68 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 772 -> 268 MB; at 6 GB of input CPU 3333 -> 2735 s, shuffle 30.98 -> 9.75 GB, spill 0.15 -> 0.00 GB, read 7.39 -> 3.71 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 940 -> 537 MB; with hot keys, at 1 GB of input CPU 803 -> 734 s, shuffle 4.35 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.66 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 738 -> 268 MB.

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from celltrail.feed import COMMIT_TIME, VERSION
 from celltrail.functions.columns import quoted
 
+SESSION_ORDER = ("first_time", "first_version")
+
 _MICROSECOND = timedelta(microseconds=1)
 
 
@@ -39,19 +41,23 @@ def session_pieces(commits: DataFrame, keys: Sequence[str], gap: timedelta) -> D
 
 def fuse_sessions(pieces: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
     """Join sessions and pieces of sessions that overlap or lie at most ``gap`` apart."""
-    in_order = Window.partitionBy(*quoted(keys)).orderBy("first_time", "first_version")
+    in_order = Window.partitionBy(*quoted(keys)).orderBy(*SESSION_ORDER)
     reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.unix_micros("first_time") - F.unix_micros(reached)
+    # Most sessions are a single piece, and a sort holds those in less memory than a grouping's two hash tables.
+    session = Window.partitionBy(*quoted(keys), "_session")
     return (
-        pieces.withColumn("_opens", pause > gap // _MICROSECOND)
+        pieces.withColumn("_opens", (F.row_number().over(in_order) == 1) | (pause > gap // _MICROSECOND))
         .withColumn("_session", F.count_if("_opens").over(in_order))
-        .groupBy(*quoted(keys), "_session")
-        .agg(
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            F.min("first_version").alias("first_version"),
-            F.max("last_version").alias("last_version"),
-            F.sum("commits").alias("commits"),
+        .select(
+            *quoted(keys),
+            F.min("first_time").over(session).alias("first_time"),
+            F.max("last_time").over(session).alias("last_time"),
+            F.min("first_version").over(session).alias("first_version"),
+            F.max("last_version").over(session).alias("last_version"),
+            F.sum("commits").over(session).alias("commits"),
+            "_opens",
         )
-        .drop("_session")
+        .where(F.col("_opens"))
+        .drop("_opens")
     )

@@ -9,18 +9,19 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from celltrail.feed import CHANGE_TYPE, COMMIT_TIME, FEED_COLUMNS, POSTIMAGE, PREIMAGE, VERSION, is_type
 from celltrail.functions.columns import has_key, quoted
 from celltrail.operators.history import state_changes, state_intervals
 from celltrail.operators.layouts import changed_cells
 from celltrail.operators.pairing import pair_images
-from celltrail.operators.sessions import fuse_sessions, session_pieces
+from celltrail.operators.sessions import SESSION_ORDER, fuse_sessions, session_pieces
 from celltrail.operators.states import commit_states
 from celltrail.operators.updates import image_sides
 from celltrail.spec import TableSpec
 from celltrail.streaming.sinks import AVAILABLE_NOW, RunningJob, Trigger
-from celltrail.streaming.slices import SLICE, start_sliced
+from celltrail.streaming.slices import SIGN, SLICE, start_sliced
 
 DEFAULT_SPAN = 1024
 
@@ -87,12 +88,18 @@ def start_edit_sessions(
 
     A late commit can extend a session or fuse two. A session that crosses slices has a stored piece in each.
     """
+    unit = [SLICE, *keys, SIGN]
 
     def sessions(commits: DataFrame) -> DataFrame:
-        return fuse_sessions(session_pieces(commits, [*keys, SLICE], gap), [*keys, SLICE], gap)
+        return fuse_sessions(session_pieces(commits, unit, gap), unit, gap)
+
+    def joined_up(stored: DataFrame) -> DataFrame:
+        # After a restart with a wider gap, one withdrawal can stand for several stored pieces.
+        commits = F.when(F.col(SIGN) > 0, F.col("commits")).otherwise(-F.col("commits"))
+        return fuse_sessions(stored.withColumn("commits", commits), keys, gap)
 
     commits = changes.where(has_key(keys) & is_type(POSTIMAGE)).select(*quoted(keys), VERSION, COMMIT_TIME)
-    return start_sliced(commits, keys, sessions, lambda stored: fuse_sessions(stored, keys, gap), path, span, trigger)
+    return start_sliced(commits, keys, sessions, joined_up, path, span, trigger, order=SESSION_ORDER)
 
 
 def _update_images(changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,12 +9,12 @@ has gathered many folders is merged on its own; nothing ever rewrites the whole
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from celltrail.feed import VERSION
 from celltrail.functions.columns import quoted
-from celltrail.operators.skew import attach
+from celltrail.operators.skew import attach, shuffle_partitions
 from celltrail.parallel import together
 from celltrail.scratch import materialize
 from celltrail.sources.versioned import Draft, VersionedFolder
@@ -25,10 +25,16 @@ FOLDERS_PER_SLICE = 16
 # The slices that a batch opens are cut into about this many blocks of versions in all. So a list of blocks
 # is small enough to broadcast, however large the batch or the history is.
 MAX_BLOCKS = 2**16
+# Stored copies of a row meet in one task when a later batch is joined to them. Beyond this many they are dropped.
+MAX_COPIES = 16
+# A small batch gets fewer tasks than the session's shuffle partitions, lest each write a tiny file.
+MIN_FILE_ROWS = 10_000
 
-_BLOCK = "_version_block"
 # 1 in a stored row that adds to the result, and -1 in one that withdraws it.
-_SIGN = "_sign"
+SIGN = "_sign"
+_BLOCK = "_version_block"
+_EARLIER = "_came_earlier"
+_COPIES = "_copies_in_batch"
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -43,6 +49,7 @@ def start_sliced(
     trigger: Trigger,
     *,
     absorbs_repeats: bool = False,
+    order: Sequence[str] = (),
 ) -> RunningJob:
     """Keep ``derive`` of all distinct rows of a stream stored, and read it through ``finish``.
 
@@ -52,13 +59,17 @@ def start_sliced(
     ``absorbs_repeats`` says that ``derive`` is a single aggregate which repeated rows do not change, and that
     ``group`` includes the version. Rows are then stored and handed to it as they were read, so that each task
     reduces its own before their only shuffle.
+
+    ``order`` says that ``derive`` and ``finish`` sort each group by these columns. Additions and withdrawals then
+    cancel within the shuffle that those steps need anyway. Both get the ``SIGN``; for ``derive`` it is one more
+    column of the group.
     """
     folder, unit = VersionedFolder(rows.sparkSession, path), [*group, SLICE]
     span = folder.details().get("span", span)
 
     def against_stored(arrived: DataFrame, draft: Draft) -> DataFrame:
         if not (slices := _stored_slices(arrived, draft)):
-            return derive(arrived).withColumn(_SIGN, F.lit(1))
+            return derive(arrived).withColumn(SIGN, F.lit(1))
         stored = [draft.read_parts(name, slices) for name in ("arrived", "result")]
         if absorbs_repeats:
             # A group that only lies near the batch's own is derived as it was, and cancels out.
@@ -68,22 +79,60 @@ def start_sliced(
             touched = arrived.select(*quoted(unit)).distinct()
             earlier, stale = (attach(parts, touched, unit, "semi") for parts in stored)
             current = materialize(earlier.unionByName(arrived).distinct())
-        fresh = derive(current).withColumn(_SIGN, F.lit(1))
-        return _net(fresh.unionByName(stale.withColumn(_SIGN, -F.col(_SIGN))))
+        fresh = derive(current).withColumn(SIGN, F.lit(1))
+        return _net(fresh.unionByName(stale.withColumn(SIGN, -F.col(SIGN))))
 
     def store(batch: DataFrame, draft: Draft) -> None:
-        arrived = materialize(batch if absorbs_repeats else batch.distinct())
-        difference = _by_slice(against_stored(arrived, draft))
+        # Feeds arrive roughly in version order, so rows that were not shuffled lie by slice already.
+        if order:
+            arrived, difference = _after_less_before(materialize(batch), draft, [SLICE, *group], derive, order)
+        elif absorbs_repeats:
+            arrived = materialize(batch)
+            difference = _by_slice(against_stored(arrived, draft))
+        else:
+            distinct = materialize(batch.distinct())
+            arrived, difference = _by_slice(distinct), _by_slice(against_stored(distinct, draft))
         together(
             batch.sparkSession,
-            # Feeds arrive roughly in version order, so rows that were not shuffled lie by slice already.
-            lambda: _add(draft, "arrived", arrived if absorbs_repeats else _by_slice(arrived), DataFrame.distinct),
+            lambda: _add(draft, "arrived", arrived, DataFrame.distinct),
             lambda: _add(draft, "result", difference, _net),
         )
 
+    def read() -> DataFrame:
+        result = _net(folder.read("result"), group, order).drop(SLICE)
+        return finish(result if order else result.drop(SIGN))
+
     sliced = rows.withColumn(SLICE, F.floor(F.col(VERSION) / span))
-    query = start_batches(sliced, path, store, "append", trigger, span=span)
-    return RunningJob([query], lambda: finish(_net(folder.read("result")).drop(SLICE, _SIGN)))
+    return RunningJob([start_batches(sliced, path, store, "append", trigger, span=span)], read)
+
+
+def _after_less_before(
+    arrived: DataFrame, draft: Draft, unit: Sequence[str], derive: Step, order: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows to store of a batch, and ``derive`` of its groups after it less ``derive`` of them before it.
+
+    One shuffle by ranges serves every step, and leaves the result lying by slice. Repeats are gone by then, so
+    even the busiest key brings a task no more rows than a slice has versions.
+    """
+    current = materialize(_with_earlier(arrived, draft, unit))
+    rows, has_many_copies = current.agg(F.count("*"), F.bool_or(F.col(_COPIES) > MAX_COPIES)).first()
+    if has_many_copies:
+        arrived = _by_slice(current.where(~F.col(_EARLIER)).drop(_EARLIER, _COPIES))
+    tasks = min(shuffle_partitions(current), rows // MIN_FILE_ROWS + 1)
+    gathered = current.drop(_COPIES).repartitionByRange(tasks, *quoted(unit))
+    signs = F.when(F.col(_EARLIER), F.lit([1, -1])).otherwise(F.lit([1]))
+    return arrived, _net(derive(gathered.withColumn(SIGN, F.explode(signs)).drop(_EARLIER)), unit, order)
+
+
+def _with_earlier(arrived: DataFrame, draft: Draft, unit: Sequence[str]) -> DataFrame:
+    """Each distinct row of a batch's groups, with whether it came earlier and how often the batch holds it."""
+    rows = arrived.withColumn(_EARLIER, F.lit(False))
+    if slices := _stored_slices(arrived, draft):
+        touched = arrived.where(F.col(SLICE).isin(slices)).select(*quoted(unit)).distinct()
+        earlier = attach(draft.read_parts("arrived", slices), touched, unit, "semi")
+        rows = rows.unionByName(earlier.withColumn(_EARLIER, F.lit(True)))
+    distinct = rows.groupBy(*quoted(arrived.columns))
+    return distinct.agg(F.bool_or(_EARLIER).alias(_EARLIER), F.count_if(~F.col(_EARLIER)).alias(_COPIES))
 
 
 def _stored_slices(arrived: DataFrame, draft: Draft) -> list[int]:
@@ -112,7 +161,18 @@ def _by_slice(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", SLICE)
 
 
-def _net(signed: DataFrame) -> DataFrame:
-    """What is left when additions and withdrawals of the same row cancel."""
-    rows = signed.groupBy(*quoted(name for name in signed.columns if name != _SIGN))
-    return rows.agg(F.sum(_SIGN).cast("int").alias(_SIGN)).where(F.col(_SIGN) != 0)
+def _net(signed: DataFrame, group: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
+    """What is left when additions and withdrawals of the same row cancel.
+
+    With an ``order`` this is a window over each ``group``, which shares its shuffle with other such windows.
+    """
+    columns = [name for name in signed.columns if name != SIGN]
+    if order:
+        rest = [name for name in columns if name not in (*group, *order)]
+        in_order = Window.partitionBy(*quoted(group)).orderBy(*quoted([*order, *rest]))
+        first_copy = F.row_number().over(in_order) == F.rank().over(in_order)
+        total = F.sum(SIGN).over(in_order.rangeBetween(Window.currentRow, Window.currentRow))
+        netted = signed.withColumn(SIGN, F.when(first_copy, total).cast("int"))
+    else:
+        netted = signed.groupBy(*quoted(columns)).agg(F.sum(SIGN).cast("int").alias(SIGN))
+    return netted.where(F.col(SIGN) != 0)

@@ -17,7 +17,7 @@ from celltrail.streaming import sinks, slices
 from celltrail.streaming.aggregates import start_hourly_counts, start_lag_watch, start_mirror, start_net_report
 from celltrail.streaming.histories import start_cell_changes, start_edit_sessions, start_history, start_unpaired_watch
 from celltrail.streaming.replay import replay
-from tests.helpers import assert_same_rows, delete, insert, make_feed, time_of, update
+from tests.helpers import assert_same_rows, delete, executed_plan, insert, make_feed, time_of, update
 
 SCHEMA = "k int, a int"
 SPEC = TableSpec("things", ["k"], ["a"])
@@ -166,6 +166,49 @@ def test_a_late_commit_fuses_sessions_exactly_a_gap_away(deliver, folder, span):
         assert_same_rows(sessions.select("first_version", "last_version", "commits"), [*expected, (74, 74, 1)])
 
 
+def edits_of(key, *versions):
+    return [row for version in versions for row in update(version, (key, 0), (key, 1))]
+
+
+def sessions_after(changes, folder, gap=timedelta(hours=24)):
+    sessions = start_edit_sessions(changes, ["k"], gap, folder, span=200).wait().read()
+    return sessions.select("k", "first_version", "last_version", "commits")
+
+
+def test_sessions_are_not_shuffled_to_be_stored_and_only_once_to_be_read(spark, deliver, folder, batch_plans):
+    sessions_after(deliver(edits_of(1, 0, 100)), folder)
+    reading = executed_plan(sessions_after(deliver(edits_of(1, 1)), folder))
+    assert not any(columns & {"_period", "first_time"} for columns in shuffles(batch_plans))
+    assert not any("REBALANCE" in plan for plan in batch_plans)
+    assert (len(shuffles([reading])), reading.count(" Sort ")) == (1, 2)
+    stored = VersionedFolder(spark, folder).read("result").select("first_version", "last_version", "_sign")
+    assert_same_rows(stored, [(0, 0, 1), (100, 100, 1), (0, 0, -1), (0, 1, 1)])
+
+
+def test_repeats_null_keys_and_empty_batches_leave_the_sessions_alone(deliver, folder, monkeypatch):
+    monkeypatch.setattr(slices, "FOLDERS_PER_SLICE", 3)
+    apart, other = [(1, 150, 150, 1), (1, 190, 210, 2)], (2, 5, 6, 2)
+    steps = [
+        (edits_of(None, 1), []),
+        (edits_of(1, 150, 150, 190, 210) + edits_of(2, 5) + update(6, (2, 0), (2, 1), time_of(5)), [*apart, other]),
+        (insert(170, (1, 0)), [*apart, other]),
+        (edits_of(1, 150, 210, 210) + edits_of(None, 170), [*apart, other]),
+        (edits_of(1, 170, 190), [(1, 150, 210, 4), other]),
+    ]
+    for changes, expected in steps:
+        assert_same_rows(sessions_after(deliver(changes), folder), expected)
+
+
+def test_a_commit_that_comes_very_often_is_stored_once(spark, deliver, folder):
+    assert_same_rows(sessions_after(deliver(edits_of(1, 5) * 100), folder), [(1, 5, 5, 1)])
+    assert VersionedFolder(spark, folder).read("arrived").count() == 1
+
+
+def test_a_restart_with_a_wider_gap_counts_each_commit_once(deliver, folder):
+    sessions_after(deliver(edits_of(1, 0, 30, 60)), folder)
+    assert_same_rows(sessions_after(deliver(edits_of(1, 90)), folder, timedelta(hours=30)), [(1, 0, 90, 4)])
+
+
 def test_a_job_that_keeps_running_takes_files_as_they_land(spark, tmp_path, folder, monkeypatch):
     monkeypatch.setattr(slices, "FOLDERS_PER_SLICE", 2)
     landing = str(tmp_path / "landing")
