reader_options_report: parse a text feed once for a net report

Symptom: A net report on a JSON export of 1,300,681 rows read 4,286,518 rows in all.
Evidence: The export was scanned and parsed twice, to find each key's first and last commit time and then to pick the records at those times. The two stages read 371 MB each.
Fix: For JSON, CSV and XML feeds, keep the parsed rows as compressed columns on the executors' disks until the report is written, then release them. Other formats, and feeds read with DROPMALFORMED, are read as before.
Effect: at 1 GB of input CPU 656 -> 707 s, shuffle 1.41 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 7.65 -> 4.57 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 2206 -> 2370 s, shuffle 8.56 -> 8.56 GB, spill 0.00 -> 0.00 GB, read 45.94 -> 27.47 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 774 -> 739 s, shuffle 1.52 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 4.58 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -6,9 +6,11 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from celltrail.functions.columns import has_key
 from celltrail.operators.diff import diff_feed, diff_snapshots
 from celltrail.operators.frames import stack, union_all
 from celltrail.operators.layouts import changed_only, in_reading_order, row_key, to_long, to_wide, with_run_time
@@ -23,6 +25,8 @@ from celltrail.sources.files import child, write_folder
 from celltrail.sources.ranges import Bound
 from celltrail.spec import SpecError, TableSpec, load_spec, load_specs
 
+TEXT_FORMATS = ("csv", "json", "xml")
+
 
 class Report(NamedTuple):
     """One stored report in its three layouts."""
@@ -89,8 +93,18 @@ def report_table(
     feed: Source | None = None,
 ) -> Report:
     """``report_changes`` for a range of a table's ``feed``, by default the catalog's ``<table>_changes``."""
-    changes = (feed or Source(feed_name(table))).read_changes(spark, start, end)
-    return report_changes(changes, load_spec(column_spec, name_parts(table)[-1]), output, net)
+    feed = feed or Source(feed_name(table))
+    changes = feed.read_changes(spark, start, end)
+    spec = load_spec(column_spec, name_parts(table)[-1]).checked_against(changes)
+    if not (net and _can_share_parsing(feed)):
+        return report_changes(changes, spec, output, net)
+    # Finding each key's oldest and newest records takes two passes. Text is parsed for the first, and kept for
+    # the second as compressed columns on the executors' disks. A part that is lost is parsed again.
+    parsed = changes.where(has_key(spec.keys)).persist(StorageLevel.DISK_ONLY)
+    try:
+        return report_changes(parsed, spec, output, net)
+    finally:
+        parsed.unpersist()
 
 
 def report_snapshots(
@@ -170,6 +184,12 @@ def serve_requests(
     )
 
 
+def _can_share_parsing(feed: Source) -> bool:
+    """Whether a feed is text that gives the same rows whichever of its columns are read."""
+    options = {name.lower(): str(value).lower() for name, value in feed.options.items()}
+    return feed.format.lower() in TEXT_FORMATS and options.get("mode") != "dropmalformed"
+
+
 def _with_checked_specs(
     column_spec: DataFrame, inputs: Mapping[str, DataFrame | Snapshots]
 ) -> dict[str, tuple[TableSpec, DataFrame | Snapshots]]:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from celltrail import Commit, Source, SpecError, TableSpec, report_changes, report_table, snapshot
+from celltrail.operators import skew
 from celltrail.operators.frames import literal_frame
 from celltrail.plans.archive import write_audit_log, write_compacted_feed, write_monthly_reports
 from celltrail.plans.corrections import DailyReports
@@ -71,6 +72,54 @@ def test_a_net_report_between_two_times_from_a_feed_of_any_name(spark, feed, fol
     assert_same_rows(report.changed_only, [(1, "a", "10 -> 12"), (2, "a", "20 -> 21")])
 
 
+def net_report_of(spark, source, folder):
+    column_spec = literal_frame(spark, SPEC_ROWS, SPEC_SCHEMA)
+    return report_table(spark, "things", 2, column_spec=column_spec, output=folder, net=True, feed=source)
+
+
+@pytest.mark.parametrize("text_format", ["json", "csv"])
+def test_a_net_report_parses_text_once_and_keeps_no_copy(spark, feed, tmp_path, folder, monkeypatch, text_format):
+    export, size_in_bytes = tmp_path / "export", skew.size_in_bytes
+    feed.write.format(text_format).save(str(export))
+
+    def between_the_passes(bounds):
+        # Made up for the test: once the first pass is through, the files hold nothing readable.
+        for file in export.glob("part-*"):
+            file.write_bytes(bytes(file.stat().st_size))
+        return size_in_bytes(bounds)
+
+    monkeypatch.setattr(skew, "size_in_bytes", between_the_passes)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    report = net_report_of(spark, Source(str(export), text_format, {"mode": "FAILFAST"}, feed.schema), folder)
+    assert_same_rows(report.changed_only, [(1, "a", "10 -> 12")])
+    assert spark.table("V_CHANGE_things").columns == feed.columns
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+@pytest.mark.parametrize(
+    ("changes", "expected"),
+    [
+        ([], []),
+        (update(2, (None, 1, 0), (None, 2, 0)) + update(2, (1, None, 0), (1, 2, 0)), []),
+        (update(2, (1, 1, 0), (1, 2, 0)) * 2, [(1, "a", "1 -> 2")] * 4),
+    ],
+    ids=["empty", "nulls", "repeats"],
+)
+def test_a_net_report_on_odd_rows_in_text(spark, tmp_path, folder, changes, expected):
+    feed, export = make_feed(spark, SCHEMA, changes), str(tmp_path / "export")
+    feed.write.json(export)
+    assert_same_rows(net_report_of(spark, Source(export, "json", schema=feed.schema), folder).changed_only, expected)
+
+
+def test_a_delete_with_an_unreadable_value_still_counts_when_malformed_rows_are_dropped(spark, tmp_path, folder):
+    # Made up for the test: a delete whose value is not a number.
+    changes = update(2, (1, "1", 0), (1, "2", 0)) + update(2, (2, "1", 0), (2, "2", 0)) + delete(3, (2, "?", 0))
+    export = str(tmp_path / "export")
+    make_feed(spark, "k int, a string, b int", changes).write.csv(export)
+    source = Source(export, "csv", {"mode": "DROPMALFORMED"}, f"{SCHEMA}, {FEED_SCHEMA}")
+    assert_same_rows(net_report_of(spark, source, folder).changed_only, [(1, "a", "1 -> 2")])
+
+
 def test_no_table_is_reported_if_any_spec_is_invalid(spark, feed, folder):
     rows = [*SPEC_ROWS, ("zoo", "k", 1, True, False), ("zoo", "gone", 2, False, False)]
     with pytest.raises(SpecError, match="zoo"):
